@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = ";"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching iterative, so a long cell cannot overflow the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'

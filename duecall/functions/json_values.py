@@ -55,6 +55,18 @@ def json_integer(value: Column, path: str) -> Column:
     return _scalar(value, path, "BIGINT")
 
 
+def json_identifier(value: Column, path: str) -> Column:
+    """The string at ``path``, or the decimal text of an integer there, even beyond 64 bits."""
+    kind = F.schema_of_variant(json_at(value, path))
+    usable = kind.isin("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+    return F.when(usable, F.try_variant_get(value, path, "string"))
+
+
+def is_object(value: Column) -> Column:
+    """Whether ``value`` is a JSON object. Never null."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def is_falsy(value: Column, path: str) -> Column:
     """Whether ``path`` is present and null, false, zero or empty. Never null."""
     return F.coalesce(F.to_json(json_at(value, path)).isin(*FALSY_TEXTS), F.lit(False))

@@ -91,12 +91,17 @@ class ListFiles:
         """
         manifest = list_manifest(lists, self.kind, self.day)
         manifest = materialize(manifest.withColumn("pieces", self._piece_count(in_parts)))
+        clashes = set()
         with self._files.staging_folder(self._output_dir) as staging:
             self._stage(lists, manifest, f"{staging}/pieces", in_parts)
             self._set_earlier_files_aside()
             self._files.make_folder(self.folder)
             for entry in manifest.toLocalIterator():
                 self._publish(entry, staging, in_parts)
+                if entry.clash:
+                    clashes.add(entry.file_name)
+        if clashes:
+            logger.warning("Lists that share a file name were numbered: %s", sorted(clashes))
         return manifest.drop("pieces")
 
     def read_records(self, manifest: DataFrame) -> DataFrame:
@@ -173,8 +178,6 @@ class ListFiles:
         for part_no, piece in enumerate(pieces, start=1):
             name = self._stored_name(entry, part_no if len(pieces) > 1 else None)
             self._files.move(piece, f"{self.folder}/{name}")
-            if entry.clash:
-                logger.warning("Several lists are named %r; one is in %r", entry.file_name, name)
 
     def _stored_name(self, entry: Row, part_no: int | None = None) -> str:
         """The list's file name, with its number added if that name is shared or unusable.
