@@ -39,6 +39,12 @@ def aging_label(days: str) -> str:
         ELSE '5. Acima de 720 dias' END"""
 
 
+def json_typed(value: str, path: str, *types: str) -> str:
+    """SQL for the text at ``path`` in ``value`` if it has one of the JSON ``types``, else null."""
+    listed = ", ".join(f"'{name}'" for name in types)
+    return f"CASE WHEN json_type({value}, '{path}') IN ({listed}) THEN ({value} ->> '{path}') END"
+
+
 def is_suppressed(document: str) -> str:
     """SQL for whether ``document`` is in the table made by :func:`recent_table`."""
     return f"EXISTS (FROM recent r WHERE r.document_key IS NOT DISTINCT FROM {digits(document)})"
@@ -128,3 +134,5 @@ CALLS = f"""calls AS (
     WHERE event_ts IS NOT NULL AND tax_id IS NOT NULL)"""
 
 CAMPAIGN_LISTS = campaign_list_tables()
+
+FALSY = """('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')"""

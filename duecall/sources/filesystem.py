@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class FileSystem:
@@ -81,3 +82,8 @@ class FileSystem:
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers take none of its characters for a wildcard."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row was read from, without URI escapes."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

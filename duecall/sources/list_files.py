@@ -21,7 +21,7 @@ from duecall.operators.joins import lookup
 from duecall.operators.ranking import with_row_number, with_running_sums
 from duecall.rules import MAX_PHONES
 from duecall.session import materialize, rows_per_task, shuffle_partitions
-from duecall.sources.filesystem import FileSystem, literal_path
+from duecall.sources.filesystem import FileSystem, literal_path, source_file_name
 
 logger = logging.getLogger(__name__)
 
@@ -121,7 +121,7 @@ class ListFiles:
             return self.spark.createDataFrame([], schema)
         paths = [literal_path(f"{self.folder}/{name}") for *_, name, _ in files]
         lines = self.spark.read.text(paths, lineSep="\n").select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file"),
+            source_file_name().alias("file"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
             F.col("value").alias("line"),
         )

@@ -70,7 +70,7 @@ class StoredTable:
         This is what makes a step repeatable: after a restart it yields the rows of the first time.
         """
         if self.exists(label):
-            return self.history(label=label).drop(COMMIT)
+            return self.last_append(label)
         return self.append(build(), label)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -95,10 +95,13 @@ class StoredTable:
         dates = dated.agg(F.collect_set(self.date_column)).first()[0]
         return self.read().where(F.col(self.date_column).isin(dates))
 
-    def history(self, after: int = 0, label: str = "") -> DataFrame:
-        """Rows as written, with their commit number: those ``after`` a commit, under a label."""
-        commits = self.commits()
-        return self.scan([c for c in commits if c.number > after and label in ("", c.label)])
+    def appended(self, after: int = 0, label: str = "") -> DataFrame:
+        """The rows that were appended ``after`` a commit or, given a ``label``, under it."""
+        return self.scan([c for c in self._appends(label) if c.number > after]).drop(COMMIT)
+
+    def last_append(self, label: str = "") -> DataFrame:
+        """The rows of the latest append or, given a ``label``, of the latest under it."""
+        return self.scan(self._appends(label)[-1:]).drop(COMMIT)
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given writes, each with its commit number."""
@@ -128,6 +131,9 @@ class StoredTable:
         self._files.write_note(f"{self.path}/_commits/{commit.number}-{kind}-{label}")
         return commit
 
+    def _appends(self, label: str) -> list[Commit]:
+        return [c for c in self.commits() if c.kind == _APPEND and label in ("", c.label)]
+
     def _started(self) -> list[int]:
         names = (name.partition("=") for name in self._files.names(self.path))
         return [int(number) for column, _, number in names if column == COMMIT]
@@ -193,15 +199,27 @@ class KeyedTable:
         return rows.where(~F.col(_CLEARED)).drop(COMMIT, _CLEARED, "_newest")
 
     def catch_up(
-        self, log: StoredTable, rebuild: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+        self, log: StoredTable, rebuild: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
     ) -> None:
         """Bring a table that is derived from ``log`` up to date with it.
 
-        ``rebuild`` gets the rows written to the log since the last call, and returns the new
-        rows and the keys that they replace. The position in the log is committed together with
-        the rows, so a run that stops between the two tables is made up for by the next.
+        ``rebuild`` gets the rows appended to the log since the last call, and returns the ``rows``
+        and ``cleared`` of an upsert. The position in the log is committed together with them,
+        so a run that stops between the two tables is made up for by the next.
         """
         done = max((int(c.label) for c in self.versions.commits() if c.label.isdigit()), default=0)
         position = log.commits()[-1].number
         if position > done:
-            self.upsert(*rebuild(log.history(after=done).drop(COMMIT)), label=str(position))
+            self.upsert(*rebuild(log.appended(after=done)), label=str(position))
+
+    def summarize(self, log: StoredTable, summary: Callable[[DataFrame], DataFrame]) -> None:
+        """Catch up with ``log`` by recomputing the ``summary`` of each key that got new rows."""
+        first_time = not self.exists()
+
+        def rebuild(added: DataFrame) -> tuple[DataFrame, None]:
+            if first_time:
+                return summary(added), None
+            touched = added.select(*self.key).distinct()
+            return summary(lookup(log.read(), touched, self.key, "left_semi", match_nulls=True)), None
+
+        self.catch_up(log, rebuild)
