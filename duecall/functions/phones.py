@@ -7,6 +7,12 @@ from duecall.functions.arrays import or_empty
 from duecall.functions.text import digits_only
 from duecall.rules import MAX_PHONES, MIN_PHONE_DIGITS
 
+# The shape of a Brazilian number. A prefix is the country code 55, or the trunk prefix 0 with or
+# without a two-digit carrier code; a local number has eight digits, or nine for a mobile.
+PREFIX_PATTERN = r"(?:00)?550?|0(?:[1-9]\d)?"
+AREA_PATTERN = r"[1-9]\d"
+LOCAL_PATTERN = r"9\d{8}|[2-9]\d{7}"
+
 
 def full_phone(area_code: Column | str, number: Column | str) -> Column:
     """The area code followed by the number, as typed; a null part counts as empty."""
@@ -24,6 +30,12 @@ def clean_phones(phones: Column | str) -> Column:
     return F.array_remove(F.transform(or_empty(phones), clean_phone), "")
 
 
+def national_number(digits: Column | str) -> Column:
+    """``digits`` without a country or trunk prefix, if a whole number remains."""
+    prefixed = rf"^(?:{PREFIX_PATTERN})(?={AREA_PATTERN}(?:{LOCAL_PATTERN})$)"
+    return F.regexp_replace(digits, prefixed, "")
+
+
 def spread_phones(phones: Column | str, width: int = MAX_PHONES) -> list[Column]:
     """Exactly ``width`` columns holding the first phones of an array, padded with ``''``."""
     return [F.coalesce(F.get(phones, index), F.lit("")) for index in range(width)]

@@ -26,6 +26,11 @@ def tax_id(document: Column | str) -> Column:
     return F.regexp_substr(digits_only(document), F.lit(TAX_ID_PATTERN))
 
 
+def is_company(tax_id: Column | str) -> Column:
+    """Whether a tax id is a company's, not a person's."""
+    return F.length(tax_id) == 14
+
+
 def non_empty(text: Column) -> Column:
     """``text``, with the empty string turned into null."""
     return F.when(text != "", text)

@@ -8,6 +8,7 @@ code for which there is evidence; it never invents a digit of the number itself.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecall.functions.phones import AREA_PATTERN, LOCAL_PATTERN, PREFIX_PATTERN
 from duecall.functions.text import digits_only
 from duecall.operators.joins import lookup
 from duecall.operators.phones import usable_phones
@@ -15,12 +16,8 @@ from duecall.session import materialize
 
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
-_AREA = r"[1-9]\d"
-_LOCAL = r"9\d{8}|[2-9]\d{7}"
-# The country code 55, or the trunk prefix 0 with or without a two-digit carrier code.
-_PREFIX = r"(?:00)?550?|0(?:[1-9]\d)?"
-_NUMBER = rf"^(?:({_PREFIX})??({_AREA}))?({_LOCAL})$"
-
+_NUMBER = rf"^(?:({PREFIX_PATTERN})??({AREA_PATTERN}))?({LOCAL_PATTERN})$"
+_AREA_FIELD = rf"^({PREFIX_PATTERN})??({AREA_PATTERN})$"
 _EXTENSION = r"(?i)(?<!\p{L})(?:ramal|ram|r|ext|x)[.:]?\s*\d{1,5}(?![-.\s]?\d{4})"
 # A run of digits and the punctuation of one number; anything else, such as "/" or a word, ends it.
 _DIGIT_RUN = r"\d[\d\s().\-]*"
@@ -76,9 +73,8 @@ def _parsed_parts(phones: DataFrame) -> DataFrame:
     runs = F.regexp_extract_all(text, F.lit(_DIGIT_RUN), 0)
     numbers = F.filter(F.flatten(F.transform(runs, _readings)), _is_number)
     typed_area = digits_only(_ascii(F.col("area_code")))
-    area_field = rf"^({_PREFIX})??({_AREA})$"
     inner_area = _group(F.col("digits"), _NUMBER, 2)
-    outer_area = _group(typed_area, area_field, 2)
+    outer_area = _group(typed_area, _AREA_FIELD, 2)
     neighbour_areas = F.transform("numbers", lambda digits: _group(digits, _NUMBER, 2))
     return (
         phones.withColumn("numbers", numbers)
@@ -90,7 +86,7 @@ def _parsed_parts(phones: DataFrame) -> DataFrame:
             "clean_phone",
             (F.coalesce("index", F.lit(0)) + 1).alias("part_no"),
             F.array_size("numbers").alias("part_count"),
-            F.coalesce(_group(F.col("digits"), _NUMBER, 1), _group(typed_area, area_field, 1)).alias(
+            F.coalesce(_group(F.col("digits"), _NUMBER, 1), _group(typed_area, _AREA_FIELD, 1)).alias(
                 "prefix"
             ),
             F.coalesce(inner_area, outer_area, F.get(F.array_compact(neighbour_areas), 0)).alias(

@@ -20,7 +20,7 @@ from duecall.functions.phones import spread_phones
 from duecall.operators.joins import lookup
 from duecall.operators.ranking import with_row_number, with_running_sums
 from duecall.rules import MAX_PHONES
-from duecall.session import materialize, rows_per_task, shuffle_partitions
+from duecall.session import materialize, rows_per_task, shuffle_partitions, small_table
 from duecall.sources.filesystem import FileSystem, literal_path, source_file_name
 
 logger = logging.getLogger(__name__)
@@ -118,14 +118,14 @@ class ListFiles:
             files.append((*(entry[key] for key in self.kind.keys), name, marked))
         if not files:
             schema = schema.add("is_header", "boolean").add("record", "string")
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         paths = [literal_path(f"{self.folder}/{name}") for *_, name, _ in files]
         lines = self.spark.read.text(paths, lineSep="\n").select(
             source_file_name().alias("file"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
             F.col("value").alias("line"),
         )
-        owners = self.spark.createDataFrame(files, schema.add("file", "string").add("marked", "boolean"))
+        owners = small_table(self.spark, files, schema.add("file", "string").add("marked", "boolean"))
         is_header = F.col("line_no") == 1
         mark = F.when(is_header & F.col("marked"), BYTE_ORDER_MARK)
         return lookup(_join_lines(materialize(lines)), owners, "file").select(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duecall.session import materialize
+from duecall.session import materialize, small_table
 from duecall.sources.stored import KeyedTable
 
 
@@ -57,7 +57,7 @@ def for_each_batch(
 
     run(rows.writeStream.outputMode("update").foreachBatch(handle), folder, pace)
     if idle:
-        store(rows.sparkSession.createDataFrame([], rows.schema), "empty")
+        store(small_table(rows.sparkSession, [], rows.schema), "empty")
 
 
 def accumulate(table: KeyedTable, counts: DataFrame, label: str, derived: dict[str, Column]) -> None:
