@@ -79,7 +79,8 @@ def _encode(request: Request) -> tuple[str, bytes]:
         for name, value in fields.items()
     ]
     file_name = request.file_name.translate({ord(c): f"%{ord(c):02X}" for c in '"\r\n'})
-    parts.append((f'name="file"; filename="{file_name}"\r\nContent-Type: text/csv', request.content))
+    file_head = f'name="file"; filename="{file_name}"\r\nContent-Type: text/csv'
+    parts.append((file_head, request.content))
     # The key is a hash of the content, so it cannot occur in it.
     boundary = request.request_key
     body = b"".join(

@@ -86,36 +86,35 @@ def _telling_clues(tables: Tables) -> DataFrame:
 
 
 def _clues(named: DataFrame, numbered: DataFrame, owner: str) -> DataFrame:
-    """Rows of ``owner``, ``kind`` and hashed ``clue``, from a ``name`` and from a ``phone`` too."""
-    words = F.col("words")
-    hashes = F.transform(F.array_distinct(words), lambda word: F.xxhash64(word))
+    """Rows of ``owner``, ``kind`` and hashed ``clue``; ``numbered`` has one row per ``phone``."""
+    return _name_clues(named, owner).union(_phone_clues(numbered, owner))
+
+
+def _name_clues(rows: DataFrame, owner: str) -> DataFrame:
+    hashes = F.transform(F.array_distinct(name_words("name")), lambda word: F.xxhash64(word))
+    word_count = F.array_size("hashes")
     # Combined by exclusive or, the words may stand in any order, and one is cheap to take out.
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word))
-    less_one = F.when(F.array_size(words) > 1, F.transform(hashes, F.col("whole").bitwiseXOR))
-    similar = F.concat(F.array("whole"), or_empty(less_one))
-    by_name = (
-        named.withColumn("words", name_words("name"))
-        .where(F.array_size(words) > 0)
+    whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word))
+    less_one = F.transform("hashes", lambda word: F.col("whole").bitwiseXOR(word))
+    similar = F.concat(F.array("whole"), or_empty(F.when(word_count > 1, less_one)))
+    by_kind = F.create_map(F.lit("name"), F.array("whole"), F.lit("similar_name"), similar)
+    return (
+        rows.withColumn("hashes", hashes)
         .withColumn("whole", whole)
-        .select(owner, F.inline(F.concat(_tagged("name", F.array("whole")), _tagged("similar_name", similar))))
+        .select(owner, F.explode(F.when(word_count > 0, by_kind)).alias("kind", "clues"))
+        .select(owner, "kind", F.explode("clues").alias("clue"))
     )
 
-    def with_word(index: int) -> Column:
-        word = F.try_element_at(words, F.lit(index))
-        return F.array(F.when(word.isNotNull(), F.xxhash64("phone", word)))
-
-    by_number = numbered.withColumns({"words": name_words("name"), "phone": national_number("phone")}).select(
-        owner,
-        F.inline(
-            F.concat(
-                _tagged("phone", F.array(F.xxhash64("phone"))),
-                _tagged("phone_and_first_name", with_word(1)),
-                _tagged("phone_and_last_name", with_word(-1)),
-            )
-        ),
-    )
-    return by_name.union(by_number).dropna(subset="clue")
 
+def _phone_clues(rows: DataFrame, owner: str) -> DataFrame:
+    def with_word(index: int) -> Column:
+        word = F.try_element_at("words", F.lit(index))
+        return F.when(word.isNotNull(), F.xxhash64("phone", word))
 
-def _tagged(kind: str, clues: Column) -> Column:
-    return F.transform(clues, lambda clue: F.struct(F.lit(kind).alias("kind"), clue.alias("clue")))
+    kinds = F.lit(["phone", "phone_and_first_name", "phone_and_last_name"])
+    by_kind = F.map_from_arrays(kinds, F.array(F.xxhash64("phone"), with_word(1), with_word(-1)))
+    return (
+        rows.withColumns({"words": name_words("name"), "phone": national_number("phone")})
+        .select(owner, F.explode(by_kind).alias("kind", "clue"))
+        .dropna(subset="clue")
+    )

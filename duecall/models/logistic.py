@@ -39,7 +39,8 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> LogisticMod
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     learner = LogisticRegression(regParam=_RIDGE, tol=1e-5)
     model = learner.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
-    return LogisticModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+    weights = model.coefficients.toArray().tolist()
+    return LogisticModel(model.intercept, dict(zip(features, weights)))
 
 
 def store(models: Sequence[LogisticModel], table: StoredTable) -> list[LogisticModel]:

@@ -56,9 +56,8 @@ def reach_propensity(
     period = F.col("period")
     earlier = calls.where(period > 0)
     later_periods = F.sequence(F.lit(0).cast("long"), F.least(period - 1, F.lit(_TRAINING_PERIODS)))
-    history = call_features(
-        earlier.withColumn("period", F.explode(later_periods)), overall_reach_rate(earlier), "period"
-    )
+    known_by_period = earlier.withColumn("period", F.explode(later_periods))
+    history = call_features(known_by_period, overall_reach_rate(earlier), "period")
     phones = (
         as_debtors(tables.persons)
         .join(phone_counts(tables.phones), "debtor_id")
@@ -79,7 +78,8 @@ def reach_propensity(
     folder = f"{output_folder(spark, output_dir)}/reach_propensity"
     fitted = logistic.fit(examples.where(period > 0), features, "was_reached")
     (model,) = logistic.store([fitted], StoredTable(spark, f"{folder}/model"))
-    scored = examples.where(period == 0).select("tax_id", "was_reached", model.chance().alias("score"))
+    tested = examples.where(period == 0)
+    scored = tested.select("tax_id", "was_reached", model.chance().alias("score"))
     return _with_stored_quality(scored, folder)
 
 
@@ -114,7 +114,8 @@ def agreement_propensity(
 
     folder = f"{output_folder(spark, output_dir)}/agreement_propensity"
     fold = F.pmod(F.hash("debtor_id"), F.lit(folds))
-    fitted = [logistic.fit(examples.where(fold != n), features, "has_agreement") for n in range(folds)]
+    others = [examples.where(fold != n) for n in range(folds)]
+    fitted = [logistic.fit(training, features, "has_agreement") for training in others]
     models = logistic.store(fitted, StoredTable(spark, f"{folder}/model"))
     score = F.coalesce(*(F.when(fold == n, model.chance()) for n, model in enumerate(models)))
     scored = examples.select("debtor_id", "has_agreement", score.alias("score"))

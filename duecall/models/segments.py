@@ -22,7 +22,7 @@ _STARTS = 3
 
 
 class Segmentation(NamedTuple):
-    """How the logarithms of the :data:`MEASURES` are scaled, and where the segments' centres lie."""
+    """How the logarithms of the :data:`MEASURES` are scaled, and where the centres lie."""
 
     means: list[float]
     scales: list[float]
@@ -81,20 +81,19 @@ def debtor_segments(
 def _fit(debtors: DataFrame, segments: int, seed: int) -> Segmentation:
     """Cluster the distinct points, each weighted by its debtors: the same result for less work."""
     points = materialize(debtors.groupBy(*MEASURES).agg(F.count("*").alias("debtors")))
-    varies = {name: F.min(name) != F.max(name) for name in MEASURES}
+
+    def scale(name: str) -> Column:
+        return F.when(F.min(name) != F.max(name), 1 / F.stddev_pop(F.log1p(name))).otherwise(0.0)
+
     means, scales = debtors.agg(
         F.array(*(F.coalesce(F.avg(F.log1p(name)), F.lit(0.0)) for name in MEASURES)),
-        F.array(
-            *(F.when(varies[name], 1 / F.stddev_pop(F.log1p(name))).otherwise(0.0) for name in MEASURES)
-        ),
+        F.array(*map(scale, MEASURES)),
     ).first()
     scaling = Segmentation(means, scales, [[0.0] * len(MEASURES)])
     if not any(scales):
         return scaling
     vectors = points.select(array_to_vector(F.array(*scaling.point())).alias("features"), "debtors")
-    models = (
-        KMeans(k=segments, seed=seed + start, weightCol="debtors", maxIter=40, tol=0.02).fit(vectors)
-        for start in range(_STARTS)
-    )
+    learner = KMeans(k=segments, weightCol="debtors", maxIter=40, tol=0.02)
+    models = (learner.setSeed(seed + start).fit(vectors) for start in range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return scaling._replace(centres=[centre.tolist() for centre in best.clusterCenters()])

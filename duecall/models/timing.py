@@ -105,7 +105,7 @@ def interaction_forecast(
 def _next_weekly_total(past: DataFrame) -> float:
     """The weighted least-squares line through the weekly totals, at week 0.
 
-    The week in which the log begins is usually incomplete, so it is used only if it is the only one.
+    The week in which the log begins is usually incomplete, and is left out if there are others.
     """
     first_week, last_week = past.agg(F.min("week"), F.max("week")).first()
     if first_week is None:

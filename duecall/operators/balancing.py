@@ -26,9 +26,9 @@ def share_out(unowned: DataFrame, owned: DataFrame) -> DataFrame:
     order = [F.xxhash64("debtor_id"), "debtor_id"]
     numbered = with_row_number(unowned, ["campaign_id"], order, "case_no")
     numbered = numbered.withColumn("block", F.floor(F.col("case_no") / _BLOCK))
-    dealt = lookup(numbered, ranges, ["campaign_id", "block"], "left").where(
-        F.col("new_owner_id").isNull() | F.col("case_no").between(F.col("first_no"), F.col("last_no"))
-    )
+    in_range = F.col("case_no").between(F.col("first_no"), F.col("last_no"))
+    dealt = lookup(numbered, ranges, ["campaign_id", "block"], "left")
+    dealt = dealt.where(F.col("new_owner_id").isNull() | in_range)
     return lookup(dealt, team.groupBy("campaign_id").count(), "campaign_id", "left").select(
         "debtor_id", "campaign_id", "new_owner_id", F.coalesce("count", F.lit(0)).alias("team_size")
     )

@@ -67,7 +67,8 @@ def listed_debts_by_day(tables: Tables, rules: Rules, days: Sequence[date]) -> D
     paused = (
         recent_reaches(tables.interactions, replace(rules, as_of=times[0]))
         .withColumn("run_ts", each_run)
-        .where((F.col("logged_ts") <= run_ts) & (F.col("event_ts") >= run_ts - interval(rules.pause)))
+        .where(F.col("logged_ts") <= run_ts)
+        .where(F.col("event_ts") >= run_ts - interval(rules.pause))
         .select("run_ts", "document_key")
         .distinct()
     )

@@ -73,4 +73,5 @@ def with_suppressed(rows: DataFrame, interactions: DataFrame, rules: Rules) -> D
     """Add ``suppressed``: whether :func:`suppress` would drop the row."""
     keys = suppressed_keys(interactions, rules)
     keyed = with_suppression_key(rows)
-    return with_flag(keyed, keys, "document_key", "suppressed", match_nulls=True).drop("document_key")
+    flagged = with_flag(keyed, keys, "document_key", "suppressed", match_nulls=True)
+    return flagged.drop("document_key")

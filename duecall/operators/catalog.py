@@ -29,11 +29,13 @@ def listed_campaigns(pages: DataFrame) -> DataFrame:
 
     def elements(body: Column) -> Column:
         has_data = json_at(body, "$.data[0]").isNotNull()
-        return F.when(has_data, json_array(body, "$.data")).otherwise(json_array(body, "$.campaigns"))
+        data, campaigns = json_array(body, "$.data"), json_array(body, "$.campaigns")
+        return F.when(has_data, data).otherwise(campaigns)
 
+    each_element = F.posexplode(once(parse_json("body"), elements)).alias("index", "element")
     element = F.col("element")
     return (
-        pages.select("*", F.posexplode(once(parse_json("body"), elements)).alias("index", "element"))
+        pages.select("*", each_element)
         .where(is_object(element))
         .select(
             "page_id",

@@ -105,8 +105,9 @@ def aged_positions(debts: DataFrame, rules: Rules, *keys: str) -> DataFrame:
 
     Campaigns or creditors that share a name count as one.
     """
+    position = ["campaign_name", "creditor_name", "debtor_id", "document", "debtor_name"]
     return (
-        debts.groupBy("campaign_name", "creditor_name", "debtor_id", "document", "debtor_name", *keys)
+        debts.groupBy(*position, *keys)
         .agg(F.min("oldest_due_ts").alias("oldest_due_ts"))
         .withColumn("days_overdue", days_overdue("oldest_due_ts", rules.as_of))
         .withColumn("aging_bucket", aging_bucket(F.col("days_overdue"), rules.aging_bounds))

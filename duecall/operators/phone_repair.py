@@ -30,7 +30,7 @@ def repair_phones(phones: DataFrame) -> DataFrame:
     if none can be recovered. ``repairs`` names the steps that were needed. ``verdict`` is
     ``intact``, ``recovered`` (dropped today), ``corrected`` (garbled today) or ``unusable``.
 
-    A missing area code is taken from another number in the same field, or else from the
+    A missing area code is taken from the first number in the same field, or else from the
     person's other numbers if more than half of them agree on one.
     """
     parts = materialize(_parsed_parts(usable_phones(phones)))
@@ -73,9 +73,9 @@ def _parsed_parts(phones: DataFrame) -> DataFrame:
     runs = F.regexp_extract_all(text, F.lit(_DIGIT_RUN), 0)
     numbers = F.filter(F.flatten(F.transform(runs, _readings)), _is_number)
     typed_area = digits_only(_ascii(F.col("area_code")))
-    inner_area = _group(F.col("digits"), _NUMBER, 2)
-    outer_area = _group(typed_area, _AREA_FIELD, 2)
-    neighbour_areas = F.transform("numbers", lambda digits: _group(digits, _NUMBER, 2))
+    inner_prefix, inner_area, local = (_group(F.col("digits"), _NUMBER, n) for n in (1, 2, 3))
+    outer_prefix, outer_area = (_group(typed_area, _AREA_FIELD, n) for n in (1, 2))
+    first_area = _group(F.get("numbers", 0), _NUMBER, 2)
     return (
         phones.withColumn("numbers", numbers)
         .select("*", F.posexplode_outer("numbers").alias("index", "digits"))
@@ -86,14 +86,10 @@ def _parsed_parts(phones: DataFrame) -> DataFrame:
             "clean_phone",
             (F.coalesce("index", F.lit(0)) + 1).alias("part_no"),
             F.array_size("numbers").alias("part_count"),
-            F.coalesce(_group(F.col("digits"), _NUMBER, 1), _group(typed_area, _AREA_FIELD, 1)).alias(
-                "prefix"
-            ),
-            F.coalesce(inner_area, outer_area, F.get(F.array_compact(neighbour_areas), 0)).alias(
-                "area"
-            ),
+            F.coalesce(inner_prefix, outer_prefix).alias("prefix"),
+            F.coalesce(inner_area, outer_area, first_area).alias("area"),
             (inner_area.isNotNull() & outer_area.isNotNull()).alias("area_twice"),
-            _group(F.col("digits"), _NUMBER, 3).alias("local"),
+            local.alias("local"),
         )
     )
 

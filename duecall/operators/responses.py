@@ -59,7 +59,8 @@ def error_message() -> Column:
     """The body's ``message``, else its ``error``, else the whole body."""
 
     def stated(body: Column) -> Column:
-        return F.coalesce(*(non_empty(json_string(body, path)) for path in ("$.message", "$.error")))
+        texts = (json_string(body, path) for path in ("$.message", "$.error"))
+        return F.coalesce(*map(non_empty, texts))
 
     return F.coalesce(once(parse_json("body"), stated), "body")
 
@@ -104,3 +105,10 @@ def contact_answers(responses: DataFrame) -> DataFrame:
             json_identifier(F.col("item"), "$.external_id").alias("external_id"),
         )
     )
+
+
+def latest_verdicts(responses: DataFrame) -> DataFrame:
+    """Per :data:`CONTACT_KEY`, whether the latest answer ``refused`` it; a refusal wins a tie."""
+    answer = F.struct("sent_ts", "response_id", (F.col("outcome") == "failed").alias("refused"))
+    answers = contact_answers(responses).dropna(subset=CONTACT_KEY)
+    return answers.groupBy(*CONTACT_KEY).agg(F.max(answer)["refused"].alias("refused"))

@@ -41,8 +41,9 @@ def suppression_misses(
     tables = Tables(spark, source)
     recent = recent_reaches(tables.interactions, rules).withColumn("tax_id", tax_id("document"))
     effective = suppressed_keys(tables.interactions, rules).toDF("tax_id")
+    misspelled = recent.where(F.col("tax_id") != F.col("document_key"))
     missed = (
-        lookup(recent.where(F.col("tax_id") != F.col("document_key")), effective, "tax_id", "left_anti")
+        lookup(misspelled, effective, "tax_id", "left_anti")
         .groupBy("tax_id")
         .agg(
             F.max("event_ts").alias("last_event_ts"),

@@ -34,7 +34,9 @@ def search_campaigns(
     )
 
 
-def catalog_history(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def catalog_history(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Keep a versioned table of when each dialer campaign was renamed or switched on and off.
 
     New pages are added to ``catalog_sightings``, and the versions of the campaigns on them are

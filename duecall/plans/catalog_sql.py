@@ -32,11 +32,12 @@ sightings AS (
     QUALIFY row_number() OVER (PARTITION BY dialer_campaign_id, fetched_ts
                                ORDER BY page_id DESC, item_no DESC) = 1),
 marked AS (
-    SELECT *, (name, active) IS DISTINCT FROM
-              lag((name, active)) OVER (PARTITION BY dialer_campaign_id ORDER BY fetched_ts) AS opens
+    SELECT *, (name, active) IS DISTINCT FROM lag((name, active))
+              OVER (PARTITION BY dialer_campaign_id ORDER BY fetched_ts) AS opens
     FROM sightings),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY dialer_campaign_id ORDER BY fetched_ts) AS n
+    SELECT *, count(*) FILTER (opens)
+              OVER (PARTITION BY dialer_campaign_id ORDER BY fetched_ts) AS n
     FROM marked)
 SELECT dialer_campaign_id, CAST(n AS INTEGER) AS version_no, name, active,
        min(fetched_ts) AS valid_from,

@@ -115,7 +115,8 @@ RANKED = f"""ranked AS (
     WHERE person_id IS NOT NULL AND coalesce(is_inactive, 0) <> 1
       AND coalesce(is_primary, 0) IN (0, 1) AND replace(number, ' ', '') <> '')"""
 
-HELD = "held AS (SELECT DISTINCT person_id, clean_phone AS phone FROM ranked WHERE clean_phone <> '')"
+HELD = """held AS (
+    SELECT DISTINCT person_id, clean_phone AS phone FROM ranked WHERE clean_phone <> '')"""
 
 CASES = """cases AS (
     SELECT c.*, owner_id, coalesce(owner_count, 0) AS owner_count,

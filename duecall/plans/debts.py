@@ -93,7 +93,8 @@ def exclusion_funnel(
     entry_reason = F.coalesce(
         *(F.when(~test.eqNullSafe(True), reason) for reason, test in entry_tests.items())
     )
-    entries = tables.ledger.groupBy("campaign_id", "debtor_id", entry_reason.alias("reason")).count()
+    entries = tables.ledger.withColumn("reason", entry_reason)
+    entries = entries.groupBy("campaign_id", "debtor_id", "reason").count()
 
     debtors = with_suppressed(debts.as_debtors(tables.persons), tables.interactions, rules)
     agreed = debts.agreement_debtors(tables.ledger, rules)

@@ -49,15 +49,14 @@ def approx_portfolio_debtors(
         F.coalesce(F.sum("entry_count"), F.lit(0)),
         F.hll_union_agg("debtors"),
     )
-    return sketches.union(total).select(
-        "grain", "group_id", "entry_count", F.hll_sketch_estimate("debtors").alias("debtor_estimate")
-    )
+    estimate = F.hll_sketch_estimate("debtors").alias("debtor_estimate")
+    return sketches.union(total).select("grain", "group_id", "entry_count", estimate)
 
 
 def approx_overdue_percentiles(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimate the median and the tail of the days overdue of each creditor's collectable entries."""
+    """Estimate per creditor the median and the tail of the days that entries are overdue."""
     tables = Tables(spark, source)
     overdue = debts.overdue_entries(tables.ledger, rules)
     percentiles = (50, 90, 99)
@@ -104,7 +103,8 @@ def approx_frequent_numbers(
             F.sum("rows").alias("total_rows"),
         )
         .select(F.inline("frequent").alias("phone", "row_estimate"), "total_rows")
-        .where(F.col("phone").isNotNull() & (F.col("row_estimate") / min_share >= F.col("total_rows")))
+        .where(F.col("phone").isNotNull())
+        .where(F.try_divide("row_estimate", "total_rows") >= min_share)
     )
 
 

@@ -88,8 +88,10 @@ def phone_households(spark: SparkSession, source: Source, max_holders: int = 5)
     nothing about who lives together.
     """
     tables = Tables(spark, source)
-    held = materialize(lookup(held_numbers(tables.phones), tables.persons, "person_id", "left_semi"))
-    private = materialize(group_leaders(held, ["phone"]).where(F.col("member_count") <= max_holders))
+    known_phones = lookup(tables.phones, tables.persons, "person_id", "left_semi")
+    held = materialize(held_numbers(known_phones))
+    shared = group_leaders(held, ["phone"])
+    private = materialize(shared.where(F.col("member_count") <= max_holders))
     members = connected_components(links_to_leaders(held, private, ["phone"]))
     members = materialize(members.withColumnRenamed("component_id", "household_id"))
     numbers_led = private.groupBy(F.col("leader_id").alias("person_id")).count()

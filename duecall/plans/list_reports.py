@@ -151,7 +151,11 @@ def single_call_list(
 
 
 def audit_sample(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, size: int = 25, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    size: int = 25,
+    seed: int = 42,
 ) -> DataFrame:
     """Draw a repeatable random sample of each campaign's debtors for checking by hand.
 
@@ -163,4 +167,4 @@ def audit_sample(
     ticket = F.xxhash64(F.lit(seed).cast("long"), F.to_json(F.struct(*MEMBER)))
     tickets = members.withColumn("ticket", ticket)
     drawn = top_rows(tickets, ["campanha"], ["ticket", *IDENTITY], size, "sample_no")
-    return lookup(drawn, sizes, "campanha").select("campanha", "sample_no", *IDENTITY, "member_count")
+    return lookup(drawn.select("campanha", "sample_no", *IDENTITY), sizes, "campanha")

@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.delivery.outbox import Outbox
-from duecall.delivery.payloads import contact_batches, file_uploads, list_creations, weight_updates
+from duecall.delivery.payloads import (
+    array_batches,
+    file_uploads,
+    json_batches,
+    list_creations,
+    weight_updates,
+)
 from duecall.delivery.transport import Dialer
 from duecall.functions.json_values import json_array
 from duecall.operators.call_lists import CAMPAIGN_ROW, campaign_lists
 from duecall.operators.catalog import with_dialer_campaign
-from duecall.operators.contacts import contact_array, contact_object, require_valid, with_validation
+from duecall.operators.contacts import require_valid, with_validation
 from duecall.operators.joins import lookup
 from duecall.operators.ranking import with_row_number
 from duecall.operators.responses import created_list_id
@@ -43,7 +49,7 @@ def publish_contacts_json(
     if strict:
         require_valid(rejected)
     valid = validated.where(F.col("reason").isNull())
-    outbox.requests.append(contact_batches(valid, contact_object(), "upload_json", dialer.batch_size))
+    outbox.requests.append(json_batches(valid, dialer.batch_size))
     outbox.send(dialer)
     sent = outbox.results().select(
         F.explode("item_ids").alias("contact_id"),
@@ -67,7 +73,7 @@ def publish_contacts_array(
     outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/array_uploads")
     contacts = outbox.unqueued(Tables(spark, source).contacts, "contact_id")
     listed = contacts.dropna(subset="mailing_id")
-    outbox.requests.append(contact_batches(listed, contact_array(), "upload_array", dialer.batch_size))
+    outbox.requests.append(array_batches(listed, dialer.batch_size))
     outbox.send(dialer)
     return (
         outbox.results()
@@ -216,7 +222,7 @@ def _upload_contacts(contacts: DataFrame, outbox: Outbox, dialer: Dialer) -> Dat
         queued_lists = outbox.requests.read().select("mailing_id").distinct()
         fresh = lookup(contacts, queued_lists, "mailing_id", "left_anti")
     require_valid(with_validation(fresh))
-    outbox.requests.append(contact_batches(fresh, contact_object(), "upload_json", dialer.batch_size))
+    outbox.requests.append(json_batches(fresh, dialer.batch_size))
     outbox.send(dialer)
     phones = F.from_json("payload", "data array<struct<phones:array<string>>>")["data"]["phones"]
     return materialize(
@@ -235,4 +241,5 @@ def _set_weights(weights: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFram
     outbox.requests.append(weight_updates(outbox.unqueued(weights, "mailing_id")))
     outbox.send(dialer)
     accepted = outbox.results().where(F.col("outcome") == "ok")
-    return accepted.select("mailing_id", F.from_json("payload", "weight int")["weight"].alias("weight"))
+    asked = F.from_json("payload", "weight int")
+    return accepted.select("mailing_id", asked["weight"].alias("weight"))

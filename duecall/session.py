@@ -21,12 +21,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("duecall").config(
         map={
             "spark.ui.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
@@ -83,7 +88,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few local rows, such as a model's parameters, whose size Spark knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

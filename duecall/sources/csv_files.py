@@ -8,7 +8,7 @@ from duecall.functions.text import non_empty
 from duecall.operators.contacts import TEXT_FIELDS
 from duecall.operators.csv_contacts import DIALER_COLUMNS, ColumnMap
 from duecall.sources.filesystem import source_file_name
-from duecall.sources.tables import conform
+from duecall.sources.schemas import conform
 
 
 def read_contacts(spark: SparkSession, path: str, colmap: ColumnMap = DIALER_COLUMNS) -> DataFrame:

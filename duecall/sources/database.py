@@ -7,8 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecall.sources.schemas import SCHEMAS
-from duecall.sources.tables import conform
+from duecall.sources.schemas import SCHEMAS, conform
 
 # The resolution of the histogram from which the ranges are cut.
 _BUCKETS_PER_CONNECTION = 256
@@ -62,7 +61,8 @@ class Database:
             options["customSchema"] = ", ".join(f"{column} string" for column in clocks)
         column = self.split_columns.get(name, next(iter(SCHEMAS[name])))
         ranges = _ranges(column, self._cuts(spark, relation, column))
-        return conform(spark.read.jdbc(self.url, relation, predicates=ranges, properties=options), name)
+        rows = spark.read.jdbc(self.url, relation, predicates=ranges, properties=options)
+        return conform(rows, name)
 
     def _options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}

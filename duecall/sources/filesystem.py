@@ -20,15 +20,16 @@ class FileSystem:
             # The checksummed variant would leave a hidden .crc file beside every call list.
             self._fs = self._fs.getRawFileSystem()
 
-    def exists(self, path: str) -> bool:
-        """Whether a file or folder lies at ``path``."""
-        return self._fs.exists(self._path(path))
+    def is_folder(self, path: str) -> bool:
+        """Whether a folder lies at ``path``."""
+        return self._fs.isDirectory(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of the entries of ``folder``; none if it does not exist."""
-        if not self.exists(folder):
+        if not self.is_folder(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""

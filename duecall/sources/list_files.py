@@ -125,7 +125,8 @@ class ListFiles:
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
             F.col("value").alias("line"),
         )
-        owners = small_table(self.spark, files, schema.add("file", "string").add("marked", "boolean"))
+        schema = schema.add("file", "string").add("marked", "boolean")
+        owners = small_table(self.spark, files, schema)
         is_header = F.col("line_no") == 1
         mark = F.when(is_header & F.col("marked"), BYTE_ORDER_MARK)
         return lookup(_join_lines(materialize(lines)), owners, "file").select(

@@ -1,5 +1,8 @@
 """Declared columns of the source tables. Timestamps are local time without a zone."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 _ENTRY_FIELDS = {
     "debtor_id": "bigint",
     "creditor_id": "bigint",
@@ -85,3 +88,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
 def ddl(table: str) -> str:
     """The declared schema of a source table in the form that Spark's readers take."""
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Select the declared columns of ``table`` from ``rows``, cast to their declared types."""
+    columns = SCHEMAS[table].items()
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns))

@@ -43,6 +43,8 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
+        if not self._files.is_folder(self.path):
+            return []
         markers = (name.split("-", 2) for name in self._files.names(f"{self.path}/_commits"))
         return sorted(Commit(int(number), kind, label) for number, kind, label in markers)
 
@@ -108,7 +110,8 @@ class StoredTable:
         if not commits:
             raise FileNotFoundError(f"No finished write to read at {self.path}")
         folders = [self._folder(commit.number) for commit in commits]
-        schema = StructType.fromJson(json.loads(self._files.read_note(f"{folders[-1]}/_schema.json")))
+        declared = self._files.read_note(f"{folders[-1]}/_schema.json")
+        schema = StructType.fromJson(json.loads(declared))
         reader = self.spark.read.schema(schema.add(COMMIT, "long")).option("basePath", self.path)
         return reader.parquet(*map(literal_path, folders)).select(*schema.names)
 
@@ -220,6 +223,7 @@ class KeyedTable:
             if first_time:
                 return summary(added), None
             touched = added.select(*self.key).distinct()
-            return summary(lookup(log.read(), touched, self.key, "left_semi", match_nulls=True)), None
+            their_rows = lookup(log.read(), touched, self.key, "left_semi", match_nulls=True)
+            return summary(their_rows), None
 
         self.catch_up(log, rebuild)

@@ -4,20 +4,22 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duecall.session import prepare
-from duecall.sources.schemas import SCHEMAS, ddl
+from duecall.sources.database import Database
+from duecall.sources.schemas import SCHEMAS, conform, ddl
+from duecall.sources.stored import StoredTable
 
-Source = str | PathLike | Mapping[str, str | PathLike | DataFrame]
+Origin = str | PathLike | Database | DataFrame
+Source = str | PathLike | Database | Mapping[str, Origin]
 
 
 class Tables:
     """The source tables as attributes, each with its declared schema.
 
-    ``source`` is a folder that holds ``<table>.parquet`` files or directories, or a mapping from
-    table name to a Parquet path or to any DataFrame, such as one read from a database. A table
-    is opened only when a job asks for it.
+    ``source`` is a folder that holds ``<table>.parquet`` files or directories, or a database, or
+    a mapping that gives each table its own origin: a Parquet path, the path of a table that
+    another job stored, a database, or any DataFrame. A table is opened only when it is asked for.
     """
 
     ledger: DataFrame
@@ -35,9 +37,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = prepare(spark)
-        if not isinstance(source, Mapping):
-            source = {name: f"{str(source).rstrip('/')}/{name}.parquet" for name in SCHEMAS}
-        self._origins = dict(source)
+        self._origins = origins(source)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -45,6 +45,10 @@ class Tables:
         origin = self._origin(name)
         if isinstance(origin, DataFrame):
             table = conform(origin, name)
+        elif isinstance(origin, Database):
+            table = origin.table(self.spark, name)
+        elif (stored := StoredTable(self.spark, str(origin))).exists():
+            table = conform(stored.read(), name)
         else:
             table = self.spark.read.schema(ddl(name)).parquet(str(origin))
         setattr(self, name, table)
@@ -59,6 +63,8 @@ class Tables:
         origin = self._origin(name)
         if isinstance(origin, DataFrame):
             return conform(origin, name)
+        if isinstance(origin, Database):
+            raise TypeError(f"'{name}' lies in a database, which cannot be read as a stream")
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         parent, slash, leaf = str(origin).rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(ddl(name))
@@ -66,12 +72,16 @@ class Tables:
             f"{parent}{slash}{{{leaf}}}"
         )
 
-    def _origin(self, name: str) -> str | PathLike | DataFrame:
+    def _origin(self, name: str) -> Origin:
         if name not in self._origins:
             raise LookupError(f"The source names no table '{name}'")
         return self._origins[name]
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Select the declared columns of ``table`` from ``rows``, cast to their declared types."""
-    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in SCHEMAS[table].items()))
+def origins(source: Source) -> dict[str, Origin]:
+    """Where each table of ``source`` lies."""
+    if isinstance(source, Mapping):
+        return dict(source)
+    if isinstance(source, Database):
+        return dict.fromkeys(SCHEMAS, source)
+    return {name: f"{str(source).rstrip('/')}/{name}.parquet" for name in SCHEMAS}

@@ -49,5 +49,6 @@ def stream_open_agreements(
         entries.seed(tables.ledger.where(blocks))
         count(entries.entries().select("debtor_id", F.lit(1), F.lit(1)), "seed")
     feed = tables.stream("ledger_changes", pace.files_per_batch)
-    for_each_batch(feed.withColumn("debtor_id", F.when(blocks, F.col("debtor_id"))), store, folder, pace)
+    blocked_debtor = F.when(blocks, F.col("debtor_id"))
+    for_each_batch(feed.withColumn("debtor_id", blocked_debtor), store, folder, pace)
     return debtors.read().dropna(subset="debtor_state")

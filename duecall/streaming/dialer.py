@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.delivery.outbox import Outbox
-from duecall.delivery.payloads import contact_batches
+from duecall.delivery.payloads import json_batches
 from duecall.delivery.transport import Dialer
 from duecall.functions.dates import date_of, interval
 from duecall.operators.calls import suppressed_keys, with_suppression_key
-from duecall.operators.contacts import contact_object, with_validation
+from duecall.operators.contacts import with_validation
 from duecall.operators.joins import lookup, with_flag
 from duecall.operators.ranking import with_running_sums
 from duecall.operators.responses import (
@@ -53,9 +53,7 @@ def stream_contact_publish(
         judged = flagged.withColumn("reason", reason).drop("document_key", "paused")
         quarantine.append_once(label, lambda: judged.dropna(subset="reason"))
         cleared = judged.where(F.col("reason").isNull())
-        outbox.requests.append_once(
-            label, lambda: contact_batches(cleared, contact_object(), "upload_json", dialer.batch_size)
-        )
+        outbox.requests.append_once(label, lambda: json_batches(cleared, dialer.batch_size))
         outbox.send(dialer, label)
 
     if outbox.requests.exists():
@@ -173,7 +171,9 @@ def _first_answers(events: DataFrame, patience: timedelta) -> DataFrame:
     order = ["event_ts", F.asc_nulls_first("response_id"), "outcome"]
     counted = with_running_sums(events, CONTACT_KEY, order, {"seen": is_answer.cast("int")})
     answers = counted.where(is_answer).select(
-        *CONTACT_KEY, (F.col("seen") - 1).alias("seen"), F.struct("outcome", "event_ts").alias("next")
+        *CONTACT_KEY,
+        (F.col("seen") - 1).alias("seen"),
+        F.struct("outcome", "event_ts").alias("next"),
     )
     in_time = F.col("next.event_ts") <= F.col("event_ts") + interval(patience)
     return lookup(counted.where(~is_answer), answers, [*CONTACT_KEY, "seen"], "left").select(

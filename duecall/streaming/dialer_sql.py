@@ -21,7 +21,8 @@ FROM judged GROUP BY mailing_id
 STREAM_DIALER_HEALTH_SQL = f"""
 WITH {ATTEMPTS},
 windowed AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, sent_ts) - to_minutes(unnest([0, 5, 10])) AS window_start
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, sent_ts) - to_minutes(unnest([0, 5, 10]))
+              AS window_start
     FROM attempts)
 SELECT window_start, operation, count(*) AS attempt_count, count(*) FILTER (failed) AS failed_count,
        count(*) FILTER (status_code = 429) AS throttled_count,

@@ -84,7 +84,8 @@ def stream_list_removals(
     def listed_documents() -> DataFrame:
         at_start = tables.replacing(interactions=tables.interactions.where(known_at_start))
         rows = listed_debts(at_start, rules).select(*CAMPAIGN_ROW).distinct()
-        return with_suppression_key(rows.groupBy(*removals.key).agg(F.count("*").alias("row_count")))
+        documents = rows.groupBy(*removals.key).agg(F.count("*").alias("row_count"))
+        return with_suppression_key(documents)
 
     listed = StoredTable(spark, f"{folder}/lists").append_once("built", listed_documents)
 
@@ -171,6 +172,8 @@ def stream_call_sessions(
 def _store_new_calls(calls: StoredTable, batch: DataFrame, label: str) -> DataFrame:
     """Append the calls of ``batch`` that were never seen before, and return them."""
     timed = batch.dropna(subset="event_ts").select(
-        *CALL, document_key("document").alias("document_key"), date_of("event_ts").alias("event_date")
+        *CALL,
+        document_key("document").alias("document_key"),
+        date_of("event_ts").alias("event_date"),
     )
     return calls.append_once(label, lambda: calls.unseen(timed, CALL))

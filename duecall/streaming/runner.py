@@ -60,8 +60,10 @@ def for_each_batch(
         store(small_table(rows.sparkSession, [], rows.schema), "empty")
 
 
-def accumulate(table: KeyedTable, counts: DataFrame, label: str, derived: dict[str, Column]) -> None:
-    """Add ``counts`` to the stored counts of their keys, and work out ``derived`` anew for those."""
+def accumulate(
+    table: KeyedTable, counts: DataFrame, label: str, derived: dict[str, Column]
+) -> None:
+    """Add ``counts`` to the stored counts of their keys, and recompute ``derived`` for those."""
     measures = [name for name in counts.columns if name not in table.key]
     sums = [F.sum(name).alias(name) for name in measures]
     totals = counts.groupBy(*table.key).agg(*sums)
