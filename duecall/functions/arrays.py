@@ -11,6 +11,12 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
+def padded(values: Column | str, width: int, filler: object) -> Column:
+    """``values`` lengthened to ``width`` with ``filler``; a null array counts as empty."""
+    values = or_empty(values)
+    return F.concat(values, F.array_repeat(F.lit(filler), width - F.array_size(values)))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating a costly ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda evaluated: use(evaluated))[0]

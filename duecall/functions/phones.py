@@ -19,10 +19,14 @@ def full_phone(area_code: Column | str, number: Column | str) -> Column:
     return F.concat_ws("", area_code, number)
 
 
-def clean_phone(phone: Column | str) -> Column:
+def is_dialable(phone: Column) -> Column:
+    """Whether ``phone`` holds enough digits, which is cheaper to ask than to clean it."""
+    return phone.rlike(f"^(?:[^0-9]*+[0-9]){{{MIN_PHONE_DIGITS}}}")
+
+
+def clean_phone(phone: Column) -> Column:
     """The digits of ``phone`` if there are enough to dial, else the empty string."""
-    dialable = F.regexp_extract(digits_only(phone), f"^.{{{MIN_PHONE_DIGITS},}}", 0)
-    return F.coalesce(dialable, F.lit(""))
+    return F.when(is_dialable(phone), digits_only(phone)).otherwise("")
 
 
 def clean_phones(phones: Column | str) -> Column:

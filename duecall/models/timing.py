@@ -9,7 +9,6 @@ from duecall.functions.dates import slot_number, slot_start, wall_clock
 from duecall.functions.text import is_company
 from duecall.models.features import shrunk_rate
 from duecall.operators.calls import distinct_calls, identified_calls
-from duecall.operators.joins import lookup
 from duecall.rules import DEFAULT_RULES, Rules
 from duecall.session import materialize
 from duecall.sources.tables import Source, Tables
@@ -67,7 +66,8 @@ def best_call_period(
         for name in PERIODS
     ]
     best = F.greatest(*rates)["period"].alias("best_period")
-    return lookup(people, usual, "company").select("tax_id", "call_count", best)
+    # There are two rows at most: one for persons and one for companies.
+    return people.join(F.broadcast(usual), "company").select("tax_id", "call_count", best)
 
 
 def interaction_forecast(

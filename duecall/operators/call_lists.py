@@ -1,7 +1,11 @@
 """Who stands on a call list, and with which phones.
 
-A list row is identified by names, not by ids. Persons registered with the same document and
-name therefore share a row and merge their phones slot by slot, while a debtor with two
+A list is the join of two narrow things: positions, which say where a debtor id belongs, and the
+debtors who may be called. Everything that depends on the person alone, from the exclusions to the
+phones, is worked out once per person before that join.
+
+A list row is identified by names, not by ids. Twins, persons registered with the same document
+and name, therefore share a row and merge their phones slot by slot, while a debtor with two
 creditors in one campaign has two rows that look alike.
 """
 
@@ -9,29 +13,42 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecall.functions.arrays import or_empty
 from duecall.functions.dates import date_of, interval, wall_clock
-from duecall.functions.phones import clean_phone, spread_phones
+from duecall.functions.phones import spread_phones
+from duecall.functions.text import digits_only
 from duecall.operators.calls import recent_reaches, suppress, with_suppression_key
-from duecall.operators.debts import aged_positions, named_debts
-from duecall.operators.joins import lookup
+from duecall.operators.debts import (
+    eligible_debtors,
+    named_positions,
+    overdue_debts,
+    with_aging,
+    with_campaign_name,
+)
+from duecall.operators.joins import lookup, with_flag
 from duecall.operators.ownership import with_negotiator, with_owner
-from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones
-from duecall.operators.ranking import first_values, top_rows
+from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones, slot_arrays
+from duecall.operators.ranking import first_values, large_groups, top_rows
 from duecall.rules import MAX_PHONES, Rules
 from duecall.session import materialize
 from duecall.sources.tables import Tables
 
 IDENTITY = ("document", "debtor_name")
 CAMPAIGN_ROW = ("campanha", "creditor_name", *IDENTITY)
-NEGOTIATOR_ROW = (*CAMPAIGN_ROW, "aging_bucket", "negociador")
 PHONE_COLUMNS = tuple(f"telefone_{number}" for number in range(1, MAX_PHONES + 1))
 
-# Up to this many slots per person, merging them all is cheaper than finding those that matter.
-_FEW_SLOTS = 5 * MAX_PHONES
+# Up to about this many phones per person, merging all slots is cheaper than finding the few that
+# can matter.
+_FEW_PHONES = 500
+
+
+def callable_debtors(tables: Tables, rules: Rules) -> DataFrame:
+    """The persons whom neither an open agreement nor a recent reach keeps off the lists."""
+    eligible = eligible_debtors(tables.persons, tables.ledger, rules)
+    return suppress(eligible, tables.interactions, rules)
 
 
 def routable(rows: DataFrame, name: str, list_key: str) -> DataFrame:
@@ -39,78 +56,113 @@ def routable(rows: DataFrame, name: str, list_key: str) -> DataFrame:
     return rows.where(F.col(name).isNotNull()).withColumnRenamed(name, list_key)
 
 
-def campaign_debts(tables: Tables, rules: Rules) -> DataFrame:
-    """The collectable debts that belong to some list, named ``campanha``, before suppression."""
-    debts = named_debts(tables.ledger, tables.persons, tables.campaigns, rules)
-    return routable(debts, "campaign_name", "campanha")
+def debt_positions(tables: Tables, rules: Rules) -> DataFrame:
+    """The ``oldest_due_ts`` per ``campaign_name``, ``creditor_name`` and ``debtor_id``."""
+    debts = overdue_debts(tables.ledger, rules, "campaign_id", "creditor_id")
+    return named_positions(debts, tables.persons, tables.campaigns)
+
 
+def campaign_positions(tables: Tables, rules: Rules) -> DataFrame:
+    """The :func:`debt_positions` that belong to some list, which ``campanha`` names."""
+    return routable(debt_positions(tables, rules), "campaign_name", "campanha")
 
-def listed_debts(tables: Tables, rules: Rules) -> DataFrame:
-    """The :func:`campaign_debts` of the debtors who may be called."""
-    return suppress(campaign_debts(tables, rules), tables.interactions, rules)
 
+def listed_cases(tables: Tables, rules: Rules) -> DataFrame:
+    """The cases on the campaign lists, for jobs that need neither creditors nor phones."""
+    cases = with_campaign_name(overdue_debts(tables.ledger, rules, "campaign_id"), tables.campaigns)
+    routed = routable(cases, "campaign_name", "campanha")
+    return lookup(routed, callable_debtors(tables, rules), "debtor_id")
 
-def listed_debts_by_day(tables: Tables, rules: Rules, days: Sequence[date]) -> DataFrame:
-    """The :func:`listed_debts` of several daily runs at once, told apart by ``run_date``.
+
+def campaign_lists(tables: Tables, rules: Rules) -> DataFrame:
+    """One row per :data:`CAMPAIGN_ROW`, with its ``phone_list``."""
+    positions = campaign_positions(tables, rules).drop("oldest_due_ts")
+    return list_rows(positions, callable_debtors(tables, rules), tables.phones)
+
+
+def negotiator_lists(tables: Tables, rules: Rules) -> DataFrame:
+    """Like :func:`campaign_lists`, with ``negociador`` and ``aging_bucket`` as further keys."""
+    debts = overdue_debts(tables.ledger, rules, "campaign_id", "creditor_id")
+    debts = with_negotiator(with_owner(debts, tables.assignments), tables.negotiators)
+    owned = routable(debts, "negotiator_name", "negociador")
+    named = named_positions(owned, tables.persons, tables.campaigns, "negociador")
+    aged = with_aging(routable(named, "campaign_name", "campanha"), rules)
+    positions = aged.drop("oldest_due_ts", "days_overdue")
+    return list_rows(positions, callable_debtors(tables, rules), tables.phones)
+
+
+def daily_runs(tables: Tables, rules: Rules, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+    """The positions and the debtors of several days' campaign lists, reading the sources once.
 
     Each run takes place at the as-of time of day and sees the interactions logged by then.
-    The sources are read once for all the days.
+    Positions carry their ``run_date``. Debtors carry the dates that they are ``paused_on``, so
+    the joined rows must be filtered by :func:`is_callable_that_day`.
     """
     times = [datetime.combine(day, rules.as_of.time()) for day in sorted(set(days))]
     each_run = F.explode(F.array(*map(wall_clock, times)))
     run_ts = F.col("run_ts")
-    debts = (
-        with_suppression_key(campaign_debts(tables, replace(rules, as_of=times[-1])))
+    positions = (
+        campaign_positions(tables, replace(rules, as_of=times[-1]))
         .withColumn("run_ts", each_run)
         .where(F.col("oldest_due_ts") < run_ts)
+        .select(date_of(run_ts).alias("run_date"), "campanha", "creditor_name", "debtor_id")
     )
-    paused = (
+    pauses = (
         recent_reaches(tables.interactions, replace(rules, as_of=times[0]))
         .withColumn("run_ts", each_run)
         .where(F.col("logged_ts") <= run_ts)
         .where(F.col("event_ts") >= run_ts - interval(rules.pause))
-        .select("run_ts", "document_key")
-        .distinct()
+        .groupBy("document_key")
+        .agg(F.sort_array(F.collect_set(date_of(run_ts))).alias("paused_on"))
     )
-    listed = lookup(debts, paused, paused.columns, "left_anti", match_nulls=True)
-    return listed.withColumn("run_date", date_of(run_ts)).drop(*paused.columns)
-
+    eligible = with_suppression_key(eligible_debtors(tables.persons, tables.ledger, rules))
+    debtors = lookup(eligible, pauses, "document_key", "left", match_nulls=True)
+    return positions, debtors.drop("document_key")
 
-def campaign_lists(tables: Tables, rules: Rules) -> DataFrame:
-    """One row per :data:`CAMPAIGN_ROW`, with its ``phone_list``."""
-    return attach_phones(listed_debts(tables, rules), tables.phones, CAMPAIGN_ROW)
 
-
-def negotiator_lists(tables: Tables, rules: Rules) -> DataFrame:
-    """One row per :data:`NEGOTIATOR_ROW`, with its ``phone_list``."""
-    debts = named_debts(tables.ledger, tables.persons, tables.campaigns, rules)
-    debts = suppress(debts, tables.interactions, rules)
-    owned = with_negotiator(with_owner(debts, tables.assignments), tables.negotiators)
-    aged = aged_positions(routable(owned, "negotiator_name", "negociador"), rules, "negociador")
-    return attach_phones(routable(aged, "campaign_name", "campanha"), tables.phones, NEGOTIATOR_ROW)
+def is_callable_that_day() -> Column:
+    """Whether a row made from :func:`daily_runs` is on its day's list."""
+    return ~F.array_contains(or_empty("paused_on"), F.col("run_date"))
 
 
-def attach_phones(debts: DataFrame, phones: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce ``debts`` to one row per ``keys`` with the ``phone_list`` of the row's debtors.
+def list_rows(positions: DataFrame, debtors: DataFrame, phones: DataFrame) -> DataFrame:
+    """Join distinct ``positions`` to their ``debtors``, giving list rows with a ``phone_list``.
 
-    ``keys`` must include :data:`IDENTITY`. Nearly every row has one debtor and takes that
-    person's ready-made list, so phones are not repeated for each campaign and creditor. Only
-    rows that several persons share go through the slot-by-slot merge.
+    A row is identified by all the columns of both but ``debtor_id``. Most debtors have no twin
+    and bring a ready-made list, so their phones are not repeated for each campaign and creditor.
     """
-    members = materialize(debts.select(*keys, F.col("debtor_id").alias("person_id")))
-    rows = members.groupBy(*keys).agg(
-        F.min("person_id").alias("person_id"),
-        (F.min("person_id") != F.max("person_id")).alias("shared"),
+    keys = _row_keys(positions, debtors)
+    ranked = rank_phones(phones)
+    alone, twins = _split_twins(debtors)
+    own_lists = phone_lists(ranked).withColumnRenamed("person_id", "debtor_id")
+    unshared = lookup(positions, alone.join(own_lists, "debtor_id", "left"), "debtor_id")
+
+    members = lookup(positions, twins, "debtor_id")
+    slots = _slots_of(twins, ranked)
+    if not large_groups(phones.dropna(subset="person_id"), ["person_id"], _FEW_PHONES).isEmpty():
+        slots = materialize(_deciding_slots(materialize(slots)))
+    merged = merge_slots(members, slots, keys, "dialable").withColumn(
+        "phone", F.when(F.col("dialable") == 1, digits_only("raw_phone"))
     )
-    sharers = lookup(members, rows.where("shared"), keys, "left_semi", match_nulls=True)
-    own = lookup(rows.where(~F.col("shared")), phone_lists(phones), "person_id", "left")
-    return (
-        own.select(*keys, "phone_list")
-        .unionByName(_merged_phone_lists(materialize(sharers), phones, keys))
-        .withColumn("phone_list", or_empty("phone_list"))
+    # Undialable slots sort last instead of being dropped, so a row without any phone stays.
+    order = [F.col("phone").isNull(), *SLOT]
+    shared = first_values(merged, keys, order, "phone", MAX_PHONES, "phone_list")
+    return unshared.select(*keys, or_empty("phone_list").alias("phone_list")).union(
+        shared.select(*keys, F.array_compact("phone_list"))
     )
 
 
+def slot_rows(positions: DataFrame, debtors: DataFrame, phones: DataFrame) -> DataFrame:
+    """Like :func:`list_rows`, but with every slot as typed, in one array per phone class."""
+    keys = _row_keys(positions, debtors)
+    ranked = rank_phones(phones)
+    alone, twins = _split_twins(debtors)
+    own_slots = slot_arrays(ranked, ["person_id"]).withColumnRenamed("person_id", "debtor_id")
+    unshared = lookup(positions, alone.join(own_slots, "debtor_id", "left"), "debtor_id")
+    merged = merge_slots(lookup(positions, twins, "debtor_id"), _slots_of(twins, ranked), keys)
+    return unshared.drop("debtor_id").unionByName(slot_arrays(merged, keys))
+
+
 def dialer_layout(lists: DataFrame, *extra: str) -> DataFrame:
     """List rows in the dialer's 24 columns, followed by the ``extra`` ones."""
     return lists.select(
@@ -123,18 +175,24 @@ def dialer_layout(lists: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _merged_phone_lists(members: DataFrame, phones: DataFrame, keys: Sequence[str]) -> DataFrame:
-    persons = members.select("person_id", *IDENTITY).distinct()
-    slots = materialize(lookup(rank_phones(phones), persons, "person_id", "left_semi"))
-    if not slots.where(F.col("slot") > _FEW_SLOTS).isEmpty():
-        slots = _deciding_slots(lookup(slots, persons, "person_id"))
-    dialable = (
-        merge_slots(members, slots, keys)
-        .withColumn("phone", clean_phone("raw_phone"))
-        .where(F.col("phone") != "")
-    )
-    lists = first_values(dialable, keys, SLOT, "phone", MAX_PHONES, "phone_list")
-    return lookup(members.select(*keys).distinct(), lists, keys, "left", match_nulls=True)
+def _row_keys(positions: DataFrame, debtors: DataFrame) -> list[str]:
+    return [name for name in (*positions.columns, *debtors.columns) if name != "debtor_id"]
+
+
+def _split_twins(debtors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The debtors who surely have no twin, and the others.
+
+    Identities are compared by hash. A collision only sends two persons down the slower way.
+    """
+    hashed = debtors.withColumn("identity", F.xxhash64(*IDENTITY))
+    repeated = hashed.groupBy("identity").count().where(F.col("count") > 1)
+    marked = materialize(with_flag(hashed, repeated, "identity", "twin").drop("identity"))
+    return marked.where(~F.col("twin")).drop("twin"), marked.where("twin").drop("twin")
+
+
+def _slots_of(debtors: DataFrame, ranked: DataFrame) -> DataFrame:
+    # A plain join, which can use the partitioning that the ranking left behind.
+    return ranked.withColumnRenamed("person_id", "debtor_id").join(debtors, "debtor_id")
 
 
 def _deciding_slots(slots: DataFrame) -> DataFrame:
@@ -144,16 +202,16 @@ def _deciding_slots(slots: DataFrame) -> DataFrame:
     yields a phone, and one that is dialable for all who have it always does. Once a person has
     filled the list with slots of the second kind, none of their later slots can matter.
     """
-    dialable = F.col("clean_phone") != ""
+    dialable = F.col("dialable") == 1
     verdicts = slots.groupBy(*IDENTITY, *SLOT).agg(
         F.bool_or(dialable).alias("possible"), F.bool_and(dialable).alias("certain")
     )
     slots = lookup(slots, verdicts.where("possible"), [*IDENTITY, *SLOT], match_nulls=True)
     full_at = (
-        top_rows(slots.where("certain"), ["person_id"], SLOT, MAX_PHONES, "position")
+        top_rows(slots.where("certain"), ["debtor_id"], SLOT, MAX_PHONES, "position")
         .where(F.col("position") == MAX_PHONES)
-        .select("person_id", F.struct(*SLOT).alias("full_at"))
+        .select("debtor_id", F.struct(*SLOT).alias("full_at"))
     )
-    return lookup(slots, full_at, "person_id", "left").where(
+    return lookup(slots, full_at, "debtor_id", "left").where(
         F.col("full_at").isNull() | (F.struct(*SLOT) <= F.col("full_at"))
     )

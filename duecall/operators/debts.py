@@ -56,26 +56,33 @@ def as_debtors(persons: DataFrame) -> DataFrame:
     )
 
 
+def eligible_debtors(persons: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
+    """The persons who have no open agreement, :func:`as_debtors`."""
+    return as_debtors(persons).join(agreement_debtors(ledger, rules), "debtor_id", "left_anti")
+
+
 def with_eligible_debtor(
     rows: DataFrame, ledger: DataFrame, persons: DataFrame, rules: Rules
 ) -> DataFrame:
     """Keep rows whose debtor is known and has no open agreement; add their document and name."""
-    eligible = as_debtors(persons).join(agreement_debtors(ledger, rules), "debtor_id", "left_anti")
-    return lookup(rows, eligible, "debtor_id")
+    return lookup(rows, eligible_debtors(persons, ledger, rules), "debtor_id")
 
 
-def collectable_debts(ledger: DataFrame, persons: DataFrame, rules: Rules, *keys: str) -> DataFrame:
-    """Collectable entries summed up per debtor and ``keys``.
+def overdue_debts(ledger: DataFrame, rules: Rules, *keys: str) -> DataFrame:
+    """The ``oldest_due_ts`` and ``entry_count`` of the overdue entries per debtor and ``keys``.
 
-    Gives ``oldest_due_ts``, ``entry_count``, ``document`` and ``debtor_name``. Entries are
-    grouped before they are joined, so a debtor with millions of them travels as a few rows.
+    Jobs group entries before any join, so a debtor with millions of them travels as a few rows.
     """
-    debts = (
+    return (
         overdue_entries(ledger, rules)
         .groupBy("debtor_id", *keys)
         .agg(F.min("due_ts").alias("oldest_due_ts"), F.count("*").alias("entry_count"))
     )
-    return with_eligible_debtor(debts, ledger, persons, rules)
+
+
+def collectable_debts(ledger: DataFrame, persons: DataFrame, rules: Rules, *keys: str) -> DataFrame:
+    """The :func:`overdue_debts` of eligible debtors, with their document and name."""
+    return with_eligible_debtor(overdue_debts(ledger, rules, *keys), ledger, persons, rules)
 
 
 def with_campaign_name(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -92,23 +99,21 @@ def with_creditor_name(rows: DataFrame, persons: DataFrame) -> DataFrame:
     return lookup(rows, names, "creditor_id", "left")
 
 
-def named_debts(
-    ledger: DataFrame, persons: DataFrame, campaigns: DataFrame, rules: Rules
+def named_positions(
+    debts: DataFrame, persons: DataFrame, campaigns: DataFrame, *keys: str
 ) -> DataFrame:
-    """One row per debtor, campaign and creditor with collectable entries, with all three names."""
-    debts = collectable_debts(ledger, persons, rules, "campaign_id", "creditor_id")
-    return with_campaign_name(with_creditor_name(debts, persons), campaigns)
-
-
-def aged_positions(debts: DataFrame, rules: Rules, *keys: str) -> DataFrame:
-    """Age :func:`named_debts` per debtor, campaign name, creditor name and ``keys``.
+    """Regroup :func:`overdue_debts` by campaign name, creditor name, ``keys`` and debtor.
 
-    Campaigns or creditors that share a name count as one.
+    Campaigns or creditors that share a name count as one, and so do all that have none.
     """
-    position = ["campaign_name", "creditor_name", "debtor_id", "document", "debtor_name"]
     return (
-        debts.groupBy(*position, *keys)
+        with_campaign_name(with_creditor_name(debts, persons), campaigns)
+        .groupBy("campaign_name", "creditor_name", *keys, "debtor_id")
         .agg(F.min("oldest_due_ts").alias("oldest_due_ts"))
-        .withColumn("days_overdue", days_overdue("oldest_due_ts", rules.as_of))
-        .withColumn("aging_bucket", aging_bucket(F.col("days_overdue"), rules.aging_bounds))
     )
+
+
+def with_aging(positions: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``days_overdue`` and the ``aging_bucket`` of ``oldest_due_ts``."""
+    aged = positions.withColumn("days_overdue", days_overdue("oldest_due_ts", rules.as_of))
+    return aged.withColumn("aging_bucket", aging_bucket(F.col("days_overdue"), rules.aging_bounds))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecall.session import broadcast_bytes, materialize
+
 
 def lookup(
     rows: DataFrame,
@@ -38,3 +40,25 @@ def with_flag(
     """Add the boolean ``name``, never null: whether the row's ``on`` occurs in ``members``."""
     marked = members.select(on).distinct().withColumn(name, F.lit(True))
     return lookup(rows, marked, on, "left", match_nulls).withColumn(name, F.col(name).isNotNull())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Materialize and measure ``table``, and mark it for broadcast only if it is small enough.
+
+    Spark learns the size of a derived table only after it has begun to shuffle the other side of
+    the join. Measuring first spares a large side that shuffle; a table that turns out too large
+    is joined by shuffle as usual.
+    """
+    table = materialize(table)
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    size = table.agg(F.sum(F.octet_length(text) + 16 * len(table.columns))).first()[0] or 0
+    return F.broadcast(table) if size <= broadcast_bytes(table.sparkSession) else table
+
+
+def restrict(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose key occurs in ``wanted``, nulls being equal.
+
+    While the wanted keys are few, as in an increment, ``table`` is only scanned, not shuffled.
+    """
+    keys = broadcast_if_small(wanted.select(*on).distinct())
+    return lookup(table, keys, on, "left_semi", match_nulls=True)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecall.functions.phones import clean_phone, full_phone
+from duecall.functions.phones import clean_phone, full_phone, is_dialable
+from duecall.functions.text import digits_only
 from duecall.operators.joins import lookup
-from duecall.operators.ranking import first_values, with_row_number
+from duecall.operators.ranking import with_running_sums
 from duecall.rules import MAX_PHONES
 
 # Classes in dialing order; ``class_no`` is the index into both tuples.
@@ -58,7 +59,8 @@ def personal_phones(phones: DataFrame) -> DataFrame:
 
 def dialable_phones(phones: DataFrame) -> DataFrame:
     """The :func:`personal_phones` that have enough digits to be dialed."""
-    return personal_phones(phones).where(F.col("clean_phone") != "")
+    dialable = personal_phones(phones).where(is_dialable(F.col("raw_phone")))
+    return dialable.withColumn("clean_phone", digits_only("raw_phone"))
 
 
 def held_numbers(phones: DataFrame) -> DataFrame:
@@ -68,20 +70,45 @@ def held_numbers(phones: DataFrame) -> DataFrame:
 
 
 def rank_phones(phones: DataFrame) -> DataFrame:
-    """Give every usable phone its ``slot`` within its person and class.
+    """Give every usable phone its ``slot`` within its person and class, in a single shuffle.
 
     Slots follow the number as typed, then the area code. Undialable numbers take a slot too.
+    ``dialable`` is 1 or 0, and ``dialing_no`` counts a person's dialable numbers so far.
     """
-    return with_row_number(
-        personal_phones(phones), ["person_id", "class_no"], ["number", "area_code"], "slot"
-    ).select("person_id", *SLOT, "raw_phone", clean_phone("raw_phone").alias("clean_phone"))
+    flagged = personal_phones(phones).select(
+        "person_id",
+        "class_no",
+        "number",
+        "area_code",
+        is_dialable(F.col("raw_phone")).cast("int").alias("dialable"),
+    )
+    counts = {"place": F.lit(1), "secondaries": F.col("class_no"), "dialing_no": F.col("dialable")}
+    slot = F.when(F.col("class_no") == 0, F.col("place")).otherwise(F.col("secondaries"))
+    order = ["class_no", "number", "area_code"]
+    return with_running_sums(flagged, ["person_id"], order, counts).select(
+        "person_id",
+        "class_no",
+        slot.alias("slot"),
+        full_phone("area_code", "number").alias("raw_phone"),
+        "dialable",
+        "dialing_no",
+    )
 
 
-def phone_lists(phones: DataFrame) -> DataFrame:
-    """Per person with a dialable number, the ``phone_list`` that fits the dialer, in slot order."""
-    order = ["class_no", "number", "area_code"]
-    return first_values(
-        dialable_phones(phones), ["person_id"], order, "clean_phone", MAX_PHONES, "phone_list"
+def phone_lists(ranked: DataFrame) -> DataFrame:
+    """Per person in :func:`rank_phones`, the ``phone_list`` that fits the dialer, in slot order.
+
+    ``dialable_count`` counts their numbers before that cut. Persons without any have no row.
+    """
+    number = F.struct("dialing_no", digits_only("raw_phone").alias("phone"))
+    fitting = F.collect_list(F.when(F.col("dialing_no") <= MAX_PHONES, number))
+    return (
+        ranked.where(F.col("dialable") == 1)
+        .groupBy("person_id")
+        .agg(
+            F.sort_array(fitting)["phone"].alias("phone_list"),
+            F.count("*").alias("dialable_count"),
+        )
     )
 
 
@@ -97,38 +124,38 @@ def class_widths(phones: DataFrame) -> DataFrame:
     )
 
 
-def merge_slots(members: DataFrame, slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of ``members`` and slot, the greatest ``raw_phone`` among the group's persons.
+def merge_slots(
+    members: DataFrame, slots: DataFrame, keys: Sequence[str], *carried: str
+) -> DataFrame:
+    """Per group of ``members`` and slot, the greatest ``raw_phone`` among the group's debtors.
 
-    A group in which some person has no phone also gets one row with a null slot, so that no
-    group disappears.
+    The ``carried`` columns go with the phone that wins. A group in which some debtor has no phone
+    also gets one row with a null slot, so that no group disappears.
     """
-    slots = slots.select("person_id", *SLOT, "raw_phone")
+    slots = slots.select("debtor_id", *SLOT, F.struct("raw_phone", *carried).alias("phone"))
     return (
-        lookup(members, slots, "person_id", "left")
+        lookup(members, slots, "debtor_id", "left")
         .groupBy(*keys, *SLOT)
-        .agg(F.max("raw_phone").alias("raw_phone"))
+        .agg(F.max("phone").alias("phone"))
+        .select(*keys, *SLOT, "phone.*")
     )
 
 
-def slot_columns(class_no: int, width: int) -> list[str]:
-    """Names of the wide table's columns for one class."""
-    return [f"{SLOT_COLUMN_PREFIXES[class_no]}{slot}" for slot in range(1, width + 1)]
-
-
-def pivot_slots(merged: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
-    """Turn :func:`merge_slots` into one row per group with one column per slot.
-
-    ``widths`` gives the number of columns for each class, and so bounds the size of a group.
-    """
+def slot_arrays(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys``, with an array of raw phones in slot order named after each class."""
     entry = F.struct("slot", "raw_phone")
-    maps = [
-        F.map_from_entries(F.collect_list(F.when(F.col("class_no") == class_no, entry))).alias(name)
-        for class_no, name in enumerate(PHONE_CLASSES)
+    arrays = [
+        F.sort_array(F.collect_list(F.when(F.col("class_no") == class_no, entry)))["raw_phone"]
+        for class_no in range(len(PHONE_CLASSES))
     ]
+    return slots.groupBy(*keys).agg(*arrays).toDF(*keys, *PHONE_CLASSES)
+
+
+def pivot_slots(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Spread the :func:`slot_arrays` over ``widths`` columns per class; unused slots are null."""
     cells = [
-        f"`{PHONE_CLASSES[class_no]}`[{slot}] AS {column}"
-        for class_no, width in enumerate(widths)
-        for slot, column in enumerate(slot_columns(class_no, width), start=1)
+        f"get(`{name}`, {index}) AS {prefix}{index + 1}"
+        for name, prefix, width in zip(PHONE_CLASSES, SLOT_COLUMN_PREFIXES, widths)
+        for index in range(width)
     ]
-    return merged.groupBy(*keys).agg(*maps).selectExpr(*keys, *cells)
+    return rows.selectExpr(*rows.drop(*PHONE_CLASSES).columns, *cells)

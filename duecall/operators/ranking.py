@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecall.operators.joins import lookup
+from duecall.operators.joins import broadcast_if_small, lookup
 from duecall.session import materialize, rows_per_task
 
 Order = Sequence[Column | str]
@@ -54,12 +54,12 @@ def with_running_sums(
     are cut into consecutive slices that are summed in parallel and then offset by the slices
     before them. Both ways are exact; the probe only decides which is used.
     """
-    large_keys = _large_groups(rows, keys)
+    large_keys = large_groups(rows, keys, rows_per_task(rows.sparkSession))
     if large_keys.isEmpty():
         return _sum_within(rows, keys, order, sums)
     if not keys:
         return _sum_across_slices(rows, keys, order, sums)
-    large_keys = materialize(large_keys)
+    large_keys = broadcast_if_small(large_keys)
     ordinary = lookup(rows, large_keys, keys, "left_anti", match_nulls=True)
     large = lookup(rows, large_keys, keys, "left_semi", match_nulls=True)
     return _sum_within(ordinary, keys, order, sums).unionByName(
@@ -67,8 +67,8 @@ def with_running_sums(
     )
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = rows_per_task(rows.sparkSession)
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The ``keys`` that have more than about ``limit`` rows, for choosing between exact plans."""
     fraction = min(1.0, _PROBE_ROWS / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     return sizes.where(F.col("count") > limit * fraction).select(*keys)
@@ -95,7 +95,7 @@ def _sum_across_slices(
     slice_keys = [*keys, _SLICE]
     before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums]
-    offsets = (
+    offsets = broadcast_if_small(
         sliced.groupBy(*slice_keys)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .select(*slice_keys, F.struct(*carried).alias("_offset"))

@@ -90,7 +90,7 @@ listed AS (
 def daily_run(day: str) -> str:
     """A subquery for the list rows of the run at noon on ``day``, with their ``run_date``."""
     noon = f"TIMESTAMP '{day} 12:00:00'"
-    tables = campaign_list_tables(as_of=noon, seen=f"logged_ts <= {noon}")
+    tables = campaign_list_tables(as_of=noon, seen=f"logged_ts <= least({noon}, {AS_OF})")
     return f"(WITH {tables} SELECT DATE '{day}' AS run_date, * FROM list_rows)"
 
 

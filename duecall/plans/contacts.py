@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.functions.arrays import or_empty
+from duecall.functions.csv_text import split_records
 from duecall.functions.phones import clean_phones
 from duecall.functions.text import tax_id
 from duecall.operators.calls import suppressed_keys
@@ -17,7 +18,7 @@ from duecall.operators.contacts import (
 )
 from duecall.operators.csv_contacts import file_contacts
 from duecall.operators.debts import agreement_debtors, as_debtors
-from duecall.operators.joins import with_flag
+from duecall.operators.joins import lookup, with_flag
 from duecall.operators.ranking import first_values
 from duecall.rules import DEFAULT_RULES, MAX_PHONES, Rules
 from duecall.session import materialize, output_folder
@@ -77,6 +78,42 @@ def read_mailing_csv(
     return contacts.select("file_id", "record_no", "mailing_id", *TEXT_FIELDS, "phones")
 
 
+def repeated_mailing_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Find handed-in files that repeat an earlier one, whose people would be dialed twice.
+
+    Files are equal if they have the same header and the same set of data records, in any order
+    and with any line endings or byte order mark. Files without data records are ignored. Only a
+    hash of each file is shuffled.
+    """
+    data = F.slice("records", 2, F.array_size("records"))
+    canonical = F.struct(F.get("records", 0), F.sort_array(F.array_distinct(data)))
+    has_data = F.array_size("records") > 1
+    files = materialize(
+        Tables(spark, source)
+        .mailing_files.withColumn("records", split_records("content"))
+        .select(
+            "file_id",
+            "mailing_id",
+            "received_ts",
+            (F.array_size("records") - 1).alias("record_count"),
+            F.when(has_data, F.sha2(F.to_json(canonical), 256)).alias("fingerprint"),
+        )
+    )
+    earliest = F.min(F.struct("received_ts", "file_id", "mailing_id"))
+    originals = files.groupBy("fingerprint").agg(earliest.alias("original"))
+    return (
+        lookup(files, originals, "fingerprint")
+        .where(F.col("file_id") != F.col("original.file_id"))
+        .select(
+            "file_id",
+            "mailing_id",
+            "record_count",
+            F.col("original.file_id").alias("original_file_id"),
+            F.col("mailing_id").eqNullSafe(F.col("original.mailing_id")).alias("same_list"),
+        )
+    )
+
+
 def scrub_queued_contacts(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:

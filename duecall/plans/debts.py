@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duecall.functions.dates import days_overdue
 from duecall.operators import debts
+from duecall.operators.call_lists import debt_positions
 from duecall.operators.calls import with_suppressed
 from duecall.operators.joins import lookup, with_flag
 from duecall.rules import DEFAULT_RULES, Rules
@@ -43,8 +44,10 @@ def collectable_entries(
 def debtor_aging(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each debtor's oldest due date and aging bucket per campaign and creditor name."""
     tables = Tables(spark, source)
-    named = debts.named_debts(tables.ledger, tables.persons, tables.campaigns, rules)
-    return debts.aged_positions(named, rules)
+    eligible = debts.eligible_debtors(tables.persons, tables.ledger, rules)
+    positions = lookup(debt_positions(tables, rules), eligible, "debtor_id")
+    columns = ["campaign_name", "creditor_name", *eligible.columns, "oldest_due_ts"]
+    return debts.with_aging(positions.select(*columns), rules)
 
 
 def aging_report(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

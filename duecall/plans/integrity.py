@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecall.operators.joins import lookup
+from duecall.operators.joins import broadcast_if_small, lookup
 from duecall.session import materialize, output_folder
 from duecall.sources.stored import StoredTable
 from duecall.sources.tables import Source, Tables
@@ -30,8 +30,9 @@ def orphan_references(
     folder = output_folder(spark, output_dir)
     links = [(name, column) for name, columns in LINKS.items() for column in columns]
     tallies = materialize(reduce(DataFrame.union, (_tally(tables, *link) for link in links)))
+    orphan_ids = broadcast_if_small(tallies.select("link", "orphan_id").dropna())
     for name, columns in LINKS.items():
-        orphans = (_orphan_rows(tables, tallies, name, column) for column in columns)
+        orphans = (_orphan_rows(tables, orphan_ids, name, column) for column in columns)
         StoredTable(spark, f"{folder}/quarantine/orphans/{name}").replace(
             reduce(DataFrame.union, orphans)
         )
@@ -67,7 +68,7 @@ def _tally(tables: Tables, name: str, column: str) -> DataFrame:
     )
 
 
-def _orphan_rows(tables: Tables, tallies: DataFrame, name: str, column: str) -> DataFrame:
+def _orphan_rows(tables: Tables, orphan_ids: DataFrame, name: str, column: str) -> DataFrame:
     link = f"{name}.{column}"
-    ids = tallies.where(F.col("link") == link).select(F.col("orphan_id").alias(column))
+    ids = orphan_ids.where(F.col("link") == link).select(F.col("orphan_id").alias(column))
     return lookup(getattr(tables, name), ids, column, "left_semi").withColumn("link", F.lit(link))

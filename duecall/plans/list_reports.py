@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.functions.arrays import or_empty
+from duecall.functions.dates import wall_clock
 from duecall.functions.text import tax_id
 from duecall.operators.call_lists import (
     CAMPAIGN_ROW,
     IDENTITY,
+    callable_debtors,
     campaign_lists,
-    listed_debts,
-    listed_debts_by_day,
+    daily_runs,
+    is_callable_that_day,
+    listed_cases,
 )
-from duecall.operators.calls import suppress
-from duecall.operators.debts import overdue_entries, with_eligible_debtor
+from duecall.operators.debts import overdue_entries
 from duecall.operators.joins import lookup
 from duecall.operators.phones import dialable_phones
 from duecall.operators.ranking import first_values, top_rows
@@ -64,8 +66,10 @@ def mailing_day_delta(
         .when(F.col("rows_after") == 0, "removed")
         .otherwise("resized")
     )
+    positions, debtors = daily_runs(Tables(spark, source), rules, [since, today])
     return (
-        listed_debts_by_day(Tables(spark, source), rules, [since, today])
+        lookup(positions, debtors, "debtor_id")
+        .where(is_callable_that_day())
         .groupBy(*CAMPAIGN_ROW)
         .agg(
             F.bool_or(F.col("run_date") == since).alias("before"),
@@ -78,6 +82,26 @@ def mailing_day_delta(
     )
 
 
+def upcoming_list_sizes(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, days: int = 7
+) -> DataFrame:
+    """Show how each list grows over the next ``days`` as debts fall due and pauses end.
+
+    It assumes that nobody pays, agrees or is reached after the as-of time, so it gives the most
+    rows that the shifts must be ready for. The as-of day itself is included for comparison.
+    """
+    tables = Tables(spark, source)
+    known = tables.interactions.where(F.col("logged_ts") <= wall_clock(rules.as_of))
+    run_dates = [rules.as_of.date() + timedelta(days=ahead) for ahead in range(days + 1)]
+    positions, debtors = daily_runs(tables.replacing(interactions=known), rules, run_dates)
+    return (
+        lookup(positions, debtors, "debtor_id")
+        .where(is_callable_that_day())
+        .groupBy("run_date", "campanha")
+        .agg(F.count_distinct(F.struct("creditor_name", *IDENTITY)).alias("row_count"))
+    )
+
+
 def campaign_overlap(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -87,7 +111,7 @@ def campaign_overlap(
     table bounds. Only those distinct sets are then taken apart into pairs of campaigns.
     """
     combinations = materialize(
-        listed_debts(Tables(spark, source), rules)
+        listed_cases(Tables(spark, source), rules)
         .select("campanha", tax_id("document").alias("tax_id"))
         .dropna()
         .groupBy("tax_id")
@@ -123,18 +147,14 @@ def single_call_list(
         .groupBy("debtor_id", "campaign_id")
         .agg(F.min(entry).alias("lead"))
     )
-    cases = with_eligible_debtor(cases, tables.ledger, tables.persons, rules)
-    cases = materialize(
-        suppress(cases, tables.interactions, rules)
-        .select(tax_id("document").alias("tax_id"), "lead")
-        .dropna()
-    )
+    debtors = callable_debtors(tables, rules).withColumn("tax_id", tax_id("document"))
+    cases = materialize(lookup(cases, debtors, "debtor_id").select("tax_id", "lead")).dropna()
     people = cases.groupBy("tax_id").agg(
         F.min("lead").alias("lead"), F.count_distinct("lead.campaign_id").alias("campaign_count")
     )
-    debtors = cases.select("tax_id", F.col("lead.debtor_id").alias("person_id")).distinct()
+    listed = cases.select("tax_id", F.col("lead.debtor_id").alias("person_id")).distinct()
     numbers = (
-        lookup(dialable_phones(tables.phones), debtors, "person_id")
+        lookup(dialable_phones(tables.phones), listed, "person_id")
         .groupBy("tax_id", "clean_phone")
         .agg(F.min("class_no").alias("class_no"))
     )
@@ -162,7 +182,7 @@ def audit_sample(
     The members with the smallest seeded hash are drawn, so each has the same chance and the
     draw depends on nothing but the members and the seed.
     """
-    members = materialize(listed_debts(Tables(spark, source), rules).select(*MEMBER).distinct())
+    members = materialize(listed_cases(Tables(spark, source), rules).select(*MEMBER).distinct())
     sizes = members.groupBy("campanha").agg(F.count("*").alias("member_count"))
     ticket = F.xxhash64(F.lit(seed).cast("long"), F.to_json(F.struct(*MEMBER)))
     tickets = members.withColumn("ticket", ticket)

@@ -1,5 +1,7 @@
 """The views of the campaign call lists, restated in DuckDB SQL."""
 
+from datetime import date, timedelta
+
 from duecall.plans.common_sql import (
     CAMPAIGN_LISTS,
     COLLECTABLE,
@@ -34,6 +36,14 @@ SELECT campanha, document, debtor_name,
 FROM counted WHERE rows_before <> rows_after
 """
 
+_COMING_DAYS = [date(2024, 1, 28) + timedelta(days=ahead) for ahead in range(8)]
+
+UPCOMING_LIST_SIZES_SQL = f"""
+SELECT run_date, campanha, count(*) AS row_count
+FROM ({" UNION ALL ".join(daily_run(day.isoformat()) for day in _COMING_DAYS)})
+GROUP BY run_date, campanha
+"""
+
 CAMPAIGN_OVERLAP_SQL = f"""
 WITH {CAMPAIGN_LISTS},
 people AS (

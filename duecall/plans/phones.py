@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duecall.functions.arrays import or_empty
-from duecall.functions.phones import clean_phones, full_phone
+from duecall.functions.arrays import or_empty, padded
+from duecall.functions.phones import clean_phone, clean_phones, full_phone
 from duecall.functions.text import digits_only, non_empty, tax_id
 from duecall.operators import phones
-from duecall.operators.debts import collectable_debts, named_debts
+from duecall.operators.call_lists import debt_positions, slot_rows
+from duecall.operators.debts import collectable_debts, eligible_debtors
 from duecall.operators.joins import lookup
 from duecall.operators.phone_repair import repair_phones
 from duecall.rules import DEFAULT_RULES, MIN_PHONE_DIGITS, Rules
@@ -23,22 +24,18 @@ def ranked_phones(spark: SparkSession, source: Source) -> DataFrame:
         phones.class_name().alias("phone_class"),
         F.col("slot").cast("int"),
         "raw_phone",
-        "clean_phone",
+        clean_phone(F.col("raw_phone")).alias("clean_phone"),
     )
 
 
 def person_phone_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Give every person their first 20 dialable numbers in order, and how many they have in all."""
     tables = Tables(spark, source)
-    counts = phones.dialable_phones(tables.phones).groupBy("person_id").count()
-    return (
-        tables.persons.join(phones.phone_lists(tables.phones), "person_id", "left")
-        .join(counts, "person_id", "left")
-        .select(
-            "person_id",
-            or_empty("phone_list").alias("phone_list"),
-            F.coalesce("count", F.lit(0)).alias("dialable_count"),
-        )
+    lists = phones.phone_lists(phones.rank_phones(tables.phones))
+    return tables.persons.join(lists, "person_id", "left").select(
+        "person_id",
+        or_empty("phone_list").alias("phone_list"),
+        F.coalesce("dialable_count", F.lit(0)).alias("dialable_count"),
     )
 
 
@@ -57,17 +54,15 @@ def phone_slots_wide(
     same rows with the columns of each class gathered into an array, so that its schema is fixed.
     """
     tables = Tables(spark, source)
-    keys = ["campaign_name", "creditor_name", "document", "debtor_name"]
     widths = [width for _, width in sorted(phones.class_widths(tables.phones).collect())]
-    debts = named_debts(tables.ledger, tables.persons, tables.campaigns, rules)
-    members = debts.select(*keys, F.col("debtor_id").alias("person_id"))
-    merged = phones.merge_slots(members, phones.rank_phones(tables.phones), keys)
+    debtors = eligible_debtors(tables.persons, tables.ledger, rules)
+    positions = debt_positions(tables, rules).drop("oldest_due_ts")
+    rows = materialize(slot_rows(positions, debtors, tables.phones))
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/phone_slots")
-    arrays = [
-        F.array(*phones.slot_columns(class_no, width)).cast("array<string>").alias(f"{name}_slots")
-        for class_no, (name, width) in enumerate(zip(phones.PHONE_CLASSES, widths))
-    ]
-    return table.replace(phones.pivot_slots(merged, keys, widths)).select(*keys, *arrays)
+    table.replace(phones.pivot_slots(rows, widths))
+    sizes = zip(phones.PHONE_CLASSES, widths)
+    arrays = {f"{name}_slots": padded(name, width, None) for name, width in sizes}
+    return rows.withColumns(arrays).drop(*phones.PHONE_CLASSES)
 
 
 def phone_quality_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,13 +1,14 @@
 """Uploading to the dialer.
 
 Each job keeps its requests and response log in a folder of its own under ``output_dir``. Run
-again on the same folder, it sends only what is new or has had no final answer.
+again with the same folder and ``run_id``, it sends only what is new or has had no final answer.
+To send something a second time on purpose, such as the resend queue, give a new ``run_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecall.delivery.outbox import Outbox
+from duecall.delivery.outbox import DEFAULT_RUN, Outbox
 from duecall.delivery.payloads import (
     array_batches,
     file_uploads,
@@ -20,9 +21,10 @@ from duecall.functions.json_values import json_array
 from duecall.operators.call_lists import CAMPAIGN_ROW, campaign_lists
 from duecall.operators.catalog import with_dialer_campaign
 from duecall.operators.contacts import require_valid, with_validation
-from duecall.operators.joins import lookup
+from duecall.operators.joins import broadcast_if_small, lookup
 from duecall.operators.ranking import with_row_number
 from duecall.operators.responses import created_list_id
+from duecall.plans.responses import mailing_weights
 from duecall.rules import DEFAULT_RULES, Rules
 from duecall.session import materialize, output_folder
 from duecall.sources.list_files import BY_CAMPAIGN, list_title
@@ -35,6 +37,7 @@ def publish_contacts_json(
     source: Source,
     dialer: Dialer,
     output_dir: str | None = None,
+    run_id: str = DEFAULT_RUN,
     strict: bool = False,
 ) -> DataFrame:
     """Validate the queued contacts, upload the valid ones in batches, and report each one's fate.
@@ -42,14 +45,14 @@ def publish_contacts_json(
     Invalid contacts are ``rejected`` and quarantined with their reason. With ``strict``, any of
     them fails the run before anything is sent.
     """
-    folder = f"{output_folder(spark, output_dir)}/json_uploads"
-    outbox = Outbox(spark, folder)
+    outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/json_uploads", run_id)
     validated = with_validation(outbox.unqueued(Tables(spark, source).contacts, "contact_id"))
-    rejected = StoredTable(spark, f"{folder}/quarantine").replace(validated.dropna(subset="reason"))
+    quarantine = StoredTable(spark, f"{outbox.folder}/quarantine")
+    rejected = quarantine.replace(validated.dropna(subset="reason"))
     if strict:
         require_valid(rejected)
     valid = validated.where(F.col("reason").isNull())
-    outbox.requests.append(json_batches(valid, dialer.batch_size))
+    outbox.queue(json_batches(valid, dialer.batch_size))
     outbox.send(dialer)
     sent = outbox.results().select(
         F.explode("item_ids").alias("contact_id"),
@@ -64,16 +67,20 @@ def publish_contacts_json(
 
 
 def publish_contacts_array(
-    spark: SparkSession, source: Source, dialer: Dialer, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    dialer: Dialer,
+    output_dir: str | None = None,
+    run_id: str = DEFAULT_RUN,
 ) -> DataFrame:
     """Upload every contact that has a list as a positional row, with no validation or cleaning.
 
     Returns each contact's row as it stands in the request that was sent.
     """
-    outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/array_uploads")
+    outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/array_uploads", run_id)
     contacts = outbox.unqueued(Tables(spark, source).contacts, "contact_id")
     listed = contacts.dropna(subset="mailing_id")
-    outbox.requests.append(array_batches(listed, dialer.batch_size))
+    outbox.queue(array_batches(listed, dialer.batch_size))
     outbox.send(dialer)
     return (
         outbox.results()
@@ -89,20 +96,24 @@ def publish_contacts_array(
 
 
 def publish_csv_files(
-    spark: SparkSession, source: Source, dialer: Dialer, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    dialer: Dialer,
+    output_dir: str | None = None,
+    run_id: str = DEFAULT_RUN,
 ) -> DataFrame:
     """Upload the handed-in CSV files whole, with their column maps, and report each one's fate.
 
     A file that is missing or names no list is refused without stopping the others.
     ``byte_count`` and ``sha256`` are measured on the bytes handed to the transport.
     """
-    outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/file_uploads")
+    outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/file_uploads", run_id)
     refusal = (
         F.when(F.col("content").isNull(), "missing_file")
         .when(F.col("mailing_id").isNull(), "no_list")
     )
     files = outbox.unqueued(Tables(spark, source).mailing_files, "file_id")
-    outbox.requests.append(file_uploads(files.where(refusal.isNull())))
+    outbox.queue(file_uploads(files.where(refusal.isNull())))
     outbox.send(dialer)
     sent = outbox.results().select(
         F.explode("item_ids").alias("file_id"),
@@ -136,21 +147,22 @@ def publish_call_lists(
     ``create_failed``, ``upload_failed`` or ``weight_failed``.
     """
     tables = Tables(spark, source)
-    root = f"{output_folder(spark, output_dir)}/published_lists"
-    folder = f"{root}/{rules.as_of.date()}"
-    contacts = StoredTable(spark, f"{folder}/contacts").append_once(
+    folder = f"{output_folder(spark, output_dir)}/published_lists"
+    day = rules.as_of.date().isoformat()
+    contacts = StoredTable(spark, f"{folder}/contacts/{day}").append_once(
         "built", lambda: _list_contacts(tables, rules)
     )
-    lists = StoredTable(spark, f"{folder}/lists").append_once(
+    lists = StoredTable(spark, f"{folder}/lists/{day}").append_once(
         "matched", lambda: _matched_lists(contacts, tables, rules)
     )
 
-    created = _create_lists(lists, Outbox(spark, f"{folder}/creations"), dialer)
-    KeyedTable(spark, f"{root}/registry", ["mailing_id"]).upsert(created)
+    created = _create_lists(lists, Outbox(spark, f"{folder}/creations", day), dialer)
+    KeyedTable(spark, f"{folder}/registry", ["mailing_id"]).upsert(created)
     addressed = lookup(contacts, created.select("campanha", "mailing_id"), "campanha")
-    uploaded = _upload_contacts(addressed, Outbox(spark, f"{folder}/uploads"), dialer)
+    uploaded = _upload_contacts(addressed, Outbox(spark, f"{folder}/uploads", day), dialer)
     complete = uploaded.where("complete").withColumn("weight", F.lit(weight))
-    weighted = _set_weights(complete, Outbox(spark, f"{folder}/weights"), dialer)
+    answers = _set_weights(complete, Outbox(spark, f"{folder}/weights", day), dialer)
+    weighted = answers.where(F.col("outcome") == "ok").select("mailing_id", "weight")
 
     outcome = (
         F.when(F.col("dialer_campaign_id").isNull(), "no_campaign")
@@ -175,6 +187,23 @@ def publish_call_lists(
     )
 
 
+def publish_pending_weights(
+    spark: SparkSession,
+    source: Source,
+    dialer: Dialer,
+    rules: Rules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Ask again for every list weight that was wanted last but never took effect.
+
+    A list is asked for at most once per as-of day. Returns each request's outcome.
+    """
+    pending = mailing_weights(spark, source).where(~F.col("in_sync"))
+    folder = f"{output_folder(spark, output_dir)}/pending_weights"
+    outbox = Outbox(spark, folder, rules.as_of.date().isoformat())
+    return _set_weights(pending.withColumn("weight", F.col("wanted_weight")), outbox, dialer)
+
+
 def _list_contacts(tables: Tables, rules: Rules) -> DataFrame:
     """The campaign lists as contacts, numbered within their list."""
     rows = materialize(campaign_lists(tables, rules))
@@ -204,15 +233,14 @@ def _matched_lists(contacts: DataFrame, tables: Tables, rules: Rules) -> DataFra
 def _create_lists(lists: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame:
     """Create the lists that have a dialer campaign, and return those that got a ``mailing_id``."""
     wanted = lists.dropna(subset="dialer_campaign_id")
-    outbox.requests.append(list_creations(outbox.unqueued(wanted, "list_id")))
+    outbox.queue(list_creations(outbox.unqueued(wanted, "list_id")))
     outbox.send(dialer)
     ids = (
         outbox.results()
         .where(F.col("outcome") == "ok")
         .select(F.explode("item_ids").alias("list_id"), created_list_id().alias("mailing_id"))
     )
-    created = wanted.join(ids.dropna(), "list_id")
-    return materialize(created.select("mailing_id", "dialer_campaign_id", "campanha", "title"))
+    return broadcast_if_small(ids.dropna().join(wanted, "list_id").drop("list_id"))
 
 
 def _upload_contacts(contacts: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame:
@@ -222,7 +250,7 @@ def _upload_contacts(contacts: DataFrame, outbox: Outbox, dialer: Dialer) -> Dat
         queued_lists = outbox.requests.read().select("mailing_id").distinct()
         fresh = lookup(contacts, queued_lists, "mailing_id", "left_anti")
     require_valid(with_validation(fresh))
-    outbox.requests.append(json_batches(fresh, dialer.batch_size))
+    outbox.queue(json_batches(fresh, dialer.batch_size))
     outbox.send(dialer)
     phones = F.from_json("payload", "data array<struct<phones:array<string>>>")["data"]["phones"]
     return materialize(
@@ -237,9 +265,8 @@ def _upload_contacts(contacts: DataFrame, outbox: Outbox, dialer: Dialer) -> Dat
 
 
 def _set_weights(weights: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame:
-    """Ask for the weights, and return those that the dialer accepted."""
-    outbox.requests.append(weight_updates(outbox.unqueued(weights, "mailing_id")))
+    """Ask for the weights, and return each ``weight`` asked for with its outcome."""
+    outbox.queue(weight_updates(outbox.unqueued(weights, "mailing_id")))
     outbox.send(dialer)
-    accepted = outbox.results().where(F.col("outcome") == "ok")
-    asked = F.from_json("payload", "weight int")
-    return accepted.select("mailing_id", asked["weight"].alias("weight"))
+    asked = F.from_json("payload", "weight int")["weight"].alias("weight")
+    return outbox.results().select("mailing_id", asked, "outcome", "attempts")

@@ -1,22 +1,24 @@
 """Keeping stored tables current without rebuilding them."""
 
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.operators.call_lists import (
-    CAMPAIGN_ROW,
     IDENTITY,
     PHONE_COLUMNS,
-    attach_phones,
+    callable_debtors,
     campaign_lists,
+    campaign_positions,
+    daily_runs,
     dialer_layout,
-    listed_debts_by_day,
+    is_callable_that_day,
+    list_rows,
 )
 from duecall.operators.debts import as_debtors
-from duecall.operators.joins import lookup
+from duecall.operators.joins import restrict
 from duecall.rules import DEFAULT_RULES, Rules
 from duecall.session import materialize, output_folder
 from duecall.sources.ledger_store import LedgerStore
@@ -46,32 +48,19 @@ def incremental_mailing_refresh(
     """Update the day's stored campaign lists after ledger changes, and return their rows.
 
     The first run of a day stores the lists whole. Changes then replace only the rows of the
-    debtors whose entries changed, together with everyone who could share a row with them.
+    debtors whose entries changed, together with everyone who could share a row with them. Changes
+    to the other sources reach the remaining rows with the next day's lists.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, output_dir)
     store = LedgerStore(spark, f"{folder}/ledger")
     lists = KeyedTable(spark, f"{folder}/campaign_lists/{rules.as_of.date()}", IDENTITY)
-
-    def rebuild(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        debtors = as_debtors(tables.persons)
-        old_and_new = F.explode(F.array("former_debtor_id", "debtor_id")).alias("debtor_id")
-        touched = debtors.join(changed.select(old_and_new).distinct(), "debtor_id", "left_semi")
-        identities = touched.select(*IDENTITY).distinct()
-        affected = materialize(lookup(debtors, identities, IDENTITY, "left_semi", match_nulls=True))
-        phone_owners = affected.withColumnRenamed("debtor_id", "person_id")
-        narrowed = tables.replacing(
-            ledger=materialize(lookup(store.entries(), affected, "debtor_id", "left_semi")),
-            phones=lookup(tables.phones, phone_owners, "person_id", "left_semi"),
-        )
-        return campaign_lists(narrowed, rules), affected.select(*IDENTITY).distinct()
-
     store.seed(tables.ledger)
     if not lists.exists():
         whole = campaign_lists(tables.replacing(ledger=store.entries()), rules)
         lists.catch_up(store.table.versions, lambda _: (whole, None))
     store.merge(tables.ledger_changes)
-    lists.catch_up(store.table.versions, rebuild)
+    lists.catch_up(store.table.versions, partial(_rows_affected, tables, rules, store))
     return lists.read()
 
 
@@ -102,9 +91,8 @@ def mailing_backfill(
     pending = [day for day in days if redo or not history[day].exists()]
     for start in range(0, len(pending), _DAYS_PER_PASS):
         together = pending[start : start + _DAYS_PER_PASS]
-        debts = listed_debts_by_day(tables, rules, together)
-        lists = materialize(attach_phones(debts, tables.phones, ["run_date", *CAMPAIGN_ROW]))
-        rows = dialer_layout(lists, "run_date")
+        lists = list_rows(*daily_runs(tables, rules, together), tables.phones)
+        rows = dialer_layout(materialize(lists.where(is_callable_that_day())), "run_date")
         for day in together:
             history[day].replace(rows.where(F.col("run_date") == day))
 
@@ -118,3 +106,21 @@ def mailing_backfill(
             F.sum(phones).alias("phone_count"),
         )
     )
+
+
+def _rows_affected(
+    tables: Tables, rules: Rules, store: LedgerStore, changed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The new list rows of the identities that ``changed`` entries touch, and those identities."""
+    old_and_new = F.explode(F.array("former_debtor_id", "debtor_id")).alias("person_id")
+    touched = restrict(tables.persons, changed.select(old_and_new), ["person_id"])
+    with_twins = materialize(restrict(tables.persons, touched, ["document", "name"]))
+    affected = as_debtors(with_twins)
+    their_entries = restrict(store.entries(), affected, ["debtor_id"])
+    tables = tables.replacing(ledger=materialize(their_entries))
+    rows = list_rows(
+        campaign_positions(tables, rules).drop("oldest_due_ts"),
+        callable_debtors(tables.replacing(persons=with_twins), rules),
+        materialize(restrict(tables.phones, with_twins, ["person_id"])),
+    )
+    return rows, affected.select(*IDENTITY).distinct()

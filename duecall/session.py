@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.duecall.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+BROADCAST_BYTES_SETTING = "spark.duecall.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 REQUIRED_SETTINGS = {
     # Of repeated JSON keys the last counts; without this the whole document would be invalid.
@@ -29,6 +31,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("duecall").config(
         map={
             "spark.ui.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -53,6 +56,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a derived table may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

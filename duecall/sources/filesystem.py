@@ -1,23 +1,29 @@
 """Folder and file bookkeeping on whichever file system Spark is configured to reach."""
 
+import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from itertools import accumulate
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
+_COPY_BYTES = 16 * 2**20
+
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. It handles names, never table rows."""
+    """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._gateway = spark.sparkContext._gateway
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._fs.getUri().getScheme() == "file":
-            # The checksummed variant would leave a hidden .crc file beside every call list.
+        self._mounted = self._fs.getUri().getScheme() == "file"
+        if self._mounted and self._fs.getChildFileSystems():
+            # The checksummed wrapper would leave a hidden .crc file beside every call list.
             self._fs = self._fs.getRawFileSystem()
 
     def is_folder(self, path: str) -> bool:
@@ -56,17 +62,25 @@ class FileSystem:
             return bytes(stream.readNBytes(len(signature))) == signature
 
     def can_join(self, folder: str) -> bool:
-        """Whether the file system can join files itself, as HDFS does without copying."""
-        return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+        """Whether :meth:`join` works here, as on HDFS and on mounted folders."""
+        capability = "fs.capability.paths.concat"
+        return self._mounted or self._fs.hasPathCapability(self._path(folder), capability)
 
     def join(self, pieces: Sequence[str], target: str) -> None:
-        """Join files in order into the new file ``target``, using the pieces up."""
-        siblings = self._gateway.new_array(self._path, len(pieces))
+        """Join files in order into the new file ``target``. The pieces may be used up.
+
+        HDFS only relinks their blocks. In a mounted folder, one task per piece copies it to its
+        place in the target.
+        """
+        self.write_note(target)
+        if self._mounted:
+            self._copy_side_by_side(pieces, target)
+            return
+        siblings = self._spark.sparkContext._gateway.new_array(self._path, len(pieces))
         for index, piece in enumerate(pieces):
             # HDFS joins only files that lie in the folder of the target.
             self.move(piece, f"{target}.{index}")
             siblings[index] = self._path(f"{target}.{index}")
-        self.write_note(target)
         self._fs.concat(self._path(target), siblings)
 
     @contextmanager
@@ -79,6 +93,20 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(folder), True)
 
+    def _copy_side_by_side(self, pieces: Sequence[str], target: str) -> None:
+        entries = [self._fs.getFileStatus(self._path(path)) for path in (*pieces, target)]
+        *sources, joined = (entry.getPath().toUri().getPath() for entry in entries)
+        offsets = list(accumulate((entry.getLen() for entry in entries), initial=0))
+
+        def copy(task: Row) -> None:
+            # Synchronous writes keep a network mount from padding one piece over its neighbour.
+            with open(os.open(joined, os.O_WRONLY | os.O_DSYNC), "wb") as sink:
+                sink.seek(offsets[task.id])
+                with open(sources[task.id], "rb") as source:
+                    shutil.copyfileobj(source, sink, _COPY_BYTES)
+
+        self._spark.range(len(sources), numPartitions=len(sources)).foreach(copy)
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers take none of its characters for a wildcard."""

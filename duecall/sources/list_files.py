@@ -17,7 +17,7 @@ from duecall.functions.csv_text import (
     quote_count,
 )
 from duecall.functions.phones import spread_phones
-from duecall.operators.joins import lookup
+from duecall.operators.joins import broadcast_if_small, lookup
 from duecall.operators.ranking import with_row_number, with_running_sums
 from duecall.rules import MAX_PHONES
 from duecall.session import materialize, rows_per_task, shuffle_partitions, small_table
@@ -90,7 +90,7 @@ class ListFiles:
         allows the pieces to stay separate files with a header each.
         """
         manifest = list_manifest(lists, self.kind, self.day)
-        manifest = materialize(manifest.withColumn("pieces", self._piece_count(in_parts)))
+        manifest = broadcast_if_small(manifest.withColumn("pieces", self._piece_count(in_parts)))
         clashes = set()
         with self._files.staging_folder(self._output_dir) as staging:
             self._stage(lists, manifest, f"{staging}/pieces", in_parts)

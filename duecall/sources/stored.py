@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecall.operators.joins import lookup
+from duecall.operators.joins import lookup, restrict
 from duecall.session import materialize
 from duecall.sources.filesystem import FileSystem, literal_path
 
@@ -24,10 +24,11 @@ _CLEARED = "_cleared"
 
 
 class Commit(NamedTuple):
-    """One finished write. The label is the writer's own name for it, or empty."""
+    """One finished write, with the writer's own label for it and the latest date in it, if any."""
 
     number: int
     kind: str
+    last_date: str
     label: str
 
 
@@ -45,8 +46,8 @@ class StoredTable:
         """All finished writes, oldest first."""
         if not self._files.is_folder(self.path):
             return []
-        markers = (name.split("-", 2) for name in self._files.names(f"{self.path}/_commits"))
-        return sorted(Commit(int(number), kind, label) for number, kind, label in markers)
+        markers = (name.split("_", 3) for name in self._files.names(f"{self.path}/_commits"))
+        return sorted(Commit(int(number), *details) for number, *details in markers)
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the current table: the last replacement and all after it."""
@@ -83,10 +84,9 @@ class StoredTable:
         rows = rows.distinct()
         if not self.exists():
             return rows
-        if self.date_column is None:
-            return lookup(rows, self.read(), key, "left_anti", match_nulls=True)
         rows = materialize(rows)
-        return lookup(rows, self.read_dates(rows), key, "left_anti", match_nulls=True)
+        stored = self.read_dates(rows) if self.date_column else self.read()
+        return lookup(rows, restrict(stored, rows, key), key, "left_anti", match_nulls=True)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -95,7 +95,9 @@ class StoredTable:
     def read_dates(self, dated: DataFrame) -> DataFrame:
         """The current rows on the dates that occur in the date column of ``dated``."""
         dates = dated.agg(F.collect_set(self.date_column)).first()[0]
-        return self.read().where(F.col(self.date_column).isin(dates))
+        live, first = self.live_commits(), str(min(dates, default=""))
+        recent = [commit for commit in live if commit.last_date >= first] or live[-1:]
+        return self.scan(recent).drop(COMMIT).where(F.col(self.date_column).isin(dates))
 
     def appended(self, after: int = 0, label: str = "") -> DataFrame:
         """The rows that were appended ``after`` a commit or, given a ``label``, under it."""
@@ -122,16 +124,19 @@ class StoredTable:
         return [self._folder(number) for number in sorted(earlier) if number not in live]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        commit = Commit(max(self._started(), default=0) + 1, kind, label)
-        folder = self._folder(commit.number)
+        number = max(self._started(), default=0) + 1
+        folder = self._folder(number)
+        last_date = ""
         if self.date_column:
-            rows.hint("rebalance", self.date_column).write.parquet(
-                folder, partitionBy=self.date_column
-            )
+            by_date = rows.hint("rebalance", self.date_column)
+            by_date.write.parquet(folder, partitionBy=self.date_column)
+            dates = (name.partition("=")[2] for name in self._files.names(folder))
+            last_date = max(dates, default="")
         else:
             rows.write.parquet(folder)
         self._files.write_note(f"{folder}/_schema.json", rows.schema.json())
-        self._files.write_note(f"{self.path}/_commits/{commit.number}-{kind}-{label}")
+        commit = Commit(number, kind, last_date, label)
+        self._files.write_note(f"{self.path}/_commits/{'_'.join(map(str, commit))}")
         return commit
 
     def _appends(self, label: str) -> list[Commit]:
@@ -189,13 +194,12 @@ class KeyedTable:
             where: A condition on key columns, applied while scanning.
         """
         live = self.versions.live_commits()
-        rows = self.versions.scan(live)
-        if where is not None:
-            rows = rows.where(where)
+        wanted = F.lit(True) if where is None else where
+        rows = self.versions.scan(live).where(wanted)
         if among is not None:
-            rows = lookup(rows, among.distinct(), among.columns, "left_semi", match_nulls=True)
+            rows = restrict(rows, among, among.columns)
         if len(live) > 1:
-            changes = rows.where(F.col(COMMIT) > live[0].number)
+            changes = self.versions.scan(live[1:]).where(wanted)
             newest = changes.groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
             rows = lookup(rows, newest, self.key, "left", match_nulls=True)
             rows = rows.where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
@@ -206,24 +210,21 @@ class KeyedTable:
     ) -> None:
         """Bring a table that is derived from ``log`` up to date with it.
 
-        ``rebuild`` gets the rows appended to the log since the last call, and returns the ``rows``
-        and ``cleared`` of an upsert. The position in the log is committed together with them,
-        so a run that stops between the two tables is made up for by the next.
+        ``rebuild`` gets the rows appended to the log since the last call, or all at the first, and
+        returns the ``rows`` and ``cleared`` of an upsert. The position in the log is committed
+        together with them, so a run that stops between the two tables is made up for by the next.
         """
         done = max((int(c.label) for c in self.versions.commits() if c.label.isdigit()), default=0)
         position = log.commits()[-1].number
         if position > done:
-            self.upsert(*rebuild(log.appended(after=done)), label=str(position))
+            added = log.appended(after=done) if done else log.read()
+            self.upsert(*rebuild(added), label=str(position))
 
     def summarize(self, log: StoredTable, summary: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with ``log`` by recomputing the ``summary`` of each key that got new rows."""
         first_time = not self.exists()
 
         def rebuild(added: DataFrame) -> tuple[DataFrame, None]:
-            if first_time:
-                return summary(added), None
-            touched = added.select(*self.key).distinct()
-            their_rows = lookup(log.read(), touched, self.key, "left_semi", match_nulls=True)
-            return summary(their_rows), None
+            return summary(added if first_time else restrict(log.read(), added, self.key)), None
 
         self.catch_up(log, rebuild)

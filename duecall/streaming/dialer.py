@@ -11,7 +11,7 @@ from duecall.delivery.transport import Dialer
 from duecall.functions.dates import date_of, interval
 from duecall.operators.calls import suppressed_keys, with_suppression_key
 from duecall.operators.contacts import with_validation
-from duecall.operators.joins import lookup, with_flag
+from duecall.operators.joins import lookup, restrict, with_flag
 from duecall.operators.ranking import with_running_sums
 from duecall.operators.responses import (
     CONTACT_KEY,
@@ -38,22 +38,25 @@ def stream_contact_publish(
 
     Returns per list how many contacts were handed to the dialer, rejected and suppressed; the
     last two are in the job's ``quarantine``. Batches that met an outage are sent again, with the
-    same keys, when the job next starts.
+    same keys, when the job next starts. That is also when the suppressions are read anew.
     """
     tables = Tables(spark, source)
     folder = f"{output_folder(spark, output_dir)}/contact_stream"
-    outbox = Outbox(spark, folder)
+    outbox = Outbox(spark, folder, "stream")
     quarantine = StoredTable(spark, f"{folder}/quarantine")
     paused = suppressed_keys(tables.interactions, rules).where(F.col("document_key") != "")
     paused = materialize(paused)
 
     def store(contacts: DataFrame, label: str) -> None:
-        flagged = with_flag(with_suppression_key(contacts), paused, "document_key", "paused")
+        keyed = with_suppression_key(contacts)
+        hits = restrict(paused, keyed, ["document_key"])
+        flagged = with_flag(keyed, hits, "document_key", "paused")
         reason = F.coalesce("reason", F.when(F.col("paused"), "suppressed"))
         judged = flagged.withColumn("reason", reason).drop("document_key", "paused")
         quarantine.append_once(label, lambda: judged.dropna(subset="reason"))
-        cleared = judged.where(F.col("reason").isNull())
-        outbox.requests.append_once(label, lambda: json_batches(cleared, dialer.batch_size))
+        if not outbox.requests.exists(label):
+            cleared = judged.where(F.col("reason").isNull())
+            outbox.queue(json_batches(cleared, dialer.batch_size), label)
         outbox.send(dialer, label)
 
     if outbox.requests.exists():
@@ -142,7 +145,7 @@ def stream_upload_acknowledgements(
         answer_days = _dates_between(contact_days, "event_date", day_end + interval(patience))
         nearby = events.read_dates(contact_days).where(is_contact)
         nearby = nearby.union(events.read_dates(answer_days).where(~is_contact))
-        touched = lookup(nearby, added.select(*CONTACT_KEY).distinct(), CONTACT_KEY, "left_semi")
+        touched = restrict(nearby, added, CONTACT_KEY)
         verdicts.upsert(_first_answers(materialize(touched), patience), label=label)
 
     contacts = tables.stream("contacts", pace.files_per_batch).select(

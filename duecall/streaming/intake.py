@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecall.functions.phones import clean_phone
+from duecall.functions.phones import is_dialable
 from duecall.operators.csv_contacts import DIALER_COLUMNS, ColumnMap, file_contacts
 from duecall.session import output_folder
 from duecall.sources.filesystem import source_file_name
@@ -35,7 +35,7 @@ def stream_csv_intake(
     contacts = file_contacts(files, "file_id", "file_name")
     run(contacts.writeStream.format("parquet").option("path", f"{folder}/contacts"), folder, pace)
 
-    dialable = F.exists("phones", lambda phone: clean_phone(phone) != "")
+    dialable = F.exists("phones", is_dialable)
     return (
         spark.read.schema(contacts.schema)
         .parquet(f"{folder}/contacts")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from duecall.functions.dates import date_of, interval, slot_number, slot_start, wall_clock
 from duecall.functions.text import document_key, tax_id
-from duecall.operators.call_lists import CAMPAIGN_ROW, listed_debts
+from duecall.operators.call_lists import CAMPAIGN_ROW, callable_debtors, campaign_positions
 from duecall.operators.calls import CALL, is_reached, reaches, recent_reaches, with_suppression_key
-from duecall.operators.joins import lookup
+from duecall.operators.joins import broadcast_if_small, lookup
 from duecall.operators.periods import merge_periods
 from duecall.rules import DEFAULT_RULES, Rules
 from duecall.session import materialize, output_folder
@@ -83,14 +83,15 @@ def stream_list_removals(
 
     def listed_documents() -> DataFrame:
         at_start = tables.replacing(interactions=tables.interactions.where(known_at_start))
-        rows = listed_debts(at_start, rules).select(*CAMPAIGN_ROW).distinct()
+        positions, debtors = campaign_positions(tables, rules), callable_debtors(at_start, rules)
+        rows = lookup(positions, debtors, "debtor_id").select(*CAMPAIGN_ROW).distinct()
         documents = rows.groupBy(*removals.key).agg(F.count("*").alias("row_count"))
         return with_suppression_key(documents)
 
     listed = StoredTable(spark, f"{folder}/lists").append_once("built", listed_documents)
 
     def store(triggers: DataFrame, label: str) -> None:
-        hit = lookup(listed, triggers, "document_key", match_nulls=True)
+        hit = lookup(listed, broadcast_if_small(triggers), "document_key", match_nulls=True)
         removals.upsert(hit.drop("document_key"), label=label)
 
     arriving = tables.stream("interactions", pace.files_per_batch).where(~known_at_start)

@@ -15,9 +15,9 @@ from tests.support import write_source
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone that is not UTC, so that any use of the zone shows."""
+    """A local session that retries tasks, in a zone other than UTC so that any use of it shows."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",

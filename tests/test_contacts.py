@@ -4,6 +4,7 @@ import csv
 import io
 import json
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -98,6 +99,18 @@ def test_csv_files_on_disk(spark, tmp_path):
         read_contacts(spark, str(tmp_path / "missing.csv"))
 
 
+def test_repeated_files(spark, source):
+    contents = ["h\na\nb\n", "\ufeffh\r\nb\r\n\r\na\r\nb", "h\nb\na", "a\nh\nb", 'h\n"a\nb"']
+    contents += ["h\n", "h\n", "", "", None, None]
+    lists, days = {0: 1, 1: None, 2: None}, {2: 1}
+    files = [
+        (number, lists.get(number), "f.csv", datetime(2024, 1, days.get(number, 2)), None, content)
+        for number, content in enumerate(contents)
+    ]
+    result = contacts.repeated_mailing_files(spark, source(mailing_files=files))
+    assert bag(result) == bag([(0, 1, 2, 2, False), (1, None, 3, 2, True)])
+
+
 def test_merged_contacts(spark, tables):
     sources = defaultdict(list)
     for row in read_table(tables, "contacts"):

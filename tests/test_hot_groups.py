@@ -9,17 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecall import Rules, Tables
-from duecall.operators.call_lists import listed_debts
+from duecall.operators.call_lists import campaign_lists
 from duecall.operators.components import connected_components
-from duecall.operators.joins import lookup
-from duecall.operators.phones import phone_lists
-from duecall.operators.ranking import with_running_sums
+from duecall.operators.joins import lookup, restrict
+from duecall.operators.ranking import first_values, with_running_sums
 from duecall.plans.identity import near_duplicate_persons
 from duecall.plans.negotiators import balance_unowned_cases
 from duecall.plans.negotiators_sql import CASE_OWNERS_SQL
 from duecall.plans.phones import ranked_phones
 from duecall.plans.phones_sql import RANKED_PHONES_SQL
-from duecall.session import ROWS_PER_TASK_SETTING, small_table
+from duecall.session import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, small_table
 from tests.support import assert_matches_sql, at, bag, final_plan, run_sql, tax_id_of
 
 
@@ -66,17 +65,27 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure, how):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
 
 
-def test_phone_lists_are_cut_before_the_only_shuffle(spark, small_source):
-    plan = final_plan(phone_lists(Tables(spark, small_source).phones))
+def test_top_rows_are_cut_before_the_shuffle(spark, small_source):
+    phones = Tables(spark, small_source).phones
+    plan = final_plan(first_values(phones, ["person_id"], ["number"], "number", 20, "numbers"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert re.search(r"(?s)Exchange hashpartitioning.*WindowGroupLimit.*20, Partial", plan)
 
 
-def test_list_filters_reach_the_scan(spark, small_source, configure):
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_only_a_table_measured_as_small_is_broadcast(spark, configure, limit, join):
+    configure({BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+    result = restrict(spark.range(1000), spark.range(950, 1050), ["id"])
+    assert result.count() == 50 and join in final_plan(result)
+
+
+def test_the_list_plan_pushes_filters_and_reads_phones_once(spark, small_source, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
-    plan = final_plan(listed_debts(Tables(spark, small_source), Rules()))
-    for pushed in ("EqualTo(status,0)", "In(origin", "Not(In(campaign_id", "In(result_id"):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = final_plan(campaign_lists(Tables(spark, small_source), Rules()))
+    for pushed in ("EqualTo(status,0)", "In(origin", "Not(In(campaign_id"):
         assert pushed in plan
+    assert plan.count("phones.parquet") == plan.count("ledger.parquet") == 1
     assert not re.search("entry_id|Python|Cartesian|NestedLoop", plan)
 
 

@@ -83,7 +83,7 @@ def test_answers_without_a_list_id_are_quarantined_once(spark, source, out):
 def test_a_refresh_stopped_between_its_tables_is_made_up_for(spark, odd, odd_source, source, out):
     changes = odd["ledger_changes"]
     first, second = (source(**odd | {"ledger_changes": changes[n::2]}) for n in (0, 1))
-    with pytest.raises(Stopped), stopped_before_commit("campaign_lists/.*/2-"):
+    with pytest.raises(Stopped), stopped_before_commit("campaign_lists/.*/2_"):
         incremental_mailing_refresh(spark, first, output_dir=out)
     result = incremental_mailing_refresh(spark, second, output_dir=out)
     assert_matches_sql(result, odd_source, INCREMENTAL_MAILING_REFRESH_SQL)
