@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.functions.dates import date_of, days_overdue
+from duecall.functions.phones import is_dialable
 from duecall.functions.text import digits_only, tax_id
 from duecall.operators import debts
 from duecall.operators.calls import is_reached, suppressed_keys
@@ -83,28 +84,20 @@ def approx_frequent_numbers(
     Every number with at least ``min_share`` of the dialable rows is reported. A frequent-items
     sketch overcounts by less than a quarter of that share, and no number is shuffled.
     """
-    tracked = F.lit(math.ceil(12 / min_share))
+    tracked, reported = (F.lit(math.ceil(factor / min_share)) for factor in (12, 2))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("clean_phone"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    # The blank row keeps the merge defined when there is no dialable number at all.
-    blank = spark.range(1, numPartitions=1).select(F.lit(None).cast("string"))
+    frequent = F.call_function("approx_top_k_estimate", merged, reported)
     return (
         usable_phones(Tables(spark, source).phones)
-        .select(F.nullif("clean_phone", F.lit("")).alias("phone"))
-        .union(blank)
+        .where(is_dialable(F.col("raw_phone")))
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("phone"), tracked).alias("sketch"),
-            F.count("phone").alias("rows"),
-        )
-        .agg(
-            F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share))).alias(
-                "frequent"
-            ),
-            F.sum("rows").alias("total_rows"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, an empty partition would emit an untyped sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("phone", "row_estimate"), "total_rows")
-        .where(F.col("phone").isNotNull())
-        .where(F.try_divide("row_estimate", "total_rows") >= min_share)
+        .where(F.col("row_estimate") / F.col("total_rows") >= min_share)
     )
 
 

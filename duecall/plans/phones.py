@@ -8,7 +8,7 @@ from duecall.functions.phones import clean_phone, clean_phones, full_phone
 from duecall.functions.text import digits_only, non_empty, tax_id
 from duecall.operators import phones
 from duecall.operators.call_lists import debt_positions, slot_rows
-from duecall.operators.debts import collectable_debts, eligible_debtors
+from duecall.operators.debts import collectable_debts, eligible_debtors, overdue_entries
 from duecall.operators.joins import lookup
 from duecall.operators.phone_repair import repair_phones
 from duecall.rules import DEFAULT_RULES, MIN_PHONE_DIGITS, Rules
@@ -102,14 +102,22 @@ def shared_phones(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
         .agg(F.count("*").alias("person_count"), F.min("person_id").alias("first_person_id"))
         .where(F.col("person_count") > 1)
     )
-    cases = collectable_debts(tables.ledger, tables.persons, rules, "campaign_id")
+    collected = (
+        overdue_entries(tables.ledger, rules)
+        .groupBy("debtor_id")
+        .agg(F.sort_array(F.collect_set("campaign_id")).alias("campaigns"))
+        .join(eligible_debtors(tables.persons, tables.ledger, rules), "debtor_id", "left_semi")
+    )
     holders = lookup(held, shared, "phone").withColumnRenamed("person_id", "debtor_id")
-    in_collection = F.when(F.col("campaign_id").isNotNull(), F.col("debtor_id"))
+    # Campaigns are unpacked only after a shuffle has spread out a person with very many numbers.
     return (
-        lookup(holders, cases.select("debtor_id", "campaign_id"), "debtor_id", "left")
+        lookup(holders, collected, "debtor_id", "left")
+        .groupBy(*shared.columns, "campaigns")
+        .count()
+        .select("*", F.posexplode_outer("campaigns").alias("index", "campaign_id"))
         .groupBy(*shared.columns)
         .agg(
-            F.count_distinct(in_collection).alias("debtor_count"),
+            F.sum(F.when(F.col("index") == 0, F.col("count")).otherwise(0)).alias("debtor_count"),
             F.count_distinct("campaign_id").alias("campaign_count"),
         )
     )

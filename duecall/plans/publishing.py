@@ -22,7 +22,6 @@ from duecall.operators.call_lists import CAMPAIGN_ROW, campaign_lists
 from duecall.operators.catalog import with_dialer_campaign
 from duecall.operators.contacts import require_valid, with_validation
 from duecall.operators.joins import broadcast_if_small, lookup
-from duecall.operators.ranking import with_row_number
 from duecall.operators.responses import created_list_id
 from duecall.plans.responses import mailing_weights
 from duecall.rules import DEFAULT_RULES, Rules
@@ -205,12 +204,11 @@ def publish_pending_weights(
 
 
 def _list_contacts(tables: Tables, rules: Rules) -> DataFrame:
-    """The campaign lists as contacts, numbered within their list."""
-    rows = materialize(campaign_lists(tables, rules))
+    """The rows of the campaign lists as contacts. Their id only spreads them over the batches."""
     absent = F.lit(None).cast("string")
-    return with_row_number(rows, ["campanha"], CAMPAIGN_ROW[1:], "contact_id").select(
+    return campaign_lists(tables, rules).select(
         "campanha",
-        "contact_id",
+        F.xxhash64(*CAMPAIGN_ROW).alias("contact_id"),
         F.col("debtor_name").alias("name"),
         "document",
         F.col("phone_list").alias("phones"),

@@ -85,21 +85,23 @@ class ListFiles:
         Files from an earlier run for the same day are kept under ``_superseded``; other days are
         left alone. ``lists`` is read twice, so it should be materialized.
 
-        A large list is written in pieces by many tasks, which the file system then joins. Where
-        it cannot, as on most object stores, one task streams each list out, unless ``in_parts``
-        allows the pieces to stay separate files with a header each.
+        A large list is written in pieces by many tasks, and the pieces are then joined. Where
+        files cannot be joined, as on most object stores, one task streams each list out, unless
+        ``in_parts`` allows the pieces to stay separate files with a header each.
         """
         manifest = list_manifest(lists, self.kind, self.day)
         manifest = broadcast_if_small(manifest.withColumn("pieces", self._piece_count(in_parts)))
-        clashes = set()
         with self._files.staging_folder(self._output_dir) as staging:
             self._stage(lists, manifest, f"{staging}/pieces", in_parts)
-            self._set_earlier_files_aside()
-            self._files.make_folder(self.folder)
+            finished, clashes = {}, set()
             for entry in manifest.toLocalIterator():
-                self._publish(entry, staging, in_parts)
+                finished |= self._finish(entry, staging, in_parts)
                 if entry.clash:
                     clashes.add(entry.file_name)
+            self._set_earlier_files_aside()
+            self._files.make_folder(self.folder)
+            for name, staged in finished.items():
+                self._files.move(staged, f"{self.folder}/{name}")
         if clashes:
             logger.warning("Lists that share a file name were numbered: %s", sorted(clashes))
         return manifest.drop("pieces")
@@ -142,6 +144,7 @@ class ListFiles:
         return F.least(wanted, F.lit(shuffle_partitions(self.spark))).cast("int")
 
     def _stage(self, lists: DataFrame, manifest: DataFrame, folder: str, in_parts: bool) -> None:
+        """Write each piece of each list, header first, to ``piece=<file_no>-<piece_no>``."""
         texts = [F.col(name) for name in ("document", "document", "debtor_name", "campanha")]
         record = join_cells([*map(format_cell, texts), *spread_phones("phone_list")])
         records = lookup(lists, manifest, self.kind.keys).select(
@@ -165,7 +168,8 @@ class ListFiles:
             .text(folder, compression="none", lineSep="\n")
         )
 
-    def _publish(self, entry: Row, staging: str, in_parts: bool) -> None:
+    def _finish(self, entry: Row, staging: str, in_parts: bool) -> dict[str, str]:
+        """The complete, staged files of one list, by the names that they are to get."""
         folders = (f"{staging}/pieces/piece={entry.file_no}-{no}" for no in range(entry.pieces))
         pieces = [
             f"{folder}/{name}"
@@ -173,12 +177,13 @@ class ListFiles:
             for name in self._files.names(folder)
             if name.startswith("part-")
         ]
-        if len(pieces) > 1 and not in_parts:
-            self._files.join(pieces, f"{staging}/{entry.file_no}")
-            pieces = [f"{staging}/{entry.file_no}"]
-        for part_no, piece in enumerate(pieces, start=1):
-            name = self._stored_name(entry, part_no if len(pieces) > 1 else None)
-            self._files.move(piece, f"{self.folder}/{name}")
+        if len(pieces) == 1:
+            return {self._stored_name(entry): pieces[0]}
+        if in_parts:
+            return {self._stored_name(entry, no): piece for no, piece in enumerate(pieces, start=1)}
+        joined = f"{staging}/{entry.file_no}"
+        self._files.join(pieces, joined)
+        return {self._stored_name(entry): joined}
 
     def _stored_name(self, entry: Row, part_no: int | None = None) -> str:
         """The list's file name, with its number added if that name is shared or unusable.

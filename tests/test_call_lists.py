@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -168,6 +169,29 @@ def test_a_store_that_cannot_join_files(spark, odd_source, out, configure, monke
     assert (len(contents(folder)) > manifest.count()) == in_parts
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_both_ways_of_joining_pieces(spark, tmp_path, monkeypatch, mounted):
+    pieces = {tmp_path / f"piece {size}": Random(size).randbytes(size) for size in (9001, 1, 7000)}
+    for path, content in pieces.items():
+        path.write_bytes(content)
+    files = FileSystem(spark, str(tmp_path))
+    monkeypatch.setattr(files, "_mounted", mounted)
+    files.join([str(path) for path in pieces], f"{tmp_path}/joined")
+    assert (tmp_path / "joined").read_bytes() == b"".join(pieces.values())
+
+
+def test_a_failed_export_leaves_the_earlier_files(spark, source, out, configure, monkeypatch):
+    folder = out / "mailings/campanhas"
+    folder.mkdir(parents=True)
+    (folder / "Mailing A-B - 2024-01-28.csv").write_text("earlier")
+    configure({ROWS_PER_TASK_SETTING: 1})
+    monkeypatch.setattr(FileSystem, "join", Mock(side_effect=OSError("disk full")))
+    with pytest.raises(OSError, match="disk full"):
+        mailing.campaign_mailing_files(spark, source(**WORKED_CASE), output_dir=out)
+    assert contents(folder) == {"Mailing A-B - 2024-01-28.csv": "earlier"}
+    assert [path.name for path in out.iterdir()] == ["mailings"]
+
+
 def test_persons_with_very_many_phones_share_rows(spark, source):
     random = Random(5)
     sizes = {1: 400, 2: 300, 3: 30, 4: 2, 5: 0}

@@ -50,7 +50,9 @@ def test_overdue_percentiles(spark, tables):
             assert bisect_left(ordered, age) <= (share + 0.01) * count
 
 
-def test_frequent_numbers_among_more_than_the_sketch_can_hold(spark):
+def test_frequent_numbers_among_more_than_the_sketch_can_hold(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 16})
     frequent = {"900000001": 60_000, "900000002": 200, "900000003": 99, "short": 1000}
     number, start = (F.col("id") + 910_000_000).cast("string"), 0
     for value, count in frequent.items():
