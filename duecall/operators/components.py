@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecall.operators.joins import lookup
-from duecall.session import materialize
+from duecall.session import materialize, shared_folder
+from duecall.sources.filesystem import FileSystem, literal_path
 
 
 def group_leaders(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,19 +37,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two id columns in any order. The result names that smallest id ``component_id``.
     """
-    ends = edges.columns
+    spark, ends = edges.sparkSession, edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    finished = []
-    while True:
-        edges = materialize(_with_settled(_small_star(_large_star(edges))))
-        finished.append(edges.where("settled").drop("settled"))
-        edges = edges.where(~F.col("settled")).drop("settled")
-        if edges.isEmpty():
-            break
-    stars = reduce(DataFrame.union, finished)
-    roots = stars.select(F.col("low").alias("high"), "low").distinct()
-    return stars.union(roots).toDF("person_id", "component_id")
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).staging_folder(shared) as folder:
+        edges = _written(edges.where(F.col("high") != F.col("low")).distinct(), f"{folder}/edges")
+        finished = []
+        while not (finished and edges.isEmpty()):
+            stepped = _with_settled(_small_star(_large_star(edges)))
+            stepped = _written(stepped, f"{folder}/pass-{len(finished)}")
+            finished.append(stepped.where("settled").drop("settled"))
+            edges = stepped.where(~F.col("settled")).drop("settled")
+        stars = reduce(DataFrame.union, finished)
+        roots = stars.select(F.col("low").alias("high"), "low").distinct()
+        return materialize(stars.union(roots).toDF("person_id", "component_id"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Cut the lineage with a table, whose size Spark knows.
+
+    A checkpoint would inherit the size estimate of its plan. Joins multiply that estimate, so
+    after a few passes it would have millions of digits and planning would never end.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

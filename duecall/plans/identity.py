@@ -93,7 +93,7 @@ def phone_households(spark: SparkSession, source: Source, max_holders: int = 5)
     shared = group_leaders(held, ["phone"])
     private = materialize(shared.where(F.col("member_count") <= max_holders))
     members = connected_components(links_to_leaders(held, private, ["phone"]))
-    members = materialize(members.withColumnRenamed("component_id", "household_id"))
+    members = members.withColumnRenamed("component_id", "household_id")
     numbers_led = private.groupBy(F.col("leader_id").alias("person_id")).count()
     households = (
         members.join(numbers_led, "person_id", "left")

@@ -104,6 +104,11 @@ def test_components_of_long_chains_stars_and_tangles(spark):
     assert bag(connected_components(small_table(spark, edges, "a long, b long"))) == bag(expected)
 
 
+def test_a_chain_that_takes_many_passes(spark):
+    chain = spark.range(20_000).select("id", (F.col("id") + 1).alias("next"))
+    assert bag(connected_components(chain).groupBy("component_id").count()) == bag([(0, 20_001)])
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for count, letter in enumerate(one, start=1):
