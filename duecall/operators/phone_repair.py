@@ -31,7 +31,8 @@ def repair_phones(phones: DataFrame) -> DataFrame:
     ``intact``, ``recovered`` (dropped today), ``corrected`` (garbled today) or ``unusable``.
 
     A missing area code is taken from the first number in the same field, or else from the
-    person's other numbers if more than half of them agree on one.
+    person's other numbers if more than half of them agree on one. The latter is a likely guess
+    and no more, so leave out ``inferred_area_code`` where ringing a stranger is not acceptable.
     """
     parts = materialize(_parsed_parts(usable_phones(phones)))
     needs_area = F.col("area").isNull() & F.col("local").isNotNull()

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from duecall.session import prepare
 from duecall.sources.database import Database
@@ -67,10 +68,8 @@ class Tables:
             raise TypeError(f"'{name}' lies in a database, which cannot be read as a stream")
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         parent, slash, leaf = str(origin).rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(ddl(name))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-            f"{parent}{slash}{{{leaf}}}"
-        )
+        reader = file_stream(self.spark, files_per_batch).schema(ddl(name))
+        return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
     def _origin(self, name: str) -> Origin:
         if name not in self._origins:
@@ -85,3 +84,12 @@ def origins(source: Source) -> dict[str, Origin]:
     if isinstance(source, Database):
         return dict.fromkeys(SCHEMAS, source)
     return {name: f"{str(source).rstrip('/')}/{name}.parquet" for name in SCHEMAS}
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that skips none for its age.
+
+    A file keeps its modification time when it is moved in, and by default Spark would ignore one
+    that is a week older than the newest.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

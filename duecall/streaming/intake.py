@@ -7,6 +7,7 @@ from duecall.functions.phones import is_dialable
 from duecall.operators.csv_contacts import DIALER_COLUMNS, ColumnMap, file_contacts
 from duecall.session import output_folder
 from duecall.sources.filesystem import source_file_name
+from duecall.sources.tables import file_stream
 from duecall.streaming.runner import UNTIL_CAUGHT_UP, Pace, run
 
 
@@ -25,9 +26,7 @@ def stream_csv_intake(
     folder = f"{output_folder(spark, output_dir)}/csv_intake"
     file_id = F.regexp_extract("file_name", r"^(-?\d+)\.csv$", 1).try_cast("long")
     files = (
-        spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-        # A file keeps its modification time when it is moved in, and must count however old.
-        .option("maxFileAge", "36500d")
+        file_stream(spark, pace.files_per_batch)
         .text(str(drop_dir), wholetext=True, pathGlobFilter="*.csv")
         .select(source_file_name().alias("file_name"), F.col("value").alias("content"))
         .withColumns({"file_id": file_id, "colmap": colmap.column()})

@@ -1,11 +1,14 @@
 """Streams give the result of their batch restatement however they are cut and stopped."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from duecall.sources.stored import KeyedTable, StoredTable
 from duecall.streaming import agreements_sql, dialer_sql, interactions_sql
 from duecall.streaming.agreements import stream_open_agreements
 from duecall.streaming.dialer import (
@@ -36,7 +39,9 @@ def arrive(tmp_path: Path):
     def add(**tables) -> str:
         for name, rows in tables.items():
             folder = tmp_path / f"growing/{name}.parquet"
-            write_table(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
+            number = len(list(folder.glob("*")))
+            write_table(folder / "_unfinished", name, rows)
+            (folder / "_unfinished").rename(folder / f"{number}.parquet")
         return str(tmp_path / "growing")
 
     return add
@@ -62,8 +67,57 @@ def test_shuffled_arrivals_with_a_stop(spark, odd, odd_source, arrive, out, job,
     with pytest.raises(StreamingQueryException, match="Stopped"), stop:
         job(spark, growing, output_dir=out, pace=ONE_FILE)
     arrive(**{name: odd[name][2::3] for name in feeds})
-    result = job(spark, growing, output_dir=out, pace=ONE_FILE)
-    assert_matches_sql(result, odd_source, RESTATEMENTS[f"{job.__name__.upper()}_SQL"])
+    for _with_and_without_new_rows in range(2):
+        result = job(spark, growing, output_dir=out, pace=ONE_FILE)
+        assert_matches_sql(result, odd_source, RESTATEMENTS[f"{job.__name__.upper()}_SQL"])
+
+
+def test_rows_without_a_time_are_quarantined(spark, tmp_path, arrive, out):
+    (tmp_path / "growing/interactions.parquet").mkdir(parents=True)
+    assert stream_interaction_ingest(spark, arrive(), out).isEmpty()
+    timeless, timed = ("1", 3, None, at("2024-01-02")), ("1", 3, at("2024-01-01"), at("2024-01-02"))
+    growing = arrive(interactions=[timeless, timed])
+    assert stream_interaction_ingest(spark, growing, out).count() == 1
+    assert bag(StoredTable(spark, f"{out}/interaction_ingest/quarantine").read()) == bag([timeless])
+    assert list(out.glob("interaction_ingest/calls/*/event_date=2024-01-01/*.parquet"))
+
+
+def test_a_running_stream_picks_up_new_files(spark, arrive, out):
+    pauses = KeyedTable(spark, f"{out}/suppression_list/pauses", ["document_key"])
+    growing = arrive(interactions=[])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every="200 milliseconds")
+        job = pool.submit(stream_suppression_list, spark, growing, output_dir=out, pace=pace)
+        try:
+            for label in ("batch-0", "batch-1"):
+                deadline = monotonic() + 120
+                while not (pauses.exists(label) or job.done() or monotonic() > deadline):
+                    sleep(0.1)
+                arrive(interactions=[("1", 56, at("2024-01-28"), at("2024-01-28"))])
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert bag(job.result().select("document_key", "is_suppressed")) == bag([("1", True)])
+
+
+def test_an_answer_may_come_first_or_after_midnight(spark, arrive, out):
+    def answer(number, name, sent):
+        body = f'{{"success":[{{"external_id":"{name}"}}]}}'
+        return number, number, "upload_json", 1, 1, at(sent), None, 1, None, 200, body
+
+    def verdicts(**tables):
+        result = stream_upload_acknowledgements(spark, arrive(**tables), out)
+        return dict(result.select("contact_id", "outcome").collect())
+
+    contacts = [
+        {"contact_id": n, "mailing_id": 1, "external_id": name, "queued_ts": at("2024-01-01 23:30")}
+        for n, name in enumerate("abc")
+    ]
+    assert verdicts(contacts=[], responses=[answer(1, "a", "2024-01-02 00:30")]) == {}
+    assert verdicts(contacts=contacts) == {0: "success", 1: "timed_out", 2: "timed_out"}
+    late = [answer(2, "b", "2024-01-02 00:10"), answer(3, "c", "2024-01-02 00:30:01")]
+    assert verdicts(responses=late) == {0: "success", 1: "success", 2: "timed_out"}
 
 
 def test_removals_keep_the_earliest_trigger(spark, odd, odd_source, arrive, out):
