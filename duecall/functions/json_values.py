@@ -62,6 +62,15 @@ def json_identifier(value: Column, path: str) -> Column:
     return F.when(usable, F.try_variant_get(value, path, "string"))
 
 
+def json_text(value: Column) -> Column:
+    """A string as it is, a JSON null as null, and any other value as its JSON text."""
+    kind = F.schema_of_variant(value)
+    # Spark prints 11.0 as 11. A true integer of up to 18 digits would not be a decimal.
+    lost_fraction = kind.isin(*(f"DECIMAL({digits},0)" for digits in range(1, 19)))
+    text = value.cast("string")
+    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def is_object(value: Column) -> Column:
     """Whether ``value`` is a JSON object. Never null."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()

@@ -31,7 +31,7 @@ def link_contacts_to_debtors(spark: SparkSession, source: Source) -> DataFrame:
         contacts, contacts.withColumn("phone", F.explode(clean_phones("phones"))), "contact_id"
     )
     candidates = materialize(
-        lookup(contact_clues, _telling_clues(tables), ["kind", "clue"])
+        lookup(contact_clues, _telling_clues(tables), "clue")
         .groupBy("contact_id", "person_id", "tax_id")
         .agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
     )
@@ -48,8 +48,9 @@ def link_contacts_to_debtors(spark: SparkSession, source: Source) -> DataFrame:
         ((F.count_if(right) + 2 * assumed) / (F.count(right) + 2)).alias("confidence")
     )
     link = F.struct("confidence", "person_id", "tax_id", "evidence")
+    # Five kinds of clue and one flag make at most 64 patterns, which is safe to broadcast.
     best = (
-        lookup(candidates.where(F.col("own_tax_id").isNull()), track_record, pattern)
+        lookup(candidates.where(F.col("own_tax_id").isNull()), F.broadcast(track_record), pattern)
         .groupBy("contact_id")
         .agg(F.max(link).alias("link"))
     )
@@ -78,7 +79,7 @@ def _telling_clues(tables: Tables) -> DataFrame:
     numbers = dialable_phones(tables.phones).withColumnRenamed("clean_phone", "phone")
     telling = (
         _clues(candidates, lookup(numbers, candidates, "person_id"), "candidate_id")
-        .groupBy("kind", "clue")
+        .groupBy("clue")
         .agg(F.min("candidate_id").alias("person_id"), F.max("candidate_id").alias("last_id"))
         .where(F.col("person_id") == F.col("last_id"))
     )
@@ -87,7 +88,8 @@ def _telling_clues(tables: Tables) -> DataFrame:
 
 def _clues(named: DataFrame, numbered: DataFrame, owner: str) -> DataFrame:
     """Rows of ``owner``, ``kind`` and hashed ``clue``; ``numbered`` has one row per ``phone``."""
-    return _name_clues(named, owner).union(_phone_clues(numbered, owner))
+    clues = _name_clues(named, owner).union(_phone_clues(numbered, owner))
+    return clues.withColumn("clue", F.xxhash64("kind", "clue"))
 
 
 def _name_clues(rows: DataFrame, owner: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecall.operators.joins import lookup
+from duecall.operators.joins import broadcast_if_small, lookup
 from duecall.operators.ranking import with_row_number
 
 # Cases meet the ranges of numbers given to the team on blocks of this many numbers.
@@ -29,7 +29,8 @@ def share_out(unowned: DataFrame, owned: DataFrame) -> DataFrame:
     in_range = F.col("case_no").between(F.col("first_no"), F.col("last_no"))
     dealt = lookup(numbered, ranges, ["campaign_id", "block"], "left")
     dealt = dealt.where(F.col("new_owner_id").isNull() | in_range)
-    return lookup(dealt, team.groupBy("campaign_id").count(), "campaign_id", "left").select(
+    team_sizes = broadcast_if_small(team.groupBy("campaign_id").count())
+    return lookup(dealt, team_sizes, "campaign_id", "left").select(
         "debtor_id", "campaign_id", "new_owner_id", F.coalesce("count", F.lit(0)).alias("team_size")
     )
 

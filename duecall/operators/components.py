@@ -8,6 +8,7 @@ passes.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with FileSystem(spark, shared).staging_folder(shared) as folder:
         edges = _written(edges.where(F.col("high") != F.col("low")).distinct(), f"{folder}/edges")
         finished = []
-        while not (finished and edges.isEmpty()):
-            stepped = _with_settled(_small_star(_large_star(edges)))
-            stepped = _written(stepped, f"{folder}/pass-{len(finished)}")
-            finished.append(stepped.where("settled").drop("settled"))
-            edges = stepped.where(~F.col("settled")).drop("settled")
-        stars = reduce(DataFrame.union, finished)
+        for number in count(1):
+            edges = _written(_small_star(_large_star(edges)), f"{folder}/edges-{number}")
+            hubs = _written(_hubs(edges), f"{folder}/hubs-{number}")
+            if hubs.where(~F.col("settled")).isEmpty():
+                break
+            # Components that have become a star take no part in later passes.
+            finished.append(lookup(edges, hubs.where("settled"), "low", "left_semi"))
+            edges = lookup(edges, hubs.where("settled"), "low", "left_anti")
+        stars = reduce(DataFrame.union, finished, edges)
         roots = stars.select(F.col("low").alias("high"), "low").distinct()
         return materialize(stars.union(roots).toDF("person_id", "component_id"))
 
@@ -81,18 +85,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return tied.select(node.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _with_settled(edges: DataFrame) -> DataFrame:
-    """Mark the edges of components that have become a star, so later passes can skip them.
+def _hubs(edges: DataFrame) -> DataFrame:
+    """Each node that is no leaf, as ``low``, and whether it is the root of a ``settled`` star.
 
-    A node is the root of a finished star if it has exactly as many edges as there are leaves,
-    nodes with a single edge, hanging from it.
+    A leaf has a single edge, to a smaller node. A star is settled if all its root's edges lead
+    to leaves.
     """
     both_ways = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
     is_leaf = (F.col("degree") == 1) & (F.col("neighbour") < F.col("node"))
-    roots = (
+    return (
         both_ways.groupBy("node")
         .agg(F.count("*").alias("degree"), F.min("neighbour").alias("neighbour"))
         .groupBy(F.when(is_leaf, F.col("neighbour")).otherwise(F.col("node")).alias("low"))
         .agg((F.sum(F.when(is_leaf, -1).otherwise(F.col("degree"))) == 0).alias("settled"))
     )
-    return lookup(edges, roots, "low")

@@ -51,19 +51,42 @@ def with_running_sums(
 
     A small Spark job first looks for groups that are too large for one task, so ``rows`` should
     be cheap to compute or materialized. Ordinary groups go through a plain window. Large ones
-    are cut into consecutive slices that are summed in parallel and then offset by the slices
-    before them. Both ways are exact; the probe only decides which is used.
+    are cut into ranges for :func:`with_sliced_running_sums`. Both ways are exact and keep every
+    row; the probe only decides which is used.
     """
     large_keys = large_groups(rows, keys, rows_per_task(rows.sparkSession))
     if large_keys.isEmpty():
         return _sum_within(rows, keys, order, sums)
     if not keys:
-        return _sum_across_slices(rows, keys, order, sums)
+        return _sum_large_groups(rows, keys, order, sums)
     large_keys = broadcast_if_small(large_keys)
     ordinary = lookup(rows, large_keys, keys, "left_anti", match_nulls=True)
     large = lookup(rows, large_keys, keys, "left_semi", match_nulls=True)
     return _sum_within(ordinary, keys, order, sums).unionByName(
-        _sum_across_slices(large, keys, order, sums)
+        _sum_large_groups(large, keys, order, sums)
+    )
+
+
+def with_sliced_running_sums(
+    rows: DataFrame, keys: Sequence[str], slice_no: str, order: Order, sums: dict[str, Column]
+) -> DataFrame:
+    """:func:`with_running_sums` for materialized rows that are already cut into slices.
+
+    Within a group, rows follow the column ``slice_no`` and then ``order``. Every slice is summed
+    by a task of its own, and then offset by the totals of the slices before it.
+    """
+    slice_keys = [*keys, slice_no]
+    before = Window.partitionBy(*keys).orderBy(slice_no).rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums]
+    offsets = broadcast_if_small(
+        rows.groupBy(*slice_keys)
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .select(*slice_keys, F.struct(*carried).alias("_offset"))
+    )
+    return (
+        lookup(_sum_within(rows, slice_keys, order, sums), offsets, slice_keys, match_nulls=True)
+        .withColumns({name: F.col(name) + F.col("_offset")[name] for name in sums})
+        .drop("_offset")
     )
 
 
@@ -81,27 +104,15 @@ def _sum_within(
     return rows.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
 
 
-def _sum_across_slices(
+def _sum_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, sums: dict[str, Column]
 ) -> DataFrame:
     # The row id lets a run of equal rows be cut too. Neither it nor the range bounds would come
-    # out the same in a repeated task, so each is stored before anything depends on it.
+    # out the same a second time, so each is stored before anything depends on it.
     identified = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()))
     sliced = materialize(
         identified.repartitionByRange(*keys, *order, "_row_id")
         .withColumn(_SLICE, F.spark_partition_id())
         .drop("_row_id")
     )
-    slice_keys = [*keys, _SLICE]
-    before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in sums]
-    offsets = broadcast_if_small(
-        sliced.groupBy(*slice_keys)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select(*slice_keys, F.struct(*carried).alias("_offset"))
-    )
-    return (
-        lookup(_sum_within(sliced, slice_keys, order, sums), offsets, slice_keys, match_nulls=True)
-        .withColumns({name: F.col(name) + F.col("_offset")[name] for name in sums})
-        .drop(_SLICE, "_offset")
-    )
+    return with_sliced_running_sums(sliced, keys, _SLICE, order, sums).drop(_SLICE)

@@ -13,6 +13,7 @@ from duecall.operators.calls import suppressed_keys
 from duecall.operators.contacts import (
     TEXT_FIELDS,
     contact_fields,
+    phones_in,
     require_valid,
     with_validation,
 )
@@ -47,7 +48,6 @@ def validate_contacts(
 
 def contact_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each valid contact into the dialer's JSON object, extras flattened in, nulls dropped."""
-    phones = F.try_element_at("fields", F.lit("phones"))
     return (
         with_validation(Tables(spark, source).contacts)
         .where(F.col("reason").isNull())
@@ -57,7 +57,7 @@ def contact_payloads(spark: SparkSession, source: Source) -> DataFrame:
             "mailing_id",
             F.to_json("fields").alias("payload"),
             F.sort_array(F.map_keys("fields")).alias("field_names"),
-            phones.cast("array<string>").alias("phones"),
+            phones_in("fields").alias("phones"),
         )
     )
 

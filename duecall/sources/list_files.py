@@ -18,7 +18,7 @@ from duecall.functions.csv_text import (
 )
 from duecall.functions.phones import spread_phones
 from duecall.operators.joins import broadcast_if_small, lookup
-from duecall.operators.ranking import with_row_number, with_running_sums
+from duecall.operators.ranking import with_row_number, with_running_sums, with_sliced_running_sums
 from duecall.rules import MAX_PHONES
 from duecall.session import materialize, rows_per_task, shuffle_partitions, small_table
 from duecall.sources.filesystem import FileSystem, literal_path, source_file_name
@@ -124,7 +124,8 @@ class ListFiles:
         paths = [literal_path(f"{self.folder}/{name}") for *_, name, _ in files]
         lines = self.spark.read.text(paths, lineSep="\n").select(
             source_file_name().alias("file"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
         )
         schema = schema.add("file", "string").add("marked", "boolean")
@@ -216,7 +217,8 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     A line break lies inside a quoted cell if an odd number of quotes precedes it in the file.
     """
     quotes = quote_count(F.col("line"))
-    lines = with_running_sums(lines, ["file"], ["place"], {"line_no": F.lit(1), "quotes": quotes})
+    counts = {"line_no": F.lit(1), "quotes": quotes}
+    lines = with_sliced_running_sums(lines, ["file"], "split", ["place"], counts)
     starts_record = (F.col("quotes") - quotes) % 2 == 0
     is_whole = starts_record & (F.col("quotes") % 2 == 0)
     fragments = with_running_sums(

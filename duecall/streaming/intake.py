@@ -21,7 +21,8 @@ def stream_csv_intake(
     """Load the records of every ``<file_id>.csv`` that arrives in ``drop_dir`` once, as contacts.
 
     Returns per file how many records it had, how many of them can be dialed, and how many
-    different documents they name. Files must be complete when they appear in the folder.
+    different documents they name. Files must be complete when they appear in the folder, and
+    small enough to be one value; :func:`~duecall.sources.csv_files.read_contacts` takes any size.
     """
     folder = f"{output_folder(spark, output_dir)}/csv_intake"
     file_id = F.regexp_extract("file_name", r"^(-?\d+)\.csv$", 1).try_cast("long")

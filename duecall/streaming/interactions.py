@@ -79,9 +79,9 @@ def stream_list_removals(
     tables = Tables(spark, source)
     folder = f"{output_folder(spark, output_dir)}/list_removals/{rules.as_of.date()}"
     removals = KeyedTable(spark, f"{folder}/removals", ["campanha", "document"])
-    known_at_start = F.col("logged_ts") <= wall_clock(rules.as_of)
 
     def listed_documents() -> DataFrame:
+        known_at_start = F.col("logged_ts") <= wall_clock(rules.as_of)
         at_start = tables.replacing(interactions=tables.interactions.where(known_at_start))
         positions, debtors = campaign_positions(tables, rules), callable_debtors(at_start, rules)
         rows = lookup(positions, debtors, "debtor_id").select(*CAMPAIGN_ROW).distinct()
@@ -94,9 +94,9 @@ def stream_list_removals(
         hit = lookup(listed, broadcast_if_small(triggers), "document_key", match_nulls=True)
         removals.upsert(hit.drop("document_key"), label=label)
 
-    arriving = tables.stream("interactions", pace.files_per_batch).where(~known_at_start)
+    # A reach that was known at the start has kept its document off the lists, and hits nothing.
     first_triggers = (
-        recent_reaches(arriving, rules)
+        recent_reaches(tables.stream("interactions", pace.files_per_batch), rules)
         .groupBy("document_key")
         .agg(F.min("logged_ts").alias("first_logged_ts"))
     )

@@ -26,8 +26,9 @@ NUMBERS += ["3000-0002", " 912345678", "12345", "N/A", "", "   ", "\t", None, "
 PHONE_LISTS = [["11912345678"], ["(21) 3000-0002", None, "", "123"], [], None]
 PHONE_LISTS += [[f"119000000{number:02d}" for number in range(size)] for size in (20, 21, 30)]
 EXTRAS = [None, "{}", '{"name":"B","Email":"b@example.test","email":null,"n":3}', "[1]", "null", ""]
-EXTRAS += ['{"phones":[11,null,"x",1.5,true]}', '{"phones":null}', '{"phones":"1"}', '{"a":']
-EXTRAS += ['{"Phones":1,"deep":{"x":null},"tags":[],"s":""}', '{"a":1} trailing', '{"a.b":"é\\n"}']
+EXTRAS += ['{"phones":[11,null,"x",1.5,11912345678.0,true]}', '{"phones":null}', '{"phones":"1"}']
+EXTRAS += ['{"Phones":1,"deep":{"x":null},"tags":[],"s":""}', '{"a.b":"é\\n"}']
+EXTRAS += ['{"a":', '{"a":1} trailing']
 LISTED = [
     f'{{"id":{number},"name":{name}{active}}}'
     for number in (1, 2, 3, '"4"', 1.5, "true", 2**63)
