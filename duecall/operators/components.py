@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark, ends = edges.sparkSession, edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     shared = shared_folder(spark)
-    with FileSystem(spark, shared).staging_folder(shared) as folder:
+    with FileSystem.at(spark, shared).staging_folder(shared) as folder:
         edges = _written(edges.where(F.col("high") != F.col("low")).distinct(), f"{folder}/edges")
         finished = []
         for number in count(1):

@@ -6,7 +6,9 @@ import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import cached_property
 from itertools import accumulate
+from pathlib import Path
 
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +17,24 @@ _COPY_BYTES = 16 * 2**20
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``."""
+    """A Hadoop file system, such as HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, hadoop_fs: object) -> None:
         self._spark = spark
+        self._fs = hadoop_fs
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._mounted = self._fs.getUri().getScheme() == "file"
-        if self._mounted and self._fs.getChildFileSystems():
-            # The checksummed wrapper would leave a hidden .crc file beside every call list.
-            self._fs = self._fs.getRawFileSystem()
 
-    def is_folder(self, path: str) -> bool:
-        """Whether a folder lies at ``path``."""
-        return self._fs.isDirectory(self._path(path))
+    @staticmethod
+    def at(spark: SparkSession, location: str) -> "FileSystem":
+        """The file system that holds ``location``."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        hadoop_fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        kind = MountedFileSystem if hadoop_fs.getUri().getScheme() == "file" else FileSystem
+        return kind(spark, hadoop_fs)
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names of the entries of ``folder``; none if it does not exist."""
-        if not self.is_folder(folder):
+        """The sorted names of the entries of ``folder``; none if it is no folder."""
+        if not self._fs.isDirectory(self._path(folder)):
             return []
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
@@ -62,25 +64,17 @@ class FileSystem:
             return bytes(stream.readNBytes(len(signature))) == signature
 
     def can_join(self, folder: str) -> bool:
-        """Whether :meth:`join` works here, as on HDFS and on mounted folders."""
-        capability = "fs.capability.paths.concat"
-        return self._mounted or self._fs.hasPathCapability(self._path(folder), capability)
+        """Whether :meth:`join` works here."""
+        return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
     def join(self, pieces: Sequence[str], target: str) -> None:
-        """Join files in order into the new file ``target``. The pieces may be used up.
-
-        HDFS only relinks their blocks. In a mounted folder, one task per piece copies it to its
-        place in the target.
-        """
-        self.write_note(target)
-        if self._mounted:
-            self._copy_side_by_side(pieces, target)
-            return
+        """Join files in order into the new file ``target``. HDFS only relinks their blocks."""
         siblings = self._spark.sparkContext._gateway.new_array(self._path, len(pieces))
         for index, piece in enumerate(pieces):
             # HDFS joins only files that lie in the folder of the target.
             self.move(piece, f"{target}.{index}")
             siblings[index] = self._path(f"{target}.{index}")
+        self.write_note(target)
         self._fs.concat(self._path(target), siblings)
 
     @contextmanager
@@ -93,20 +87,52 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(folder), True)
 
-    def _copy_side_by_side(self, pieces: Sequence[str], target: str) -> None:
-        entries = [self._fs.getFileStatus(self._path(path)) for path in (*pieces, target)]
-        *sources, joined = (entry.getPath().toUri().getPath() for entry in entries)
-        offsets = list(accumulate((entry.getLen() for entry in entries), initial=0))
+
+class MountedFileSystem(FileSystem):
+    """A local disk, or a network folder that every machine has mounted.
+
+    Files are named from Python: a JVM that was started without a UTF-8 locale would silently
+    write the accents in a list's name as question marks.
+    """
+
+    def names(self, folder: str) -> list[str]:
+        return sorted(os.listdir(self._local(folder))) if self._local(folder).is_dir() else []
+
+    def move(self, source: str, target: str) -> None:
+        if self._local(target).exists():
+            raise FileExistsError(target)
+        self._local(source).rename(self._local(target))
+
+    def starts_with(self, path: str, signature: bytes) -> bool:
+        with self._local(path).open("rb") as stream:
+            return stream.read(len(signature)) == signature
+
+    def can_join(self, folder: str) -> bool:
+        return True
+
+    def join(self, pieces: Sequence[str], target: str) -> None:
+        """Join files in order; one task per piece copies it to its place in ``target``."""
+        sources, joined = [self._local(piece) for piece in pieces], self._local(target)
+        offsets = list(accumulate((source.stat().st_size for source in sources), initial=0))
+        joined.touch(exist_ok=False)
 
         def copy(task: Row) -> None:
             # Synchronous writes keep a network mount from padding one piece over its neighbour.
             with open(os.open(joined, os.O_WRONLY | os.O_DSYNC), "wb") as sink:
                 sink.seek(offsets[task.id])
-                with open(sources[task.id], "rb") as source:
+                with sources[task.id].open("rb") as source:
                     shutil.copyfileobj(source, sink, _COPY_BYTES)
 
         self._spark.range(len(sources), numPartitions=len(sources)).foreach(copy)
 
+    def _local(self, path: str) -> Path:
+        """The file that Spark means by ``path``, which may be relative or start with ``file:``."""
+        return self._working_folder / re.sub("^file:(//)?", "", path)
+
+    @cached_property
+    def _working_folder(self) -> Path:
+        return Path(self._fs.getWorkingDirectory().toUri().getPath())
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers take none of its characters for a wildcard."""

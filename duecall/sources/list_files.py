@@ -76,7 +76,7 @@ class ListFiles:
         self.day = day
         self.folder = f"{output_dir}/mailings/{kind.folder}"
         self._output_dir = output_dir
-        self._files = FileSystem(spark, output_dir)
+        self._files = FileSystem.at(spark, output_dir)
 
     def write(self, lists: DataFrame, in_parts: bool = False) -> DataFrame:
         """Write one file per list and return the :func:`list_manifest`.

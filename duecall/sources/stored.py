@@ -40,13 +40,12 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.date_column = date_column
-        self._files = FileSystem(spark, path)
+        self._files = FileSystem.at(spark, path)
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        if not self._files.is_folder(self.path):
-            return []
-        markers = (name.split("_", 3) for name in self._files.names(f"{self.path}/_commits"))
+        names = self._files.names(f"{self.path}/_commits")
+        markers = (name.split("_", 3) for name in names if not name.startswith("."))
         return sorted(Commit(int(number), *details) for number, *details in markers)
 
     def live_commits(self) -> list[Commit]:

@@ -48,10 +48,8 @@ class Tables:
             table = conform(origin, name)
         elif isinstance(origin, Database):
             table = origin.table(self.spark, name)
-        elif (stored := StoredTable(self.spark, str(origin))).exists():
-            table = conform(stored.read(), name)
         else:
-            table = self.spark.read.schema(ddl(name)).parquet(str(origin))
+            table = self._read_path(name, str(origin))
         setattr(self, name, table)
         return table
 
@@ -71,6 +69,11 @@ class Tables:
         reader = file_stream(self.spark, files_per_batch).schema(ddl(name))
         return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
+    def _read_path(self, name: str, path: str) -> DataFrame:
+        if not path.endswith(".parquet") and (stored := StoredTable(self.spark, path)).exists():
+            return conform(stored.read(), name)
+        return self.spark.read.schema(ddl(name)).parquet(path)
+
     def _origin(self, name: str) -> Origin:
         if name not in self._origins:
             raise LookupError(f"The source names no table '{name}'")

@@ -15,7 +15,7 @@ from duecall.plans.mailing_sql import CAMPAIGN_CSV_RECORDS_SQL, CAMPAIGN_MAILING
 from duecall.plans.phones import phone_slots_wide
 from duecall.session import ROWS_PER_TASK_SETTING
 from duecall.sources.csv_files import read_contacts
-from duecall.sources.filesystem import FileSystem
+from duecall.sources.filesystem import FileSystem, MountedFileSystem
 from duecall.sources.stored import StoredTable
 from tests.support import assert_matches_sql, at, bag, run_sql
 
@@ -161,23 +161,23 @@ def test_large_lists_are_written_and_read_in_pieces(spark, odd_source, out, conf
 @pytest.mark.parametrize("in_parts", [False, True])
 def test_a_store_that_cannot_join_files(spark, odd_source, out, configure, monkeypatch, in_parts):
     configure({ROWS_PER_TASK_SETTING: 30})
-    monkeypatch.setattr(FileSystem, "can_join", lambda *_: False)
-    monkeypatch.delattr(FileSystem, "join")
+    monkeypatch.setattr(MountedFileSystem, "can_join", lambda *_: False)
+    monkeypatch.setattr(MountedFileSystem, "join", Mock(side_effect=NotImplementedError))
     manifest = mailing.campaign_mailing_files(spark, odd_source, output_dir=out, in_parts=in_parts)
     folder = out / "mailings/campanhas"
     assert data_records(folder) == expected_records(odd_source)
     assert (len(contents(folder)) > manifest.count()) == in_parts
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_both_ways_of_joining_pieces(spark, tmp_path, monkeypatch, mounted):
-    pieces = {tmp_path / f"piece {size}": Random(size).randbytes(size) for size in (9001, 1, 7000)}
-    for path, content in pieces.items():
-        path.write_bytes(content)
-    files = FileSystem(spark, str(tmp_path))
-    monkeypatch.setattr(files, "_mounted", mounted)
-    files.join([str(path) for path in pieces], f"{tmp_path}/joined")
-    assert (tmp_path / "joined").read_bytes() == b"".join(pieces.values())
+def test_an_export_through_the_hadoop_interface(spark, source, out, configure, monkeypatch):
+    hadoop = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
+    monkeypatch.setattr(FileSystem, "at", lambda *_: FileSystem(spark, hadoop.getRawFileSystem()))
+    configure({ROWS_PER_TASK_SETTING: 1})
+    tables = source(**WORKED_CASE)
+    for _first_run_and_rerun in range(2):
+        result = mailing.campaign_csv_records(spark, tables, output_dir=f"file:{out}")
+    assert_matches_sql(result, tables, CAMPAIGN_CSV_RECORDS_SQL)
+    assert data_records(out / "mailings/campanhas") == expected_records(tables)
 
 
 def test_a_failed_export_leaves_the_earlier_files(spark, source, out, configure, monkeypatch):
@@ -185,7 +185,7 @@ def test_a_failed_export_leaves_the_earlier_files(spark, source, out, configure,
     folder.mkdir(parents=True)
     (folder / "Mailing A-B - 2024-01-28.csv").write_text("earlier")
     configure({ROWS_PER_TASK_SETTING: 1})
-    monkeypatch.setattr(FileSystem, "join", Mock(side_effect=OSError("disk full")))
+    monkeypatch.setattr(MountedFileSystem, "join", Mock(side_effect=OSError("disk full")))
     with pytest.raises(OSError, match="disk full"):
         mailing.campaign_mailing_files(spark, source(**WORKED_CASE), output_dir=out)
     assert contents(folder) == {"Mailing A-B - 2024-01-28.csv": "earlier"}
