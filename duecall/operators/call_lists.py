@@ -137,13 +137,11 @@ def list_rows(positions: DataFrame, debtors: DataFrame, phones: DataFrame) -> Da
     own_lists = phone_lists(ranked).withColumnRenamed("person_id", "debtor_id")
     unshared = lookup(positions, alone.join(own_lists, "debtor_id", "left"), "debtor_id")
 
-    members = lookup(positions, twins, "debtor_id")
     slots = _slots_of(twins, ranked)
     if not large_groups(phones.dropna(subset="person_id"), ["person_id"], _FEW_PHONES).isEmpty():
-        slots = materialize(_deciding_slots(materialize(slots)))
-    merged = merge_slots(members, slots, keys, "dialable").withColumn(
-        "phone", F.when(F.col("dialable") == 1, digits_only("raw_phone"))
-    )
+        slots = materialize(_deciding_slots(materialize(slots)).select(*slots.columns))
+    merged = merge_slots(_slots_by_row(positions, twins, slots), keys, "dialable")
+    merged = merged.withColumn("phone", F.when(F.col("dialable") == 1, digits_only("raw_phone")))
     # Undialable slots sort last instead of being dropped, so a row without any phone stays.
     order = [F.col("phone").isNull(), *SLOT]
     shared = first_values(merged, keys, order, "phone", MAX_PHONES, "phone_list")
@@ -159,7 +157,7 @@ def slot_rows(positions: DataFrame, debtors: DataFrame, phones: DataFrame) -> Da
     alone, twins = _split_twins(debtors)
     own_slots = slot_arrays(ranked, ["person_id"]).withColumnRenamed("person_id", "debtor_id")
     unshared = lookup(positions, alone.join(own_slots, "debtor_id", "left"), "debtor_id")
-    merged = merge_slots(lookup(positions, twins, "debtor_id"), _slots_of(twins, ranked), keys)
+    merged = merge_slots(_slots_by_row(positions, twins, _slots_of(twins, ranked)), keys)
     return unshared.drop("debtor_id").unionByName(slot_arrays(merged, keys))
 
 
@@ -195,6 +193,11 @@ def _slots_of(debtors: DataFrame, ranked: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("person_id", "debtor_id").join(debtors, "debtor_id")
 
 
+def _slots_by_row(positions: DataFrame, debtors: DataFrame, slots: DataFrame) -> DataFrame:
+    """Every slot once per position of its debtor, and a null slot so that no row can vanish."""
+    return lookup(positions, slots.unionByName(debtors, allowMissingColumns=True), "debtor_id")
+
+
 def _deciding_slots(slots: DataFrame) -> DataFrame:
     """Drop the slots that cannot show in any row, before they are repeated for every row.
 

@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _written(edges.where(F.col("high") != F.col("low")).distinct(), f"{folder}/edges")
         finished = []
         for number in count(1):
-            edges = _written(_small_star(_large_star(edges)), f"{folder}/edges-{number}")
+            edges = _written(_large_star(_small_star(edges)), f"{folder}/edges-{number}")
             hubs = _written(_hubs(edges), f"{folder}/hubs-{number}")
             if hubs.where(~F.col("settled")).isEmpty():
                 break
@@ -75,14 +75,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that node's own smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
     moved = lookup(edges, onward, "low", "left")
-    return moved.select("high", F.coalesce("smallest", "low").alias("low"))
+    return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and all its lower neighbours to the smallest of those neighbours."""
     node = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     tied = lookup(edges, _smallest_neighbours(edges), "high")
-    return tied.select(node.alias("high"), F.col("smallest").alias("low")).distinct()
+    return tied.select(node.alias("high"), F.col("smallest").alias("low"))
 
 
 def _hubs(edges: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ def lookup(
     Nothing is hinted: Spark broadcasts ``table`` if it finds it small, and otherwise splits the
     oversized partitions of ``rows`` at run time. It can only split a join that reads both sides
     straight from a shuffle, which is not so when ``table`` has just been grouped by the same
-    key. Null-safe equality is partitioned differently from a plain key, so joining on it always
-    gives the join its own shuffles, and a hot key never stays in one task.
+    key. Null-safe equality is partitioned differently from a plain key, so joining on it gives
+    the join its own shuffles. Two lookups in a row on the same key would share theirs again, so
+    combine their tables first.
 
     Args:
         match_nulls: Whether a null key equals a null key. By default it matches nothing.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from duecall.functions.phones import clean_phone, full_phone, is_dialable
 from duecall.functions.text import digits_only
-from duecall.operators.joins import lookup
 from duecall.operators.ranking import with_running_sums
 from duecall.rules import MAX_PHONES
 
@@ -124,21 +123,10 @@ def class_widths(phones: DataFrame) -> DataFrame:
     )
 
 
-def merge_slots(
-    members: DataFrame, slots: DataFrame, keys: Sequence[str], *carried: str
-) -> DataFrame:
-    """Per group of ``members`` and slot, the greatest ``raw_phone`` among the group's debtors.
-
-    The ``carried`` columns go with the phone that wins. A group in which some debtor has no phone
-    also gets one row with a null slot, so that no group disappears.
-    """
-    slots = slots.select("debtor_id", *SLOT, F.struct("raw_phone", *carried).alias("phone"))
-    return (
-        lookup(members, slots, "debtor_id", "left")
-        .groupBy(*keys, *SLOT)
-        .agg(F.max("phone").alias("phone"))
-        .select(*keys, *SLOT, "phone.*")
-    )
+def merge_slots(slots: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """Per ``keys`` and slot, the greatest ``raw_phone``, with its ``carried`` columns."""
+    greatest = F.max(F.struct("raw_phone", *carried)).alias("phone")
+    return slots.groupBy(*keys, *SLOT).agg(greatest).select(*keys, *SLOT, "phone.*")
 
 
 def slot_arrays(slots: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from duecall.operators.contacts import (
 )
 from duecall.operators.csv_contacts import file_contacts
 from duecall.operators.debts import agreement_debtors, as_debtors
-from duecall.operators.joins import lookup, with_flag
+from duecall.operators.joins import lookup
 from duecall.operators.ranking import first_values
 from duecall.rules import DEFAULT_RULES, MAX_PHONES, Rules
 from duecall.session import materialize, output_folder
@@ -125,13 +125,19 @@ def scrub_queued_contacts(
     agreed = (
         as_debtors(tables.persons)
         .join(agreement_debtors(tables.ledger, rules), "debtor_id", "left_semi")
-        .select(tax_id("document").alias("tax_id"))
+        .select(tax_id("document").alias("tax_id"), F.lit(True).alias("agreed"))
     )
-    reached = suppressed_keys(tables.interactions, rules).toDF("tax_id")
-    judged = tables.contacts.select("contact_id", "mailing_id", tax_id("document").alias("tax_id"))
-    judged = with_flag(judged, agreed, "tax_id", "open_agreement")
-    judged = with_flag(judged, reached, "tax_id", "recently_reached")
-    blocked = materialize(judged.where(F.col("open_agreement") | F.col("recently_reached")))
+    reached = suppressed_keys(tables.interactions, rules).select("document_key", F.lit(False))
+    blocks = (
+        agreed.union(reached)
+        .groupBy("tax_id")
+        .agg(
+            F.bool_or("agreed").alias("open_agreement"),
+            F.bool_or(~F.col("agreed")).alias("recently_reached"),
+        )
+    )
+    queued = tables.contacts.select("contact_id", "mailing_id", tax_id("document").alias("tax_id"))
+    blocked = materialize(lookup(queued, blocks, "tax_id"))
     StoredTable(spark, f"{output_folder(spark, output_dir)}/cleared_contacts").replace(
         tables.contacts.join(blocked, "contact_id", "left_anti")
     )

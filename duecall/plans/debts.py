@@ -99,9 +99,9 @@ def exclusion_funnel(
     entries = tables.ledger.withColumn("reason", entry_reason)
     entries = entries.groupBy("campaign_id", "debtor_id", "reason").count()
 
-    debtors = with_suppressed(debts.as_debtors(tables.persons), tables.interactions, rules)
     agreed = debts.agreement_debtors(tables.ledger, rules)
-    debtors = with_flag(debtors, agreed, "debtor_id", "agreed")
+    debtors = with_flag(debts.as_debtors(tables.persons), agreed, "debtor_id", "agreed")
+    debtors = with_suppressed(debtors, tables.interactions, rules)
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("agreed").isNull(), "unknown_debtor")
