@@ -9,18 +9,13 @@ and name, therefore share a row and merge their phones slot by slot, while a deb
 creditors in one campaign has two rows that look alike.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date, datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecall.functions.arrays import or_empty
-from duecall.functions.dates import date_of, interval, wall_clock
 from duecall.functions.phones import spread_phones
 from duecall.functions.text import digits_only
-from duecall.operators.calls import recent_reaches, suppress, with_suppression_key
+from duecall.operators.calls import suppress
 from duecall.operators.debts import (
     eligible_debtors,
     named_positions,
@@ -91,45 +86,17 @@ def negotiator_lists(tables: Tables, rules: Rules) -> DataFrame:
     return list_rows(positions, callable_debtors(tables, rules), tables.phones)
 
 
-def daily_runs(tables: Tables, rules: Rules, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
-    """The positions and the debtors of several days' campaign lists, reading the sources once.
-
-    Each run takes place at the as-of time of day and sees the interactions logged by then.
-    Positions carry their ``run_date``. Debtors carry the dates that they are ``paused_on``, so
-    the joined rows must be filtered by :func:`is_callable_that_day`.
-    """
-    times = [datetime.combine(day, rules.as_of.time()) for day in sorted(set(days))]
-    each_run = F.explode(F.array(*map(wall_clock, times)))
-    run_ts = F.col("run_ts")
-    positions = (
-        campaign_positions(tables, replace(rules, as_of=times[-1]))
-        .withColumn("run_ts", each_run)
-        .where(F.col("oldest_due_ts") < run_ts)
-        .select(date_of(run_ts).alias("run_date"), "campanha", "creditor_name", "debtor_id")
-    )
-    pauses = (
-        recent_reaches(tables.interactions, replace(rules, as_of=times[0]))
-        .withColumn("run_ts", each_run)
-        .where(F.col("logged_ts") <= run_ts)
-        .where(F.col("event_ts") >= run_ts - interval(rules.pause))
-        .groupBy("document_key")
-        .agg(F.sort_array(F.collect_set(date_of(run_ts))).alias("paused_on"))
-    )
-    eligible = with_suppression_key(eligible_debtors(tables.persons, tables.ledger, rules))
-    debtors = lookup(eligible, pauses, "document_key", "left", match_nulls=True)
-    return positions, debtors.drop("document_key")
-
-
-def is_callable_that_day() -> Column:
-    """Whether a row made from :func:`daily_runs` is on its day's list."""
-    return ~F.array_contains(or_empty("paused_on"), F.col("run_date"))
-
-
-def list_rows(positions: DataFrame, debtors: DataFrame, phones: DataFrame) -> DataFrame:
+def list_rows(
+    positions: DataFrame,
+    debtors: DataFrame,
+    phones: DataFrame,
+    twin_positions: DataFrame | None = None,
+) -> DataFrame:
     """Join distinct ``positions`` to their ``debtors``, giving list rows with a ``phone_list``.
 
     A row is identified by all the columns of both but ``debtor_id``. Most debtors have no twin
     and bring a ready-made list, so their phones are not repeated for each campaign and creditor.
+    Twins take their rows from ``twin_positions`` instead, if those are given.
     """
     keys = _row_keys(positions, debtors)
     ranked = rank_phones(phones)
@@ -140,7 +107,8 @@ def list_rows(positions: DataFrame, debtors: DataFrame, phones: DataFrame) -> Da
     slots = _slots_of(twins, ranked)
     if not large_groups(phones.dropna(subset="person_id"), ["person_id"], _FEW_PHONES).isEmpty():
         slots = materialize(_deciding_slots(materialize(slots)).select(*slots.columns))
-    merged = merge_slots(_slots_by_row(positions, twins, slots), keys, "dialable")
+    row_slots = _slots_by_row(positions if twin_positions is None else twin_positions, twins, slots)
+    merged = merge_slots(row_slots, keys, "dialable")
     merged = merged.withColumn("phone", F.when(F.col("dialable") == 1, digits_only("raw_phone")))
     # Undialable slots sort last instead of being dropped, so a row without any phone stays.
     order = [F.col("phone").isNull(), *SLOT]

@@ -51,17 +51,17 @@ def near_duplicates(people: DataFrame, max_edits: int) -> DataFrame:
     names_a = lookup(side_a, tax_pairs, "tax_a").select(*_TAX_PAIR, "name_a").distinct()
     names_b = lookup(side_b, tax_pairs, "tax_b").select(*_TAX_PAIR, "name_b").distinct()
 
-    own = [_piece("name_a", max_edits, index, 0, 0) for index in range(max_edits + 1)]
+    own = [(index, 0, 0) for index in range(max_edits + 1)]
     sought = [
-        _piece("name_b", max_edits, index, growth, shift)
+        (index, growth, shift)
         for index in range(max_edits + 1)
         for growth in range(-max_edits, max_edits + 1)
         for shift in range(-index, index + 1)
         if abs(growth - shift) <= max_edits - index
     ]
     candidates = lookup(
-        names_b.withColumn("piece", F.explode(F.array(*sought))),
-        names_a.withColumn("piece", F.explode(F.array(*own))),
+        _with_pieces(names_b, "name_b", max_edits + 1, sought),
+        _with_pieces(names_a, "name_a", max_edits + 1, own),
         [*_TAX_PAIR, "piece"],
     )
     matches = (
@@ -79,8 +79,15 @@ def near_duplicates(people: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _piece(name: str, max_edits: int, index: int, growth: int, shift: int) -> Column:
-    """A hash of where piece ``index`` of a name ``growth`` shorter would be, moved by ``shift``."""
+def _with_pieces(rows: DataFrame, name: str, pieces: int, places: list[tuple]) -> DataFrame:
+    """One row per place, with the hashed ``piece`` of column ``name`` that stands there.
+
+    A place ``(index, growth, shift)`` is where piece ``index`` would stand in a name that is
+    ``growth`` shorter and cut into equal ``pieces``, moved on by ``shift``.
+    """
+    index, growth, shift = (F.col("place")[part] for part in range(3))
     length = F.length(name) - growth
-    start, end = (F.floor(length * cut / (max_edits + 1)).cast("int") for cut in (index, index + 1))
-    return F.xxhash64(length, F.lit(index), F.col(name).substr(start + shift + 1, end - start))
+    start, end = (F.floor(length * cut / pieces).cast("int") for cut in (index, index + 1))
+    piece = F.xxhash64(length, index, F.col(name).substr(start + shift + 1, end - start))
+    each_place = F.explode(F.lit([list(place) for place in places]))
+    return rows.withColumn("place", each_place).select(*rows.columns, piece.alias("piece"))

@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from duecall.functions.arrays import or_empty
 from duecall.functions.dates import wall_clock
 from duecall.functions.text import tax_id
-from duecall.operators.call_lists import (
-    CAMPAIGN_ROW,
-    IDENTITY,
-    callable_debtors,
-    campaign_lists,
-    daily_runs,
-    is_callable_that_day,
-    listed_cases,
-)
+from duecall.operators.call_lists import IDENTITY, callable_debtors, campaign_lists, listed_cases
+from duecall.operators.daily_runs import daily_rows
 from duecall.operators.debts import overdue_entries
 from duecall.operators.joins import lookup
 from duecall.operators.phones import dialable_phones
@@ -66,17 +59,11 @@ def mailing_day_delta(
         .when(F.col("rows_after") == 0, "removed")
         .otherwise("resized")
     )
-    positions, debtors = daily_runs(Tables(spark, source), rules, [since, today])
+    before, after = (F.count_if(F.array_contains("listed_on", day)) for day in (since, today))
     return (
-        lookup(positions, debtors, "debtor_id")
-        .where(is_callable_that_day())
-        .groupBy(*CAMPAIGN_ROW)
-        .agg(
-            F.bool_or(F.col("run_date") == since).alias("before"),
-            F.bool_or(F.col("run_date") == today).alias("after"),
-        )
+        daily_rows(Tables(spark, source), rules, [since, today])
         .groupBy(*MEMBER)
-        .agg(F.count_if("before").alias("rows_before"), F.count_if("after").alias("rows_after"))
+        .agg(before.alias("rows_before"), after.alias("rows_after"))
         .where(F.col("rows_before") != F.col("rows_after"))
         .select(*MEMBER, change_kind.alias("change_kind"), "rows_before", "rows_after")
     )
@@ -93,12 +80,11 @@ def upcoming_list_sizes(
     tables = Tables(spark, source)
     known = tables.interactions.where(F.col("logged_ts") <= wall_clock(rules.as_of))
     run_dates = [rules.as_of.date() + timedelta(days=ahead) for ahead in range(days + 1)]
-    positions, debtors = daily_runs(tables.replacing(interactions=known), rules, run_dates)
     return (
-        lookup(positions, debtors, "debtor_id")
-        .where(is_callable_that_day())
+        daily_rows(tables.replacing(interactions=known), rules, run_dates)
+        .withColumn("run_date", F.explode("listed_on"))
         .groupBy("run_date", "campanha")
-        .agg(F.count_distinct(F.struct("creditor_name", *IDENTITY)).alias("row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 

@@ -157,7 +157,8 @@ def publish_call_lists(
 
     created = _create_lists(lists, Outbox(spark, f"{folder}/creations", day), dialer)
     KeyedTable(spark, f"{folder}/registry", ["mailing_id"]).upsert(created)
-    addressed = lookup(contacts, created.select("campanha", "mailing_id"), "campanha")
+    list_ids = broadcast_if_small(created.select("campanha", "mailing_id"))
+    addressed = lookup(contacts, list_ids, "campanha")
     uploaded = _upload_contacts(addressed, Outbox(spark, f"{folder}/uploads", day), dialer)
     complete = uploaded.where("complete").withColumn("weight", F.lit(weight))
     answers = _set_weights(complete, Outbox(spark, f"{folder}/weights", day), dialer)
@@ -171,7 +172,7 @@ def publish_call_lists(
         .otherwise("published")
     )
     return (
-        lists.join(created.select("campanha", "mailing_id"), "campanha", "left")
+        lists.join(list_ids, "campanha", "left")
         .join(uploaded, "mailing_id", "left")
         .join(weighted, "mailing_id", "left")
         .select(
@@ -238,7 +239,7 @@ def _create_lists(lists: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame
         .where(F.col("outcome") == "ok")
         .select(F.explode("item_ids").alias("list_id"), created_list_id().alias("mailing_id"))
     )
-    return broadcast_if_small(ids.dropna().join(wanted, "list_id").drop("list_id"))
+    return materialize(ids.dropna().join(wanted, "list_id").drop("list_id"))
 
 
 def _upload_contacts(contacts: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame:

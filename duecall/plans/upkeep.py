@@ -12,11 +12,10 @@ from duecall.operators.call_lists import (
     callable_debtors,
     campaign_lists,
     campaign_positions,
-    daily_runs,
     dialer_layout,
-    is_callable_that_day,
     list_rows,
 )
+from duecall.operators.daily_runs import daily_lists
 from duecall.operators.debts import as_debtors
 from duecall.operators.joins import restrict
 from duecall.rules import DEFAULT_RULES, Rules
@@ -91,12 +90,12 @@ def mailing_backfill(
     pending = [day for day in days if redo or not history[day].exists()]
     for start in range(0, len(pending), _DAYS_PER_PASS):
         together = pending[start : start + _DAYS_PER_PASS]
-        lists = list_rows(*daily_runs(tables, rules, together), tables.phones)
-        rows = dialer_layout(materialize(lists.where(is_callable_that_day())), "run_date")
+        lists = materialize(daily_lists(tables, rules, together))
         for day in together:
-            history[day].replace(rows.where(F.col("run_date") == day))
+            listed = lists.where(F.array_contains("listed_on", day))
+            history[day].replace(dialer_layout(listed).withColumn("run_date", F.lit(day)))
 
-    phones = F.array_size(F.array_remove(F.array(*PHONE_COLUMNS), ""))
+    phones = sum((F.col(name) != "").cast("int") for name in PHONE_COLUMNS)
     return (
         reduce(DataFrame.union, (table.read() for table in history.values()))
         .groupBy("run_date", "campanha")

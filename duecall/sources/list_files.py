@@ -90,7 +90,7 @@ class ListFiles:
         ``in_parts`` allows the pieces to stay separate files with a header each.
         """
         manifest = list_manifest(lists, self.kind, self.day)
-        manifest = broadcast_if_small(manifest.withColumn("pieces", self._piece_count(in_parts)))
+        manifest = materialize(manifest.withColumn("pieces", self._piece_count(in_parts)))
         with self._files.staging_folder(self._output_dir) as staging:
             self._stage(lists, manifest, f"{staging}/pieces", in_parts)
             finished, clashes = {}, set()
@@ -148,7 +148,7 @@ class ListFiles:
         """Write each piece of each list, header first, to ``piece=<file_no>-<piece_no>``."""
         texts = [F.col(name) for name in ("document", "document", "debtor_name", "campanha")]
         record = join_cells([*map(format_cell, texts), *spread_phones("phone_list")])
-        records = lookup(lists, manifest, self.kind.keys).select(
+        records = lookup(lists, broadcast_if_small(manifest), self.kind.keys).select(
             "file_no",
             F.pmod(F.xxhash64(*lists.columns), "pieces").alias("piece_no"),
             record.alias("record"),

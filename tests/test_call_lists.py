@@ -13,6 +13,7 @@ from duecall.plans.debts import collectable_entries
 from duecall.plans.list_reports import audit_sample
 from duecall.plans.mailing_sql import CAMPAIGN_CSV_RECORDS_SQL, CAMPAIGN_MAILING_SQL
 from duecall.plans.phones import phone_slots_wide
+from duecall.plans.upkeep import mailing_backfill
 from duecall.session import ROWS_PER_TASK_SETTING
 from duecall.sources.csv_files import read_contacts
 from duecall.sources.filesystem import FileSystem, MountedFileSystem
@@ -117,6 +118,24 @@ def test_negotiator_file_keeps_aging_buckets_apart(spark, source, out):
     }
 
 
+def test_files_do_not_depend_on_row_order(spark, odd, odd_source, source, tmp_path, configure):
+    mailing.negotiator_mailing(spark, odd_source, output_dir=tmp_path / "one")
+    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+    backwards = source(**{name: rows[::-1] for name, rows in odd.items()})
+    mailing.negotiator_mailing(spark, backwards, output_dir=tmp_path / "other")
+    one, other = (contents(tmp_path / run / "mailings/negociadores") for run in ("one", "other"))
+    assert one == other and len(one) > 5
+
+
+def test_twins_merge_from_the_day_on_which_both_are_overdue(spark, source, out):
+    ledger = [(8, 5, 90, 1, 0, "C", at("2024-01-01")), (9, 6, 90, 1, 0, "C", at("2024-01-28"))]
+    tables = source(**WORKED_CASE | {"ledger": ledger})
+    mailing_backfill(spark, tables, output_dir=out, first_day=at("2024-01-27").date())
+    for day, phone in {"27": "11900000005", "28": "21900000006"}.items():
+        rows = StoredTable(spark, f"{out}/mailing_history/2024-01-{day}").read()
+        assert bag(rows.select("telefone_1", "telefone_2")) == bag([(phone, "")])
+
+
 def test_rules_are_parameters(spark, source):
     rules = Rules(
         as_of=at("2024-07-01"),

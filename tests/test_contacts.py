@@ -1,4 +1,7 @@
-"""Contacts, CSV files and the catalog, against the standard library's parsers."""
+"""Contacts, CSV files and the catalog, against the standard library's parsers.
+
+The odd and broken files and JSON documents here are made up for the tests.
+"""
 
 import csv
 import io

@@ -1,4 +1,4 @@
-"""Column expressions, value by value."""
+"""Column expressions, value by value. All documents and numbers are made up for the tests."""
 
 from datetime import timedelta
 

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they never saw."""
+"""Models are judged on rows that they never saw. Names, tax ids and numbers here are made up."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta

@@ -1,4 +1,7 @@
-"""Streams give the result of their batch restatement however they are cut and stopped."""
+"""Streams give the result of their batch restatement however they are cut and stopped.
+
+All documents and numbers here are made up for the tests.
+"""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
