@@ -1,7 +1,7 @@
 """Source tables and query results from a relational database, over JDBC."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -11,6 +11,15 @@ from duecall.sources.schemas import SCHEMAS, conform
 
 # The resolution of the histogram from which the ranges are cut.
 _BUCKETS_PER_CONNECTION = 256
+_EXTENT = "MIN(id) AS low_id, MAX(id) AS high_id, COUNT(id) AS row_count"
+
+
+class _Stretch(NamedTuple):
+    """A range of ids, and how many rows have them."""
+
+    low: int
+    high: int
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -42,9 +51,13 @@ class Database:
         options = {name: value for name, value in login.items() if value is not None}
         return cls(os.environ[f"{prefix}_URL"], options, **settings)
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of ``sql``, which the database itself runs."""
-        return spark.read.format("jdbc").options(url=self.url, query=sql, **self._options()).load()
+    def query(self, spark: SparkSession, sql: str, conditions: Sequence[str] = ()) -> DataFrame:
+        """The result of ``sql``, which the database itself runs.
+
+        Given ``conditions`` on the result, such as :func:`ranges`, each is fetched by its own task.
+        """
+        relation, parts = f"({sql}) fetched", list(conditions) or None
+        return spark.read.jdbc(self.url, relation, predicates=parts, properties=self._options())
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """A source table with its declared schema, read in ranges of about equally many rows."""
@@ -60,41 +73,51 @@ class Database:
         if clocks:
             options["customSchema"] = ", ".join(f"{column} string" for column in clocks)
         column = self.split_columns.get(name, next(iter(SCHEMAS[name])))
-        ranges = _ranges(column, self._cuts(spark, relation, column))
-        rows = spark.read.jdbc(self.url, relation, predicates=ranges, properties=options)
+        parts = ranges(column, self._cuts(spark, relation, column))
+        rows = spark.read.jdbc(self.url, relation, predicates=parts, properties=options)
         return conform(rows, name)
 
     def _options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
 
     def _cuts(self, spark: SparkSession, relation: str, column: str) -> list[int]:
-        """Values of ``column`` that divide the rows evenly, from a histogram of bounded size.
+        """Values of ``column`` that divide the rows evenly, from histograms of bounded size.
 
         Equal steps between the smallest and greatest id would leave most connections idle
         wherever ids come in dense and sparse stretches.
         """
-        extent = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM {relation}"
-        low, high = self.query(spark, extent).first()
-        if low is None:
-            return []
-        width = int(high - low) // (_BUCKETS_PER_CONNECTION * self.connections) + 1
-        histogram = self.query(
-            spark,
-            f"SELECT MIN(id) AS first_id, COUNT(*) AS row_count FROM ("
-            f"SELECT {column} AS id, FLOOR({column} / {width}) AS bucket_no FROM {relation} "
-            f"WHERE {column} IS NOT NULL) ids GROUP BY bucket_no",
-        ).collect()
-        share = sum(count for _, count in histogram) / self.connections
+        ids = f"(SELECT {column} AS id FROM {relation}) ids"
+        whole = _Stretch(*self.query(spark, f"SELECT {_EXTENT} FROM {ids}").first())
+        share = whole.rows / self.connections
         cuts, rows_before = [], 0
-        for first_id, count in sorted(histogram):
-            if rows_before >= share * (len(cuts) + 1):
-                cuts.append(first_id)
-            rows_before += count
+        for stretch in self._divide(spark, ids, whole, share / 2):
+            if rows_before and rows_before + stretch.rows / 2 > share * (len(cuts) + 1):
+                cuts.append(stretch.low)
+            rows_before += stretch.rows
         return cuts
 
-
-def _ranges(column: str, cuts: list[int]) -> list[str]:
-    """Conditions of which every row meets exactly one, also with a null or a brand-new id."""
+    def _divide(
+        self, spark: SparkSession, ids: str, stretch: _Stretch, most_rows: float
+    ) -> Iterator[_Stretch]:
+        """Cut ``stretch`` until each part has ``most_rows`` at most or cannot be cut further."""
+        if stretch.low == stretch.high or stretch.rows <= most_rows:
+            yield stretch
+            return
+        width = int(stretch.high - stretch.low) // (_BUCKETS_PER_CONNECTION * self.connections) + 1
+        buckets = (
+            f"SELECT id, FLOOR(id / {width}) AS bucket_no FROM {ids} "
+            f"WHERE id BETWEEN {stretch.low} AND {stretch.high}"
+        )
+        histogram = f"SELECT {_EXTENT} FROM ({buckets}) buckets GROUP BY bucket_no"
+        for part in sorted(map(_Stretch._make, self.query(spark, histogram).collect())):
+            yield from [part] if part == stretch else self._divide(spark, ids, part, most_rows)
+
+
+def ranges(column: str, cuts: Sequence[int | str]) -> list[str]:
+    """Conditions of which every row meets exactly one, also with a null or a brand-new value.
+
+    ``cuts`` are ascending numbers or SQL literals.
+    """
     if not cuts:
         return ["1 = 1"]
     inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]

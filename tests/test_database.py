@@ -11,7 +11,7 @@ from duecall.plans.debts_sql import COLLECTABLE_ENTRIES_SQL
 from duecall.plans.extracts import LARGE_TABLES, extract_reached_documents, extract_tables
 from duecall.sources.database import Database
 from duecall.sources.stored import StoredTable
-from tests.support import assert_matches_sql, bag, run_sql
+from tests.support import assert_matches_sql, bag, digits, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_tables_arrive_exactly(spark, odd, url, out, configure):
 
 
 def test_ranges_are_even_where_ids_are_not(spark, url):
-    gapped = "CASE WHEN person_id = 80 THEN 9000 ELSE person_id END AS person_id"
+    gapped = "CASE WHEN person_id = 80 THEN 9000000000000 ELSE person_id END AS person_id"
     relations = {"persons": f"(SELECT {gapped}, name, document FROM persons) gapped"}
     persons = Database(url, relations=relations, connections=4).table(spark, "persons")
     sizes = bag(persons.selectExpr("spark_partition_id()")).values()
@@ -59,6 +59,12 @@ def test_reached_documents(spark, odd_source, url):
     assert bag(extract_reached_documents(spark, Database(url))) == bag(row[:1] for row in expected)
 
 
+def test_a_callers_own_query(spark, odd, url):
+    query = "SELECT document FROM persons WHERE person_id = 1"
+    result = extract_reached_documents(spark, Database(url), query=query)
+    assert bag(result) == bag([[digits(odd["persons"][0]["document"])]])
+
+
 def test_a_job_can_read_straight_from_the_database(spark, odd_source, url):
     # Spark stores strings in Derby as CLOB, which Derby cannot compare.
     database = Database(url, {"pushDownPredicate": "false"})
