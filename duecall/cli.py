@@ -89,7 +89,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case "dialer":
             add(flag, required=True, metavar="MODULE:NAME", help="an importable Dialer")
         case "database":
-            add(flag, required=True, metavar="PREFIX", help="of the database's variables")
+            add(flag, required=True, help="PREFIX of its variables, or MODULE:NAME of a Database")
         case "pace":
             add("--every", help='keep running at this interval, such as "1 minute"')
             add("--files-per-batch", type=int, default=Pace.files_per_batch)
@@ -100,7 +100,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case _:
             kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
             required = parameter.default is parameter.empty
-            add(flag, type=_CONVERTERS[kind], default=parameter.default, required=required)
+            hint = None if required or parameter.default is None else "default: %(default)s"
+            convert = _CONVERTERS[kind]
+            add(flag, type=convert, default=parameter.default, required=required, help=hint)
 
 
 def _value(name: str, options: argparse.Namespace) -> object:
@@ -118,7 +120,7 @@ def _value(name: str, options: argparse.Namespace) -> object:
         case "dialer":
             return pkgutil.resolve_name(options.dialer)
         case "database":
-            return Database.from_environment(options.database)
+            return _database(options.database)
         case "pace":
             return Pace(options.files_per_batch, options.every)
     return getattr(options, name)
@@ -126,5 +128,9 @@ def _value(name: str, options: argparse.Namespace) -> object:
 
 def _origin(place: str) -> Origin:
     if place.startswith(_DATABASE_SCHEME):
-        return Database.from_environment(place.removeprefix(_DATABASE_SCHEME))
+        return _database(place.removeprefix(_DATABASE_SCHEME))
     return place
+
+
+def _database(name: str) -> Database:
+    return pkgutil.resolve_name(name) if ":" in name else Database.from_environment(name)

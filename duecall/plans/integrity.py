@@ -31,11 +31,9 @@ def orphan_references(
     links = [(name, column) for name, columns in LINKS.items() for column in columns]
     tallies = materialize(reduce(DataFrame.union, (_tally(tables, *link) for link in links)))
     orphan_ids = broadcast_if_small(tallies.select("link", "orphan_id").dropna())
-    for name, columns in LINKS.items():
-        orphans = (_orphan_rows(tables, orphan_ids, name, column) for column in columns)
-        StoredTable(spark, f"{folder}/quarantine/orphans/{name}").replace(
-            reduce(DataFrame.union, orphans)
-        )
+    for name in LINKS:
+        quarantine = StoredTable(spark, f"{folder}/quarantine/orphans/{name}")
+        quarantine.replace(_orphan_rows(getattr(tables, name), name, orphan_ids))
 
     names = F.lit([f"{name}.{column}" for name, column in links])
     every_link = spark.range(1, numPartitions=1).select(F.explode(names).alias("link"))
@@ -68,7 +66,12 @@ def _tally(tables: Tables, name: str, column: str) -> DataFrame:
     )
 
 
-def _orphan_rows(tables: Tables, orphan_ids: DataFrame, name: str, column: str) -> DataFrame:
-    link = f"{name}.{column}"
-    ids = orphan_ids.where(F.col("link") == link).select(F.col("orphan_id").alias(column))
-    return lookup(getattr(tables, name), ids, column, "left_semi").withColumn("link", F.lit(link))
+def _orphan_rows(table: DataFrame, name: str, orphan_ids: DataFrame) -> DataFrame:
+    """Each row of ``table`` once per broken ``link``, from a single scan."""
+    marked = table
+    for column in LINKS[name]:
+        ids = orphan_ids.where(F.col("link") == f"{name}.{column}").toDF(f"{column}_link", column)
+        marked = lookup(marked, ids, column, "left")
+    links = [f"{column}_link" for column in LINKS[name]]
+    each_broken = F.explode(F.array_compact(F.array(*links))).alias("link")
+    return marked.dropna(how="all", subset=links).select(*table.columns, each_broken)

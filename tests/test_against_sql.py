@@ -6,6 +6,7 @@ import pytest
 
 from duecall import plans
 from duecall.cli import jobs
+from duecall.session import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from tests.support import assert_matches_sql, run_sql
 
 JOBS = jobs()
@@ -26,3 +27,24 @@ def test_on_odd_rows(spark, odd_source, name):
 @pytest.mark.parametrize("name", RESTATEMENTS)
 def test_on_sample_tables(spark, small_source, name):
     assert_matches_sql(JOBS[name](spark, small_source), small_source, RESTATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["campaign_mailing", "person_phone_lists", "catalog_history", "dialer_outages"]
+)
+def test_when_groups_are_too_large_and_nothing_is_broadcast(spark, odd_source, configure, name):
+    configure(
+        {
+            ROWS_PER_TASK_SETTING: 3,
+            BROADCAST_BYTES_SETTING: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    assert_matches_sql(JOBS[name](spark, odd_source), odd_source, RESTATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["aging_report", "max_phone_counts", "orphan_references"])
+def test_rows_that_exist_even_without_input(spark, source, name):
+    empty = source()
+    assert_matches_sql(JOBS[name](spark, empty), empty, RESTATEMENTS[name])

@@ -36,6 +36,10 @@ def test_portfolio_debtors(spark, tables):
     }
 
 
+def test_an_empty_portfolio_still_has_a_total(spark, source):
+    assert estimates.approx_portfolio_debtors(spark, source()).collect() == [("total", None, 0, 0)]
+
+
 def test_overdue_percentiles(spark, tables):
     ages = defaultdict(list)
     for _, _, creditor, _, _, age in run_sql(tables, COLLECTABLE_ENTRIES_SQL)[1]:
