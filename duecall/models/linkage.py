@@ -7,10 +7,12 @@ from duecall.functions.arrays import or_empty
 from duecall.functions.phones import clean_phones, national_number
 from duecall.functions.text import name_words, tax_id
 from duecall.operators.joins import lookup
-from duecall.operators.phones import dialable_phones
+from duecall.operators.phones import held_numbers
 from duecall.session import materialize
 from duecall.sources.tables import Source, Tables
 
+_PATTERN = ("evidence", "contested")
+
 
 def link_contacts_to_debtors(spark: SparkSession, source: Source) -> DataFrame:
     """Match the contacts that lack a usable tax id to persons by names and phones.
@@ -27,35 +29,16 @@ def link_contacts_to_debtors(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     contacts = tables.contacts.withColumn("own_tax_id", tax_id("document"))
-    contact_clues = _clues(
-        contacts, contacts.withColumn("phone", F.explode(clean_phones("phones"))), "contact_id"
-    )
-    candidates = materialize(
-        lookup(contact_clues, _telling_clues(tables), "clue")
-        .groupBy("contact_id", "person_id", "tax_id")
-        .agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
-    )
-    rivalry = candidates.groupBy("contact_id").agg((F.count("*") > 1).alias("contested"))
-    candidates = candidates.join(rivalry, "contact_id").join(
-        contacts.select("contact_id", "own_tax_id"), "contact_id"
-    )
-
-    # Until labelled contacts say otherwise, every kind of evidence is taken to halve the doubt.
-    assumed = 1 - F.pow(F.lit(0.5), F.array_size("evidence"))
-    right = F.col("tax_id") == F.col("own_tax_id")
-    pattern = ["evidence", "contested"]
-    track_record = candidates.groupBy(*pattern).agg(
-        ((F.count_if(right) + 2 * assumed) / (F.count(right) + 2)).alias("confidence")
-    )
-    link = F.struct("confidence", "person_id", "tax_id", "evidence")
+    proposals = _proposals(contacts, _telling_clues(tables))
+    unidentified = F.col("own_tax_id").isNull()
     # Five kinds of clue and one flag make at most 64 patterns, which is safe to broadcast.
     best = (
-        lookup(candidates.where(F.col("own_tax_id").isNull()), F.broadcast(track_record), pattern)
+        lookup(proposals.where(unidentified), F.broadcast(_track_record(proposals)), _PATTERN)
         .groupBy("contact_id")
-        .agg(F.max(link).alias("link"))
+        .agg(F.max(F.struct("confidence", "person_id", "tax_id", "evidence")).alias("link"))
     )
     return (
-        contacts.where(F.col("own_tax_id").isNull())
+        contacts.where(unidentified)
         .join(best, "contact_id", "left")
         .select(
             "contact_id",
@@ -68,17 +51,15 @@ def link_contacts_to_debtors(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _telling_clues(tables: Tables) -> DataFrame:
-    """The clues that exactly one candidate has, with that candidate."""
-    persons = tables.persons.withColumn("tax_id", tax_id("document"))
+    """The clues that exactly one candidate has, with its ``person_id`` and ``tax_id``."""
+    persons = _with_words(tables.persons).withColumn("tax_id", tax_id("document"))
     first_ids = persons.groupBy("tax_id").agg(F.min("person_id").alias("first_id"))
-    candidates = materialize(
-        lookup(persons, first_ids, "tax_id", "left").select(
-            "person_id", "tax_id", "name", F.coalesce("first_id", "person_id").alias("candidate_id")
-        )
-    )
-    numbers = dialable_phones(tables.phones).withColumnRenamed("clean_phone", "phone")
+    candidate_id = F.coalesce("first_id", "person_id").alias("candidate_id")
+    candidates = lookup(persons, first_ids, "tax_id", "left")
+    candidates = materialize(candidates.select("person_id", "tax_id", "words", candidate_id))
+    numbered = lookup(held_numbers(tables.phones), candidates, "person_id")
     telling = (
-        _clues(candidates, lookup(numbers, candidates, "person_id"), "candidate_id")
+        _clues(candidates, numbered, "candidate_id")
         .groupBy("clue")
         .agg(F.min("candidate_id").alias("person_id"), F.max("candidate_id").alias("last_id"))
         .where(F.col("person_id") == F.col("last_id"))
@@ -86,6 +67,33 @@ def _telling_clues(tables: Tables) -> DataFrame:
     return lookup(telling, candidates.select("person_id", "tax_id"), "person_id")
 
 
+def _proposals(contacts: DataFrame, telling: DataFrame) -> DataFrame:
+    """Each contact's candidates, with their ``evidence`` and whether they are ``contested``."""
+    named = _with_words(contacts)
+    numbered = named.withColumn("phone", F.explode(clean_phones("phones")))
+    found = materialize(
+        lookup(_clues(named, numbered, "contact_id"), telling, "clue")
+        .groupBy("contact_id", "person_id", "tax_id")
+        .agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
+    )
+    rivalry = found.groupBy("contact_id").agg((F.count("*") > 1).alias("contested"))
+    own_tax_ids = contacts.select("contact_id", "own_tax_id")
+    return found.join(rivalry, "contact_id").join(own_tax_ids, "contact_id")
+
+
+def _track_record(proposals: DataFrame) -> DataFrame:
+    """Per pattern, the ``confidence`` earned on the proposals whose truth is known."""
+    right = F.col("tax_id") == F.col("own_tax_id")
+    # Until those say otherwise, every kind of evidence is taken to halve the doubt.
+    assumed = 1 - F.pow(F.lit(0.5), F.array_size("evidence"))
+    confidence = (F.count_if(right) + 2 * assumed) / (F.count(right) + 2)
+    return proposals.groupBy(*_PATTERN).agg(confidence.alias("confidence"))
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("words", F.transform(name_words("name"), lambda word: F.xxhash64(word)))
+
+
 def _clues(named: DataFrame, numbered: DataFrame, owner: str) -> DataFrame:
     """Rows of ``owner``, ``kind`` and hashed ``clue``; ``numbered`` has one row per ``phone``."""
     clues = _name_clues(named, owner).union(_phone_clues(numbered, owner))
@@ -93,17 +101,15 @@ def _clues(named: DataFrame, numbered: DataFrame, owner: str) -> DataFrame:
 
 
 def _name_clues(rows: DataFrame, owner: str) -> DataFrame:
-    hashes = F.transform(F.array_distinct(name_words("name")), lambda word: F.xxhash64(word))
-    word_count = F.array_size("hashes")
+    words = F.array_distinct("words")
     # Combined by exclusive or, the words may stand in any order, and one is cheap to take out.
-    whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word))
-    less_one = F.transform("hashes", lambda word: F.col("whole").bitwiseXOR(word))
-    similar = F.concat(F.array("whole"), or_empty(F.when(word_count > 1, less_one)))
+    whole = F.aggregate(words, F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word))
+    less_one = F.transform(words, lambda word: F.col("whole").bitwiseXOR(word))
+    similar = F.concat(F.array("whole"), or_empty(F.when(F.array_size(words) > 1, less_one)))
     by_kind = F.create_map(F.lit("name"), F.array("whole"), F.lit("similar_name"), similar)
     return (
-        rows.withColumn("hashes", hashes)
-        .withColumn("whole", whole)
-        .select(owner, F.explode(F.when(word_count > 0, by_kind)).alias("kind", "clues"))
+        rows.withColumn("whole", whole)
+        .select(owner, F.explode(F.when(F.array_size(words) > 0, by_kind)).alias("kind", "clues"))
         .select(owner, "kind", F.explode("clues").alias("clue"))
     )
 
@@ -116,7 +122,7 @@ def _phone_clues(rows: DataFrame, owner: str) -> DataFrame:
     kinds = F.lit(["phone", "phone_and_first_name", "phone_and_last_name"])
     by_kind = F.map_from_arrays(kinds, F.array(F.xxhash64("phone"), with_word(1), with_word(-1)))
     return (
-        rows.withColumns({"words": name_words("name"), "phone": national_number("phone")})
+        rows.withColumn("phone", national_number("phone"))
         .select(owner, F.explode(by_kind).alias("kind", "clue"))
         .dropna(subset="clue")
     )

@@ -163,28 +163,7 @@ def publish_call_lists(
     complete = uploaded.where("complete").withColumn("weight", F.lit(weight))
     answers = _set_weights(complete, Outbox(spark, f"{folder}/weights", day), dialer)
     weighted = answers.where(F.col("outcome") == "ok").select("mailing_id", "weight")
-
-    outcome = (
-        F.when(F.col("dialer_campaign_id").isNull(), "no_campaign")
-        .when(F.col("mailing_id").isNull(), "create_failed")
-        .when(~F.col("complete"), "upload_failed")
-        .when(F.col("weight").isNull(), "weight_failed")
-        .otherwise("published")
-    )
-    return (
-        lists.join(list_ids, "campanha", "left")
-        .join(uploaded, "mailing_id", "left")
-        .join(weighted, "mailing_id", "left")
-        .select(
-            "campanha",
-            outcome.alias("outcome"),
-            "dialer_campaign_id",
-            "mailing_id",
-            F.coalesce("contacts_sent", F.lit(0)).alias("contacts_sent"),
-            F.coalesce("phones_sent", F.lit(0)).alias("phones_sent"),
-            "weight",
-        )
-    )
+    return _publication_report(lists.join(list_ids, "campanha", "left"), uploaded, weighted)
 
 
 def publish_pending_weights(
@@ -269,3 +248,26 @@ def _set_weights(weights: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFram
     outbox.send(dialer)
     asked = F.from_json("payload", "weight int")["weight"].alias("weight")
     return outbox.results().select("mailing_id", asked, "outcome", "attempts")
+
+
+def _publication_report(lists: DataFrame, uploaded: DataFrame, weighted: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.col("dialer_campaign_id").isNull(), "no_campaign")
+        .when(F.col("mailing_id").isNull(), "create_failed")
+        .when(~F.col("complete"), "upload_failed")
+        .when(F.col("weight").isNull(), "weight_failed")
+        .otherwise("published")
+    )
+    return (
+        lists.join(uploaded, "mailing_id", "left")
+        .join(weighted, "mailing_id", "left")
+        .select(
+            "campanha",
+            outcome.alias("outcome"),
+            "dialer_campaign_id",
+            "mailing_id",
+            F.coalesce("contacts_sent", F.lit(0)).alias("contacts_sent"),
+            F.coalesce("phones_sent", F.lit(0)).alias("phones_sent"),
+            "weight",
+        )
+    )
