@@ -47,15 +47,19 @@ def stream_contact_publish(
     paused = suppressed_keys(tables.interactions, rules).where(F.col("document_key") != "")
     paused = materialize(paused)
 
-    def store(contacts: DataFrame, label: str) -> None:
+    def to_hold_back(contacts: DataFrame) -> DataFrame:
         keyed = with_suppression_key(contacts)
         hits = restrict(paused, keyed, ["document_key"])
         flagged = with_flag(keyed, hits, "document_key", "paused")
         reason = F.coalesce("reason", F.when(F.col("paused"), "suppressed"))
         judged = flagged.withColumn("reason", reason).drop("document_key", "paused")
-        quarantine.append_once(label, lambda: judged.dropna(subset="reason"))
+        return judged.dropna(subset="reason")
+
+    def store(contacts: DataFrame, label: str) -> None:
+        held = quarantine.append_once(label, lambda: to_hold_back(contacts))
         if not outbox.requests.exists(label):
-            cleared = judged.where(F.col("reason").isNull())
+            # Taken from what was stored, so a replay under newer suppressions loses no contact.
+            cleared = contacts.join(held, "contact_id", "left_anti")
             outbox.queue(json_batches(cleared, dialer.batch_size), label)
         outbox.send(dialer, label)
 

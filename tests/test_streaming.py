@@ -165,6 +165,16 @@ def test_a_replayed_upload_has_the_same_keys(spark, odd, odd_source, arrive, out
     assert received == sum(row.sent_count for row in result.collect())
 
 
+def test_a_replay_under_newer_suppressions_loses_no_contact(spark, arrive, out, tmp_path):
+    dialer = Recorder(tmp_path / "received").dialer()
+    growing = arrive(interactions=[], contacts=[(1, 500, "Ana", "1")])
+    with pytest.raises(StreamingQueryException), stopped_before_commit("requests"):
+        stream_contact_publish(spark, growing, dialer, output_dir=out)
+    arrive(interactions=[("1", 56, at("2024-01-28"), None)], contacts=[(2, 500, "Ana", "1")])
+    result = stream_contact_publish(spark, growing, dialer, output_dir=out)
+    assert bag(result) == bag([(500, 1, 0, 1)])
+
+
 def test_every_dropped_file_is_loaded_once(spark, tmp_path, out):
     drop = tmp_path / "drop"
     drop.mkdir()
