@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 
 from duecall import cli
+from duecall.delivery.transport import Dialer, Reply
 from tests.support import at, bag, write_table
 
+DIALER = Dialer(lambda request: Reply(200, "{}"))
+
 
 def test_options_reach_the_job(spark, small_source, tmp_path):
     calls = [("1", 7, at("2030-01-09"), None), ("2", 7, at("2030-01-07"), None)]
@@ -21,6 +24,15 @@ def test_options_reach_the_job(spark, small_source, tmp_path):
     assert bag(result) == bag([("1", at("2030-01-09"), at("2030-01-11"))])
 
 
+def test_a_stream_with_a_named_dialer(spark, source, out, capsys):
+    cli.main(
+        ["stream_contact_publish", "--source", source(contacts=[(1, 500, "Ana"), (2, None, "Bia")])]
+        + ["--dialer", f"{__name__}:DIALER", "--output-dir", str(out), "--files-per-batch", "1"]
+    )
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|500|1|0|0|" in printed and "|NULL|0|1|0|" in printed
+
+
 def test_an_unknown_table_is_refused():
     with pytest.raises(SystemExit, match="ledgr"):
         cli.main(["debtor_aging", "--table", "ledgr=somewhere"])

@@ -11,7 +11,7 @@ from duecall.plans.debts_sql import COLLECTABLE_ENTRIES_SQL
 from duecall.plans.extracts import LARGE_TABLES, extract_reached_documents, extract_tables
 from duecall.sources.database import Database
 from duecall.sources.stored import StoredTable
-from tests.support import assert_matches_sql, bag, digits, run_sql
+from tests.support import assert_matches_sql, bag, digits, final_plan, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,12 @@ def test_ranges_are_even_where_ids_are_not(spark, url):
     assert len(sizes) == 4 and sum(sizes) == 80 and max(sizes) < 30
 
 
+def test_filters_are_pushed_into_every_range(spark, odd, url):
+    primary = Database(url).table(spark, "phones").where("is_primary = 1")
+    assert "*EqualTo(IS_PRIMARY,1)" in final_plan(primary)
+    assert primary.count() == sum(row["is_primary"] == 1 for row in odd["phones"])
+
+
 def test_a_missing_column_fails_before_anything_is_written(spark, url, out):
     database = Database(url, relations={"assignments": "(SELECT person_id FROM assignments) a"})
     with pytest.raises(LookupError, match="campaign_id"):

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import accumulate, combinations
 from random import Random
 
@@ -12,6 +13,7 @@ from duecall import Rules, Tables
 from duecall.operators.call_lists import campaign_lists
 from duecall.operators.components import connected_components
 from duecall.operators.joins import lookup, restrict
+from duecall.operators.periods import merge_periods
 from duecall.operators.ranking import first_values, with_running_sums
 from duecall.plans.identity import near_duplicate_persons
 from duecall.plans.negotiators import balance_unowned_cases
@@ -89,6 +91,24 @@ def test_the_list_plan_pushes_filters_and_reads_phones_once(spark, small_source,
     assert not re.search("entry_id|Python|Cartesian|NestedLoop", plan)
 
 
+def test_periods_of_any_length_merge_like_a_sweep(spark):
+    random, gap, periods = Random(9), timedelta(minutes=30), []
+    for _ in range(600):
+        start = at("1969-12-25") + timedelta(minutes=10 * random.randrange(2000))
+        length = timedelta(minutes=random.choice([0, 0, 0, 10, 400]))
+        periods.append((random.choice([None, None, "a", "b"]), start, start + length, 1))
+    swept = defaultdict(list)
+    for key, start, last, count in sorted(periods, key=lambda period: period[1]):
+        if swept[key] and start <= swept[key][-1][2] + gap:
+            _, start, earlier_last, earlier_count = swept[key].pop()
+            last, count = max(last, earlier_last), count + earlier_count
+        swept[key].append((key, start, last, count))
+
+    schema = "key string, start_ts timestamp_ntz, last_ts timestamp_ntz, events int"
+    merged = merge_periods(small_table(spark, periods, schema), ["key"], gap, ["events"])
+    assert bag(merged) == bag(period for found in swept.values() for period in found)
+
+
 def test_components_of_long_chains_stars_and_tangles(spark):
     random = Random(8)
     ids = random.sample(range(-500, 5000), 900)
