@@ -28,7 +28,7 @@ from duecall.operators.ownership import with_negotiator, with_owner
 from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones, slot_arrays
 from duecall.operators.ranking import first_values, large_groups, top_rows
 from duecall.rules import MAX_PHONES, Rules
-from duecall.session import materialize
+from duecall.session import materialize, shuffle_partitions
 from duecall.sources.tables import Tables
 
 IDENTITY = ("document", "debtor_name")
@@ -38,6 +38,7 @@ PHONE_COLUMNS = tuple(f"telefone_{number}" for number in range(1, MAX_PHONES + 1
 # Up to about this many phones per person, merging all slots is cheaper than finding the few that
 # can matter.
 _FEW_PHONES = 500
+_SLOTS_PER_BUNDLE = 256
 
 
 def callable_debtors(tables: Tables, rules: Rules) -> DataFrame:
@@ -162,8 +163,20 @@ def _slots_of(debtors: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def _slots_by_row(positions: DataFrame, debtors: DataFrame, slots: DataFrame) -> DataFrame:
-    """Every slot once per position of its debtor, and a null slot so that no row can vanish."""
-    return lookup(positions, slots.unionByName(debtors, allowMissingColumns=True), "debtor_id")
+    """Every slot once per position of its debtor, or a null slot so that no row can vanish.
+
+    Slots are joined in bundles and unpacked only after a shuffle has spread the positions, so a
+    debtor with very many positions is not multiplied out in a single task.
+    """
+    bundles = slots.groupBy("debtor_id", F.floor(F.col("slot") / _SLOTS_PER_BUNDLE)).agg(
+        F.collect_list(F.struct(*SLOT, "raw_phone", "dialable")).alias("slots")
+    )
+    equipped = debtors.join(bundles.select("debtor_id", "slots"), "debtor_id", "left")
+    return (
+        lookup(positions, equipped, "debtor_id")
+        .repartition(shuffle_partitions(slots.sparkSession), *positions.columns)
+        .select(*_row_keys(positions, debtors), F.inline_outer("slots"))
+    )
 
 
 def _deciding_slots(slots: DataFrame) -> DataFrame:
