@@ -8,14 +8,13 @@ passes.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecall.operators.joins import lookup
-from duecall.session import materialize, shared_folder
-from duecall.sources.filesystem import FileSystem, literal_path
+from duecall.session import materialize
+from duecall.sources.scratch import scratch_tables
 
 
 def group_leaders(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,13 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark, ends = edges.sparkSession, edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    shared = shared_folder(spark)
-    with FileSystem.at(spark, shared).staging_folder(shared) as folder:
-        edges = _written(edges.where(F.col("high") != F.col("low")).distinct(), f"{folder}/edges")
+    with scratch_tables(spark) as store:
+        edges = store(edges.where(F.col("high") != F.col("low")).distinct())
         finished = []
-        for number in count(1):
-            edges = _written(_large_star(_small_star(edges)), f"{folder}/edges-{number}")
-            hubs = _written(_hubs(edges), f"{folder}/hubs-{number}")
+        while True:
+            edges = store(_large_star(_small_star(edges)))
+            hubs = store(_hubs(edges))
             if hubs.where(~F.col("settled")).isEmpty():
                 break
             # Components that have become a star take no part in later passes.
@@ -57,16 +55,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(stars.union(roots).toDF("person_id", "component_id"))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Cut the lineage with a table, whose size Spark knows.
-
-    A checkpoint would inherit the size estimate of its plan. Joins multiply that estimate, so
-    after a few passes it would have millions of digits and planning would never end.
-    """
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-
-
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 

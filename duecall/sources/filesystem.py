@@ -50,8 +50,12 @@ class FileSystem:
 
     def write_note(self, path: str, text: str = "") -> None:
         """Create a small text file; it is an error if one is there already."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; it is an error if one is there already."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_note(self, path: str) -> str:
         """The text of a file made by :meth:`write_note`."""
