@@ -25,10 +25,17 @@ def owners_of(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(counts)), counts)
 
 
-def places_of(counts: np.ndarray) -> np.ndarray:
-    """For every element, its place in its list."""
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """From each of ``starts``, as many consecutive integers as ``counts`` says."""
     offsets = offsets_of(counts)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
+def matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a place in ``wanted`` and a place in sorted ``ordered`` with equal values."""
+    starts = np.searchsorted(ordered, wanted)
+    counts = np.searchsorted(ordered, wanted, "right") - starts
+    return owners_of(counts), ranges(starts, counts)
 
 
 def starts_run(values: np.ndarray) -> np.ndarray:
@@ -56,3 +63,14 @@ def packed(destinations: np.ndarray, *values: np.ndarray) -> list:
     order = np.argsort(destinations, kind="stable")
     found, counts = np.unique(destinations, return_counts=True)
     return [found, *(as_lists(column[order], counts) for column in values)]
+
+
+def union_find(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest node that the edges connect it to."""
+    parents = np.arange(count)
+    while (apart := parents[left] != parents[right]).any():
+        left, right = parents[left[apart]], parents[right[apart]]
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parents, parents[parents]):
+            parents = parents[parents]
+    return parents

@@ -15,9 +15,12 @@ CHUNK_BYTES = 16 * 2**20
 
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text`` and ``more`` of the rows that have an id; a null text becomes empty."""
+    """``doc_id``, ``text`` and ``more`` of the rows that have an id; a null text becomes empty.
+
+    Bytes that are not UTF-8 become replacement characters.
+    """
     prepare(documents.sparkSession)
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
     return documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), text, *more
     )

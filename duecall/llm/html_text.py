@@ -103,7 +103,8 @@ class _Flow:
         if tag == "br":
             self._break_line()
         elif tag == "input":
-            if style.visible and element.attributes.get("type", "").lower() not in _UNLABELLED_INPUTS:
+            kind = element.attributes.get("type", "").lower()
+            if style.visible and kind not in _UNLABELLED_INPUTS:
                 self._add_text(f" {element.attributes.get('value', '')} ", verbatim=False)
         elif declared.get("display", "" if tag in _OWN_LINE else "inline").startswith("inline"):
             self.add_children(element, style)

@@ -62,7 +62,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The body of a page. Any string parses; comments go, and character references are resolved."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(_resolved(html[position : markup.start()]))

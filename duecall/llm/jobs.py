@@ -7,12 +7,15 @@ folder under ``spark.checkpoint.dir``.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.llm.html_text import extract_text
+from duecall.llm.language_model import score_texts
 from duecall.llm.mixing import mix_sources
+from duecall.llm.near_duplicates import near_duplicate_groups
 from duecall.llm.sharding import hilbert_shards, write_shards
+from duecall.llm.substrings import remove_repeats
 from duecall.llm.token_files import read_token_files, write_token_files
 from duecall.session import output_folder
 
@@ -31,6 +34,32 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return extract_text(read_table(spark, source, "pages")).withColumn("n_chars", F.length("text"))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the 20-word windows that occurred before.
+
+    Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words with single
+    spaces) and ``n_spans``.
+    """
+    cut = remove_repeats(read_table(spark, source, "documents"), window=20, keep_spacing=False)
+    return cut.select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2("text", 256).alias("kept_sha256"),
+        F.size("removed_spans").alias("n_spans"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of near copies, at a Jaccard similarity of 0.85."""
+    return near_duplicate_groups(read_table(spark, source, "documents"), threshold=0.85)
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's probability under models that learn from six sevenths of the documents."""
+    return score_texts(read_table(spark, source, "documents"), training=~_in_fold(2, of=7))
+
+
 def tokenized_documents(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,3 +110,8 @@ def sharded_documents(spark: SparkSession, source: str, output_dir: str | None =
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether ``doc_id`` falls into one of ``of`` folds that any other tool can reproduce."""
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -47,13 +47,14 @@ def map_slices(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], Iterator[Columns]],
+    schema: str,
 ) -> DataFrame:
     """Apply ``function`` to each group of rows, which the caller has made small enough."""
     layout = _output_layout(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(
-        lambda group: pa.table(_batch(function(group), layout)), schema
-    )
+    return rows.groupBy(*keys).applyInArrow(lambda group: _table(function(group), layout), schema)
 
 
 def stream_groups(
@@ -82,8 +83,7 @@ def map_cogroups(
     layout = _output_layout(left.sparkSession, schema)
 
     def each_key(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        results = function(ours, theirs) if ours.num_rows else ()
-        return pa.Table.from_batches([_batch(columns, layout) for columns in results], layout)
+        return _table(function(ours, theirs) if ours.num_rows else (), layout)
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(each_key, schema)
 
@@ -99,6 +99,10 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def _table(results: Iterable[Columns], layout: pa.Schema) -> pa.Table:
+    return pa.Table.from_batches([_batch(columns, layout) for columns in results], layout)
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

@@ -80,9 +80,9 @@ def write_token_files(
         2 if largest_id < 2**16 else 4,
         ids_per_shard,
     )
-    ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    readable = ordered.withColumn("text", F.make_valid_utf8("text"))
-    map_partitions(readable, writer.write, _MANIFEST).write.parquet(f"{writer.folder}/manifest")
+    texts = texts_of(documents)
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    map_partitions(ordered, writer.write, _MANIFEST).write.parquet(f"{writer.folder}/manifest")
     return read_manifest(spark, folder)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from duecall.llm.arrays import as_lists, mix, offsets_of, places_of
+from duecall.llm.arrays import as_lists, mix, offsets_of, owners_of, ranges
 
 WHITESPACE = string.whitespace.encode()
 
@@ -45,11 +45,17 @@ class Words:
         hashes = self._eight_bytes(starts, ends) + lengths.astype(np.uint64) * _GOLDEN
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8
-        step = places_of(more) + 1
+        step = ranges(1, more)
         rest = self._eight_bytes(starts[long].repeat(more) + 8 * step, ends[long].repeat(more))
-        hashes[long] += np.add.reduceat(mix(mix(rest) + step.view(np.uint64)), offsets_of(more)[:-1])
+        placed = mix(mix(rest) + step.view(np.uint64))
+        hashes[long] += np.add.reduceat(placed, offsets_of(more)[:-1])
         return mix(hashes)
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every run of ``width`` words within a text: that text, and the run's first word."""
+        counts = np.maximum(self.counts - width + 1, 0)
+        return owners_of(counts), ranges(self.offsets[:-1], counts)
+
     def window_hashes(
         self, starts: np.ndarray, width: int | np.ndarray, seed: int = 0
     ) -> np.ndarray:
@@ -60,12 +66,15 @@ class Words:
         shift_back = _powers(pow(base, -1, 2**64), len(self))[starts]
         return mix((sums[starts + width] - sums[starts]) * shift_back)
 
-    def joined(self, keep: np.ndarray) -> pa.Array:
-        """Each text as the words that ``keep`` marks, with one space between them."""
+    def joined(self, keep: np.ndarray, keep_spacing: bool) -> pa.Array:
+        """Each text as the words that ``keep`` marks, each after its own spacing or one space."""
         buffers = [None, pa.py_buffer(np.append(0, self._edges)), pa.py_buffer(self._bytes)]
         gaps_and_words = pa.Array.from_buffers(pa.large_string(), len(self._edges), buffers)
-        kept = gaps_and_words.take(2 * np.flatnonzero(keep) + 1).cast(pa.string())
-        return pc.binary_join(as_lists(kept, np.diff(offsets_of(keep)[self.offsets])), " ")
+        wanted, counts = 2 * np.flatnonzero(keep) + 1, np.diff(offsets_of(keep)[self.offsets])
+        if keep_spacing:
+            wanted, counts = np.column_stack([wanted - 1, wanted]).ravel(), 2 * counts
+        pieces = as_lists(gaps_and_words.take(wanted).cast(pa.string()), counts)
+        return pc.ascii_ltrim_whitespace(pc.binary_join(pieces, "" if keep_spacing else " "))
 
     def _eight_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
