@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecall.llm.decontamination import benchmark_matches
+from duecall.llm.embedding_duplicates import embedding_duplicates
 from duecall.llm.html_text import extract_text
 from duecall.llm.language_model import score_texts
 from duecall.llm.mixing import mix_sources
@@ -17,11 +19,13 @@ from duecall.llm.near_duplicates import near_duplicate_groups
 from duecall.llm.sharding import hilbert_shards, write_shards
 from duecall.llm.substrings import remove_repeats
 from duecall.llm.token_files import read_token_files, write_token_files
+from duecall.llm.toxicity import learn_lexicon, score_toxicity
 from duecall.session import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARDS = 24
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -50,6 +54,58 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector's links and group among those of its label, at a cosine of 0.93."""
+    return embedding_duplicates(read_table(spark, source, "embeddings"), threshold=0.93)
+
+
+def contaminated_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a fifth of its words edited.
+
+    Returns ``doc_id``, ``contaminated``, ``n_items``, and the closest item's ``item_id`` and
+    ``edit_distance``, which are null for a clean document.
+    """
+    documents = read_table(spark, source, "documents")
+    found = (
+        benchmark_matches(documents, read_table(spark, source, "benchmark"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n"), F.min(F.struct("edit_distance", "item_id")).alias("closest"))
+    )
+    return (
+        documents.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("n").isNotNull().alias("contaminated"),
+            F.coalesce("n", F.lit(0)).alias("n_items"),
+            "closest.item_id",
+            "closest.edit_distance",
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity; see :func:`judge_toxicity`."""
+    documents, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    return judge_toxicity(documents, labels)
+
+
+def judge_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score ``documents`` with terms learned from two thirds of ``labels``.
+
+    Returns ``doc_id``, ``held_out`` (its label, if any, was not used), ``score``, ``predicted``
+    (1 from a score of 0.7) and ``n_clauses``.
+    """
+    held_out = _in_fold(1, of=3)
+    return score_toxicity(documents, learn_lexicon(documents, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Every document's group of near copies, at a Jaccard similarity of 0.85."""
     return near_duplicate_groups(read_table(spark, source, "documents"), threshold=0.85)
