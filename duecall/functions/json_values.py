@@ -12,6 +12,12 @@ from duecall.functions.arrays import once
 # The JSON values that the dialer uses to say "no", as Spark prints them.
 FALSY_TEXTS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# What may stand between the quotes of a JSON string.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+# The limits of Spark's parser: characters in a string, a key and a number, and levels of nesting.
+_LONGEST_STRING, _LONGEST_KEY, _LONGEST_NUMBER, _DEEPEST = 20_000_000, 50_000, 1000, 999
+
 _END_MARK = "duecall: end of document"
 
 
@@ -19,15 +25,43 @@ def parse_json(text: Column | str) -> Column:
     """``text`` as a variant, or null unless all of it is one valid JSON value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the first
-    element of an array whose second element must be a known mark.
+    element of an array whose second element must be a mark. The mark holds a hash of the text,
+    so a text cannot supply it itself.
+    """
+
+    def parse(whole: Column) -> Column:
+        mark = F.concat(F.lit(_END_MARK), F.xxhash64(whole).cast("string"))
+        wrapped = F.try_parse_json(F.concat(F.lit("["), whole, F.lit(',"'), mark, F.lit('"]')))
+        return once(
+            wrapped,
+            lambda pair: F.when(
+                F.try_variant_get(pair, "$[1]", "string") == mark, json_at(pair, "$[0]")
+            ),
+        )
+
+    return parse(F.col(text)) if isinstance(text, str) else once(text, parse)
+
+
+def exceeds_parser_limits(text: str) -> Column:
+    """Whether column ``text``, which did not parse, is too large or deep for Spark to judge.
+
+    Such a document may well be valid, so it must be reported instead of being taken for broken.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return once(
-        wrapped,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, json_at(pair, "$[0]")
-        ),
-    )
+
+    def deeper(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    skeleton = F.regexp_replace(text, f'"{STRING_CONTENT}(?:"|$)', "")
+    brackets = F.regexp_extract_all(skeleton, F.lit(r"[\[\]{}]"), 0)
+    nesting = F.aggregate(brackets, F.lit([0, 0]).cast("array<int>"), deeper)
+    strings = F.regexp_extract_all(text, F.lit(rf'"{STRING_CONTENT}"(?:\s*+:)?'), 0)
+    too_long = F.exists(
+        strings,
+        lambda s: F.length(s) > F.when(s.endswith(":"), _LONGEST_KEY).otherwise(_LONGEST_STRING),
+    ) | skeleton.rlike(f"[0-9.eE+-]{{{_LONGEST_NUMBER + 1}}}")
+    is_whole_but_large = once(nesting, lambda n: (n[0] == 0) & ((n[1] > _DEEPEST) | too_long))
+    return F.when(F.octet_length(text) > _LONGEST_NUMBER, is_whole_but_large).otherwise(False)
 
 
 def json_at(value: Column, path: str) -> Column:
@@ -62,15 +96,6 @@ def json_identifier(value: Column, path: str) -> Column:
     return F.when(usable, F.try_variant_get(value, path, "string"))
 
 
-def json_text(value: Column) -> Column:
-    """A string as it is, a JSON null as null, and any other value as its JSON text."""
-    kind = F.schema_of_variant(value)
-    # Spark prints 11.0 as 11. A true integer of up to 18 digits would not be a decimal.
-    lost_fraction = kind.isin(*(f"DECIMAL({digits},0)" for digits in range(1, 19)))
-    text = value.cast("string")
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
-
-
 def is_object(value: Column) -> Column:
     """Whether ``value`` is a JSON object. Never null."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()

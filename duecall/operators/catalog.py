@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecall.functions import verbatim_json
 from duecall.functions.arrays import once
 from duecall.functions.json_values import (
     is_falsy,
@@ -21,44 +22,55 @@ from duecall.session import materialize
 CAMPAIGN_ID = "dialer_campaign_id"
 
 
-def listed_campaigns(pages: DataFrame) -> DataFrame:
-    """One row per object in a page's list: ``data`` unless that is empty, else ``campaigns``.
+def page_campaigns() -> Column:
+    """The objects in a page's list, as an array of ``item_no``, id, ``name`` and ``active``.
 
     An id or a name of the wrong JSON type is null. A campaign is active unless it says otherwise.
     """
 
-    def elements(body: Column) -> Column:
-        has_data = json_at(body, "$.data[0]").isNotNull()
-        data, campaigns = json_array(body, "$.data"), json_array(body, "$.campaigns")
-        return F.when(has_data, data).otherwise(campaigns)
-
-    each_element = F.posexplode(once(parse_json("body"), elements)).alias("index", "element")
-    element = F.col("element")
-    return (
-        pages.select("*", each_element)
-        .where(is_object(element))
-        .select(
-            "page_id",
-            (F.col("index") + 1).alias("item_no"),
-            "fetched_ts",
+    def campaign(element: Column, index: Column) -> Column:
+        fields = F.struct(
+            (index + 1).alias("item_no"),
             json_integer(element, "$.id").alias(CAMPAIGN_ID),
             json_string(element, "$.name").alias("name"),
             (~is_falsy(element, "$.active")).alias("active"),
-            F.to_json(element).alias("item"),
         )
+        return F.when(is_object(element), fields)
+
+    elements = _elements(parse_json("body"), "data", "campaigns")
+    return F.array_compact(F.transform(elements, campaign))
+
+
+def listed_campaigns(pages: DataFrame) -> DataFrame:
+    """One row for each of the :func:`page_campaigns`, with its whole JSON text as ``item``."""
+    keys = map(verbatim_json.key, ("data", "campaigns"))
+
+    def with_texts(elements: Column) -> Column:
+        return F.transform(
+            page_campaigns(),
+            lambda one: one.withField("item", verbatim_json.to_json(elements[one["item_no"] - 1])),
+        )
+
+    campaigns = F.inline(once(_elements(verbatim_json.parse("body"), *keys), with_texts))
+    return pages.select("page_id", "fetched_ts", campaigns).select(
+        "page_id", "item_no", "fetched_ts", CAMPAIGN_ID, "name", "active", "item"
     )
 
 
-def filter_campaigns(campaigns: DataFrame, text: str = "", only_active: bool = True) -> DataFrame:
+def filter_campaigns(campaigns: Column, text: str = "", only_active: bool = True) -> Column:
     """Keep campaigns whose name contains ``text`` in any case; an empty text keeps every name."""
+    if only_active:
+        campaigns = F.filter(campaigns, lambda one: one["active"])
     if text:
-        campaigns = campaigns.where(F.lower("name").contains(F.lower(F.lit(text))))
-    return campaigns.where("active") if only_active else campaigns
+        wanted = F.lower(F.lit(text))
+        campaigns = F.filter(campaigns, lambda one: F.lower(one["name"]).contains(wanted))
+    return campaigns
 
 
 def sightings(pages: DataFrame) -> DataFrame:
     """The listed campaigns that have both an id and a name, without their other fields."""
-    return listed_campaigns(pages).drop("item").dropna(subset=[CAMPAIGN_ID, "name"])
+    listed = pages.select("page_id", "fetched_ts", F.inline(page_campaigns()))
+    return listed.dropna(subset=[CAMPAIGN_ID, "name"])
 
 
 def latest_states(seen: DataFrame, *keys: str) -> DataFrame:
@@ -122,3 +134,14 @@ def with_dialer_campaign(rows: DataFrame, name: str, pages: DataFrame) -> DataFr
     )
     matched = lookup(rows.select("*", match_key(name)), matches, "match_key", "left")
     return matched.drop("match_key").fillna(0, ["active_matches", "inactive_matches"])
+
+
+def _elements(body: Column, first_key: str, second_key: str) -> Column:
+    """The array under the first key unless that is empty, else the one under the second."""
+    first, second = f"$['{first_key}']", f"$['{second_key}']"
+
+    def choose(parsed: Column) -> Column:
+        has_first = json_at(parsed, f"{first}[0]").isNotNull()
+        return F.when(has_first, json_array(parsed, first)).otherwise(json_array(parsed, second))
+
+    return once(body, choose)

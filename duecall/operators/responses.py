@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duecall.functions.arrays import once, or_empty
 from duecall.functions.json_values import (
+    exceeds_parser_limits,
     is_falsy,
     json_array,
     json_identifier,
@@ -47,7 +48,8 @@ def outcome() -> Column:
 
     def by_body(body: Column) -> Column:
         declined = (F.col("operation") == "set_weight") & is_falsy(body, "$.success")
-        return F.when(body.isNull(), "invalid_body").when(declined, "rejected").otherwise("ok")
+        unread = F.when(exceeds_parser_limits("body"), "oversized_body").otherwise("invalid_body")
+        return F.when(body.isNull(), unread).when(declined, "rejected").otherwise("ok")
 
     verdict = F.when(is_unavailable(), "unavailable")
     for name, statuses in REFUSAL_STATUSES.items():
@@ -77,7 +79,40 @@ def created_list_id() -> Column:
     )
 
 
-def contact_answers(responses: DataFrame) -> DataFrame:
+def created_lists(responses: DataFrame) -> DataFrame:
+    """The successful answers to list creation that name the new ``mailing_id``."""
+    new_id = created_list_id().alias("mailing_id")
+    answers = responses.where((F.col("operation") == "create_list") & is_success())
+    return answers.select("response_id", new_id, "dialer_campaign_id", "sent_ts").dropna(
+        subset="mailing_id"
+    )
+
+
+def registrations(creations: DataFrame) -> DataFrame:
+    """Per list among :func:`created_lists`, the dialer campaign of its latest answer."""
+    latest = F.max(F.struct("sent_ts", "response_id", "dialer_campaign_id"))
+    return creations.groupBy("mailing_id").agg(
+        latest["dialer_campaign_id"].alias("dialer_campaign_id"),
+        F.max("sent_ts").alias("registered_ts"),
+        F.count("*").alias("answer_count"),
+    )
+
+
+def weight_requests(responses: DataFrame) -> DataFrame:
+    """The attempts to give some list some weight."""
+    asked = responses.where(F.col("operation") == "set_weight")
+    return asked.dropna(subset=["mailing_id", "weight"])
+
+
+def weight_states(responses: DataFrame) -> DataFrame:
+    """Per list, the last ``accepted`` and the last ``wanted`` of its :func:`weight_requests`."""
+    update = F.struct("sent_ts", "response_id", "weight")
+    accepted = F.max(F.when(outcome() == "ok", update)).alias("accepted")
+    by_list = weight_requests(responses).groupBy("mailing_id")
+    return by_list.agg(accepted, F.max(update).alias("wanted"))
+
+
+def contact_answers(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per element of the ``success`` and ``failed`` lists in the answers to uploads.
 
     A response that was stored twice gives its rows twice. Most callers take a minimum or a
@@ -103,6 +138,7 @@ def contact_answers(responses: DataFrame) -> DataFrame:
             "mailing_id",
             "sent_ts",
             json_identifier(F.col("item"), "$.external_id").alias("external_id"),
+            *carried,
         )
     )
 

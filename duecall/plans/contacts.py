@@ -9,17 +9,16 @@ from duecall.functions.arrays import or_empty
 from duecall.functions.csv_text import split_records
 from duecall.functions.phones import clean_phones
 from duecall.functions.text import tax_id
-from duecall.operators.calls import suppressed_keys
 from duecall.operators.contacts import (
     TEXT_FIELDS,
-    contact_fields,
-    phones_in,
+    contact_object,
+    contact_phones,
     require_valid,
     with_validation,
 )
 from duecall.operators.csv_contacts import file_contacts
-from duecall.operators.debts import agreement_debtors, as_debtors
 from duecall.operators.joins import lookup
+from duecall.operators.queue import blocked_contacts
 from duecall.operators.ranking import first_values
 from duecall.rules import DEFAULT_RULES, MAX_PHONES, Rules
 from duecall.session import materialize, output_folder
@@ -51,13 +50,13 @@ def contact_payloads(spark: SparkSession, source: Source) -> DataFrame:
     return (
         with_validation(Tables(spark, source).contacts)
         .where(F.col("reason").isNull())
-        .withColumn("fields", contact_fields())
+        .withColumn("payload", contact_object())
         .select(
             "contact_id",
             "mailing_id",
-            F.to_json("fields").alias("payload"),
-            F.sort_array(F.map_keys("fields")).alias("field_names"),
-            phones_in("fields").alias("phones"),
+            "payload",
+            F.sort_array(F.json_object_keys("payload")).alias("field_names"),
+            contact_phones().alias("phones"),
         )
     )
 
@@ -122,22 +121,7 @@ def scrub_queued_contacts(
     All other contacts are stored unchanged in ``cleared_contacts``, ready for upload.
     """
     tables = Tables(spark, source)
-    agreed = (
-        as_debtors(tables.persons)
-        .join(agreement_debtors(tables.ledger, rules), "debtor_id", "left_semi")
-        .select(tax_id("document").alias("tax_id"), F.lit(True).alias("agreed"))
-    )
-    reached = suppressed_keys(tables.interactions, rules).select("document_key", F.lit(False))
-    blocks = (
-        agreed.union(reached)
-        .groupBy("tax_id")
-        .agg(
-            F.bool_or("agreed").alias("open_agreement"),
-            F.bool_or(~F.col("agreed")).alias("recently_reached"),
-        )
-    )
-    queued = tables.contacts.select("contact_id", "mailing_id", tax_id("document").alias("tax_id"))
-    blocked = materialize(lookup(queued, blocks, "tax_id"))
+    blocked = materialize(blocked_contacts(tables, rules))
     StoredTable(spark, f"{output_folder(spark, output_dir)}/cleared_contacts").replace(
         tables.contacts.join(blocked, "contact_id", "left_anti")
     )

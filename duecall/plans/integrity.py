@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecall.functions.json_values import exceeds_parser_limits, parse_json
 from duecall.operators.joins import broadcast_if_small, lookup
 from duecall.session import materialize, output_folder
 from duecall.sources.stored import StoredTable
@@ -18,6 +19,8 @@ LINKS = {
 }
 TARGET_IDS = {"persons": "person_id", "campaigns": "campaign_id", "negotiators": "user_id"}
 
+JSON_COLUMNS = {"contacts": "extra", "campaign_pages": "body", "responses": "body"}
+
 
 def orphan_references(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -50,6 +53,31 @@ def orphan_references(
     )
 
 
+def json_document_check(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Count, per table, the JSON documents that are missing, valid, invalid or oversized.
+
+    An oversized document lies beyond the limits of Spark's parser, so no job can use its content.
+    Those rows are stored whole in ``quarantine/oversized/<table>``.
+    """
+    tables, folder, reports = Tables(spark, source), output_folder(spark, output_dir), []
+    for name, column in JSON_COLUMNS.items():
+        verdict = (
+            F.when(F.isnull(column), "missing")
+            .when(parse_json(column).isNotNull(), "valid")
+            .when(exceeds_parser_limits(column), "oversized")
+            .otherwise("invalid")
+        )
+        rows = getattr(tables, name)
+        quarantine = StoredTable(spark, f"{folder}/quarantine/oversized/{name}")
+        quarantine.replace(rows.where(verdict == "oversized"))
+        groups = rows.groupBy(F.lit(name).alias("table_name"), verdict.alias("verdict"))
+        largest = F.max(F.octet_length(column)).alias("largest_bytes")
+        reports.append(groups.agg(F.count("*").alias("row_count"), largest))
+    return reduce(DataFrame.union, reports)
+
+
 def _tally(tables: Tables, name: str, column: str) -> DataFrame:
     """Row counts of one link: one per orphan id, one for the nulls and one for all the rest."""
     target = LINKS[name][column]

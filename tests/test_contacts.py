@@ -16,6 +16,8 @@ from duecall import Tables
 from duecall.operators.contacts import InvalidContactsError
 from duecall.operators.csv_contacts import DIALER_COLUMNS, ColumnMap
 from duecall.plans import catalog, contacts
+from duecall.plans.integrity import json_document_check
+from duecall.plans.responses import classify_responses
 from duecall.sources.csv_files import read_contacts
 from duecall.sources.stored import StoredTable
 from tests.support import bag, digits, expected_payload, read_table, records, tax_id_of
@@ -72,6 +74,34 @@ def test_the_last_of_repeated_keys_counts(spark, source):
     assert (row.contact_id, json.loads(row.payload)) == (0, {"phones": ["1", '{"a":[2]}']})
 
 
+def test_numbers_keep_their_value_and_type(spark, source):
+    numbers = f'{{"a":1e400,"b":{"123456" * 7},"c":[1.0],"id":1}}'
+    tables = source(
+        contacts=[{"contact_id": 1, "mailing_id": 1, "extra": numbers}],
+        campaign_pages=[(1, None, f'{{"data":[7,{numbers}]}}')],
+    )
+    assert contacts.contact_payloads(spark, tables).first().payload == '{"phones":[],' + numbers[1:]
+    assert catalog.campaign_catalog(spark, tables).first().item == numbers
+
+
+def test_json_beyond_the_parsers_limits_is_reported_as_such(spark, source, out):
+    large = [f'{{"a":"{"x" * 20_000_001}"}}', f'{{"a":{"[" * 1001}{"]" * 1001}}}']
+    texts = [*large, f'{{"a":"{"x" * 5000}', f'{{"a":{"[" * 200}{"]" * 200}}}']
+    tables = source(
+        contacts=[{"contact_id": n, "mailing_id": 1, "extra": text} for n, text in enumerate(texts)],
+        campaign_pages=[(1, None, large[1])],
+        responses=[{"response_id": 1, "status_code": 200, "body": large[1]}],
+    )
+    reasons = [row.reason for row in sorted(contacts.validate_contacts(spark, tables).collect())]
+    assert reasons == ["oversized_extra", "oversized_extra", "bad_extra", None]
+    assert classify_responses(spark, tables).first().outcome == "oversized_body"
+    assert bag(json_document_check(spark, tables, out).drop("largest_bytes")) == bag(
+        [("contacts", "oversized", 2), ("contacts", "invalid", 1), ("contacts", "valid", 1)]
+        + [("campaign_pages", "oversized", 1), ("responses", "oversized", 1)]
+    )
+    assert StoredTable(spark, f"{out}/quarantine/oversized/campaign_pages").read().count() == 1
+
+
 def test_invalid_contacts_are_quarantined_whole_and_fail_a_strict_run(spark, odd, odd_source, out):
     with pytest.raises(InvalidContactsError, match="too_many_phones"):
         contacts.validate_contacts(spark, odd_source, out, strict=True)

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duecall import Rules
-from duecall.functions import csv_text, dates, json_values, phones, text
+from duecall.functions import csv_text, dates, json_values, phones, text, verbatim_json
 from duecall.operators.responses import created_list_id, error_message
 from duecall.session import small_table
 from tests.support import at
@@ -83,10 +83,20 @@ def test_time_slots_ignore_daylight_saving_and_the_epoch(check):
 def test_json_must_be_exactly_one_value(check):
     # The broken documents are made up for the test.
     broken = ['{"a":1} x', '{"a":1}]', "1,2", '{"a":1,}', "{'a':1}", "NaN", '"a', " ", "", None]
+    broken.append('{"a":1},"duecall: end of document"]')
     cases = {' {"a":1,"a":{"b":1,"b":2}}\n': '{"a":{"b":2}}', "null": "null", "[]": "[]"}
     check(F.to_json(json_values.parse_json(body())), cases | dict.fromkeys(broken))
 
 
+def test_verbatim_json_changes_no_number_and_accepts_nothing_more(check):
+    # The documents are made up for the test.
+    kept = ["1e400", "1.0", "-0.10E-3", "9" * 1200, '["1:",":1",1,"a\\"1\\\\",""]', '{"":{"1":null}}']
+    kept.append('"' + "\\n" * 50_000 + '"')
+    broken = ["{1:2}", "{1 :2}", "01", "1.", "--1", "+1", "1e", '"a', '["a"1]', "1 2", "tru1"]
+    cases = dict(zip(kept, kept)) | dict.fromkeys(broken)
+    check(verbatim_json.to_json(verbatim_json.parse(body())), cases)
+
+
 def test_json_scalars_are_strictly_typed(check):
     value = json_values.parse_json(body())
     others = dict.fromkeys(["1.0", "1e2", "true", "null", "[1]"])
