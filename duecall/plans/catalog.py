@@ -8,6 +8,7 @@ from duecall.operators.catalog import (
     campaign_versions,
     filter_campaigns,
     listed_campaigns,
+    page_campaigns,
     sightings,
     with_dialer_campaign,
 )
@@ -17,7 +18,10 @@ from duecall.sources.tables import Source, Tables
 
 
 def campaign_catalog(spark: SparkSession, source: Source) -> DataFrame:
-    """Unpack the dialer's stored campaign listings, whatever their envelope, into rows."""
+    """Unpack the dialer's stored campaign listings, whatever their envelope, into rows.
+
+    A page that cannot be read gives no rows; ``json_document_check`` reports such pages.
+    """
     return listed_campaigns(Tables(spark, source).campaign_pages)
 
 
@@ -25,12 +29,19 @@ def search_campaigns(
     spark: SparkSession, source: Source, text: str = "COBRANÇA", only_active: bool = True
 ) -> DataFrame:
     """Search every stored listing for campaigns by part of their name, and collect their ids."""
-    matches = filter_campaigns(campaign_catalog(spark, source), text, only_active)
-    in_page_order = F.sort_array(F.collect_list(F.struct("item_no", CAMPAIGN_ID)))
-    return matches.groupBy("page_id").agg(
-        F.count("*").alias("match_count"),
-        F.array_compact(in_page_order[CAMPAIGN_ID]).alias("campaign_ids"),
-        F.min_by("name", "item_no").alias("first_match"),
+    matches = F.col("matches")
+    # Behind a generator, the filter on the matches cannot be rewritten to parse the page again.
+    found = F.explode(F.array(filter_campaigns(page_campaigns(), text, only_active)))
+    return (
+        Tables(spark, source)
+        .campaign_pages.select("page_id", found.alias("matches"))
+        .where(F.array_size(matches) > 0)
+        .select(
+            "page_id",
+            F.array_size(matches).cast("long").alias("match_count"),
+            F.array_compact(matches[CAMPAIGN_ID]).alias("campaign_ids"),
+            matches[0]["name"].alias("first_match"),
+        )
     )
 
 
@@ -43,7 +54,7 @@ def catalog_history(
     worked out anew in ``catalog_history``. Late and repeated pages give the same history.
     """
     folder = output_folder(spark, output_dir)
-    log = StoredTable(spark, f"{folder}/catalog_sightings")
+    log = StoredTable(spark, f"{folder}/catalog_sightings", clustered_by=CAMPAIGN_ID)
     log.append(log.unseen(sightings(Tables(spark, source).campaign_pages), ["page_id", "item_no"]))
     history = KeyedTable(spark, f"{folder}/catalog_history", [CAMPAIGN_ID])
     history.summarize(log, campaign_versions)

@@ -4,7 +4,7 @@ import os
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from functools import cached_property
 from itertools import accumulate
@@ -13,6 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
+from duecall.sources.task_files import locate
+
 _COPY_BYTES = 16 * 2**20
 
 
@@ -32,6 +34,14 @@ class FileSystem:
         kind = MountedFileSystem if hadoop_fs.getUri().getScheme() == "file" else FileSystem
         return kind(spark, hadoop_fs)
 
+    def address(self, path: str) -> str:
+        """``path`` in full, with its scheme, as a task needs it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._fs.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the entries of ``folder``; none if it is no folder."""
         if not self._fs.isDirectory(self._path(folder)):
@@ -71,15 +81,29 @@ class FileSystem:
         """Whether :meth:`join` works here."""
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
-    def join(self, pieces: Sequence[str], target: str) -> None:
-        """Join files in order into the new file ``target``. HDFS only relinks their blocks."""
-        siblings = self._spark.sparkContext._gateway.new_array(self._path, len(pieces))
-        for index, piece in enumerate(pieces):
-            # HDFS joins only files that lie in the folder of the target.
-            self.move(piece, f"{target}.{index}")
-            siblings[index] = self._path(f"{target}.{index}")
-        self.write_note(target)
-        self._fs.concat(self._path(target), siblings)
+    def join(self, pieces_by_target: Mapping[str, Sequence[str]]) -> None:
+        """Join files in order into each new target file. HDFS only relinks their blocks."""
+        for target, pieces in pieces_by_target.items():
+            siblings = self._spark.sparkContext._gateway.new_array(self._path, len(pieces))
+            for index, piece in enumerate(pieces):
+                # HDFS joins only files that lie in the folder of the target.
+                self.move(piece, f"{target}.{index}")
+                siblings[index] = self._path(f"{target}.{index}")
+            self.write_note(target)
+            self._fs.concat(self._path(target), siblings)
+
+    def concatenate(self, pieces_by_target: Mapping[str, Sequence[str]]) -> None:
+        """:meth:`join` for any store: in one job, a task per target streams its pieces' bytes."""
+        orders = [list(map(self.address, [key, *rest])) for key, rest in pieces_by_target.items()]
+
+        def copy(task: Row) -> None:
+            (files, target), *pieces = map(locate, orders[task.id])
+            with files.open_output_stream(target, compression=None) as sink:
+                for _, piece in pieces:
+                    with files.open_input_stream(piece, compression=None) as source:
+                        shutil.copyfileobj(source, sink, _COPY_BYTES)
+
+        self._spark.range(len(orders), numPartitions=len(orders)).foreach(copy)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
@@ -114,20 +138,24 @@ class MountedFileSystem(FileSystem):
     def can_join(self, folder: str) -> bool:
         return True
 
-    def join(self, pieces: Sequence[str], target: str) -> None:
-        """Join files in order; one task per piece copies it to its place in ``target``."""
-        sources, joined = [self._local(piece) for piece in pieces], self._local(target)
-        offsets = list(accumulate((source.stat().st_size for source in sources), initial=0))
-        joined.touch(exist_ok=False)
+    def join(self, pieces_by_target: Mapping[str, Sequence[str]]) -> None:
+        """Join files in order; in one job, a task per piece copies it to its place in its target."""
+        orders = []
+        for target, pieces in pieces_by_target.items():
+            sources, joined = [self._local(piece) for piece in pieces], self._local(target)
+            offsets = accumulate((source.stat().st_size for source in sources), initial=0)
+            orders += [(source, joined, offset) for source, offset in zip(sources, offsets)]
+            joined.touch(exist_ok=False)
 
         def copy(task: Row) -> None:
+            piece, joined, offset = orders[task.id]
             # Synchronous writes keep a network mount from padding one piece over its neighbour.
             with open(os.open(joined, os.O_WRONLY | os.O_DSYNC), "wb") as sink:
-                sink.seek(offsets[task.id])
-                with sources[task.id].open("rb") as source:
+                sink.seek(offset)
+                with piece.open("rb") as source:
                     shutil.copyfileobj(source, sink, _COPY_BYTES)
 
-        self._spark.range(len(sources), numPartitions=len(sources)).foreach(copy)
+        self._spark.range(len(orders), numPartitions=len(orders)).foreach(copy)
 
     def _local(self, path: str) -> Path:
         """The file that Spark means by ``path``, which may be relative or start with ``file:``."""

@@ -20,7 +20,13 @@ from duecall.sources.filesystem import FileSystem, literal_path
 COMMIT = "commit"
 _REPLACE = "replace"
 _APPEND = "append"
+_MERGE = "merge"
 _CLEARED = "_cleared"
+_BUCKET = "_bucket"
+_BUCKETS = 2**20
+# Beyond so many wanted buckets, most pages of a file would be read anyway.
+_MOST_WANTED_BUCKETS = 10_000
+_ROWS_PER_PAGE = 2000
 
 
 class Commit(NamedTuple):
@@ -35,24 +41,45 @@ class Commit(NamedTuple):
 class StoredTable:
     """A table that is replaced whole or appended to."""
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
-        """Open the table at ``path``, which is partitioned by ``date_column`` if one is given."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        date_column: str | None = None,
+        clustered_by: str | None = None,
+    ) -> None:
+        """Open the table at ``path``.
+
+        Args:
+            date_column: The column by which the table is partitioned.
+            clustered_by: Or else a column by whose hash bucket the rows of each file are sorted,
+                so that Parquet's statistics let a reader skip all but the buckets it wants.
+        """
         self.spark = spark
         self.path = path
         self.date_column = date_column
+        self.clustered_by = clustered_by
         self._files = FileSystem.at(spark, path)
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
+        """All finished writes, oldest first. They are listed only if another writer was here."""
+        if self._is_last_writer():
+            return list(self._known)
         names = self._files.names(f"{self.path}/_commits")
         markers = (name.split("_", 3) for name in names if not name.startswith("."))
         return sorted(Commit(int(number), *details) for number, *details in markers)
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the current table: the last replacement and all after it."""
+        """The writes that make up the current table: the last replacement and all after it.
+
+        A merge stands for all writes between the first of those and itself.
+        """
         commits = self.commits()
         start = max((c.number for c in commits if c.kind == _REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        merged = max((c.number for c in commits if c.kind == _MERGE), default=0)
+        live = [commit for commit in commits if commit.number >= start]
+        return live[:1] + [commit for commit in live[1:] if commit.number >= merged]
 
     def exists(self, label: str = "") -> bool:
         """Whether any write has finished or, given a ``label``, one with that label."""
@@ -66,6 +93,10 @@ class StoredTable:
         """Add ``rows`` to the table, and return them as stored."""
         return self.scan([self._write(rows, _APPEND, label)]).drop(COMMIT)
 
+    def merge_appends(self, rows: DataFrame, label: str = "") -> None:
+        """Store ``rows`` in place of all live writes but the first."""
+        self._write(rows, _MERGE, label)
+
     def append_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The rows stored under ``label``; ``build`` makes them only if there are none yet.
 
@@ -78,18 +109,25 @@ class StoredTable:
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The distinct ``rows`` whose ``key`` is not stored yet, nulls being equal.
 
-        A table with a date column is searched only on the dates that ``rows`` fall on.
+        The table is searched only on the dates, or in the buckets, that ``rows`` fall in.
         """
         rows = rows.distinct()
         if not self.exists():
             return rows
         rows = materialize(rows)
-        stored = self.read_dates(rows) if self.date_column else self.read()
+        stored = self.read_dates(rows) if self.date_column else self.read(self.buckets_of(rows))
         return lookup(rows, restrict(stored, rows, key), key, "left_anti", match_nulls=True)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self.scan(self.live_commits()).drop(COMMIT)
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The table's current rows, or those in some ``buckets``."""
+        return self.scan(self.live_commits(), buckets).drop(COMMIT)
+
+    def buckets_of(self, rows: DataFrame) -> list[int] | None:
+        """The buckets in which ``rows`` would lie, or ``None`` if the whole table must be read."""
+        if self.clustered_by not in rows.columns:
+            return None
+        found = rows.select(self._bucket()).distinct().limit(_MOST_WANTED_BUCKETS + 1).collect()
+        return [bucket for (bucket,) in found] if len(found) <= _MOST_WANTED_BUCKETS else None
 
     def read_dates(self, dated: DataFrame) -> DataFrame:
         """The current rows on the dates that occur in the date column of ``dated``."""
@@ -106,15 +144,21 @@ class StoredTable:
         """The rows of the latest append or, given a ``label``, of the latest under it."""
         return self.scan(self._appends(label)[-1:]).drop(COMMIT)
 
-    def scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def scan(self, commits: Sequence[Commit], buckets: list[int] | None = None) -> DataFrame:
         """The rows of the given writes, each with its commit number."""
         if not commits:
             raise FileNotFoundError(f"No finished write to read at {self.path}")
         folders = [self._folder(commit.number) for commit in commits]
         declared = self._files.read_note(f"{folders[-1]}/_schema.json")
         schema = StructType.fromJson(json.loads(declared))
-        reader = self.spark.read.schema(schema.add(COMMIT, "long")).option("basePath", self.path)
-        return reader.parquet(*map(literal_path, folders)).select(*schema.names)
+        names = list(schema.add(COMMIT, "long").names)
+        reader = self.spark.read.schema(schema.add(_BUCKET, "integer"))
+        rows = reader.option("basePath", self.path).parquet(*map(literal_path, folders))
+        if buckets is not None:
+            # Files that were written without buckets are read whole.
+            listed = ", ".join(map(str, buckets or [-1]))
+            rows = rows.where(f"{_BUCKET} IN ({listed}) OR {_BUCKET} IS NULL")
+        return rows.select(*names)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job to dispose of."""
@@ -123,7 +167,9 @@ class StoredTable:
         return [self._folder(number) for number in sorted(earlier) if number not in live]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        number = max(self._started(), default=0) + 1
+        commits = self.commits()
+        started = [commits[-1].number] if self._is_last_writer() else self._started()
+        number = max(started, default=0) + 1
         folder = self._folder(number)
         last_date = ""
         if self.date_column:
@@ -131,13 +177,25 @@ class StoredTable:
             by_date.write.parquet(folder, partitionBy=self.date_column)
             dates = (name.partition("=")[2] for name in self._files.names(folder))
             last_date = max(dates, default="")
+        elif self.clustered_by:
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+            bucketed.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         else:
             rows.write.parquet(folder)
         self._files.write_note(f"{folder}/_schema.json", rows.schema.json())
         commit = Commit(number, kind, last_date, label)
         self._files.write_note(f"{self.path}/_commits/{'_'.join(map(str, commit))}")
+        self._known = [*commits, commit]
         return commit
 
+    def _is_last_writer(self) -> bool:
+        if not self._known:
+            return False
+        return not self._files.exists(self._folder(self._known[-1].number + 1))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.clustered_by).cast("string")), F.lit(_BUCKETS))
+
     def _appends(self, label: str) -> list[Commit]:
         return [c for c in self.commits() if c.kind == _APPEND and label in ("", c.label)]
 
@@ -153,15 +211,18 @@ class KeyedTable:
     """A table whose rows are replaced by key, at a cost that follows the size of the change.
 
     An upsert stores only the changed keys, and reading takes each key's rows from the newest
-    write that mentions it. A key may have several rows, which are then replaced together. After
-    ``compact_after`` upserts the current rows are written out whole, to keep reading cheap.
+    write that mentions it. A key may have several rows, which are then replaced together. Rows are
+    clustered by the first key column, so looking up a few keys reads only their buckets.
+
+    After ``compact_after`` upserts these are merged into one, to keep reading cheap. The table is
+    written out whole only once its changes have grown to half its size.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 100
     ) -> None:
         self.key = list(key)
-        self.versions = StoredTable(spark, path)
+        self.versions = StoredTable(spark, path, clustered_by=self.key[0])
         self._compact_after = compact_after
 
     def exists(self, label: str = "") -> bool:
@@ -183,7 +244,7 @@ class KeyedTable:
             change = change.unionByName(marks, allowMissingColumns=True)
         self.versions.append(change, label)
         if len(self.versions.live_commits()) > self._compact_after:
-            self.versions.replace(self.read().withColumn(_CLEARED, F.lit(False)), label)
+            self._compact(label)
 
     def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -192,17 +253,8 @@ class KeyedTable:
             among: Values of some key columns; only rows that have them are read.
             where: A condition on key columns, applied while scanning.
         """
-        live = self.versions.live_commits()
-        wanted = F.lit(True) if where is None else where
-        rows = self.versions.scan(live).where(wanted)
-        if among is not None:
-            rows = restrict(rows, among, among.columns)
-        if len(live) > 1:
-            changes = self.versions.scan(live[1:]).where(wanted)
-            newest = changes.groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
-            rows = lookup(rows, newest, self.key, "left", match_nulls=True)
-            rows = rows.where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
-        return rows.where(~F.col(_CLEARED)).drop(COMMIT, _CLEARED, "_newest")
+        newest = self._newest(self.versions.live_commits(), among, where)
+        return newest.where(~F.col(_CLEARED)).drop(_CLEARED)
 
     def catch_up(
         self, log: StoredTable, rebuild: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]]
@@ -224,6 +276,31 @@ class KeyedTable:
         first_time = not self.exists()
 
         def rebuild(added: DataFrame) -> tuple[DataFrame, None]:
-            return summary(added if first_time else restrict(log.read(), added, self.key)), None
+            if not first_time:
+                added = restrict(log.read(log.buckets_of(added)), added, self.key)
+            return summary(added), None
 
         self.catch_up(log, rebuild)
+
+    def _newest(
+        self, commits: list[Commit], among: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """Each key's rows and clearing marks from the last of ``commits`` that mentions it."""
+        wanted = F.lit(True) if where is None else where
+        buckets = None if among is None else self.versions.buckets_of(among)
+        rows = self.versions.scan(commits, buckets).where(wanted)
+        if among is not None:
+            rows = restrict(rows, among, among.columns)
+        if len(commits) > 1:
+            changes = self.versions.scan(commits[1:], buckets).where(wanted)
+            newest = changes.groupBy(*self.key).agg(F.max(COMMIT).alias("_newest"))
+            rows = lookup(rows, newest, self.key, "left", match_nulls=True)
+            rows = rows.where(F.col(COMMIT) == F.coalesce("_newest", COMMIT))
+        return rows.drop(COMMIT, "_newest")
+
+    def _compact(self, label: str) -> None:
+        base, *changes = self.versions.live_commits()
+        if 2 * self.versions.scan(changes).count() < self.versions.scan([base]).count():
+            self.versions.merge_appends(self._newest(changes), label)
+        else:
+            self.versions.replace(self.read().withColumn(_CLEARED, F.lit(False)), label)

@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from duecall.sources.filesystem import FileSystem
 from duecall.sources.schemas import SCHEMAS
@@ -69,8 +70,8 @@ def bag(rows: DataFrame | Iterable) -> Counter:
 def run_sql(source: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a source folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        for path in Path(source).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         database.execute(sql)
         return [column[0] for column in database.description], database.fetchall()
 
@@ -85,7 +86,33 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
 def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark ended up running for ``result``."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return _plan(result)
+
+
+@contextmanager
+def side_plans() -> Iterator[list[str]]:
+    """The physical plans of what is checkpointed or probed on the way to a result."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def run(rows: DataFrame) -> object:
+            result = action(rows)
+            plans.append(_plan(rows))
+            return result
+
+        return run
+
+    actions = {name: recording(getattr(ClassicFrame, name)) for name in ("checkpoint", "isEmpty")}
+    with patch.multiple(ClassicFrame, **actions):
+        yield plans
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans of ``result`` deliver; adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(s.longMetric("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
 
 
 class Stopped(Exception):
@@ -136,6 +163,10 @@ def expected_payload(contact: dict) -> dict | None:
     return payload
 
 
+def _plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))

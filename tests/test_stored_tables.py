@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -20,8 +21,9 @@ from duecall.plans.upkeep_sql import (
     MAILING_BACKFILL_SQL,
 )
 from duecall.session import small_table
+from duecall.sources.filesystem import MountedFileSystem
 from duecall.sources.stored import KeyedTable, StoredTable
-from tests.support import Stopped, assert_matches_sql, at, bag, stopped_before_commit
+from tests.support import Stopped, assert_matches_sql, at, bag, rows_scanned, stopped_before_commit
 
 
 def test_a_failed_write_is_never_seen(spark, out):
@@ -56,6 +58,23 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, out):
     assert bag(table.read(among=rows((None, 0), ("c", 0)).select("key"))) == bag([(None, 7)])
 
 
+def test_small_changes_neither_read_nor_rewrite_a_large_table(spark, out, configure, monkeypatch):
+    table = KeyedTable(spark, str(out), ["id"], compact_after=3)
+    table.upsert(spark.range(200_000, numPartitions=2).withColumn("value", F.lit(0)))
+    monkeypatch.setattr(MountedFileSystem, "names", Mock(side_effect=AssertionError("listed")))
+    for number in range(1, 6):
+        change = spark.range(number, 6).withColumn("value", F.lit(number))
+        table.upsert(change, cleared=spark.range(number + 5, number + 6))
+    monkeypatch.undo()
+    table = KeyedTable(spark, str(out), ["id"])
+    assert [commit.kind for commit in table.versions.live_commits()] == ["append", "merge"]
+    assert bag(table.read(where=F.col("id") < 12)) == bag([(n, n) for n in range(6)] + [(11, 0)])
+    assert table.versions.appended(after=1).count() == 20
+    configure({"spark.sql.adaptive.enabled": False})
+    one_key = table.read(among=spark.range(77_777, 77_778))
+    assert rows_scanned(one_key) < 10_000 and bag(one_key) == bag([(77_777, 0)])
+
+
 @pytest.mark.parametrize(
     ("job", "feed", "sql"),
     [
