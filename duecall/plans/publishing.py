@@ -8,25 +8,21 @@ To send something a second time on purpose, such as the resend queue, give a new
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecall.delivery.lists import create_lists
 from duecall.delivery.outbox import DEFAULT_RUN, Outbox
-from duecall.delivery.payloads import (
-    array_batches,
-    file_uploads,
-    json_batches,
-    list_creations,
-    weight_updates,
-)
+from duecall.delivery.payloads import array_batches, contact_batches, file_uploads, json_batches
 from duecall.delivery.transport import Dialer
+from duecall.delivery.weights import send_weights
 from duecall.functions.json_values import json_array
 from duecall.operators.call_lists import CAMPAIGN_ROW, campaign_lists
 from duecall.operators.catalog import with_dialer_campaign
-from duecall.operators.contacts import require_valid, with_validation
+from duecall.operators.contacts import contact_object, require_valid, with_validation
 from duecall.operators.joins import broadcast_if_small, lookup
-from duecall.operators.responses import created_list_id
-from duecall.plans.responses import mailing_weights
+from duecall.operators.responses import weight_states
 from duecall.rules import DEFAULT_RULES, Rules
 from duecall.session import materialize, output_folder
 from duecall.sources.list_files import BY_CAMPAIGN, list_title
+from duecall.sources.scratch import scratch_tables
 from duecall.sources.stored import KeyedTable, StoredTable
 from duecall.sources.tables import Source, Tables
 
@@ -47,11 +43,16 @@ def publish_contacts_json(
     outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/json_uploads", run_id)
     validated = with_validation(outbox.unqueued(Tables(spark, source).contacts, "contact_id"))
     quarantine = StoredTable(spark, f"{outbox.folder}/quarantine")
-    rejected = quarantine.replace(validated.dropna(subset="reason"))
-    if strict:
-        require_valid(rejected)
-    valid = validated.where(F.col("reason").isNull())
-    outbox.queue(json_batches(valid, dialer.batch_size))
+    is_valid = F.col("reason").isNull()
+    item = F.when(is_valid, contact_object()).alias("item")
+    invalid = F.when(~is_valid, F.struct(*validated.columns)).alias("invalid")
+    with scratch_tables(spark) as store:
+        prepared = store(validated.select("contact_id", "mailing_id", item, invalid))
+        rejected = quarantine.replace(prepared.where("invalid IS NOT NULL").select("invalid.*"))
+        if strict:
+            require_valid(rejected)
+        valid = prepared.where("invalid.reason IS NULL")
+        outbox.queue(contact_batches(valid, F.col("item"), "upload_json", dialer.batch_size))
     outbox.send(dialer)
     sent = outbox.results().select(
         F.explode("item_ids").alias("contact_id"),
@@ -155,13 +156,15 @@ def publish_call_lists(
         "matched", lambda: _matched_lists(contacts, tables, rules)
     )
 
-    created = _create_lists(lists, Outbox(spark, f"{folder}/creations", day), dialer)
+    matched = lists.dropna(subset="dialer_campaign_id")
+    created = create_lists(matched, Outbox(spark, f"{folder}/creations", day), dialer)
+    created = created.dropna(subset="mailing_id").drop("list_id", "payload")
     KeyedTable(spark, f"{folder}/registry", ["mailing_id"]).upsert(created)
     list_ids = broadcast_if_small(created.select("campanha", "mailing_id"))
     addressed = lookup(contacts, list_ids, "campanha")
     uploaded = _upload_contacts(addressed, Outbox(spark, f"{folder}/uploads", day), dialer)
     complete = uploaded.where("complete").withColumn("weight", F.lit(weight))
-    answers = _set_weights(complete, Outbox(spark, f"{folder}/weights", day), dialer)
+    answers = send_weights(complete, Outbox(spark, f"{folder}/weights", day), dialer)
     weighted = answers.where(F.col("outcome") == "ok").select("mailing_id", "weight")
     return _publication_report(lists.join(list_ids, "campanha", "left"), uploaded, weighted)
 
@@ -175,12 +178,28 @@ def publish_pending_weights(
 ) -> DataFrame:
     """Ask again for every list weight that was wanted last but never took effect.
 
-    A list is asked for at most once per as-of day. Returns each request's outcome.
+    Each wish is repeated at most once per as-of day, and a newer wish for a list retires an older
+    one that is still unanswered. Returns each request's outcome.
     """
-    pending = mailing_weights(spark, source).where(~F.col("in_sync"))
+    pending = (
+        weight_states(Tables(spark, source).responses)
+        .where(~F.col("accepted.weight").eqNullSafe(F.col("wanted.weight")))
+        .select("mailing_id", "wanted.weight", F.col("wanted.response_id").alias("occasion"))
+    )
     folder = f"{output_folder(spark, output_dir)}/pending_weights"
-    outbox = Outbox(spark, folder, rules.as_of.date().isoformat())
-    return _set_weights(pending.withColumn("weight", F.col("wanted_weight")), outbox, dialer)
+    return send_weights(pending, Outbox(spark, folder, rules.as_of.date().isoformat()), dialer)
+
+
+def publish_weights(
+    spark: SparkSession, source: Source, dialer: Dialer, output_dir: str | None = None
+) -> DataFrame:
+    """Give each dialer list the weight that the table ``weights`` names, and report the outcomes.
+
+    Run again with the same table, it sends only what has had no final answer. A table that changes
+    a list's weight, even back to an earlier one, makes a new request and retires the older ones.
+    """
+    outbox = Outbox(spark, f"{output_folder(spark, output_dir)}/weights")
+    return send_weights(Tables(spark, source).weights, outbox, dialer)
 
 
 def _list_contacts(tables: Tables, rules: Rules) -> DataFrame:
@@ -208,19 +227,6 @@ def _matched_lists(contacts: DataFrame, tables: Tables, rules: Rules) -> DataFra
     )
 
 
-def _create_lists(lists: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame:
-    """Create the lists that have a dialer campaign, and return those that got a ``mailing_id``."""
-    wanted = lists.dropna(subset="dialer_campaign_id")
-    outbox.queue(list_creations(outbox.unqueued(wanted, "list_id")))
-    outbox.send(dialer)
-    ids = (
-        outbox.results()
-        .where(F.col("outcome") == "ok")
-        .select(F.explode("item_ids").alias("list_id"), created_list_id().alias("mailing_id"))
-    )
-    return materialize(ids.dropna().join(wanted, "list_id").drop("list_id"))
-
-
 def _upload_contacts(contacts: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame:
     """Upload the contacts, and return per list what was sent and whether it is ``complete``."""
     fresh = contacts
@@ -242,14 +248,6 @@ def _upload_contacts(contacts: DataFrame, outbox: Outbox, dialer: Dialer) -> Dat
     )
 
 
-def _set_weights(weights: DataFrame, outbox: Outbox, dialer: Dialer) -> DataFrame:
-    """Ask for the weights, and return each ``weight`` asked for with its outcome."""
-    outbox.queue(weight_updates(outbox.unqueued(weights, "mailing_id")))
-    outbox.send(dialer)
-    asked = F.from_json("payload", "weight int")["weight"].alias("weight")
-    return outbox.results().select("mailing_id", asked, "outcome", "attempts")
-
-
 def _publication_report(lists: DataFrame, uploaded: DataFrame, weighted: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("dialer_campaign_id").isNull(), "no_campaign")

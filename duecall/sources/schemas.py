@@ -82,6 +82,24 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "status_code": "int",
         "body": "string",
     },
+    # One call in the dialer's own log; rows with one call_id are copies.
+    "dialer_calls": {
+        "call_id": "bigint",
+        "dialed_ts": "timestamp_ntz",
+        "mailing_id": "bigint",
+        "external_id": "string",
+        "phone": "string",
+        "outcome": "string",
+    },
+    # One booking of dialer lines for a dialer campaign and a shift.
+    "dialer_capacity": {
+        "booking_id": "bigint",
+        "dialer_campaign_id": "bigint",
+        "shift_ts": "timestamp_ntz",
+        "calls": "int",
+    },
+    # The dialing weight that each dialer list is to get.
+    "weights": {"mailing_id": "bigint", "weight": "int"},
 }
 
 
