@@ -51,7 +51,7 @@ def campaign_mailing_files(
     output_dir: str | None = None,
     in_parts: bool = False,
 ) -> DataFrame:
-    """Write the campaign lists and return the manifest: each file's name, size and any clash."""
+    """Write the campaign lists and return the manifest, which says which file holds each."""
     lists = materialize(campaign_lists(Tables(spark, source), rules))
     return _files(spark, output_dir, BY_CAMPAIGN, rules).write(lists, in_parts)
 
@@ -63,7 +63,7 @@ def negotiator_mailing_files(
     output_dir: str | None = None,
     in_parts: bool = False,
 ) -> DataFrame:
-    """Write the negotiator lists and return the manifest: each file's name, size and any clash."""
+    """Write the negotiator lists and return the manifest, which says which file holds each."""
     lists = materialize(negotiator_lists(Tables(spark, source), rules))
     return _files(spark, output_dir, BY_NEGOTIATOR, rules).write(lists, in_parts)
 

@@ -33,6 +33,15 @@ CAMPAIGN_MAILING_SQL = f"WITH {CAMPAIGN_LISTS} SELECT {_LAYOUT} FROM list_rows"
 
 NEGOTIATOR_MAILING_SQL = f"WITH {_NEGOTIATOR_LISTS} SELECT {_LAYOUT}, negociador FROM list_rows"
 
+_NUMBERED = "replace(file_name[:-5], chr(0), '-') || ' (list ' || file_no || ').csv'"
+
+_STORED_NAME = f"""
+    CASE WHEN NOT clash AND strlen(file_name) <= 255 AND NOT contains(file_name, chr(0))
+         THEN file_name
+         WHEN strlen({_NUMBERED}) <= 255 THEN {_NUMBERED}
+         ELSE left({_NUMBERED}, 48) || ' - 2024-01-28 (list ' || file_no || ').csv'
+    END AS stored_name"""
+
 CAMPAIGN_MAILING_FILES_SQL = rf"""
 WITH {CAMPAIGN_LISTS},
 files AS (
@@ -40,7 +49,7 @@ files AS (
            translate('Mailing ' || campanha || ' - 2024-01-28.csv', '/\:', '---') AS file_name
     FROM list_rows GROUP BY campanha)
 SELECT campanha, CAST(row_number() OVER (ORDER BY campanha) AS INTEGER) AS file_no,
-       file_name, row_count, count(*) OVER (PARTITION BY file_name) > 1 AS clash
+       file_name, row_count, count(*) OVER (PARTITION BY file_name) > 1 AS clash, {_STORED_NAME}
 FROM files
 """
 
@@ -53,7 +62,7 @@ files AS (
     FROM list_rows GROUP BY negociador, campanha)
 SELECT negociador, campanha,
        CAST(row_number() OVER (ORDER BY negociador, campanha) AS INTEGER) AS file_no,
-       file_name, row_count, count(*) OVER (PARTITION BY file_name) > 1 AS clash
+       file_name, row_count, count(*) OVER (PARTITION BY file_name) > 1 AS clash, {_STORED_NAME}
 FROM files
 """
 

@@ -22,6 +22,7 @@ from duecall.operators.ranking import with_row_number, with_running_sums, with_s
 from duecall.rules import MAX_PHONES
 from duecall.session import materialize, rows_per_task, shuffle_partitions, small_table
 from duecall.sources.filesystem import FileSystem, literal_path, source_file_name
+from duecall.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +32,9 @@ HEADERS = ("COD", "CPFCNPJ CLIENTE", "NOME / RAZAO SOCIAL", "CAMPANHA", *PHONE_H
 HEADER_RECORD = BYTE_ORDER_MARK + SEPARATOR.join(HEADERS)
 
 _MAX_NAME_BYTES = 255
+# Even at four bytes each, so many characters leave room for the date and the numbers.
+_SHORT_TITLE = 48
+_PART_SUFFIX = " (part {}).csv"
 
 
 @dataclass(frozen=True)
@@ -51,19 +55,31 @@ def list_title(kind: ListKind, day: date) -> Column:
     return F.concat(F.lit("Mailing "), parts)
 
 
-def list_manifest(lists: DataFrame, kind: ListKind, day: date) -> DataFrame:
-    """One row per list: its keys, ``file_no``, ``file_name``, ``row_count`` and ``clash``.
+def list_manifest(lists: DataFrame, kind: ListKind, day: date, spare_bytes: int = 0) -> DataFrame:
+    """Per list: its keys, ``file_no``, ``file_name``, ``row_count``, ``clash``, ``stored_name``.
 
-    Lists are numbered in the order of their keys. Two clash if their file names are equal.
+    Lists are numbered in the order of their keys. Two clash if their file names are equal. The
+    stored name is the file name, unless that clashes, holds a NUL or leaves no ``spare_bytes`` in
+    a name's 255. Then the list's number follows the date, where it cannot make another's name.
     """
     sizes = materialize(lists.groupBy(*kind.keys).agg(F.count("*").alias("row_count")))
-    file_name = F.concat(F.translate(list_title(kind, day), "/\\:", "---"), F.lit(".csv"))
+    title = F.translate(list_title(kind, day), "/\\:", "---")
+    file_name = F.concat(title, F.lit(".csv"))
+    clash = F.count("*").over(Window.partitionBy(file_name)) > 1
+    printable, ending = F.translate(title, "\0", "-"), F.format_string(" (list %d).csv", "file_no")
+    numbered, room = F.concat(printable, ending), _MAX_NAME_BYTES - spare_bytes
+    stored_name = (
+        F.when(~clash & (printable == title) & (F.octet_length(file_name) <= room), file_name)
+        .when(F.octet_length(numbered) <= room, numbered)
+        .otherwise(F.concat(F.left(printable, F.lit(_SHORT_TITLE)), F.lit(f" - {day}"), ending))
+    )
     return with_row_number(sizes, [], kind.keys, "file_no").select(
         *kind.keys,
         F.col("file_no").cast("int"),
         file_name.alias("file_name"),
         "row_count",
-        (F.count("*").over(Window.partitionBy(file_name)) > 1).alias("clash"),
+        clash.alias("clash"),
+        stored_name.alias("stored_name"),
     )
 
 
@@ -75,36 +91,39 @@ class ListFiles:
         self.kind = kind
         self.day = day
         self.folder = f"{output_dir}/mailings/{kind.folder}"
+        self.manifest = StoredTable(spark, f"{output_dir}/mailings/manifests/{kind.folder}/{day}")
         self._output_dir = output_dir
         self._files = FileSystem.at(spark, output_dir)
 
     def write(self, lists: DataFrame, in_parts: bool = False) -> DataFrame:
-        """Write one file per list and return the :func:`list_manifest`.
+        """Write one file per list, then store and return the :func:`list_manifest`.
 
         Executors write into a staging folder, and only finished files are moved to their names.
         Files from an earlier run for the same day are kept under ``_superseded``; other days are
         left alone. ``lists`` is read twice, so it should be materialized.
 
-        A large list is written in pieces by many tasks, and the pieces are then joined. Where
-        files cannot be joined, as on most object stores, one task streams each list out, unless
-        ``in_parts`` allows the pieces to stay separate files with a header each.
+        A large list is formatted and sorted in pieces by many tasks, on any store. Only the bytes
+        of the pieces are then joined, unless ``in_parts`` lets them stay files with a header each,
+        whose names add ``(part <n>)`` to the stored name.
         """
-        manifest = list_manifest(lists, self.kind, self.day)
-        manifest = materialize(manifest.withColumn("pieces", self._piece_count(in_parts)))
+        partitions = shuffle_partitions(self.spark)
+        spare_bytes = len(_PART_SUFFIX.format(partitions)) if in_parts else 0
+        pieces = F.least(F.ceil(F.col("row_count") / rows_per_task(self.spark)), F.lit(partitions))
+        manifest = list_manifest(lists, self.kind, self.day, spare_bytes)
+        manifest = materialize(manifest.withColumn("pieces", pieces.cast("int")))
         with self._files.staging_folder(self._output_dir) as staging:
             self._stage(lists, manifest, f"{staging}/pieces", in_parts)
-            finished, clashes = {}, set()
+            staged = {}
             for entry in manifest.toLocalIterator():
-                finished |= self._finish(entry, staging, in_parts)
-                if entry.clash:
-                    clashes.add(entry.file_name)
+                staged |= self._pieces_by_name(entry, f"{staging}/pieces", in_parts)
+                if entry.stored_name != entry.file_name:
+                    logger.warning("%r is stored as %r", entry.file_name, entry.stored_name)
+            finished = self._joined(staged, staging)
             self._set_earlier_files_aside()
             self._files.make_folder(self.folder)
-            for name, staged in finished.items():
-                self._files.move(staged, f"{self.folder}/{name}")
-        if clashes:
-            logger.warning("Lists that share a file name were numbered: %s", sorted(clashes))
-        return manifest.drop("pieces")
+            for name, path in finished.items():
+                self._files.move(path, f"{self.folder}/{name}")
+        return self.manifest.replace(manifest.drop("pieces"))
 
     def read_records(self, manifest: DataFrame) -> DataFrame:
         """Every ``record`` of the manifest's files as exact text, with ``is_header``.
@@ -114,7 +133,7 @@ class ListFiles:
         schema = manifest.select(*self.kind.keys).schema
         files = []
         for entry in manifest.toLocalIterator():
-            name = self._stored_name(entry)
+            name = entry.stored_name
             # The line reader swallows a byte order mark, so it is looked for separately.
             marked = self._files.starts_with(f"{self.folder}/{name}", BYTE_ORDER_MARK.encode())
             files.append((*(entry[key] for key in self.kind.keys), name, marked))
@@ -138,12 +157,6 @@ class ListFiles:
             F.concat_ws("", mark, "record").alias("record"),
         )
 
-    def _piece_count(self, in_parts: bool) -> Column:
-        if not in_parts and not self._files.can_join(self._output_dir):
-            return F.lit(1)
-        wanted = F.ceil(F.col("row_count") / rows_per_task(self.spark))
-        return F.least(wanted, F.lit(shuffle_partitions(self.spark))).cast("int")
-
     def _stage(self, lists: DataFrame, manifest: DataFrame, folder: str, in_parts: bool) -> None:
         """Write each piece of each list, header first, to ``piece=<file_no>-<piece_no>``."""
         texts = [F.col(name) for name in ("document", "document", "debtor_name", "campanha")]
@@ -169,36 +182,30 @@ class ListFiles:
             .text(folder, compression="none", lineSep="\n")
         )
 
-    def _finish(self, entry: Row, staging: str, in_parts: bool) -> dict[str, str]:
-        """The complete, staged files of one list, by the names that they are to get."""
-        folders = (f"{staging}/pieces/piece={entry.file_no}-{no}" for no in range(entry.pieces))
+    def _pieces_by_name(self, entry: Row, staged: str, in_parts: bool) -> dict[str, list[str]]:
+        """The staged pieces of one list, by the names of the files that they are to become."""
+        folders = (f"{staged}/piece={entry.file_no}-{no}" for no in range(entry.pieces))
         pieces = [
             f"{folder}/{name}"
             for folder in folders
             for name in self._files.names(folder)
             if name.startswith("part-")
         ]
-        if len(pieces) == 1:
-            return {self._stored_name(entry): pieces[0]}
-        if in_parts:
-            return {self._stored_name(entry, no): piece for no, piece in enumerate(pieces, start=1)}
-        joined = f"{staging}/{entry.file_no}"
-        self._files.join(pieces, joined)
-        return {self._stored_name(entry): joined}
-
-    def _stored_name(self, entry: Row, part_no: int | None = None) -> str:
-        """The list's file name, with its number added if that name is shared or unusable.
-
-        Additions follow the date, where they cannot produce the name of another list.
-        """
-        title = entry.file_name.removesuffix(f" - {self.day}.csv")
-        part = f" (part {part_no})" if part_no else ""
-        name = f"{title} - {self.day}{part}.csv"
-        if not entry.clash and len(name.encode()) <= _MAX_NAME_BYTES and "\0" not in name:
-            return name
-        ending = f" - {self.day} (list {entry.file_no}){part}.csv"
-        fitting = title.replace("\0", "-").encode()[: _MAX_NAME_BYTES - len(ending)]
-        return fitting.decode(errors="ignore") + ending
+        if len(pieces) == 1 or not in_parts:
+            return {entry.stored_name: pieces}
+        stem = entry.stored_name.removesuffix(".csv")
+        return {stem + _PART_SUFFIX.format(no): [piece] for no, piece in enumerate(pieces, start=1)}
+
+    def _joined(self, staged: dict[str, list[str]], staging: str) -> dict[str, str]:
+        """One complete file for each name; all that have several pieces are joined at once."""
+        paths = {
+            name: f"{staging}/{number}" if pieces[1:] else pieces[0]
+            for number, (name, pieces) in enumerate(staged.items())
+        }
+        if several := {paths[name]: pieces for name, pieces in staged.items() if pieces[1:]}:
+            join = self._files.join if self._files.can_join(staging) else self._files.concatenate
+            join(several)
+        return paths
 
     def _set_earlier_files_aside(self) -> None:
         pattern = rf"(?s)Mailing .* - {self.day}( \((list|part) \d+\))*\.csv"
