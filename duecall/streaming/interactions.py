@@ -94,9 +94,9 @@ def stream_list_removals(
         hit = lookup(listed, broadcast_if_small(triggers), "document_key", match_nulls=True)
         removals.upsert(hit.drop("document_key"), label=label)
 
-    # A reach that was known at the start has kept its document off the lists, and hits nothing.
+    arriving = tables.stream("interactions", pace.files_per_batch)
     first_triggers = (
-        recent_reaches(tables.stream("interactions", pace.files_per_batch), rules)
+        recent_reaches(arriving.where(F.col("logged_ts") > wall_clock(rules.as_of)), rules)
         .groupBy("document_key")
         .agg(F.min("logged_ts").alias("first_logged_ts"))
     )

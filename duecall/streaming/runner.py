@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duecall.session import materialize, small_table
+from duecall.sources.scratch import scratch_tables
 from duecall.sources.stored import KeyedTable
 
 
@@ -53,7 +54,8 @@ def for_each_batch(
         nonlocal idle
         idle = False
         # Spark commits the state of a micro-batch only if all of it is computed, even on replay.
-        store(materialize(batch), f"batch-{number}")
+        with scratch_tables(batch.sparkSession) as keep:
+            store(keep(batch), f"batch-{number}")
 
     run(rows.writeStream.outputMode("update").foreachBatch(handle), folder, pace)
     if idle:

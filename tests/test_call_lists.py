@@ -1,10 +1,12 @@
 """The daily lists: a case worked out by hand, their files, and the merging of phones."""
 
 import csv
+import math
 from collections import Counter
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
+import pyarrow.parquet as pq
 import pytest
 
 from duecall import Rules
@@ -162,6 +164,30 @@ def test_a_rerun_replaces_its_day_and_keeps_the_others(spark, source, out):
     assert contents(archive) == earlier
 
 
+def test_a_shortened_name_is_reported_and_leads_to_its_list(spark, source, out, caplog):
+    names = ["ção" * 100 + "1", "ção" * 100 + "2", "a\0b", "plain"]
+    tables = source(
+        persons=[(1, "Ana", "1")],
+        campaigns=list(enumerate(names)),
+        ledger=[(n, 1, 9, n, 0, "C", at("2024-01-01")) for n in range(len(names))],
+    )
+    manifest = mailing.campaign_mailing_files(spark, tables, output_dir=out).collect()
+    stored = StoredTable(spark, f"{out}/mailings/manifests/campanhas/2024-01-28").read()
+    files = contents(out / "mailings/campanhas")
+    assert bag(stored) == bag(manifest) and len(files) == len(names)
+    for row in manifest:
+        assert f";{row.campanha};" in files[row.stored_name] and not row.clash
+        assert (repr(row.stored_name) in caplog.text) == (row.campanha != "plain")
+
+
+def test_a_missing_source_column_is_an_error(spark, source):
+    tables = source(**WORKED_CASE)
+    path = f"{tables}/interactions.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"result_id": "result"}), path)
+    with pytest.raises(LookupError, match="result_id"):
+        mailing.campaign_mailing(spark, tables)
+
+
 def test_no_rows_give_no_files(spark, source, out):
     assert mailing.campaign_csv_records(spark, source(), output_dir=out).count() == 0
     assert contents(out / "mailings/campanhas") == {}
@@ -182,7 +208,12 @@ def test_a_store_that_cannot_join_files(spark, odd_source, out, configure, monke
     configure({ROWS_PER_TASK_SETTING: 30})
     monkeypatch.setattr(MountedFileSystem, "can_join", lambda *_: False)
     monkeypatch.setattr(MountedFileSystem, "join", Mock(side_effect=NotImplementedError))
+    concatenate = create_autospec(FileSystem.concatenate, side_effect=FileSystem.concatenate)
+    monkeypatch.setattr(FileSystem, "concatenate", concatenate)
     manifest = mailing.campaign_mailing_files(spark, odd_source, output_dir=out, in_parts=in_parts)
+    piece_counts = [max(map(len, call.args[1].values())) for call in concatenate.call_args_list]
+    longest = max(row.row_count for row in manifest.collect())
+    assert longest > 60 and piece_counts == ([] if in_parts else [math.ceil(longest / 30)])
     folder = out / "mailings/campanhas"
     assert data_records(folder) == expected_records(odd_source)
     assert (len(contents(folder)) > manifest.count()) == in_parts

@@ -123,6 +123,19 @@ def test_an_answer_may_come_first_or_after_midnight(spark, arrive, out):
     assert verdicts(responses=late) == {0: "success", 1: "success", 2: "timed_out"}
 
 
+def test_a_reach_logged_before_the_start_is_no_trigger_however_late_it_comes(spark, arrive, out):
+    growing = arrive(
+        persons=[(1, "Ana", "1"), (2, "Rui", "2")],
+        campaigns=[(1, "A")],
+        ledger=[(n, n, 9, 1, 0, "C", at("2024-01-01")) for n in (1, 2)],
+        interactions=[],
+    )
+    stream_list_removals(spark, growing, output_dir=out)
+    before, after = at("2024-01-28 11:00"), at("2024-01-28 13:00")
+    arrive(interactions=[("1", 56, before, before), ("2", 56, before, after)])
+    assert bag(stream_list_removals(spark, growing, output_dir=out)) == bag([("A", "2", 1, after)])
+
+
 def test_removals_keep_the_earliest_trigger(spark, odd, odd_source, arrive, out):
     noon = at("2024-01-28 12:00")
     later = [row for row in odd["interactions"] if row["logged_ts"] > noon]
