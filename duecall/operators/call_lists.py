@@ -25,10 +25,10 @@ from duecall.operators.debts import (
 )
 from duecall.operators.joins import lookup, with_flag
 from duecall.operators.ownership import with_negotiator, with_owner
-from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones, slot_arrays
+from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones
 from duecall.operators.ranking import first_values, large_groups, top_rows
 from duecall.rules import MAX_PHONES, Rules
-from duecall.session import materialize, shuffle_partitions
+from duecall.session import materialize, rows_per_task, shuffle_partitions
 from duecall.sources.tables import Tables
 
 IDENTITY = ("document", "debtor_name")
@@ -72,8 +72,7 @@ def listed_cases(tables: Tables, rules: Rules) -> DataFrame:
 
 def campaign_lists(tables: Tables, rules: Rules) -> DataFrame:
     """One row per :data:`CAMPAIGN_ROW`, with its ``phone_list``."""
-    positions = campaign_positions(tables, rules).drop("oldest_due_ts")
-    return list_rows(positions, callable_debtors(tables, rules), tables.phones)
+    return _lists_of(campaign_positions(tables, rules).drop("oldest_due_ts"), tables, rules)
 
 
 def negotiator_lists(tables: Tables, rules: Rules) -> DataFrame:
@@ -83,8 +82,7 @@ def negotiator_lists(tables: Tables, rules: Rules) -> DataFrame:
     owned = routable(debts, "negotiator_name", "negociador")
     named = named_positions(owned, tables.persons, tables.campaigns, "negociador")
     aged = with_aging(routable(named, "campaign_name", "campanha"), rules)
-    positions = aged.drop("oldest_due_ts", "days_overdue")
-    return list_rows(positions, callable_debtors(tables, rules), tables.phones)
+    return _lists_of(aged.drop("oldest_due_ts", "days_overdue"), tables, rules)
 
 
 def list_rows(
@@ -100,13 +98,18 @@ def list_rows(
     Twins take their rows from ``twin_positions`` instead, if those are given.
     """
     keys = _row_keys(positions, debtors)
-    ranked = rank_phones(phones)
-    alone, twins = _split_twins(debtors)
+    marked = _with_twin_flag(debtors)
+    alone, twins = (marked.where(F.col("twin") == flag).drop("twin") for flag in (False, True))
+    few = min(_FEW_PHONES, rows_per_task(phones.sparkSession))
+    crowded = not large_groups(phones.dropna(subset="person_id"), ["person_id"], few).isEmpty()
+    holders = marked.select(F.col("debtor_id").alias("person_id"))
+    # The ranking reuses the partitioning of this join.
+    ranked = rank_phones(phones.join(holders, "person_id", "left_semi"), probe=crowded)
     own_lists = phone_lists(ranked).withColumnRenamed("person_id", "debtor_id")
     unshared = lookup(positions, alone.join(own_lists, "debtor_id", "left"), "debtor_id")
 
     slots = _slots_of(twins, ranked)
-    if not large_groups(phones.dropna(subset="person_id"), ["person_id"], _FEW_PHONES).isEmpty():
+    if crowded:
         slots = materialize(_deciding_slots(materialize(slots)).select(*slots.columns))
     row_slots = _slots_by_row(positions if twin_positions is None else twin_positions, twins, slots)
     merged = merge_slots(row_slots, keys, "dialable")
@@ -119,15 +122,10 @@ def list_rows(
     )
 
 
-def slot_rows(positions: DataFrame, debtors: DataFrame, phones: DataFrame) -> DataFrame:
-    """Like :func:`list_rows`, but with every slot as typed, in one array per phone class."""
-    keys = _row_keys(positions, debtors)
-    ranked = rank_phones(phones)
-    alone, twins = _split_twins(debtors)
-    own_slots = slot_arrays(ranked, ["person_id"]).withColumnRenamed("person_id", "debtor_id")
-    unshared = lookup(positions, alone.join(own_slots, "debtor_id", "left"), "debtor_id")
-    merged = merge_slots(_slots_by_row(positions, twins, _slots_of(twins, ranked)), keys)
-    return unshared.drop("debtor_id").unionByName(slot_arrays(merged, keys))
+def slot_rows(positions: DataFrame, debtors: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Like :func:`list_rows`, but with one row per slot, or a null slot for a row without any."""
+    slots = _slots_by_row(positions, debtors, ranked.withColumnRenamed("person_id", "debtor_id"))
+    return merge_slots(slots, _row_keys(positions, debtors))
 
 
 def dialer_layout(lists: DataFrame, *extra: str) -> DataFrame:
@@ -142,19 +140,27 @@ def dialer_layout(lists: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _lists_of(positions: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    """The list rows of ``positions``; twins and phones are worked out only for those who owe."""
+    positions = materialize(positions)
+    owing = positions.select(F.col("debtor_id").alias("person_id")).distinct()
+    persons = tables.persons.join(owing, "person_id", "left_semi")
+    eligible = eligible_debtors(persons, tables.ledger, rules)
+    return list_rows(positions, suppress(eligible, tables.interactions, rules), tables.phones)
+
+
 def _row_keys(positions: DataFrame, debtors: DataFrame) -> list[str]:
     return [name for name in (*positions.columns, *debtors.columns) if name != "debtor_id"]
 
 
-def _split_twins(debtors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The debtors who surely have no twin, and the others.
+def _with_twin_flag(debtors: DataFrame) -> DataFrame:
+    """The debtors, materialized, with ``twin`` false for those who surely have none.
 
     Identities are compared by hash. A collision only sends two persons down the slower way.
     """
     hashed = debtors.withColumn("identity", F.xxhash64(*IDENTITY))
     repeated = hashed.groupBy("identity").count().where(F.col("count") > 1)
-    marked = materialize(with_flag(hashed, repeated, "identity", "twin").drop("identity"))
-    return marked.where(~F.col("twin")).drop("twin"), marked.where("twin").drop("twin")
+    return materialize(with_flag(hashed, repeated, "identity", "twin").drop("identity"))
 
 
 def _slots_of(debtors: DataFrame, ranked: DataFrame) -> DataFrame:

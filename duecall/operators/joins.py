@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecall.session import broadcast_bytes, materialize
+from duecall.session import broadcast_bytes, materialize, rows_per_task, shuffle_partitions
 
 
 def lookup(
@@ -35,6 +35,43 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def fan_out(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    weight: Column | None = None,
+) -> DataFrame:
+    """Join where one key's result may be far larger than its input, without making it in one task.
+
+    Spark splits a join by the bytes that go in, so it cannot see such a key. Here the result of
+    each key is measured first, as its ``rows`` times the ``weight`` of its rows in ``table``. The
+    ``rows`` of a large key are then dealt over many tasks, and its ``table`` rows copied to each.
+    Both sides are read more than once, so they should be materialized.
+    """
+    spark, keys = rows.sparkSession, list(on)
+    partitions, load = shuffle_partitions(spark), F.count("*") if weight is None else F.sum(weight)
+    tasks = F.ceil(F.col("count") / rows_per_task(spark) * F.col("load"))
+    large = broadcast_if_small(
+        rows.groupBy(*keys)
+        .count()
+        .join(table.groupBy(*keys).agg(load.alias("load")), keys)
+        .select(*keys, F.least(tasks, "count", F.lit(8 * partitions)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = lookup(side, large, keys, "left").withColumn("_salt", salt).drop("_salts")
+        return marked.repartition(partitions, *keys, "_salt")
+
+    # Rows with a null key match nothing, so any salt will do to spread them.
+    row_hash, has_key = F.xxhash64(*rows.columns), F.least(*map(F.isnotnull, keys), F.lit(True))
+    dealt = salted(rows, F.when(has_key, F.pmod(row_hash, salts)).otherwise(row_hash))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_flag(
     rows: DataFrame, members: DataFrame, on: str, name: str, match_nulls: bool = False
 ) -> DataFrame:

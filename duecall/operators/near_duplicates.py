@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecall.operators.joins import lookup
+from duecall.operators.joins import fan_out, lookup
 from duecall.session import materialize
 
 _TAX_PAIR = ("tax_a", "tax_b", "digit_no")
@@ -70,7 +70,8 @@ def near_duplicates(people: DataFrame, max_edits: int) -> DataFrame:
         .drop("piece")
         .distinct()
     )
-    pairs = lookup(side_b, lookup(side_a, matches, ["tax_a", "name_a"]), ["tax_b", "name_b"])
+    halves = materialize(fan_out(side_a, materialize(matches), ["tax_a", "name_a"]))
+    pairs = fan_out(side_b, halves, ["tax_b", "name_b"])
     return pairs.select(
         F.least("id_a", "id_b").alias("person_a"),
         F.greatest("id_a", "id_b").alias("person_b"),

@@ -38,10 +38,15 @@ def class_name() -> Column:
     return F.get(F.lit(list(PHONE_CLASSES)), F.col("class_no"))
 
 
+def is_usable() -> Column:
+    """Whether a phones row is active, not blank, and in either class."""
+    return ~is_inactive() & ~is_blank() & class_number().isNotNull()
+
+
 def usable_phones(phones: DataFrame) -> DataFrame:
     """Active, non-blank phones of either class, with ``raw_phone`` and ``clean_phone``."""
     raw_phone = full_phone("area_code", "number")
-    return phones.where(~is_inactive() & ~is_blank() & class_number().isNotNull()).select(
+    return phones.where(is_usable()).select(
         "person_id",
         class_number().alias("class_no"),
         "number",
@@ -68,11 +73,12 @@ def held_numbers(phones: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-def rank_phones(phones: DataFrame) -> DataFrame:
+def rank_phones(phones: DataFrame, probe: bool = True) -> DataFrame:
     """Give every usable phone its ``slot`` within its person and class, in a single shuffle.
 
     Slots follow the number as typed, then the area code. Undialable numbers take a slot too.
     ``dialable`` is 1 or 0, and ``dialing_no`` counts a person's dialable numbers so far.
+    ``probe`` may be false if it is known that no person has too many phones for one task.
     """
     flagged = personal_phones(phones).select(
         "person_id",
@@ -84,7 +90,7 @@ def rank_phones(phones: DataFrame) -> DataFrame:
     counts = {"place": F.lit(1), "secondaries": F.col("class_no"), "dialing_no": F.col("dialable")}
     slot = F.when(F.col("class_no") == 0, F.col("place")).otherwise(F.col("secondaries"))
     order = ["class_no", "number", "area_code"]
-    return with_running_sums(flagged, ["person_id"], order, counts).select(
+    return with_running_sums(flagged, ["person_id"], order, counts, probe).select(
         "person_id",
         "class_no",
         slot.alias("slot"),

@@ -45,15 +45,17 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: st
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Order, sums: dict[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: dict[str, Column], probe: bool = True
 ) -> DataFrame:
     """Add the running total, up to and including each row, of every non-null value in ``sums``.
 
     A small Spark job first looks for groups that are too large for one task, so ``rows`` should
     be cheap to compute or materialized. Ordinary groups go through a plain window. Large ones
     are cut into ranges for :func:`with_sliced_running_sums`. Both ways are exact and keep every
-    row; the probe only decides which is used.
+    row; the probe only decides which is used. A caller that has seen no large group may skip it.
     """
+    if not probe:
+        return _sum_within(rows, keys, order, sums)
     large_keys = large_groups(rows, keys, rows_per_task(rows.sparkSession))
     if large_keys.isEmpty():
         return _sum_within(rows, keys, order, sums)

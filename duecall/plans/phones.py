@@ -9,7 +9,7 @@ from duecall.functions.text import digits_only, non_empty, tax_id
 from duecall.operators import phones
 from duecall.operators.call_lists import debt_positions, slot_rows
 from duecall.operators.debts import collectable_debts, eligible_debtors, overdue_entries
-from duecall.operators.joins import lookup
+from duecall.operators.joins import fan_out, lookup
 from duecall.operators.phone_repair import repair_phones
 from duecall.rules import DEFAULT_RULES, MIN_PHONE_DIGITS, Rules
 from duecall.session import materialize, output_folder
@@ -52,14 +52,20 @@ def phone_slots_wide(
 
     Nothing is suppressed or cleaned. The table goes to ``phone_slots``; the result holds the
     same rows with the columns of each class gathered into an array, so that its schema is fixed.
+
+    One person with very many phones makes every row that wide. So the slots are first stored in
+    ``phone_slots_long``, one row each, a form that stays usable at any width.
     """
-    tables = Tables(spark, source)
-    widths = [width for _, width in sorted(phones.class_widths(tables.phones).collect())]
+    tables, folder = Tables(spark, source), output_folder(spark, output_dir)
+    ranked = materialize(phones.rank_phones(tables.phones))
+    widest = dict(ranked.groupBy("class_no").agg(F.max("slot")).collect())
+    widths = [widest.get(class_no, 0) for class_no in range(len(phones.PHONE_CLASSES))]
     debtors = eligible_debtors(tables.persons, tables.ledger, rules)
     positions = debt_positions(tables, rules).drop("oldest_due_ts")
-    rows = materialize(slot_rows(positions, debtors, tables.phones))
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/phone_slots")
-    table.replace(phones.pivot_slots(rows, widths))
+    long_form = StoredTable(spark, f"{folder}/phone_slots_long")
+    slots = long_form.replace(slot_rows(positions, debtors, ranked))
+    rows = materialize(phones.slot_arrays(slots, slots.drop(*phones.SLOT, "raw_phone").columns))
+    StoredTable(spark, f"{folder}/phone_slots").replace(phones.pivot_slots(rows, widths))
     sizes = zip(phones.PHONE_CLASSES, widths)
     arrays = {f"{name}_slots": padded(name, width, None) for name, width in sizes}
     return rows.withColumns(arrays).drop(*phones.PHONE_CLASSES)
@@ -135,9 +141,9 @@ def debtors_without_phone(
     debtors = collectable_debts(tables.ledger, tables.persons, rules).select(
         F.col("debtor_id").alias("person_id"), tax_id("document").alias("tax_id")
     )
-    debtors = materialize(
-        debtors.join(dialable.select("person_id").distinct(), "person_id", "left_anti")
-    )
+    stored = tables.phones.groupBy("person_id").agg(F.count("*").alias("stored_rows"))
+    debtors = debtors.join(dialable.select("person_id").distinct(), "person_id", "left_anti")
+    debtors = materialize(debtors.join(stored, "person_id", "left"))
     wanted = debtors.select("tax_id").distinct()
 
     def with_wanted_tax_id(rows: DataFrame) -> DataFrame:
@@ -145,16 +151,15 @@ def debtors_without_phone(
 
     registered = lookup(dialable, with_wanted_tax_id(tables.persons), "person_id")
     queued = with_wanted_tax_id(tables.contacts).select("tax_id", F.explode(clean_phones("phones")))
-    candidates = (
+    candidates = materialize(
         registered.select("tax_id", "clean_phone")
         .union(queued)
         .groupBy("tax_id")
         .agg(F.sort_array(F.collect_set("clean_phone")).alias("candidates"))
     )
-    counted = debtors.join(tables.phones.groupBy("person_id").count(), "person_id", "left")
-    return lookup(counted, candidates, "tax_id", "left").select(
+    return fan_out(debtors, candidates, ["tax_id"], "left", F.array_size("candidates")).select(
         F.col("person_id").alias("debtor_id"),
-        F.coalesce("count", F.lit(0)).alias("stored_rows"),
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
         or_empty("candidates").alias("candidates"),
     )
 

@@ -18,10 +18,10 @@ from duecall.operators.ranking import first_values, with_running_sums
 from duecall.plans.identity import near_duplicate_persons
 from duecall.plans.negotiators import balance_unowned_cases
 from duecall.plans.negotiators_sql import CASE_OWNERS_SQL
-from duecall.plans.phones import ranked_phones
+from duecall.plans.phones import debtors_without_phone, ranked_phones
 from duecall.plans.phones_sql import RANKED_PHONES_SQL
 from duecall.session import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, small_table
-from tests.support import assert_matches_sql, at, bag, final_plan, run_sql, tax_id_of
+from tests.support import assert_matches_sql, at, bag, final_plan, run_sql, side_plans, tax_id_of
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -81,14 +81,30 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, configure, limit, jo
     assert result.count() == 50 and join in final_plan(result)
 
 
-def test_the_list_plan_pushes_filters_and_reads_phones_once(spark, small_source, configure):
+def test_the_list_plans_push_filters_and_read_phones_twice(spark, small_source, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    plan = final_plan(campaign_lists(Tables(spark, small_source), Rules()))
+    with side_plans() as earlier:
+        plans = final_plan(campaign_lists(Tables(spark, small_source), Rules())) + "".join(earlier)
     for pushed in ("EqualTo(status,0)", "In(origin", "Not(In(campaign_id"):
-        assert pushed in plan
-    assert plan.count("phones.parquet") == plan.count("ledger.parquet") == 1
-    assert not re.search("entry_id|Python|Cartesian|NestedLoop", plan)
+        assert pushed in plans
+    # The phones for their sizes and their numbers, the ledger for debts and for agreements.
+    assert plans.count("phones.parquet") == plans.count("ledger.parquet") == 2
+    assert not re.search("entry_id|Python|Cartesian|NestedLoop", plans)
+
+
+@pytest.mark.parametrize("job", [near_duplicate_persons, debtors_without_phone])
+def test_the_result_of_one_key_is_made_by_many_tasks(spark, source, configure, job):
+    configure({ROWS_PER_TASK_SETTING: 500, "spark.sql.shuffle.partitions": 8})
+    # The tax ids and numbers are made up for the test.
+    tables = source(
+        persons=[(n, "Ana Lima", f"1234567890{n % 2}") for n in range(400)],
+        ledger=[(n, n, 1, 1, 0, "C", at("2024-01-01")) for n in range(2, 400, 2)],
+        phones=[(0, "11", f"9{n:08d}", 0, 0) for n in range(200)],
+    )
+    sizes = bag(job(spark, tables).select(F.spark_partition_id())).values()
+    assert sum(sizes) == (200 * 200 if job is near_duplicate_persons else 199)
+    assert max(sizes) < sum(sizes) / 3
 
 
 def test_periods_of_any_length_merge_like_a_sweep(spark):
