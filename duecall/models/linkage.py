@@ -1,6 +1,6 @@
 """Finding the debtor behind a contact that has no usable tax id."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duecall.functions.arrays import or_empty
@@ -11,29 +11,34 @@ from duecall.operators.phones import held_numbers
 from duecall.session import materialize
 from duecall.sources.tables import Source, Tables
 
-_PATTERN = ("evidence", "contested")
+_PATTERN = ("evidence", "contested", "shared")
 
 
-def link_contacts_to_debtors(spark: SparkSession, source: Source) -> DataFrame:
+def link_contacts_to_debtors(
+    spark: SparkSession, source: Source, min_confidence: float = 0.1
+) -> DataFrame:
     """Match the contacts that lack a usable tax id to persons by names and phones.
 
     Contacts and persons are both broken into clues: the name, the name less any one word (which
-    absorbs a typo, or a word added or left out), each number, and each number with the first or
-    the last name. Registrations with one tax id are one candidate, shown by the smallest
-    ``person_id``. A clue points to a candidate only if nobody else has it, so a common name or a
-    switchboard costs one row and proposes no pairs, while the two together can still identify.
+    absorbs a typo, or a word added or left out), each number, and each number with the first, the
+    last or the whole name. Registrations with one tax id are one candidate, shown by the smallest
+    ``person_id``. Every clue counts, at one over the number of candidates who have it, and points to
+    the first of them, those with a tax id before those without. So a common name or a switchboard
+    costs one row and proposes no pairs, while the two together can still identify.
 
     The contacts that do have a tax id go through the same matching. ``confidence`` is how often
-    the same ``evidence``, with or without a rival candidate, was right for them. A contact that
-    no clue identifies has a null ``person_id`` and confidence 0.
+    the same ``evidence``, with or without a rival candidate, was right for them at that weight. A
+    contact whose best link is below ``min_confidence`` has a null ``person_id`` and confidence 0.
     """
     tables = Tables(spark, source)
     contacts = tables.contacts.withColumn("own_tax_id", tax_id("document"))
-    proposals = _proposals(contacts, _telling_clues(tables))
+    proposals = _proposals(contacts, _weighted_clues(tables))
     unidentified = F.col("own_tax_id").isNull()
-    # Five kinds of clue and one flag make at most 64 patterns, which is safe to broadcast.
+    # Six kinds of clue and two flags make at most 256 patterns, which is safe to broadcast.
     best = (
         lookup(proposals.where(unidentified), F.broadcast(_track_record(proposals)), _PATTERN)
+        .withColumn("confidence", F.least(F.col("reliability") / F.col("holders"), F.lit(1.0)))
+        .where(F.col("confidence") >= min_confidence)
         .groupBy("contact_id")
         .agg(F.max(F.struct("confidence", "person_id", "tax_id", "evidence")).alias("link"))
     )
@@ -50,44 +55,56 @@ def link_contacts_to_debtors(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _telling_clues(tables: Tables) -> DataFrame:
-    """The clues that exactly one candidate has, with its ``person_id`` and ``tax_id``."""
+def _weighted_clues(tables: Tables) -> DataFrame:
+    """Each clue, its number of ``holders``, and the ``person_id`` and ``tax_id`` of the first."""
     persons = _with_words(tables.persons).withColumn("tax_id", tax_id("document"))
     first_ids = persons.groupBy("tax_id").agg(F.min("person_id").alias("first_id"))
     candidate_id = F.coalesce("first_id", "person_id").alias("candidate_id")
     candidates = lookup(persons, first_ids, "tax_id", "left")
     candidates = materialize(candidates.select("person_id", "tax_id", "words", candidate_id))
     numbered = lookup(held_numbers(tables.phones), candidates, "person_id")
-    telling = (
-        _clues(candidates, numbered, "candidate_id")
+    precedence = F.struct(F.isnull("tax_id").alias("unknown"), "candidate_id", "tax_id")
+    owned = (rows.withColumn("candidate", precedence) for rows in (candidates, numbered))
+    return (
+        _clues(*owned, "candidate")
+        .select("clue", "candidate")
+        .distinct()
         .groupBy("clue")
-        .agg(F.min("candidate_id").alias("person_id"), F.max("candidate_id").alias("last_id"))
-        .where(F.col("person_id") == F.col("last_id"))
+        .agg(F.min("candidate").alias("first"), F.count("*").alias("holders"))
+        .select("clue", "holders", F.col("first.candidate_id").alias("person_id"), "first.tax_id")
     )
-    return lookup(telling, candidates.select("person_id", "tax_id"), "person_id")
 
 
-def _proposals(contacts: DataFrame, telling: DataFrame) -> DataFrame:
-    """Each contact's candidates, with their ``evidence`` and whether they are ``contested``."""
+def _proposals(contacts: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Each contact's candidates, with their rarest clues as ``evidence``.
+
+    A candidate is ``contested`` if another has a clue that is at least as rare.
+    """
     named = _with_words(contacts)
     numbered = named.withColumn("phone", F.explode(clean_phones("phones")))
-    found = materialize(
-        lookup(_clues(named, numbered, "contact_id"), telling, "clue")
+    rarest = F.filter("clues", lambda clue: clue["holders"] == F.col("holders"))["kind"]
+    as_rare = Window.partitionBy("contact_id").orderBy("holders")
+    return materialize(
+        lookup(_clues(named, numbered, "contact_id"), weighted, "clue")
         .groupBy("contact_id", "person_id", "tax_id")
-        .agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
+        .agg(F.collect_set(F.struct("holders", "kind")).alias("clues"))
+        .withColumn("holders", F.array_min("clues.holders"))
+        .withColumn("evidence", F.sort_array(rarest))
+        .withColumn("shared", F.col("holders") > 1)
+        .withColumn("contested", F.count("*").over(as_rare) > 1)
+        .drop("clues")
+        .join(contacts.select("contact_id", "own_tax_id"), "contact_id")
     )
-    rivalry = found.groupBy("contact_id").agg((F.count("*") > 1).alias("contested"))
-    own_tax_ids = contacts.select("contact_id", "own_tax_id")
-    return found.join(rivalry, "contact_id").join(own_tax_ids, "contact_id")
 
 
 def _track_record(proposals: DataFrame) -> DataFrame:
-    """Per pattern, the ``confidence`` earned on the proposals whose truth is known."""
+    """Per pattern, the ``reliability``: right proposals per weight, where the truth is known."""
     right = F.col("tax_id") == F.col("own_tax_id")
+    weight = F.sum(F.when(right.isNotNull(), 1 / F.col("holders")).otherwise(0))
     # Until those say otherwise, every kind of evidence is taken to halve the doubt.
     assumed = 1 - F.pow(F.lit(0.5), F.array_size("evidence"))
-    confidence = (F.count_if(right) + 2 * assumed) / (F.count(right) + 2)
-    return proposals.groupBy(*_PATTERN).agg(confidence.alias("confidence"))
+    reliability = (F.count_if(right) + 2 * assumed) / (weight + 2)
+    return proposals.groupBy(*_PATTERN).agg(reliability.alias("reliability"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
@@ -119,8 +136,10 @@ def _phone_clues(rows: DataFrame, owner: str) -> DataFrame:
         word = F.try_element_at("words", F.lit(index))
         return F.when(word.isNotNull(), F.xxhash64("phone", word))
 
-    kinds = F.lit(["phone", "phone_and_first_name", "phone_and_last_name"])
-    by_kind = F.map_from_arrays(kinds, F.array(F.xxhash64("phone"), with_word(1), with_word(-1)))
+    kinds = F.lit(["phone", "phone_and_first_name", "phone_and_last_name", "phone_and_name"])
+    with_name = F.when(F.array_size("words") > 1, F.xxhash64("phone", "words"))
+    clues = F.array(F.xxhash64("phone"), with_word(1), with_word(-1), with_name)
+    by_kind = F.map_from_arrays(kinds, clues)
     return (
         rows.withColumn("phone", national_number("phone"))
         .select(owner, F.explode(by_kind).alias("kind", "clue"))

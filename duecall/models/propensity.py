@@ -6,7 +6,7 @@ scores with the model as read back.
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duecall.functions.arrays import or_empty
@@ -20,6 +20,7 @@ from duecall.models.features import (
     overall_reach_rate,
     phone_counts,
     phone_features,
+    record_features,
 )
 from duecall.operators.calls import identified_calls
 from duecall.operators.debts import as_debtors, is_agreement
@@ -30,9 +31,6 @@ from duecall.session import materialize, output_folder
 from duecall.sources.stored import StoredTable
 from duecall.sources.tables import Source, Tables
 
-# How many periods before the test period supply the examples for the reach model.
-_TRAINING_PERIODS = 3
-
 
 def reach_propensity(
     spark: SparkSession,
@@ -43,7 +41,7 @@ def reach_propensity(
 ) -> DataFrame:
     """Learn who is likely to be reached when called, and score the people called most recently.
 
-    The ``period_days`` before the as-of day are the test period. The model learns on the periods
+    The ``period_days`` before the as-of day are the test period. The model learns on all periods
     before it to tell, from earlier calls and the stored phones, whether a person who is called
     in a period is reached in it. Nothing from the test period on influences a score.
     """
@@ -54,10 +52,10 @@ def reach_propensity(
         calls.select("tax_id", "reached", F.floor((days_back - 1) / period_days).alias("period"))
     )
     period = F.col("period")
-    earlier = calls.where(period > 0)
-    later_periods = F.sequence(F.lit(0).cast("long"), F.least(period - 1, F.lit(_TRAINING_PERIODS)))
-    known_by_period = earlier.withColumn("period", F.explode(later_periods))
-    history = call_features(known_by_period, overall_reach_rate(earlier), "period")
+    oldest_first = Window.partitionBy("tax_id").orderBy(period.desc())
+    before = oldest_first.rowsBetween(Window.unboundedPreceding, -1)
+    usual = overall_reach_rate(calls.where(period > 0))
+    history = record_features(F.sum("reaches").over(before), F.sum("calls").over(before), usual)
     phones = (
         as_debtors(tables.persons)
         .join(phone_counts(tables.phones), "debtor_id")
@@ -65,10 +63,9 @@ def reach_propensity(
         .agg(F.max("phone_count").alias("phone_count"))
     )
     examples = (
-        calls.where(period <= _TRAINING_PERIODS)
-        .groupBy("tax_id", "period")
-        .agg(F.bool_or("reached").alias("was_reached"))
-        .join(history, ["tax_id", "period"], "left")
+        calls.groupBy("tax_id", "period")
+        .agg(F.count("*").alias("calls"), F.count_if("reached").alias("reaches"))
+        .select("tax_id", "period", (F.col("reaches") > 0).alias("was_reached"), *history)
         .join(phones, "tax_id", "left")
         .withColumns({**phone_features(), "company": is_company("tax_id").cast("int")})
     )
