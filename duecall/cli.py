@@ -9,6 +9,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -34,22 +35,29 @@ _CONVERTERS = {
 
 
 def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of the job packages that take a session first."""
+    """Every job of the job packages by name."""
     found = {}
     for package in (plans, streaming, models):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(pkgutil.resolve_name(entry.name), inspect.isfunction)
-            for name, function in functions:
-                is_public = function.__module__ == entry.name and not name.startswith("_")
-                if is_public and list(inspect.signature(function).parameters)[:1] == ["spark"]:
-                    found[name] = function
+            found |= jobs_in(pkgutil.resolve_name(entry.name))
     return dict(sorted(found.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, then save or show its result."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that ``module`` defines and that take a session first."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:1] == ["spark"]
+    }
+
+
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
+    """Run the job that ``arguments`` name among those ``offered``; save or show its result."""
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(message)s")
-    options = _parser().parse_args(arguments)
+    options = _parser(offered or jobs()).parse_args(arguments)
     names = list(inspect.signature(options.job).parameters)[1:]
     values = {name: _value(name, options) for name in names}
     result = options.job(build_session(options.master), **values)
@@ -59,10 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("duecall", description="Call lists for debt collection.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -86,8 +94,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             add(flag, type=Path, metavar="FILE", help="JSON object of the rules to change")
         case "output_dir":
             add(flag, required=True, help="folder for the job's files and tables")
-        case "dialer":
-            add(flag, required=True, metavar="MODULE:NAME", help="an importable Dialer")
+        case "dialer" | "resend_dialer":
+            required = parameter.default is parameter.empty
+            add(flag, required=required, metavar="MODULE:NAME", help="an importable Dialer")
         case "database":
             add(flag, required=True, help="PREFIX of its variables, or MODULE:NAME of a Database")
         case "pace":
@@ -117,8 +126,8 @@ def _value(name: str, options: argparse.Namespace) -> object:
             stated = json.loads(options.rules.read_text()) if options.rules else {}
             changes = {k: tuple(v) if isinstance(v, list) else v for k, v in stated.items()}
             return Rules(as_of=options.as_of or datetime.now(), **changes)
-        case "dialer":
-            return pkgutil.resolve_name(options.dialer)
+        case "dialer" | "resend_dialer" if getattr(options, name):
+            return pkgutil.resolve_name(getattr(options, name))
         case "database":
             return _database(options.database)
         case "pace":

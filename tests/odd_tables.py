@@ -93,6 +93,17 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     def recently() -> datetime:
         return moment(timedelta(minutes=10), -90, -55)
 
+    def dialer_call() -> tuple:
+        dialed = pick([recently(), moment(timedelta(hours=6), -12, 1)])
+        phone = pick(["11", "21", "(11) ", "5511"]) + (skewed(NUMBERS[:20] + NUMBERS[60:]) or "")
+        outcome = pick(["invalid_number"] * 9 + ["no_answer"] * 4 + ["answered", "ANSWERED", None])
+        rung = skewed([*list_ids, 7, 8]), pick(external_ids)
+        return dialed, *rung, pick([phone] * 9 + [None]), outcome
+
+    def booking() -> tuple:
+        shift = pick([moment(timedelta(hours=6), -8, 8)] * 9 + [None])
+        return pick([1, 2, 3, None]), shift, pick([5, 40, 0, -3, None])
+
     def csv_file() -> tuple:
         colmap = {"name": "Nome", "document": "Doc", "email": "Absent", "external_id": None}
         colmap = pick([None, colmap | {"phones": pick([["F2", "F1", "Absent", None], None])}])
@@ -155,6 +166,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "mailing_files": numbered(40, csv_file),
         "campaign_pages": numbered(80, lambda: (recently(), page())),
         "responses": with_copies(numbered(500, response)),
+        "dialer_calls": with_copies(numbered(600, dialer_call)),
+        "dialer_capacity": numbered(40, booking),
     }
     return {
         name: [dict(zip(SCHEMAS[name], row, strict=True)) for row in rows]

@@ -9,6 +9,7 @@ import pytest
 
 from duecall.models import propensity, timing
 from duecall.models.linkage import link_contacts_to_debtors
+from duecall.models.numbers import best_phone_order
 from duecall.models.segments import MEASURES, Segmentation, debtor_segments
 from duecall.models.weights import dialing_weight_plan
 from duecall.plans.debts_sql import COLLECTABLE_ENTRIES_SQL
@@ -187,6 +188,43 @@ def test_a_common_name_and_a_switchboard_identify_only_together(spark, source):
     assert dict(links.collect()) == {0: None, 1: None, 2: 50}
 
 
+def test_a_person_registered_with_and_without_a_tax_id_is_linked(spark, source):
+    tables = source(
+        persons=[(1, "Ana Lima", None), (2, "Ana Lima", "12345678901"), (3, "Rui Melo", None)],
+        phones=[(n, "11", "30000002", 1, 0) for n in (1, 2)],
+        contacts=[{"contact_id": 1, "name": "Ana Lima", "phones": ["1130000002"]}],
+    )
+    link = link_contacts_to_debtors(spark, tables).first()
+    assert link[1:4] == (2, "12345678901", pytest.approx(0.5, abs=0.01))
+
+
+def test_numbers_are_ordered_by_what_earlier_calls_teach(spark, medium_source, source, out):
+    rows = best_phone_order(spark, medium_source, output_dir=out).collect()
+    held = {(row[0], row[4]) for row in run_sql(medium_source, RANKED_PHONES_SQL)[1] if row[4]}
+    assert bag(row[:2] for row in rows) == bag(held)
+    places = Counter()
+    for row in sorted(rows, key=lambda row: (-row.score, row.phone)):
+        places[row.person_id] += 1
+        assert row.dial_no == places[row.person_id]
+
+    scores, calls = {row.phone: row.score for row in rows}, read_table(medium_source, "dialer_calls")
+    later = {c["call_id"]: c for c in calls if c["dialed_ts"] >= at("2024-01-24")}
+    tested = [call for call in later.values() if call["phone"] in scores]
+    answered = np.array([call["outcome"] == "answered" for call in tested])
+    chances = np.array([scores[call["phone"]] for call in tested])
+    area = (np.sign(chances[answered][:, None] - chances[~answered]).mean() + 1) / 2
+    assert StoredTable(spark, f"{out}/best_phone_order/quality").read().first().roc_auc == (
+        pytest.approx(area)
+    )
+    assert area >= 0.6 and chances.mean() == pytest.approx(answered.mean(), abs=0.04)
+
+    earlier = [call for call in calls if call["call_id"] not in later]
+    blind = source(phones=read_table(medium_source, "phones"), dialer_calls=earlier)
+    assert dict(best_phone_order(spark, blind).select("phone", "score").collect()) == (
+        pytest.approx(scores, abs=1e-6)
+    )
+
+
 def test_the_best_passes_get_the_calls(spark, source):
     def tax_id(mailing_id, number):
         return f"{mailing_id}23456789{number:02d}"
