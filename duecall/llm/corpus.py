@@ -1,11 +1,11 @@
-"""Selecting the texts of a corpus, and dealing rows into groups that fit a task."""
+"""Reading the texts of a corpus, and dealing rows into groups that fit a task."""
 
 import math
 from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.operators.joins import lookup
@@ -14,6 +14,11 @@ from duecall.session import prepare, shuffle_partitions
 CHUNK_BYTES = 16 * 2**20
 
 
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The table ``<name>.parquet`` in the folder ``source``."""
+    return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
+
+
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, ``text`` and ``more`` of the rows that have an id; a null text becomes empty.
 

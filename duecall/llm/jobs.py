@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecall.llm.corpus import read_table
 from duecall.llm.decontamination import benchmark_matches
 from duecall.llm.embedding_duplicates import embedding_duplicates
 from duecall.llm.html_text import extract_text
@@ -28,11 +29,6 @@ SHARDS = 24
 TOXIC_FROM = 0.7
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table ``name`` in the folder ``source``."""
-    return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
-
-
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The visible text of every page: ``page_id``, ``text`` and ``n_chars``."""
     return extract_text(read_table(spark, source, "pages")).withColumn("n_chars", F.length("text"))

@@ -14,8 +14,6 @@ executor therefore leaves at worst a file that nothing refers to.
 """
 
 import io
-import os
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -26,7 +24,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +36,7 @@ from duecall.llm.token_ids import encoder_for
 from duecall.operators.ranking import with_running_sums
 from duecall.session import shuffle_partitions
 from duecall.sources.filesystem import literal_path
+from duecall.sources.task_files import address_of, locate
 
 _MAGIC = b"EFTOKEN1"
 # The magic, the bytes per id, and the first doc_id.
@@ -73,7 +71,7 @@ def write_token_files(
     spark, definition = documents.sparkSession, Path(tokenizer_file).read_text("utf-8")
     largest_id = max(end_id, *encoder_for(definition, by_word).tokenizer.get_vocab().values())
     writer = _ShardWriter(
-        _absolute(folder),
+        address_of(folder),
         spark.sparkContext.broadcast(definition),
         by_word,
         end_id,
@@ -88,7 +86,7 @@ def write_token_files(
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The shards of ``folder``, each with ``start``: the number of ids in the shards before it."""
-    shards = spark.read.schema(_MANIFEST).parquet(literal_path(f"{_absolute(folder)}/manifest"))
+    shards = spark.read.schema(_MANIFEST).parquet(literal_path(f"{address_of(folder)}/manifest"))
     summed = with_running_sums(shards, [], ["shard"], {"start": F.col("n_tokens")})
     return summed.withColumn("start", F.col("start") - F.col("n_tokens"))
 
@@ -101,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     """
     shards = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
     kind = "binary" if as_bytes else "array<int>"
-    read = partial(_read_shards, _absolute(folder), as_bytes)
+    read = partial(_read_shards, address_of(folder), as_bytes)
     return map_partitions(shards, read, f"doc_id long, start long, n_tokens long, ids {kind}")
 
 
@@ -109,7 +107,7 @@ class TokenShard:
     """Random access to the documents of one shard, as a training loader needs it."""
 
     def __init__(self, folder: str, shard: str) -> None:
-        self._files, self._path = _locate(f"{_absolute(folder)}/{shard}")
+        self._files, self._path = locate(f"{address_of(folder)}/{shard}")
         with self._files.open_input_stream(f"{self._path}.index") as stream:
             index = io.BytesIO(stream.read())
         magic, self._id_bytes, self._first_doc_id = _HEADER.unpack(index.read(_HEADER.size))
@@ -161,7 +159,7 @@ class _ShardWriter:
     def _write_shard(self, name: str, pieces: Iterator[pa.RecordBatch]) -> tuple[int, ...]:
         """Take ``pieces`` until the shard is full."""
         encoder = encoder_for(self.definition.value, self.by_word)
-        files, path = _locate(f"{self.folder}/{name}")
+        files, path = locate(f"{self.folder}/{name}")
         doc_ids, lengths, written = [], [], 0
         with files.open_output_stream(f"{path}.ids") as stream:
             for piece in pieces:
@@ -197,15 +195,3 @@ def _read_shards(
                 content = as_lists(ids, counts)
             doc_ids = shard.doc_ids(np.arange(first, end))
             yield [doc_ids, entry["start"] + bounds[:-1], counts, content]
-
-
-def _absolute(folder: str) -> str:
-    """``folder`` with a scheme, so that Spark and PyArrow take it for the same place."""
-    folder = str(folder).rstrip("/")
-    return folder if re.match(r"\w+:/", folder) else f"file:{os.path.abspath(folder)}"
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", address)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
