@@ -8,8 +8,9 @@ source tables. All but the last return rows of their input, with its columns. A
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecall.llm.corpus import read_table
 from duecall.llm.decontamination import benchmark_matches
-from duecall.llm.jobs import export_tokens, judge_toxicity, read_table
+from duecall.llm.jobs import export_tokens, judge_toxicity
 from duecall.llm.mixing import mix_sources
 from duecall.llm.near_duplicates import near_duplicate_groups
 from duecall.operators.joins import broadcast_if_small
