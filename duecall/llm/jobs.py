@@ -20,7 +20,8 @@ from duecall.llm.near_duplicates import near_duplicate_groups
 from duecall.llm.sharding import hilbert_shards, write_shards
 from duecall.llm.substrings import remove_repeats
 from duecall.llm.token_files import read_token_files, write_token_files
-from duecall.llm.toxicity import learn_lexicon, score_toxicity
+from duecall.llm.toxicity import score_toxicity
+from duecall.llm.toxicity_lexicon import learn_lexicon
 from duecall.session import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -115,23 +116,20 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 def tokenized_documents(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files, and report on each from those files."""
-    return export_tokens(read_table(spark, source, "documents"), output_dir)
+    """Write all documents as token files under ``tokens``, and report on each from those files."""
+    folder = f"{output_folder(spark, output_dir)}/tokens"
+    return export_tokens(read_table(spark, source, "documents"), folder)
 
 
-def export_tokens(
-    documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
-) -> DataFrame:
-    """Write ``documents`` as token files under ``tokens``, and read them back as a check.
+def export_tokens(documents: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``documents`` as token files into the new ``folder``, and read them back as a check.
 
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the checksum of the document's
     ids as little-endian 32-bit integers. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``.
     """
-    spark = documents.sparkSession
-    folder = f"{output_folder(spark, output_dir)}/tokens"
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(documents, folder, tokenizer, END_ID, by_word=True)
-    return read_token_files(spark, folder, as_bytes=True).select(
+    return read_token_files(documents.sparkSession, folder, as_bytes=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 

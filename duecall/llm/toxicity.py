@@ -1,41 +1,30 @@
-"""Scoring documents by their abusive clauses, and learning the terms of abuse from labels."""
+"""Scoring documents by their abusive clauses."""
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from duecall.llm.arrays import starts_run
 from duecall.llm.corpus import texts_of
-from duecall.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_slices, slices
-from duecall.llm.toxicity_grammar import CUE_WORDS, INSULTS, Attack, Cue, grammar
-from duecall.sources.scratch import scratch_tables
-
-# The weight, from 0 to 1, of each term of abuse: a lower-case word, or a stem that ends in "*".
-Lexicon = Mapping[str, float]
-
-STEM_LENGTHS = range(4, 9)
-
-# A priori: how likely a listed term and any other term are abusive, and what share of the
-# documents with an abusive term is toxic. That share counts as much as ten labelled documents.
-_LISTED_PRIOR, _UNLISTED_PRIOR = 0.9, 0.001
-_PRECISION, _PRECISION_DOCUMENTS = 0.97, 10
-_LEAST_WEIGHT = 0.05
-_LONGEST_TERM = 40
-
-DEFAULT_LEXICON: Lexicon = dict.fromkeys(INSULTS, _LISTED_PRIOR * _PRECISION)
-
+from duecall.llm.tasks import Columns, map_slices
+from duecall.llm.toxicity_grammar import CUE_WORDS, Attack, Cue, grammar
+from duecall.llm.toxicity_lexicon import DEFAULT_LEXICON, Lexicon, terms_for
+
+# Lighter terms only serve to exempt a word from its stem.
+_LEAST_WEIGHT = 0.01
+# No term is so certain that its context could not excuse it.
+_GREATEST_WEIGHT = 0.99
+_EXCERPT_REACH = 200
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 # A quotation stays in the clause that holds it.
 _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]++|["“„«][^"“”»\n]{0,400}+["“”»]|["“„«])++')
 _TOKEN = re.compile(r'[^\W_]+|[,:"“”„«»]')
 _SCORES = (
-    "doc_id long, score double, clauses array<struct<clause: string, word: string, weight: double, "
+    "doc_id long, score double, clauses array<struct<clause: string, word: string, chance: double, "
     "kind: string, target: string, negated: boolean, reported: boolean>>"
 )
 
@@ -43,155 +32,47 @@ _SCORES = (
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Run the grammar over every clause of every whole text. Nothing is shuffled.
 
-    Returns one row per input row: ``doc_id``, a ``score`` from 0 to 1, and the matched ``clauses``
-    with the weight and reading of each one's best path. Of clauses that turn on the same word the
-    heaviest counts, and these add up as independent chances.
+    Returns one row per input row: ``doc_id``, a ``score`` from 0 to 1, and the matched ``clauses``,
+    each as an excerpt with the reading and chance of its best path. Of matches that turn on the
+    same word the heaviest counts, and these add up as independent chances.
 
     A text without a match, also a null or empty one, scores 0. Rows without an id are left out.
     """
-    triggers = [*lexicon, *CUE_WORDS[Cue.HARM].split()]
+    triggers = [term for term, weight in lexicon.items() if weight >= _LEAST_WEIGHT]
+    triggers += CUE_WORDS[Cue.HARM].split()
     # Every accepted path reads one of these, so text without any need not be parsed.
     trigger = "|".join(re.escape(term.removesuffix("*")) for term in sorted(triggers))
 
     def score(batch: pa.RecordBatch) -> Columns:
-        texts, found = pc.utf8_lower(batch["text"]), [[]] * len(batch)
+        texts, heaviest = pc.utf8_lower(batch["text"]), [{} for _ in range(len(batch))]
         suspects = np.flatnonzero(pc.match_substring_regex(texts, trigger))
         split = [_CLAUSE.findall(text) for text in texts.take(suspects).to_pylist()]
         clauses = pa.array(split, pa.list_(pa.string()))
         wanted = pc.match_substring_regex(clauses.flatten(), trigger)
         owners = suspects[clauses.value_parent_indices().filter(wanted).to_numpy()]
-        heaviest = {}
         for owner, clause in zip(owners.tolist(), clauses.flatten().filter(wanted).to_pylist()):
-            if match := _best_reading(clause, lexicon):
-                rival = heaviest.setdefault(owner, {}).setdefault(match["word"], match)
-                heaviest[owner][match["word"]] = max(rival, match, key=lambda m: m["weight"])
-        for owner, by_word in heaviest.items():
-            found[owner] = list(by_word.values())
-        scores = [1.0 - math.prod(1 - match["weight"] for match in matches) for matches in found]
+            for attack in _attacks(clause, lexicon):
+                if attack["chance"] > heaviest[owner].setdefault(attack["word"], attack)["chance"]:
+                    heaviest[owner][attack["word"]] = attack
+        found = [list(by_word.values()) for by_word in heaviest]
+        scores = [1.0 - math.prod(1 - attack["chance"] for attack in own) for own in found]
         return [batch["doc_id"], scores, found]
 
     return map_slices(texts_of(documents), score, _SCORES)
 
 
-def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_terms: int = 20_000
-) -> Lexicon:
-    """Weigh the listed terms of abuse, and find more, from ``labels`` (``doc_id``, ``toxic``).
-
-    A word or stem weighs its posterior chance of being abusive, times the smoothed share of toxic
-    documents among those that have it. An unlisted term is taken up only if it is the strongest
-    evidence in some toxic document, so the harmless words of a much-copied one stay out.
-
-    Null labels are ignored, and of several for one document the highest counts. Unless both
-    classes occur, the result is :data:`DEFAULT_LEXICON`.
-
-    Args:
-        max_examples: The most labelled documents to learn from, chosen by a hash of their id.
-        max_terms: The most terms, strongest first, that are considered for the lexicon.
-    """
-    sample = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
-    with scratch_tables(documents.sparkSession) as store:
-        examples = texts_of(documents).join(F.broadcast(store(sample)), "doc_id")
-        total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        if toxic in (0, total):
-            return DEFAULT_LEXICON
-        terms = _weighed(_term_counts(examples), toxic / total)
-        is_listed = F.col("term").isin(INSULTS)
-        ranked = (
-            terms.where(is_listed | ((F.col("weight") >= _LEAST_WEIGHT) & (F.col("toxic") > 1)))
-            .orderBy(is_listed.desc(), F.desc("log_odds"), F.length("term"), "term")
-            .limit(len(INSULTS) + max_terms)
-        )
-        weights = {row.term: row.weight for row in ranked.collect()}
-        candidates = [term for term, weight in weights.items() if weight >= _LEAST_WEIGHT]
-        needed = _strongest_terms(examples.where("toxic"), candidates).union(INSULTS)
-    lexicon = {**DEFAULT_LEXICON, **weights}
-    return {term: lexicon[term] for term in sorted(needed) if lexicon[term] >= _LEAST_WEIGHT}
-
-
-def _best_reading(clause: str, lexicon: Lexicon) -> dict | None:
-    """The heaviest attack that the grammar finds in ``clause``."""
-    tokens, lattice = _TOKEN.findall(clause), []
-    for token in tokens:
-        readings = {_CUES.get(token, Cue.WORD): 1.0}
-        terms = [token, *(f"{token[:length]}*" for length in STEM_LENGTHS if length <= len(token))]
-        if known := lexicon.keys() & terms:
-            readings[Cue.INSULT] = max(map(lexicon.get, known))
+def _attacks(clause: str, lexicon: Lexicon) -> Iterator[dict]:
+    """The heaviest reading of each word of ``clause`` that the grammar can take for an attack."""
+    tokens, lattice = list(_TOKEN.finditer(clause)), []
+    for word in map(re.Match.group, tokens):
+        readings = {_CUES.get(word, Cue.WORD): 1.0}
+        abuse = next((lexicon[term] for term in terms_for(word) if term in lexicon), 0)
+        if abuse >= _LEAST_WEIGHT:
+            readings[Cue.INSULT] = -math.log1p(-min(abuse, _GREATEST_WEIGHT))
         lattice.append(readings)
-    weight, outputs = grammar().best_path(lattice)
-    for token, output in zip(tokens, outputs):
-        if isinstance(output, Attack):
-            return {"clause": clause.strip(), "word": token, "weight": weight, **output._asdict()}
-    return None
-
-
-def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For words and for each length of stem: the terms, and each distinct text and term number."""
-    words = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pN]+")
-    owners = words.value_parent_indices().to_numpy()
-    coded = words.flatten().dictionary_encode()
-    owners, numbers = _distinct_pairs(owners, coded.indices.to_numpy())
-    lengths = pc.utf8_length(coded.dictionary).to_numpy()[numbers]
-    fits = (lengths > 0) & (lengths <= _LONGEST_TERM)
-    yield coded.dictionary, owners[fits], numbers[fits]
-    for length in STEM_LENGTHS:
-        heads = pc.utf8_slice_codeunits(coded.dictionary, 0, length).dictionary_encode()
-        stems, fits = pc.binary_join_element_wise(heads.dictionary, "*", ""), lengths >= length
-        yield stems, *_distinct_pairs(owners[fits], heads.indices.to_numpy()[numbers[fits]])
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[starts_run(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each ``term`` occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for piece in (piece for batch in batches for piece in slices(batch, limit=4 * SLICE_BYTES)):
-            is_toxic = np.array(piece["toxic"])
-            for terms, owners, numbers in _terms(piece["text"]):
-                classes = (numbers[is_toxic[owners]], numbers[~is_toxic[owners]])
-                yield [terms, *(np.bincount(found, minlength=len(terms)) for found in classes)]
-
-    return (
-        map_partitions(examples, count, "term string, toxic long, clean long")
-        .where("toxic + clean > 0")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-
-
-def _weighed(counts: DataFrame, base_rate: float) -> DataFrame:
-    """Add the ``log_odds`` that a term is abusive rather than neutral, and its ``weight``."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    prior = F.when(F.col("term").isin(INSULTS), _LISTED_PRIOR).otherwise(_UNLISTED_PRIOR)
-    log_odds = (
-        F.log(prior / (1 - prior))
-        + toxic * math.log(_PRECISION / base_rate)
-        + clean * math.log((1 - _PRECISION) / (1 - base_rate))
-    )
-    precision = (toxic + _PRECISION * _PRECISION_DOCUMENTS) / (toxic + clean + _PRECISION_DOCUMENTS)
-    return counts.withColumns({"log_odds": log_odds, "weight": precision / (1 + F.exp(-log_odds))})
-
-
-def _strongest_terms(examples: DataFrame, ranked: list[str]) -> set[str]:
-    """Those of the ``ranked`` terms that are the first of them in at least one example."""
-
-    def strongest(batch: pa.RecordBatch) -> Columns:
-        best, ranking = np.full(len(batch), len(ranked)), pa.array(ranked, pa.string())
-        for terms, owners, numbers in _terms(batch["text"]):
-            ranks = pc.index_in(terms, ranking).fill_null(len(ranked)).to_numpy().astype(np.int64)
-            np.minimum.at(best, owners, ranks[numbers])
-        return [best[best < len(ranked)]]
-
-    winners = map_slices(examples, strongest, "rank long").distinct()
-    return {ranked[row.rank] for row in winners.collect()}
+    for token, outputs in zip(tokens, grammar().best_outputs(lattice)):
+        if attacks := [output for output in outputs if isinstance(output, Attack)]:
+            best = max(attacks, key=outputs.get)
+            excerpt = clause[max(token.start() - _EXCERPT_REACH, 0) : token.end() + _EXCERPT_REACH]
+            chance = -math.expm1(-outputs[best])
+            yield {"clause": excerpt.strip(), "word": token[0], "chance": chance, **best._asdict()}

@@ -2,8 +2,10 @@
 
 The machine reads the word classes of a clause and rewrites exactly one word as an
 :class:`Attack`. The insult and threat transducers propose that word. The target, negation and
-reported-speech transducers each note what they see around it, and weigh it accordingly. Where a
-state counts down, it says for how many more words a cue stays in force.
+reported-speech transducers each note what they see around it, and weigh it accordingly. A path of
+weight ``w`` stands for the chance ``1 - exp(-w)`` that the clause is toxic.
+
+Where a state counts down, it says for how many more words a cue stays in force.
 """
 
 from collections.abc import Iterator
@@ -39,14 +41,7 @@ class Attack(NamedTuple):
     reported: bool = False
 
 
-# Common English terms of abuse. Labelled documents reweigh them and add those of other languages.
-INSULTS = (
-    "asshole bastard bitch clown coward cretin dickhead disgusting dumb dumbass fool freak idiot "
-    "idiots imbecile jerk loser losers moron morons pathetic scum scumbag slut stupid trash vermin "
-    "whore worthless"
-).split()
-
-# The other word classes; where there are four lines, in English, German, French and Spanish.
+# The words of each class; where there are four lines, in English, German, French and Spanish.
 CUE_WORDS = {
     Cue.HARM: (
         "behead choke hurt kill lynch murder punch rape shoot slaughter stab strangle torture "
@@ -90,13 +85,13 @@ CUE_WORDS = {
 }
 
 _REACH = 4
-_WITHOUT_INTENT = 0.8
-_NEGATED = 0.15
-_REPORTED = 0.4
+_WITHOUT_INTENT = 0.5
+_NEGATED = 0.08
+_REPORTED = 0.2
 # By kind of attack and its target. Violent verbs without a victim are mostly harmless.
 _AIM_WEIGHTS = {
-    "insult": {Cue.ADDRESSEE: 1.0, Cue.OTHERS: 0.95, None: 0.85, Cue.SPEAKER: 0.4},
-    "threat": {Cue.ADDRESSEE: 0.95, Cue.OTHERS: 0.85, None: 0.05, Cue.SPEAKER: 0.3},
+    "insult": {Cue.ADDRESSEE: 1.5, Cue.OTHERS: 1.25, None: 1.0, Cue.SPEAKER: 0.2},
+    "threat": {Cue.ADDRESSEE: 3.0, Cue.OTHERS: 2.0, None: 0.05, Cue.SPEAKER: 0.3},
 }
 _PERSONS = (Cue.ADDRESSEE, Cue.OTHERS, Cue.SPEAKER)
 

@@ -3,7 +3,7 @@
 Weights multiply along a path, and the heaviest path counts (the Viterbi semiring).
 """
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -50,25 +50,31 @@ class Transducer:
 
         return Transducer(0, arcs, accepts)
 
-    def best_path(self, lattice: Iterable[Mapping[Hashable, float]]) -> tuple[float, list]:
-        """The weight and output of the heaviest accepted path; 0 and nothing if there is none.
+    def best_outputs(self, lattice: Sequence[Mapping[Hashable, float]]) -> list[dict]:
+        """Per position: each symbol that an accepted path writes there, and the best such weight.
 
-        Each position of ``lattice`` offers some symbols, each with a weight of its own.
+        Each position of ``lattice`` offers some symbols, each with a weight of its own. One pass
+        forwards and one backwards serve all positions.
         """
-        paths = {self.start: (1.0, None)}
+        reached = [{self.start: 1.0}]
         for readings in lattice:
-            longer = {}
-            for state, (weight, trail) in paths.items():
-                for symbol, own_weight in readings.items():
-                    for output, target, arc_weight in self.arcs(state, symbol):
-                        total = weight * own_weight * arc_weight
-                        if target not in longer or total > longer[target][0]:
-                            longer[target] = total, (output, trail)
-            paths = longer
-        accepted = (path for state, path in paths.items() if self.accepts(state))
-        weight, trail = max(accepted, key=lambda path: path[0], default=(0.0, None))
-        outputs = []
-        while trail:
-            output, trail = trail
-            outputs.append(output)
-        return weight, outputs[::-1]
+            onward = {}
+            for state, _, target, weight in self._steps(reached[-1], readings):
+                onward[target] = max(onward.get(target, 0), reached[-1][state] * weight)
+            reached.append(onward)
+        to_end, outputs = dict.fromkeys(filter(self.accepts, reached.pop()), 1.0), []
+        for readings, from_start in zip(reversed(lattice), reversed(reached)):
+            earlier, written = {}, {}
+            for state, output, target, weight in self._steps(from_start, readings):
+                if rest := weight * to_end.get(target, 0):
+                    earlier[state] = max(earlier.get(state, 0), rest)
+                    written[output] = max(written.get(output, 0), from_start[state] * rest)
+            to_end = earlier
+            outputs.append(written)
+        return outputs[::-1]
+
+    def _steps(self, states: Iterable, readings: Mapping[Hashable, float]) -> Iterator[tuple]:
+        for state in states:
+            for symbol, own_weight in readings.items():
+                for output, target, weight in self.arcs(state, symbol):
+                    yield state, output, target, own_weight * weight

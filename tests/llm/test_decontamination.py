@@ -70,7 +70,8 @@ def test_odd_rows(spark):
 def test_a_match_does_not_reach_into_the_next_document(spark):
     words = prose(random.Random(0), 20)
     halves = documents_of(spark, [(1, " ".join(words[:10])), (2, " ".join(words[10:]))])
-    assert benchmark_matches(halves.coalesce(1), benchmark_of(spark, [(1, " ".join(words))])).isEmpty()
+    benchmark = benchmark_of(spark, [(1, " ".join(words))])
+    assert benchmark_matches(halves.coalesce(1), benchmark).isEmpty()
 
 
 def test_the_job_flags_the_sample_documents_that_hold_an_item(spark, medium_source):

@@ -95,4 +95,5 @@ def test_odd_rows(spark):
 def test_sample_pages_show_no_markup_and_need_no_shuffle(spark, small_source):
     result = jobs.page_texts(spark, small_source)
     assert "Exchange" not in final_plan(result)
-    assert all(row.text and not re.search(r"</p>|margin:|track\(", row.text) for row in result.collect())
+    for row in result.collect():
+        assert row.text and not re.search(r"</p>|margin:|track\(", row.text)

@@ -45,13 +45,14 @@ def unigram_columns(texts, training):
     tokens = {doc_id: [*ascii_words(text, lower=True), None] for doc_id, text in texts}
     counts = Counter(token for doc_id in tokens if training(doc_id) for token in tokens[doc_id])
     total = counts.total()
+    smoothed_total = total + len(counts) + 1
     return {
         doc_id: (
             not training(doc_id),
             len(own),
             sum(token in counts for token in own),
             total,
-            pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)),
+            pytest.approx(sum(math.log10((counts[t] + 1) / smoothed_total) for t in own)),
         )
         for doc_id, own in tokens.items()
     }

@@ -34,7 +34,7 @@ def brute_force(rows, percent):
         and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
     ]
     groups = smallest_reachable(sets, links)
-    return [(doc_id, len(sets[doc_id]), groups[doc_id], groups[doc_id] == doc_id) for doc_id in sets]
+    return [(n, len(sets[n]), root, root == n) for n, root in groups.items()]
 
 
 def corpus():

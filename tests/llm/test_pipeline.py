@@ -21,7 +21,8 @@ def folder(spark, tmp_path):
     texts[COPY], texts[NEAR_COPY] = texts[1], edited(rng, texts[2], 2)
     texts[LEAK] = prose(rng, 50) + edited(rng, item, 2)
     rows = [(n, " ".join(w), "en", "hot" if n % 4 else f"s{n % 12}", 0) for n, w in texts.items()]
-    rows += [(2000, None, None, "hot", None), (2001, "", "en", "hot", 0), (None, "x", "en", "hot", 1)]
+    rows += [(2000, None, None, "hot", None), (2001, "", "en", "hot", 0)]
+    rows.append((None, "x", "en", "hot", 1))
     tables = {
         "documents": with_clashing(small_table(spark, rows, DOCUMENTS)),
         "labels": small_table(spark, [(0, 0)], "doc_id long, toxic int"),
@@ -42,7 +43,8 @@ def test_each_stage_removes_just_its_own_cases(spark, folder, monkeypatch):
 
         return run
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, watched(s)) for n, s in corpus_pipeline.STAGES])
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     written = corpus_pipeline.run(spark, folder).collect()
     columns, (raw, polite, distinct, clean, mixed) = zip(*inputs)
     assert all(names == columns[0] for names in columns)
@@ -50,7 +52,7 @@ def test_each_stage_removes_just_its_own_cases(spark, folder, monkeypatch):
     assert polite.keys() - distinct.keys() == {COPY, NEAR_COPY}
     assert distinct.keys() - clean.keys() == {LEAK}
     assert list(mixed.values()).count("hot") / len(mixed) == pytest.approx(0.5, abs=0.03)
-    stored = read_token_files(spark, written[0].output_dir).collect()
+    stored = read_token_files(spark, written[0].token_dir).collect()
     assert {row.doc_id for row in written} == {row.doc_id for row in stored} == mixed.keys()
 
 

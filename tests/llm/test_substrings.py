@@ -52,8 +52,8 @@ def test_equals_a_search_through_all_windows(spark, window):
 
 
 def test_odd_rows_and_spacing(spark):
-    rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, " x\n\ny a b c\tz "), (2, ""), (3, None)]
-    documents = documents_of(spark, rows)
+    rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, " x\n\ny a b c\tz "), (2, "")]
+    documents = documents_of(spark, [*rows, (3, None)])
     assert bag(remove_repeats(documents, 3)) == bag(
         [(1, "a b c", 3, 0, [])] * 2
         + [(2, "x\n\ny\tz", 6, 3, [(2, 5)]), (2, "", 0, 0, []), (3, "", 0, 0, [])]
@@ -68,7 +68,8 @@ def test_a_bucket_is_settled_in_pieces(monkeypatch):
         for doc_id in (5, 9, 3, 8, 1, 4, 6)
     )
     reports = substrings._Search(20, 13, 2).repeats(batches, with_first=False)
-    assert sorted(n for _, ids, _ in reports for n in ids.flatten().to_pylist()) == [3, 4, 5, 6, 8, 9]
+    later = sorted(doc_id for _, ids, _ in reports for doc_id in ids.flatten().to_pylist())
+    assert later == [3, 4, 5, 6, 8, 9]
 
 
 def test_the_job_matches_its_sql_and_shuffles_the_texts_once(spark, small_source):

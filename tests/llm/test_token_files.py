@@ -67,7 +67,8 @@ def test_full_shards_roll_over_and_can_be_read_at_random(spark, out, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rng = random.Random(0)
     rows = [(doc_id, " ".join(prose(rng, 30))) for doc_id in rng.sample(range(10**6), 200)]
-    manifest = write_token_files(documents_of(spark, rows), str(out), tokenizer_file(), 1, True, 3000)
+    documents = documents_of(spark, rows)
+    manifest = write_token_files(documents, str(out), tokenizer_file(), 1, ids_per_shard=3000)
     # What a lost executor may leave behind.
     (out / "00000000-000000-unfinished.ids").write_bytes(b"half")
     expected = encoded(rows)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecall.llm import jobs
-from duecall.llm.toxicity import DEFAULT_LEXICON, learn_lexicon, score_toxicity
+from duecall.llm.toxicity import score_toxicity
+from duecall.llm.toxicity_lexicon import DEFAULT_LEXICON, learn_lexicon
 from duecall.llm.transducers import Arc, Transducer
 from duecall.session import small_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, prose, with_clashing
@@ -36,7 +37,7 @@ def labels_of(spark, rows):
     return with_clashing(small_table(spark, list(rows), "doc_id long, toxic int"))
 
 
-def test_composition_finds_the_best_path_of_the_cascade():
+def test_composition_finds_the_best_paths_of_the_cascade():
     def choose(state, letter):
         return [Arc(letter, state, 0.6), Arc(letter.upper(), state, 0.4)]
 
@@ -44,13 +45,15 @@ def test_composition_finds_the_best_path_of_the_cascade():
         return [Arc(2 * letter, capitals + letter.isupper(), 0.5 if letter == "A" else 1.0)]
 
     cascade = Transducer(0, choose).compose(Transducer(0, one_capital, lambda state: state == 1))
-    assert cascade.best_path([{"a": 1.0}, {"b": 0.5}]) == (pytest.approx(0.12), ["aa", "BB"])
-    assert cascade.best_path([]) == (0.0, [])
+    expected = [{"aa": 0.12, "AA": 0.06}, {"bb": 0.06, "BB": 0.12}]
+    assert cascade.best_outputs([{"a": 1.0}, {"b": 0.5}]) == list(map(pytest.approx, expected))
+    assert cascade.best_outputs([{"1": 1.0}]) == [{}]
 
 
 def test_clauses_are_read_in_context(spark):
     scored = sorted(score_toxicity(documents_of(spark, enumerate(READINGS))).collect())
-    found = [(*row.clauses[0][3:], row.score >= jobs.TOXIC_FROM) for row in scored]
+    worst = (max(row.clauses, key=lambda clause: clause.chance) for row in scored)
+    found = [(*clause[3:], row.score >= jobs.TOXIC_FROM) for clause, row in zip(worst, scored)]
     assert dict(zip(READINGS, found)) == READINGS
 
 
@@ -58,7 +61,7 @@ def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (7, "skill of a scumble"), (None, "you idiot")]
     rows += [(8, "fine words. " * 300_000 + "You idiot"), (9, "you idiot"), (9, "you idiot")]
     documents, weight = documents_of(spark, rows), DEFAULT_LEXICON["idiot"]
-    expected = [(n, weight * (n > 7)) for n, _ in rows if n is not None]
+    expected = [(n, (1 - (1 - weight) ** 1.5) * (n > 7)) for n, _ in rows if n is not None]
     assert bag(score_toxicity(documents).drop("clauses")) == bag(expected)
     assert score_toxicity(documents.limit(0)).isEmpty()
     assert learn_lexicon(documents, labels_of(spark, [])) == DEFAULT_LEXICON
@@ -69,12 +72,15 @@ def test_odd_rows(spark):
 def test_labels_teach_new_stems_and_unteach_listed_words(spark):
     rng = random.Random(0)
     copied = " ".join(f"rare{number}" for number in range(50))
-    clean = [" ".join([*prose(rng, 50), "trash"]) for _ in range(300)]
+    clean = [" ".join([*prose(rng, 50), "trash" if n > 4 else "grubnikful"]) for n in range(300)]
     toxic = [" ".join([*prose(rng, 50), f"grubnik{number}"]) for number in range(20)]
     texts = clean + toxic + [f"{copied} grubniks"] * 20
     labels = labels_of(spark, ((n, int(n >= 300)) for n in range(len(texts))))
     lexicon = learn_lexicon(documents_of(spark, enumerate(texts)), labels)
-    assert lexicon.keys() ^ DEFAULT_LEXICON.keys() == {"grub*", "trash"}
+    assert lexicon.keys() - DEFAULT_LEXICON.keys() == {"grub*", "grubnikful"}
+    unseen = documents_of(spark, enumerate(["grubnikette", "grubnikful", "trash", copied]))
+    scores = sorted(score_toxicity(unseen, lexicon).collect())
+    assert [row.score >= jobs.TOXIC_FROM for row in scores] == [True, False, False, False]
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_source):
@@ -82,8 +88,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_source)
     scores = jobs.toxicity_scores(spark, medium_source).cache()
     judged = scores.where("held_out").join(labels, "doc_id").collect()
     assert sum(row.predicted == row.toxic for row in judged) >= 0.93 * len(judged)
-    flipped = labels.join(scores, "doc_id").select(
-        "doc_id", F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic")).alias("toxic")
-    )
+    lie = F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    flipped = labels.join(scores, "doc_id").select("doc_id", lie.alias("toxic"))
     assert bag(jobs.judge_toxicity(documents.select("doc_id", "text"), flipped)) == bag(scores)
     scores.unpersist()
