@@ -40,9 +40,9 @@ def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files in the shared folder, and return each document's place in them."""
+    """Write token files into a new shared ``token_dir``; return each document's place in them."""
     folder = output_folder(spark, None)
-    return export_tokens(docs, folder).withColumn("output_dir", F.lit(folder))
+    return export_tokens(docs, folder).withColumn("token_dir", F.lit(folder))
 
 
 STAGES = [
