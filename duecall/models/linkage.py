@@ -22,9 +22,9 @@ def link_contacts_to_debtors(
     Contacts and persons are both broken into clues: the name, the name less any one word (which
     absorbs a typo, or a word added or left out), each number, and each number with the first, the
     last or the whole name. Registrations with one tax id are one candidate, shown by the smallest
-    ``person_id``. Every clue counts, at one over the number of candidates who have it, and points to
-    the first of them, those with a tax id before those without. So a common name or a switchboard
-    costs one row and proposes no pairs, while the two together can still identify.
+    ``person_id``. Every clue counts, at one over the number of candidates who have it, and points
+    to the first of them, those with a tax id before those without. So a common name or a
+    switchboard costs one row and proposes no pairs, while the two together can still identify.
 
     The contacts that do have a tax id go through the same matching. ``confidence`` is how often
     the same ``evidence``, with or without a rival candidate, was right for them at that weight. A

@@ -139,7 +139,7 @@ class MountedFileSystem(FileSystem):
         return True
 
     def join(self, pieces_by_target: Mapping[str, Sequence[str]]) -> None:
-        """Join files in order; in one job, a task per piece copies it to its place in its target."""
+        """Join files in order; in one job, a task per piece copies it into its target."""
         orders = []
         for target, pieces in pieces_by_target.items():
             sources, joined = [self._local(piece) for piece in pieces], self._local(target)

@@ -88,7 +88,7 @@ def test_json_beyond_the_parsers_limits_is_reported_as_such(spark, source, out):
     large = [f'{{"a":"{"x" * 20_000_001}"}}', f'{{"a":{"[" * 1001}{"]" * 1001}}}']
     texts = [*large, f'{{"a":"{"x" * 5000}', f'{{"a":{"[" * 200}{"]" * 200}}}']
     tables = source(
-        contacts=[{"contact_id": n, "mailing_id": 1, "extra": text} for n, text in enumerate(texts)],
+        contacts=[{"contact_id": n, "mailing_id": 1, "extra": t} for n, t in enumerate(texts)],
         campaign_pages=[(1, None, large[1])],
         responses=[{"response_id": 1, "status_code": 200, "body": large[1]}],
     )

@@ -90,8 +90,8 @@ def test_json_must_be_exactly_one_value(check):
 
 def test_verbatim_json_changes_no_number_and_accepts_nothing_more(check):
     # The documents are made up for the test.
-    kept = ["1e400", "1.0", "-0.10E-3", "9" * 1200, '["1:",":1",1,"a\\"1\\\\",""]', '{"":{"1":null}}']
-    kept.append('"' + "\\n" * 50_000 + '"')
+    kept = ["1e400", "1.0", "-0.10E-3", "9" * 1200, '["1:",":1",1,"a\\"1\\\\",""]']
+    kept += ['{"":{"1":null}}', '"' + "\\n" * 50_000 + '"']
     broken = ["{1:2}", "{1 :2}", "01", "1.", "--1", "+1", "1e", '"a', '["a"1]', "1 2", "tru1"]
     cases = dict(zip(kept, kept)) | dict.fromkeys(broken)
     check(verbatim_json.to_json(verbatim_json.parse(body())), cases)

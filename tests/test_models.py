@@ -207,7 +207,8 @@ def test_numbers_are_ordered_by_what_earlier_calls_teach(spark, medium_source, s
         places[row.person_id] += 1
         assert row.dial_no == places[row.person_id]
 
-    scores, calls = {row.phone: row.score for row in rows}, read_table(medium_source, "dialer_calls")
+    scores = {row.phone: row.score for row in rows}
+    calls = read_table(medium_source, "dialer_calls")
     later = {c["call_id"]: c for c in calls if c["dialed_ts"] >= at("2024-01-24")}
     tested = [call for call in later.values() if call["phone"] in scores]
     answered = np.array([call["outcome"] == "answered" for call in tested])

@@ -137,7 +137,8 @@ def test_why_entries_are_left_out(spark, cases):
 
 
 def test_who_holds_the_cases(spark, cases):
-    owners = [(1, 1, 6, "Rui", 2), (2, 1, 6, "Rui", 1), (3, 1, None, None, 0), (5, 2, None, None, 0)]
+    owners = [(1, 1, 6, "Rui", 2), (2, 1, 6, "Rui", 1)]
+    owners += [(3, 1, None, None, 0), (5, 2, None, None, 0)]
     assert bag(negotiators.case_owners(spark, cases)) == bag(owners)
     loads = [(1, 6, 2, 0, 1, 2 / 3, 6.5), (1, None, 1, 1, 0, 1 / 3, 20), (2, None, 1, 0, 0, 1, 0)]
     assert bag(negotiators.negotiator_workload(spark, cases)) == bag(loads)
@@ -160,7 +161,8 @@ def test_a_number_dies_after_strikes_on_two_dates(spark, source, out):
     log = [call(1, "20 23:59"), call(1, "21 00:00"), call(2, "20 08:00"), call(2, "20 19:00")]
     log += [call(3, "20 08:00"), call(3, "20 08:00", "answered"), call(3, "21 08:00")]
     dead = (1, "11", "3000-0001", 1, None)
-    others = [(1, "11", "30000002", 0, 0), (1, "11", "30000003", 0, 0), (1, "011", "30000001", 0, 0)]
+    others = [(1, "11", "30000002", 0, 0), (1, "11", "30000003", 0, 0)]
+    others += [(1, "011", "30000001", 0, 0)]
     others += [(2, "11", "30000001", 2, 0), (None, "11", "30000001", 1, 0)]
     tables = source(phones=[dead, dead, *others], dialer_calls=2 * numbered(*log))
     result = dialing.retire_dead_numbers(spark, tables, out)
