@@ -1,5 +1,6 @@
 """The corpus pipeline on made-up documents, among which each stage has one to remove."""
 
+import os
 import random
 
 import pytest
@@ -9,6 +10,8 @@ from duecall.llm.token_files import read_token_files
 from duecall.session import small_table
 from tests.llm.corpora import edited, prose, with_clashing
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TOXIC, COPY, NEAR_COPY, LEAK = range(1000, 1004)
 

@@ -22,6 +22,8 @@ TRICKY = ["It's <|endoftext|> a<|startoftext|>b", "ΟΔΟΣ Σ İ ́x a b\x85c
 
 
 def tokenizer_file(name=jobs.TOKENIZER_FILE):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
