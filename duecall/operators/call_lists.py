@@ -23,7 +23,7 @@ from duecall.operators.debts import (
     with_aging,
     with_campaign_name,
 )
-from duecall.operators.joins import lookup, with_flag
+from duecall.operators.joins import broadcast_if_small, lookup, with_flag
 from duecall.operators.ownership import with_negotiator, with_owner
 from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones
 from duecall.operators.ranking import first_values, large_groups, top_rows
@@ -72,17 +72,20 @@ def listed_cases(tables: Tables, rules: Rules) -> DataFrame:
 
 def campaign_lists(tables: Tables, rules: Rules) -> DataFrame:
     """One row per :data:`CAMPAIGN_ROW`, with its ``phone_list``."""
-    return _lists_of(campaign_positions(tables, rules).drop("oldest_due_ts"), tables, rules)
+    debts, creditors, debtors = _parties(tables, rules)
+    named = named_positions(debts, creditors, tables.campaigns)
+    positions = routable(named, "campaign_name", "campanha").drop("oldest_due_ts")
+    return list_rows(positions, debtors, tables.phones)
 
 
 def negotiator_lists(tables: Tables, rules: Rules) -> DataFrame:
     """Like :func:`campaign_lists`, with ``negociador`` and ``aging_bucket`` as further keys."""
-    debts = overdue_debts(tables.ledger, rules, "campaign_id", "creditor_id")
+    debts, creditors, debtors = _parties(tables, rules)
     debts = with_negotiator(with_owner(debts, tables.assignments), tables.negotiators)
     owned = routable(debts, "negotiator_name", "negociador")
-    named = named_positions(owned, tables.persons, tables.campaigns, "negociador")
+    named = named_positions(owned, creditors, tables.campaigns, "negociador")
     aged = with_aging(routable(named, "campaign_name", "campanha"), rules)
-    return _lists_of(aged.drop("oldest_due_ts", "days_overdue"), tables, rules)
+    return list_rows(aged.drop("oldest_due_ts", "days_overdue"), debtors, tables.phones)
 
 
 def list_rows(
@@ -140,13 +143,21 @@ def dialer_layout(lists: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _lists_of(positions: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
-    """The list rows of ``positions``; twins and phones are worked out only for those who owe."""
-    positions = materialize(positions)
-    owing = positions.select(F.col("debtor_id").alias("person_id")).distinct()
-    persons = tables.persons.join(owing, "person_id", "left_semi")
-    eligible = eligible_debtors(persons, tables.ledger, rules)
-    return list_rows(positions, suppress(eligible, tables.interactions, rules), tables.phones)
+def _parties(tables: Tables, rules: Rules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The overdue debts, the persons to whom they are owed, and their :func:`callable_debtors`.
+
+    Creditors are few and very uneven, so they are picked out and measured for a broadcast. Twins
+    and phones are later worked out only for those who owe something.
+    """
+    debts = materialize(overdue_debts(tables.ledger, rules, "campaign_id", "creditor_id"))
+
+    def persons_in(column: str) -> DataFrame:
+        ids = debts.select(F.col(column).alias("person_id")).distinct()
+        return tables.persons.join(ids, "person_id", "left_semi")
+
+    eligible = eligible_debtors(persons_in("debtor_id"), tables.ledger, rules)
+    creditors = broadcast_if_small(persons_in("creditor_id").drop("document"))
+    return debts, creditors, suppress(eligible, tables.interactions, rules)
 
 
 def _row_keys(positions: DataFrame, debtors: DataFrame) -> list[str]:

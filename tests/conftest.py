@@ -19,6 +19,9 @@ def spark() -> SparkSession:
     session = build_session(
         "local[4,2]",
         {
+            # The tests' queries are too short to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.ui.retainedExecutions": "10",

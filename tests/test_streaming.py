@@ -160,7 +160,7 @@ def test_a_late_call_joins_two_sessions_across_midnight(spark, arrive, out):
     assert sessions("2024-01-02 00:00") == [joined]
 
 
-def test_a_replayed_upload_has_the_same_keys(spark, odd, odd_source, arrive, out, tmp_path):
+def test_a_replayed_upload_sends_nothing_twice(spark, odd, odd_source, arrive, out, tmp_path):
     recorder = Recorder(tmp_path / "received")
     growing = arrive(interactions=odd["interactions"], contacts=odd["contacts"][::2])
     arrive(contacts=odd["contacts"][1::2])
@@ -173,7 +173,7 @@ def test_a_replayed_upload_has_the_same_keys(spark, odd, odd_source, arrive, out
         publish()
     result = publish()
     assert_matches_sql(result, odd_source, dialer_sql.STREAM_CONTACT_PUBLISH_SQL)
-    assert set(recorder.attempts().values()) == {1, 2}
+    assert set(recorder.attempts().values()) == {1}
     received = sum(len(batch["data"]) for batch in recorder.payloads("upload_json").values())
     assert received == sum(row.sent_count for row in result.collect())
 
