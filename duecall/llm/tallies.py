@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duecall.llm.arrays import as_lists, flat, offsets_of, packed
 from duecall.llm.corpus import CHUNK_BYTES, Chunks
-from duecall.llm.tasks import Columns, map_cogroups, map_groups, map_partitions, slices
+from duecall.llm.tasks import Columns, map_cogroups, map_groups, map_partitions, runs_of, slices
 
 # The keys of some texts one after another, and how many each text has: at least one.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -25,7 +25,7 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """Every ``key`` of any text, and its ``count`` in the texts whose ``training`` is true."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for run in (run for batch in batches for run in slices(batch, limit=2 * CHUNK_BYTES)):
+        for run in runs_of(batches, 2 * CHUNK_BYTES):
             keys, counts = [], []
             for training in (True, False):
                 for piece in slices(run.filter(pc.equal(run["training"], training))):

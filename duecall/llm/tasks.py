@@ -21,6 +21,8 @@ from duecall.sources.filesystem import FileSystem
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 SLICE_BYTES = 2 * 2**20
+# Both the executor and its Python worker hold a batch outside the heap, and keep the buffers.
+_BATCH_BYTES = 4 * SLICE_BYTES
 
 _supplied_contexts = WeakSet()
 
@@ -32,7 +34,7 @@ def map_partitions(
 ) -> DataFrame:
     """Apply ``function`` to the stream of Arrow batches of each partition."""
     layout = _output_layout(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch(c, layout) for c in function(batches)), schema)
+    return rows.mapInArrow(lambda batches: _stream(function(batches), layout), schema)
 
 
 def map_slices(
@@ -54,7 +56,11 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``function`` to each group of rows, which the caller has made small enough."""
     layout = _output_layout(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(lambda group: _table(function(group), layout), schema)
+
+    def each_group(group: pa.Table) -> pa.Table:
+        return _table(function(group), layout, release=group.nbytes > SLICE_BYTES // 4)
+
+    return rows.groupBy(*keys).applyInArrow(each_group, schema)
 
 
 def stream_groups(
@@ -67,7 +73,7 @@ def stream_groups(
     layout = _output_layout(rows.sparkSession, schema)
 
     def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, layout) for columns in function(batches))
+        return _stream(function(batches), layout)
 
     return rows.groupBy(key).applyInArrow(each_group, schema)
 
@@ -88,6 +94,18 @@ def map_cogroups(
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(each_key, schema)
 
 
+def runs_of(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Gather consecutive ``batches`` into tables of about ``limit`` bytes."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(part.nbytes for part in gathered) >= limit:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def slices(
     rows: pa.RecordBatch | pa.Table, by: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -99,8 +117,21 @@ def slices(
             yield batch.slice(start, end - start)
 
 
-def _table(results: Iterable[Columns], layout: pa.Schema) -> pa.Table:
-    return pa.Table.from_batches([_batch(columns, layout) for columns in results], layout)
+def _table(results: Iterable[Columns], layout: pa.Schema, release: bool = True) -> pa.Table:
+    return pa.Table.from_batches(list(_stream(results, layout, release)), layout)
+
+
+def _stream(
+    results: Iterable[Columns], layout: pa.Schema, release: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """The results as batches, after which freed memory goes back to the system.
+
+    Workers are reused, and would otherwise each hold on to the peak of every kind of task.
+    """
+    yield from (_batch(columns, layout) for columns in results)
+    if release:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
@@ -112,7 +143,9 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 
 def _output_layout(spark: SparkSession, schema: str) -> pa.Schema:
+    """Ready the session for Python tasks, and return ``schema`` as they must produce it."""
     _supply_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from duecall.llm.arrays import as_lists
 
-_REMEMBERED_WORDS = 2**21
+_REMEMBERED_WORDS = 2**20
 _WORDS_PER_CALL = 2048
 _SPACING_PROBE = " It's two\twords,  then 12\r\n\nmore . "
 
@@ -38,7 +38,7 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """For tokenizers that split at white space and drop it: each distinct word is encoded once.
 
-    The first two million words are remembered, which bounds the memory and not the result.
+    The first million words are remembered, which bounds the memory and not the result.
     """
 
     def __init__(self, definition: str) -> None:

@@ -140,7 +140,7 @@ def _log_odds[T: (float, Column)](prior: float, toxic: T, clean: T, base_rate: f
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Per term: its occurrences in toxic and in clean examples, and how many toxic ones have it."""
-    for piece in (piece for batch in batches for piece in slices(batch, limit=4 * SLICE_BYTES)):
+    for piece in (piece for batch in batches for piece in slices(batch, limit=2 * SLICE_BYTES)):
         found, labels = _Vocabulary(piece["text"]), np.array(piece["toxic"])
         for terms in map(pc.dictionary_encode, found.terms()):
             numbers = terms.indices.fill_null(-1).to_numpy()[found.numbers]
