@@ -63,14 +63,3 @@ def packed(destinations: np.ndarray, *values: np.ndarray) -> list:
     order = np.argsort(destinations, kind="stable")
     found, counts = np.unique(destinations, return_counts=True)
     return [found, *(as_lists(column[order], counts) for column in values)]
-
-
-def union_find(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest node that the edges connect it to."""
-    parents = np.arange(count)
-    while (apart := parents[left] != parents[right]).any():
-        left, right = parents[left[apart]], parents[right[apart]]
-        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(parents, parents[parents]):
-            parents = parents[parents]
-    return parents

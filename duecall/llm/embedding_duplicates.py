@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from duecall.llm import vectors
 from duecall.llm.corpus import with_block_count
+from duecall.llm.links import components
 from duecall.llm.nn_descent import Descent, neighbour_graph
 from duecall.llm.tasks import Columns, map_groups
-from duecall.operators.components import connected_components
 from duecall.operators.joins import lookup, with_flag
 from duecall.session import materialize, prepare
 from duecall.sources.scratch import Store, scratch_tables
@@ -51,9 +51,8 @@ def embedding_duplicates(
         )
         edges, recall = neighbour_graph(points.drop("copies"), threshold, search, store)
         links = edges.where(F.col("cosine") >= threshold)
-        components = connected_components(links.select("id", "other")).toDF("id", "component_id")
-        linked = components.join(points, "id")
-        linked = with_flag(linked, links.where("is_crowded"), "id", "crowded")
+        groups = components(links.select("id", "other"), "id")
+        linked = with_flag(groups.join(points, "id"), links.where("is_crowded"), "id", "crowded")
         linked = store(_with_kind(linked, threshold))
         partners = (
             _listed_partners(links, linked)
@@ -62,7 +61,7 @@ def embedding_duplicates(
             .groupBy("id")
             .agg(F.sum("partners").alias("partners"))
         )
-        described = points.join(components, "id", "left").join(partners, "id", "left")
+        described = points.join(groups, "id", "left").join(partners, "id", "left")
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))
         component_id = F.coalesce("component_id", "id", "vec_id")
         return materialize(

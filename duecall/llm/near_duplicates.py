@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecall.llm import superminhash
-from duecall.llm.arrays import as_lists, union_find
+from duecall.llm.arrays import as_lists
 from duecall.llm.corpus import texts_of, with_block_count
+from duecall.llm.links import union_find
 from duecall.llm.tasks import Columns, map_groups, map_slices
 from duecall.operators.components import connected_components
 from duecall.operators.joins import lookup, restrict
