@@ -59,7 +59,8 @@ def unigram_columns(texts, training):
 
 
 @pytest.mark.parametrize("depth", [2, 4, 6])
-def test_equals_the_sequential_algorithm(spark, depth):
+def test_equals_the_sequential_algorithm(spark, configure, depth):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2 * depth})
     rng, tree = random.Random(depth), SequentialTree(depth)
     texts = [" ".join(prose(rng, 40, 30)).title() for _ in range(20)] + ODD_TEXTS[:-1] * 2
     for text in texts[::2]:

@@ -44,7 +44,8 @@ def test_every_residue_is_a_difference(period, cover):
 
 
 @pytest.mark.parametrize("window", [1, 14, 20, 64])
-def test_equals_a_search_through_all_windows(spark, window):
+def test_equals_a_search_through_all_windows(spark, configure, window):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3 * window})
     rows = corpus(window)
     result = remove_repeats(documents_of(spark, rows), window, keep_spacing=False).collect()
     spelled_out = [(*row[:4], [n for span in row[4] for n in range(*span)]) for row in result]
