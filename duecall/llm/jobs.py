@@ -149,7 +149,7 @@ def sharded_documents(spark: SparkSession, source: str, output_dir: str | None =
     text = F.coalesce("text", F.lit(""))
     documents = read_table(spark, source, "documents")
     sized = documents.withColumn("size", F.octet_length(text).cast("long") + 8)
-    sharded = hilbert_shards(sized, ["lang", "source", "size"], SHARDS)
+    sharded = hilbert_shards(sized, ["lang", "source", "size"], SHARDS, load=F.col("size"))
     return write_shards(sharded, f"{output_folder(spark, output_dir)}/shards").select(
         "doc_id",
         "size",

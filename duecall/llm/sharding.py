@@ -24,7 +24,12 @@ _MOST_DIMENSIONS = 6
 
 
 def hilbert_shards(
-    rows: DataFrame, dimensions: Sequence[str], shards: int, key: str = "doc_id", bits: int = 6
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    shards: int,
+    key: str = "doc_id",
+    bits: int = 6,
+    load: Column | None = None,
 ) -> DataFrame:
     """Sort ``rows`` along the curve and cut them into runs whose counts are at most one apart.
 
@@ -33,7 +38,8 @@ def hilbert_shards(
     rows into ``2 ** bits`` cells, so it may have any sortable type and any skew.
 
     The cuts are planned on the dimensions alone. The whole rows are then shuffled once, into
-    parts of bounded size, however many of them share a point on the curve.
+    parts of equal ``load``, however many of them share a point on the curve. By default every row
+    is the same load; give their sizes where the curve brings the large ones together.
 
     Nulls sort first. Rows that tie on the curve follow a hash of ``key``, and repeated rows get
     consecutive slots. With fewer rows than shards, some shards stay empty.
@@ -46,22 +52,25 @@ def hilbert_shards(
     wrapped = rows.select(
         F.struct(*map(_column, carried)).alias("row"),
         F.xxhash64(_column(key)).alias("tie"),
+        (F.lit(1) if load is None else F.greatest(load, F.lit(1))).cast("long").alias("load"),
         *(_column(dimension).alias(name) for dimension, name in zip(dimensions, names)),
     )
     with scratch_tables(spark) as store:
         points = store(wrapped.drop("row"))
-        total = max(points.count(), 1)
+        total, total_load = (n or 1 for n in points.agg(F.count("*"), F.sum("load")).first())
         curve = hilbert_index([_cell(points, name, total, bits) for name in names], bits)
-        part_rows = min(rows_per_task(spark), math.ceil(total / shuffle_partitions(spark)))
-        points = store(points.select(curve.alias("curve_index"), "tie"))
-        crowded = broadcast_if_small(_crowded_cells(points, part_rows))
-        pieces = store(_with_piece(points, crowded).groupBy("curve_index", "piece").count())
-        parts = broadcast_if_small(_parts(pieces, part_rows))
+        part_count = max(shuffle_partitions(spark), math.ceil(total / rows_per_task(spark)))
+        part_load = -(-total_load // part_count)
+        points = store(points.select(curve.alias("curve_index"), "tie", "load"))
+        crowded = broadcast_if_small(_crowded_cells(points, part_load))
+        by_piece = _with_piece(points, crowded).groupBy("curve_index", "piece")
+        pieces = store(by_piece.agg(F.count("*").alias("count"), F.sum("load").alias("load")))
+        parts = broadcast_if_small(_parts(pieces, part_load))
     in_pieces = _with_piece(wrapped.select("row", "tie", curve.alias("curve_index")), crowded)
     along_curve = Window.partitionBy("part").orderBy("curve_index", "piece", "tie")
     return (
         lookup(in_pieces, parts, ["curve_index", "piece"], "left")
-        .repartitionById(math.ceil(total / part_rows), "part")
+        .repartitionById(part_count, "part")
         .withColumn("rank", F.col("part_start") + F.row_number().over(along_curve) - 1)
         .withColumn("shard", F.expr(f"rank * {shards} div {total}"))
         .withColumn("slot", F.expr(f"rank - (shard * {total} + {shards - 1}) div {shards}"))
@@ -150,9 +159,9 @@ def _binary_search(value: Column, floors: list[Row], kind: DataType) -> Column:
     return F.when(value < F.lit(floors[half].floor).cast(kind), below).otherwise(above)
 
 
-def _crowded_cells(points: DataFrame, part_rows: int) -> DataFrame:
+def _crowded_cells(points: DataFrame, part_load: int) -> DataFrame:
     """The curve positions that would fill over a quarter of a part, and their ``pieces``."""
-    pieces = F.ceil(F.count("*") * 4 / part_rows).alias("pieces")
+    pieces = F.ceil(F.sum("load") * 4 / part_load).alias("pieces")
     return points.groupBy("curve_index").agg(pieces).where("pieces > 1")
 
 
@@ -161,12 +170,13 @@ def _with_piece(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return lookup(rows, crowded, "curve_index", "left").withColumn("piece", piece)
 
 
-def _parts(pieces: DataFrame, part_rows: int) -> DataFrame:
+def _parts(pieces: DataFrame, part_load: int) -> DataFrame:
     """Gather consecutive pieces into a ``part``, before which lie ``part_start`` rows."""
-    summed = with_running_sums(pieces, [], ["curve_index", "piece"], {"through": F.col("count")})
+    sums = {"through": F.col("count"), "load_through": F.col("load")}
     return (
-        summed.withColumn("start", F.col("through") - F.col("count"))
-        .withColumn("part", F.expr(f"cast(start div {part_rows} as int)"))
+        with_running_sums(pieces, [], ["curve_index", "piece"], sums)
+        .withColumn("start", F.col("through") - F.col("count"))
+        .withColumn("part", F.expr(f"cast((load_through - load) div {part_load} as int)"))
         .withColumn("part_start", F.min("start").over(Window.partitionBy("part")))
         .select("curve_index", "piece", "part", "part_start")
     )

@@ -50,6 +50,14 @@ def test_a_hot_point_is_spread_over_tasks_in_one_shuffle_without_python(spark, c
     assert plan.count("- Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_large_rows_are_not_left_to_one_task(spark):
+    table = spark.range(4000).selectExpr("id AS doc_id", "if(id < 400, 1000 + id, 1) AS size")
+    sharded = hilbert_shards(table, ["size"], 5, load=F.col("size"))
+    assert_even_runs(sharded.collect(), 5)
+    loads = [load for _, load in sharded.groupBy(F.spark_partition_id()).sum("size").collect()]
+    assert max(loads) < 0.33 * sum(loads)
+
+
 def test_a_filter_on_any_dimension_skips_most_files(spark, out):
     rng = random.Random(1)
     rows = [(n, rng.random(), rng.random(), rng.random()) for n in range(20_000)]
