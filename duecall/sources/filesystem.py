@@ -10,7 +10,7 @@ from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.sources.task_files import locate
@@ -171,6 +171,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def parquet_columns(table: DataFrame) -> Iterator[list[str]]:
+    """The columns in the first and in the last file of a Parquet scan, read without a Spark job."""
+    jvm, settings = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+    parquet, files = jvm.org.apache.parquet.hadoop, table._jdf.inputFiles()
+    for address in {files[0], files[len(files) - 1]} if len(files) else ():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address))
+        file = parquet.util.HadoopInputFile.fromPath(path, settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            fields = reader.getFileMetaData().getSchema()
+            yield [fields.getFieldName(number) for number in range(fields.getFieldCount())]
+
+
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without URI escapes."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from os import PathLike
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from duecall.session import prepare
 from duecall.sources.database import Database
+from duecall.sources.filesystem import parquet_columns
 from duecall.sources.schemas import SCHEMAS, conform, ddl
 from duecall.sources.stored import StoredTable
 
@@ -68,7 +68,7 @@ class Tables:
             return conform(origin, name)
         if isinstance(origin, Database):
             raise TypeError(f"'{name}' lies in a database, which cannot be read as a stream")
-        self._require_columns(name, str(origin))
+        self._read_parquet(name, str(origin))
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         parent, slash, leaf = str(origin).rstrip("/").rpartition("/")
         reader = file_stream(self.spark, files_per_batch).schema(ddl(name))
@@ -77,19 +77,15 @@ class Tables:
     def _read_path(self, name: str, path: str) -> DataFrame:
         if not path.endswith(".parquet") and (stored := StoredTable(self.spark, path)).exists():
             return conform(stored.read(), name)
-        self._require_columns(name, path)
-        return self.spark.read.schema(ddl(name)).parquet(path)
+        return self._read_parquet(name, path)
 
-    def _require_columns(self, name: str, path: str) -> None:
+    def _read_parquet(self, name: str, path: str) -> DataFrame:
         """Parquet would read a missing column as nulls, which silently turns a rule off."""
-        try:
-            present = {column.lower() for column in self.spark.read.parquet(path).columns}
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
-            raise
-        if missing := sorted(SCHEMAS[name].keys() - present):
-            raise LookupError(f"The table '{name}' at {path} lacks the columns {missing}")
+        table = self.spark.read.schema(ddl(name)).parquet(path)
+        for present in parquet_columns(table):
+            if missing := sorted(SCHEMAS[name].keys() - set(map(str.lower, present))):
+                raise LookupError(f"The table '{name}' at {path} lacks the columns {missing}")
+        return table
 
     def _origin(self, name: str) -> Origin:
         if name not in self._origins:
