@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecall.llm.html_styles import apply_styles
 from duecall.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 from duecall.llm.tasks import map_slices
 
@@ -29,7 +30,6 @@ _WIDEST_COLUMN = 80
 _WIDEST_SPAN = 100
 
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:([^;!]*)")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -38,7 +38,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     All visible text is kept, menus and footers too. Paragraphs, headings, lists and tables stand
     between blank lines, other blocks on lines of their own. List items get markers and indents,
     and table cells are padded into columns. Left out are scripts, metadata, closed dialogs and
-    details, and what the ``hidden`` attribute or an inline style hides; style sheets are not read.
+    details, and what the ``hidden`` attribute, an inline style or a style sheet in the page hides.
+    Linked style sheets are not fetched, and a page that hides its whole body until a script runs
+    is shown.
 
     Every input row gives one output row, also if it repeats or has a null id. A null page has a
     null text and an empty page an empty one. Broken or deeply nested markup is no error.
@@ -55,7 +57,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines_of(parse(html), _Style()))
+    body = parse(html)
+    apply_styles(body)
+    return "\n".join(_lines_of(body, _Style()))
 
 
 class _Style(NamedTuple):
@@ -97,8 +101,8 @@ class _Flow:
         self._owes_blank_line |= blank_line
 
     def _add_element(self, element: Element, outer: _Style) -> None:
-        tag, declared = element.tag, _declarations(element)
-        if (style := _style_of(element, declared, outer)) is None:
+        tag, declared = element.tag, element.declared
+        if (style := _style_of(element, outer)) is None:
             return
         if tag == "br":
             self._break_line()
@@ -107,7 +111,10 @@ class _Flow:
             if style.visible and kind not in _UNLABELLED_INPUTS:
                 self._add_text(f" {element.attributes.get('value', '')} ", verbatim=False)
         elif declared.get("display", "" if tag in _OWN_LINE else "inline").startswith("inline"):
+            # Blocks that a style puts in a row, such as menu items, are kept apart by margins.
+            self._owes_space |= tag in _OWN_LINE
             self.add_children(element, style)
+            self._owes_space |= tag in _OWN_LINE
         else:
             spaced = tag in _SPACED and not (tag in LISTS and self._item_numbers)
             self.end_line(spaced)
@@ -190,16 +197,9 @@ def _lines_of(element: Element, style: _Style) -> list[str]:
     return flow.lines
 
 
-def _declarations(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    found = _DECLARATION.findall(element.attributes["style"].lower())
-    return {name: value.strip() for name, value in found}
-
-
-def _style_of(element: Element, declared: dict[str, str], outer: _Style) -> _Style | None:
+def _style_of(element: Element, outer: _Style) -> _Style | None:
     """The element's style, or ``None`` if neither it nor anything in it is displayed."""
-    tag, attributes = element.tag, element.attributes
+    tag, attributes, declared = element.tag, element.attributes, element.declared
     is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = declared.get("display", "none" if is_hidden else "")
     if tag in _UNSEEN or display == "none" or declared.get("opacity") == "0":
@@ -226,7 +226,7 @@ def _table_rows(
         tag = getattr(child, "tag", "")
         if tag != "tr" and tag not in CELLS and tag not in ROW_GROUPS:
             outside.children.append(child)
-        elif style := _style_of(child, _declarations(child), outer):
+        elif style := _style_of(child, outer):
             if tag in CELLS:
                 cells.append((child, style))
             else:
@@ -247,7 +247,7 @@ def _placed(rows: list[list[tuple[Element, _Style]]]) -> list[list[_Cell]]:
             span = min(max(_number(element, "colspan", 1), 1), _WIDEST_SPAN)
             below = row_number + _number(element, "rowspan", 1)
             taken_until.update(dict.fromkeys(range(column, column + span), below))
-            align = _declarations(element).get("text-align", element.attributes.get("align", ""))
+            align = element.declared.get("text-align", element.attributes.get("align", ""))
             placed[row_number].append(_Cell(column, span, align.lower(), _lines_of(element, style)))
             column += span
     return placed

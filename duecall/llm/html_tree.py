@@ -53,11 +53,12 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(slots=True)
 class Element:
-    """A tag with its attributes, and its child elements and texts in order."""
+    """A tag with its attributes, its child elements and texts in order, and its own styles."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    declared: dict[str, str] = field(default_factory=dict)
 
 
 def parse(html: str) -> Element:

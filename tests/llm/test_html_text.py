@@ -54,6 +54,56 @@ def test_layout(html, text):
     assert render(html) == text
 
 
+STYLED = "<div id=top class='box wide'>a <p class=note>b <i class=note>c</i></p></div><i>d</i>"
+# What each style sheet leaves of that page.
+SHOWN = {
+    ".note { display: none }": "a d",
+    "I.note, #nothing { DISPLAY: None }": "a b d",
+    ".Note, .box.narrow, #top > i { display: none }": "a b c d",
+    "#top i { opacity: 0 }": "a b d",
+    "html body>i { display: none }": "a b c",
+    ".wide.box > * > * { display: none }": "a b d",
+    "div { visibility: hidden } p i { visibility: visible }": "c d",
+    "p { display: none } p { display: block }": "a b c d",
+    ".note { display: none } div p { display: block }": "a d",
+    "p { display: none !important } #top .note { display: block }": "a d",
+    "@import 'x.css'; /* i { display: none } */ p { content: '}'; display: none }": "a d",
+    "@media print { p { display: none } } @media screen { i { display: none } }": "a b",
+    "@media (max-width: 30em) { @media all { p { display: none } } }": "a b c d",
+    "p::before, p:hover, p + i, p[x], :not(a, p, b), > p, p > { display: none }": "a b c d",
+    "a { p { display: none } } } body { display: none } i { display: none": "a b c d",
+}
+
+
+@pytest.mark.parametrize(("sheet", "words"), SHOWN.items())
+def test_style_sheets_cascade(sheet, words):
+    assert render(f"{STYLED}<style>{sheet}</style>").split() == words.split()
+
+
+def test_inline_styles_outrank_all_but_important_rules():
+    page = "<style>#a{display:none}#b{display:none!important}</style>"
+    assert render(f"{page}<p id=a style='display:block'>a<p id=b style='display:block'>b") == "a"
+
+
+def test_sheets_that_are_not_in_force_hide_nothing():
+    sheet = "p{display:none}</style>"
+    assert render(f"<style media=print>{sheet}<template><style>{sheet}</template><p>a") == "a"
+
+
+def test_menu_items_in_a_row_stay_separate_words():
+    assert render("<style>li{display:inline-block}</style><ul><li>a</li><li>b</li></ul>") == "a b"
+
+
+def test_a_long_selector_on_a_deep_tree_needs_no_backtracking():
+    assert render(f"<style>{'div ' * 80}p{{display:none}}</style>{'<div>' * 150}a<p>b") == "a"
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"{}();,>*.#'\"/ ", "/*", "@media ", "b", "display:none"])))
+def test_a_broken_sheet_is_no_error(pieces):
+    assert render(f"<style>{''.join(pieces)}</style>a <b>b</b>") in ("a", "a b")
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>"])
 def test_deep_nesting_loses_no_text(opening):
     page = "".join(f"{opening}w{number} " for number in range(1200))
