@@ -21,6 +21,7 @@ from duecall.llm.sharding import hilbert_shards, write_shards
 from duecall.llm.substrings import remove_repeats
 from duecall.llm.token_files import read_token_files, write_token_files
 from duecall.llm.toxicity import score_toxicity
+from duecall.llm.toxicity_density import learn_density_effect
 from duecall.llm.toxicity_lexicon import learn_lexicon
 from duecall.session import output_folder
 
@@ -88,13 +89,16 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def judge_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score ``documents`` with terms learned from two thirds of ``labels``.
+    """Score ``documents`` with terms and a density effect learned from two thirds of ``labels``.
 
     Returns ``doc_id``, ``held_out`` (its label, if any, was not used), ``score``, ``predicted``
     (1 from a score of 0.7) and ``n_clauses``.
     """
     held_out = _in_fold(1, of=3)
-    return score_toxicity(documents, learn_lexicon(documents, labels.where(~held_out))).select(
+    training = labels.where(~held_out)
+    lexicon = learn_lexicon(documents, training)
+    effect = learn_density_effect(documents, training, lexicon)
+    return score_toxicity(documents, lexicon, effect).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

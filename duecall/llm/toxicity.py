@@ -3,11 +3,13 @@
 import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecall.llm.corpus import texts_of
 from duecall.llm.tasks import Columns, map_slices
@@ -19,22 +21,40 @@ _LEAST_WEIGHT = 0.01
 # No term is so certain that its context could not excuse it.
 _GREATEST_WEIGHT = 0.99
 _EXCERPT_REACH = 200
+# Added to every length, so that one doubtful word does not make a very short text dense.
+_LENGTH_ALLOWANCE = 500
+_LEAST_DOUBT = 1e-12
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 # A quotation stays in the clause that holds it.
 _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]++|["“„«][^"“”»\n]{0,400}+["“”»]|["“„«])++')
 _TOKEN = re.compile(r'[^\W_]+|[,:"“”„«»]')
 _SCORES = (
-    "doc_id long, score double, clauses array<struct<clause: string, word: string, chance: double, "
-    "kind: string, target: string, negated: boolean, reported: boolean>>"
+    "doc_id long, score double, density double, clauses array<struct<clause: string, word: string, "
+    "chance: double, kind: string, target: string, negated: boolean, reported: boolean>>"
 )
 
 
-def score_toxicity(documents: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+class DensityEffect(NamedTuple):
+    """What is added to a text's log odds: ``base``, plus ``slope`` times the log of its density."""
+
+    base: float = 0.0
+    slope: float = 0.0
+
+
+def score_toxicity(
+    documents: DataFrame,
+    lexicon: Lexicon = DEFAULT_LEXICON,
+    effect: DensityEffect = DensityEffect(),
+) -> DataFrame:
     """Run the grammar over every clause of every whole text. Nothing is shuffled.
 
-    Returns one row per input row: ``doc_id``, a ``score`` from 0 to 1, and the matched ``clauses``,
-    each as an excerpt with the reading and chance of its best path. Of matches that turn on the
-    same word the heaviest counts, and these add up as independent chances.
+    Returns one row per input row: ``doc_id``, a ``score`` from 0 to 1, the ``density`` of attacks,
+    and the matched ``clauses``, each as an excerpt with the reading and chance of its best path. Of
+    matches that turn on the same word the heaviest counts, and these add up as independent chances.
+
+    Density is the weight of all attacks that no negation, quotation or self-reference excuses, per
+    thousand characters; a repeated clause counts once. By its ``effect`` the score moves, but never
+    below the chance of the worst clause, so padding a text cannot hide a plain attack.
 
     A text without a match, also a null or empty one, scores 0. Rows without an id are left out.
     """
@@ -46,23 +66,37 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
     def score(batch: pa.RecordBatch) -> Columns:
         texts, heaviest = pc.utf8_lower(batch["text"]), [{} for _ in range(len(batch))]
         suspects = np.flatnonzero(pc.match_substring_regex(texts, trigger))
-        split = [_CLAUSE.findall(text) for text in texts.take(suspects).to_pylist()]
-        clauses = pa.array(split, pa.list_(pa.string()))
+        split = map(_CLAUSE.findall, texts.take(suspects).to_pylist())
+        distinct = [list(dict.fromkeys(map(str.strip, own))) for own in split]
+        clauses, weights = pa.array(distinct, pa.list_(pa.string())), np.zeros(len(batch))
         wanted = pc.match_substring_regex(clauses.flatten(), trigger)
         owners = suspects[clauses.value_parent_indices().filter(wanted).to_numpy()]
         for owner, clause in zip(owners.tolist(), clauses.flatten().filter(wanted).to_pylist()):
-            for attack in _attacks(clause, lexicon):
+            for attack, asserted_weight in _attacks(clause, lexicon):
+                weights[owner] += asserted_weight
                 if attack["chance"] > heaviest[owner].setdefault(attack["word"], attack)["chance"]:
                     heaviest[owner][attack["word"]] = attack
         found = [list(by_word.values()) for by_word in heaviest]
         scores = [1.0 - math.prod(1 - attack["chance"] for attack in own) for own in found]
-        return [batch["doc_id"], scores, found]
+        densities = 1000 * weights / (pc.utf8_length(texts).to_numpy() + _LENGTH_ALLOWANCE)
+        return [batch["doc_id"], scores, densities, found]
 
-    return map_slices(texts_of(documents), score, _SCORES)
+    scored = map_slices(texts_of(documents), score, _SCORES)
+    odds = log_odds(F.col("score")) + effect.base + effect.slope * F.log("density")
+    moved = F.greatest(1 / (1 + F.exp(-odds)), F.array_max("clauses.chance"))
+    return scored.withColumn("score", F.when(F.col("density") > 0, moved).otherwise(F.col("score")))
 
 
-def _attacks(clause: str, lexicon: Lexicon) -> Iterator[dict]:
-    """The heaviest reading of each word of ``clause`` that the grammar can take for an attack."""
+def log_odds(chance: Column) -> Column:
+    """The natural log of the odds of ``chance``, which is finite even for 0 and 1."""
+    return F.log((chance + _LEAST_DOUBT) / (1 - chance + _LEAST_DOUBT))
+
+
+def _attacks(clause: str, lexicon: Lexicon) -> Iterator[tuple[dict, float]]:
+    """The heaviest reading of each word of ``clause`` that the grammar can take for an attack.
+
+    With it comes its weight, or 0 if it is negated, reported or aimed at the speaker.
+    """
     tokens, lattice = list(_TOKEN.finditer(clause)), []
     for word in map(re.Match.group, tokens):
         readings = {_CUES.get(word, Cue.WORD): 1.0}
@@ -75,4 +109,6 @@ def _attacks(clause: str, lexicon: Lexicon) -> Iterator[dict]:
             best = max(attacks, key=outputs.get)
             excerpt = clause[max(token.start() - _EXCERPT_REACH, 0) : token.end() + _EXCERPT_REACH]
             chance = -math.expm1(-outputs[best])
-            yield {"clause": excerpt.strip(), "word": token[0], "chance": chance, **best._asdict()}
+            reading = {"clause": excerpt.strip(), "word": token[0], "chance": chance}
+            is_excused = best.negated or best.reported or best.target == Cue.SPEAKER
+            yield reading | best._asdict(), 0.0 if is_excused else outputs[best]

@@ -32,6 +32,8 @@ INSULTS = (
     "whore worthless"
 ).split()
 
+MAX_EXAMPLES = 200_000
+
 _STEM_LENGTHS = range(8, 3, -1)
 _LONGEST_WORD = 40
 # A document testifies for a stem with at most so many different words.
@@ -57,8 +59,22 @@ def terms_for(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word))]
 
 
+def labelled_sample(labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` of the labelled ``doc_id``, and whether any label says ``toxic``."""
+    return (
+        labels.dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_examples)
+    )
+
+
 def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_terms: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_terms: int = 20_000,
 ) -> Lexicon:
     """Weigh the listed terms of abuse, and find more, from ``labels`` (``doc_id``, ``toxic``).
 
@@ -73,13 +89,7 @@ def learn_lexicon(
             Their abusive words are weighed in one place.
         max_terms: The most terms, strongest first, that are considered as families.
     """
-    sample = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    sample = labelled_sample(labels, max_examples)
     with scratch_tables(documents.sparkSession) as store:
         texts = texts_of(documents)
         unlike = store(_without_copies(texts.join(F.broadcast(store(sample)), "doc_id")))

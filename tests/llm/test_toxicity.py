@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecall.llm import jobs
-from duecall.llm.toxicity import score_toxicity
+from duecall.llm.toxicity import DensityEffect, score_toxicity
+from duecall.llm.toxicity_density import learn_density_effect
 from duecall.llm.toxicity_lexicon import DEFAULT_LEXICON, learn_lexicon
 from duecall.llm.transducers import Arc, Transducer
 from duecall.session import small_table
@@ -62,11 +63,36 @@ def test_odd_rows(spark):
     rows += [(8, "fine words. " * 300_000 + "You idiot"), (9, "you idiot"), (9, "you idiot")]
     documents, weight = documents_of(spark, rows), DEFAULT_LEXICON["idiot"]
     expected = [(n, (1 - (1 - weight) ** 1.5) * (n > 7)) for n, _ in rows if n is not None]
-    assert bag(score_toxicity(documents).drop("clauses")) == bag(expected)
+    assert bag(score_toxicity(documents).select("doc_id", "score")) == bag(expected)
     assert score_toxicity(documents.limit(0)).isEmpty()
     assert learn_lexicon(documents, labels_of(spark, [])) == DEFAULT_LEXICON
     labels = labels_of(spark, [(0, 1), (1, 0), (3, None), (None, 1), (5, 0), (9, 0), (9, 1)])
     assert learn_lexicon(documents, labels)["idiot"] > weight
+    assert learn_density_effect(documents, labels, DEFAULT_LEXICON) == DensityEffect()
+    assert learn_density_effect(documents.limit(0), labels, DEFAULT_LEXICON) == DensityEffect()
+
+
+def test_density_decides_doubtful_words_but_hides_no_plain_attack(spark):
+    rng, lexicon = random.Random(0), {"grub*": 0.4, **DEFAULT_LEXICON}
+
+    def text(length, *words):
+        return " ".join([*prose(rng, length), *words])
+
+    texts = [text(rng.randrange(20, 60), "gruba", "grubb") for _ in range(40)]
+    texts += [text(rng.randrange(800, 2000), "gruba", "grubb") for _ in range(40)]
+    labels = labels_of(spark, ((n, int(n < 40)) for n in range(80)))
+    effect = learn_density_effect(documents_of(spark, enumerate(texts)), labels, lexicon)
+    verdicts = {
+        text(30, "grubx", "gruby"): True,
+        text(30, "grubx", "grubx", "grubx"): True,
+        text(3000, "grubx", "gruby", "grubz"): False,
+        text(300) + "\na line with grubx" * 50: False,
+        text(30_000, "you", "idiot"): True,
+        "You are not an idiot": False,
+        "The critic called him a clown": False,
+    }
+    scores = score_toxicity(documents_of(spark, enumerate(verdicts)), lexicon, effect).collect()
+    assert [row.score >= jobs.TOXIC_FROM for row in sorted(scores)] == list(verdicts.values())
 
 
 def test_labels_teach_new_stems_and_unteach_listed_words(spark):
