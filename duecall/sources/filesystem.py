@@ -4,7 +4,8 @@ import os
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from functools import cached_property
 from itertools import accumulate
@@ -13,9 +14,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from duecall.session import is_single_machine
 from duecall.sources.task_files import locate
 
 _COPY_BYTES = 16 * 2**20
+_REQUESTS_AT_ONCE = 16
 
 
 class FileSystem:
@@ -58,6 +61,14 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def each[T](self, request: Callable[..., T], *arguments: Iterable) -> list[T]:
+        """Like ``map``, with several requests in flight, as a remote store is slow to answer."""
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            return list(pool.map(request, *arguments))
+
+    def require_shared(self, folder: str) -> None:
+        """Raise unless executors see the existing ``folder``, as they do on any remote store."""
+
     def write_note(self, path: str, text: str = "") -> None:
         """Create a small text file; it is an error if one is there already."""
         self.write_bytes(path, text.encode())
@@ -131,6 +142,17 @@ class MountedFileSystem(FileSystem):
             raise FileExistsError(target)
         self._local(source).rename(self._local(target))
 
+    def require_shared(self, folder: str) -> None:
+        if is_single_machine(self._spark):
+            return
+        path, tasks = self._local(folder), self._spark.sparkContext.defaultParallelism
+
+        def look(task: Row) -> None:
+            if not path.is_dir():
+                raise FileNotFoundError(f"{path} is not mounted on every executor")
+
+        self._spark.range(tasks, numPartitions=tasks).foreach(look)
+
     def starts_with(self, path: str, signature: bytes) -> bool:
         with self._local(path).open("rb") as stream:
             return stream.read(len(signature)) == signature

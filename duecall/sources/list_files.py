@@ -5,6 +5,7 @@ import re
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,17 +113,18 @@ class ListFiles:
         manifest = list_manifest(lists, self.kind, self.day, spare_bytes)
         manifest = materialize(manifest.withColumn("pieces", pieces.cast("int")))
         with self._files.staging_folder(self._output_dir) as staging:
+            self._files.require_shared(staging)
             self._stage(lists, manifest, f"{staging}/pieces", in_parts)
+            entries = manifest.select("file_no", "pieces", "file_name", "stored_name").collect()
+            find = partial(self._pieces_by_name, staged=f"{staging}/pieces", in_parts=in_parts)
             staged = {}
-            for entry in manifest.toLocalIterator():
-                staged |= self._pieces_by_name(entry, f"{staging}/pieces", in_parts)
+            for entry, pieces_by_name in zip(entries, self._files.each(find, entries)):
+                staged |= pieces_by_name
                 if entry.stored_name != entry.file_name:
                     logger.warning("%r is stored as %r", entry.file_name, entry.stored_name)
             finished = self._joined(staged, staging)
             self._set_earlier_files_aside()
-            self._files.make_folder(self.folder)
-            for name, path in finished.items():
-                self._files.move(path, f"{self.folder}/{name}")
+            self._move_into(self.folder, finished)
         return self.manifest.replace(manifest.drop("pieces"))
 
     def read_records(self, manifest: DataFrame) -> DataFrame:
@@ -213,9 +215,12 @@ class ListFiles:
         if not earlier:
             return
         archive = f"{self._output_dir}/_superseded/{self.kind.folder}/{self.day}-{uuid.uuid4().hex}"
-        self._files.make_folder(archive)
-        for name in earlier:
-            self._files.move(f"{self.folder}/{name}", f"{archive}/{name}")
+        self._move_into(archive, {name: f"{self.folder}/{name}" for name in earlier})
+
+    def _move_into(self, folder: str, paths_by_name: dict[str, str]) -> None:
+        self._files.make_folder(folder)
+        targets = (f"{folder}/{name}" for name in paths_by_name)
+        self._files.each(self._files.move, paths_by_name.values(), targets)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
