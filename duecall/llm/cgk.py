@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,6 +23,7 @@ _SAMPLE_REACH = 24
 _WALK_COUNTS = (2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
 _PROBES = 400
 _EMBEDDED_WORDS = 2**21
+_LONGEST_WINDOW = 255
 
 
 class Embedding:
@@ -86,20 +88,31 @@ def allowed_edits(length: int, max_edit_share: float) -> int:
 
 
 class ItemIndex:
-    """The bucket keys of a bounded set of items, each an array of at least two word hashes."""
+    """The bucket keys of a bounded set of items, each an array of at least two word hashes.
+
+    A very long item is indexed as consecutive pieces, which bounds the length and the number of
+    the embeddings. If a copy has at most some share of its words edited, so has one of its pieces.
+    Hits are always verified against the whole item.
+    """
 
     def __init__(self, items: Sequence[np.ndarray], max_edit_share: float, recall: float) -> None:
         self._items, self._max_edit_share = items, max_edit_share
         # For each hashed pair of neighbouring words, bit ``length % 64`` of the items that have it.
         self._pair_lengths = np.zeros(2 ** (8 * sum(map(len, items))).bit_length(), np.uint64)
-        numbers_by_length = defaultdict(list)
+        # For each piece: its item, and the word of that item at which it begins.
+        self._origins, pieces, numbers_by_length = [], [], defaultdict(list)
         for number, item in enumerate(items):
-            numbers_by_length[len(item)].append(number)
-            self._pair_lengths[self._pair_slots(item)] |= 1 << len(item) % 64
+            count = math.ceil(len(item) / _LONGEST_WINDOW)
+            for start, end in pairwise(len(item) * cut // count for cut in range(count + 1)):
+                numbers_by_length[end - start].append(len(pieces))
+                self._origins.append((number, start))
+                pieces.append(item[start:end])
+                self._pair_lengths[self._pair_slots(pieces[-1])] |= 1 << (end - start) % 64
         self._tables = []
         for length, numbers in numbers_by_length.items():
             walks = walks_for(max(20, 2 ** length.bit_length()), max_edit_share, recall)
-            embedding, words = Embedding(length, walks), np.concatenate([items[n] for n in numbers])
+            embedding = Embedding(length, walks)
+            words = np.concatenate([pieces[number] for number in numbers])
             keyed = embedding.keys(words, np.arange(len(numbers)) * length)
             keys = np.concatenate([rows for _, rows in keyed])
             order = np.argsort(keys, axis=None)
@@ -114,6 +127,8 @@ class ItemIndex:
         for (text, number), starts in self._candidates(words, offsets).items():
             item, own_words = self._items[number], words[offsets[text] : offsets[text + 1]]
             edits = allowed_edits(len(item), self._max_edit_share)
+            if len(own_words) < len(item) - edits:
+                continue
             starts = np.sort(starts) - offsets[text]
             found = []
             for near in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
@@ -124,7 +139,7 @@ class ItemIndex:
                 yield text, number, *min(found)
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], list]:
-        """For each text and item, the starts of the windows that share a bucket with the item."""
+        """For each text and item, where the windows that share its buckets suggest it begins."""
         pair_lengths = self._pair_lengths[self._pair_slots(words)]
         known_pairs = np.flatnonzero(pair_lengths)
         pair_lengths, candidates = pair_lengths[known_pairs], defaultdict(list)
@@ -134,11 +149,12 @@ class ItemIndex:
                 continue
             for starts, keys in embedding.keys(words, possible):
                 asked, found = matches(item_keys, keys.ravel())
-                pairs = np.unique(starts[asked // keys.shape[1]] * len(self._items) + owners[found])
-                at, numbers = np.divmod(pairs, len(self._items))
+                pairs = starts[asked // keys.shape[1]] * len(self._origins) + owners[found]
+                at, pieces = np.divmod(np.unique(pairs), len(self._origins))
                 texts = np.searchsorted(offsets, at, "right") - 1
-                for text, number, start in zip(texts.tolist(), numbers.tolist(), at.tolist()):
-                    candidates[text, number].append(start)
+                for text, piece, start in zip(texts.tolist(), pieces.tolist(), at.tolist()):
+                    number, words_before = self._origins[piece]
+                    candidates[text, number].append(start - words_before)
         return candidates
 
     def _possible_starts(self, hits: np.ndarray, length: int) -> np.ndarray:

@@ -40,7 +40,8 @@ def benchmark_matches(
     An unedited copy is always found.
 
     Null and empty texts match nothing, and documents without an id are left out. Repeated rows on
-    either side repeat their matches.
+    either side repeat their matches. A very long item is looked up by its pieces but matches only
+    as a whole.
 
     Args:
         max_edit_share: The share of an item's words that may be inserted, replaced or deleted.

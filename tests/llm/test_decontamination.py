@@ -67,6 +67,17 @@ def test_odd_rows(spark):
     assert benchmark_matches(documents, benchmark.limit(0)).isEmpty()
 
 
+def test_a_very_long_item_is_matched_whole(spark):
+    rng = random.Random(1)
+    item = prose(rng, 20_000)
+    # Only the end of this copy is as close to the item as a match must be.
+    worn = [f"new{n}" if n % 4 == 0 and n < 15_000 else word for n, word in enumerate(item)]
+    texts = [["before", *item], worn, item[:15_000], item[10_000:] + item[:10_000]]
+    documents = documents_of(spark, enumerate(map(" ".join, texts)))
+    found = benchmark_matches(documents, benchmark_of(spark, [(7, " ".join(item))]))
+    assert bag(found) == bag([(0, 7, 0, 20_000, 20_001), (1, 7, 3750, 20_000, 20_000)])
+
+
 def test_a_match_does_not_reach_into_the_next_document(spark):
     words = prose(random.Random(0), 20)
     halves = documents_of(spark, [(1, " ".join(words[:10])), (2, " ".join(words[10:]))])
