@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from duecall.llm.corpus import texts_of
 from duecall.llm.tasks import Columns, map_slices
-from duecall.llm.toxicity_grammar import CUE_WORDS, Attack, Cue, grammar
+from duecall.llm.toxicity_grammar import CUE_WORDS, MEMORY, Attack, Cue, grammar
 from duecall.llm.toxicity_lexicon import DEFAULT_LEXICON, Lexicon, terms_for
 
 # Lighter terms only serve to exempt a word from its stem.
@@ -29,8 +29,9 @@ _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()
 _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]++|["“„«][^"“”»\n]{0,400}+["“”»]|["“„«])++')
 _TOKEN = re.compile(r'[^\W_]+|[,:"“”„«»]')
 _SCORES = (
-    "doc_id long, score double, density double, clauses array<struct<clause: string, word: string, "
-    "chance: double, kind: string, target: string, negated: boolean, reported: boolean>>"
+    "doc_id long, score double, density double, clauses array<struct<clause: string, "
+    "word: string, chance: double, kind: string, target: string, negated: boolean, "
+    "reported: boolean>>"
 )
 
 
@@ -97,13 +98,13 @@ def _attacks(clause: str, lexicon: Lexicon) -> Iterator[tuple[dict, float]]:
 
     With it comes its weight, or 0 if it is negated, reported or aimed at the speaker.
     """
-    tokens, lattice = list(_TOKEN.finditer(clause)), []
-    for word in map(re.Match.group, tokens):
-        readings = {_CUES.get(word, Cue.WORD): 1.0}
-        abuse = next((lexicon[term] for term in terms_for(word) if term in lexicon), 0)
-        if abuse >= _LEAST_WEIGHT:
-            readings[Cue.INSULT] = -math.log1p(-min(abuse, _GREATEST_WEIGHT))
-        lattice.append(readings)
+    tokens, lattice, plain_run = [], [], 0
+    for token in _TOKEN.finditer(clause):
+        readings = _readings(token[0], lexicon)
+        plain_run = plain_run + 1 if readings.keys() == {Cue.WORD} else 0
+        if plain_run <= MEMORY:
+            tokens.append(token)
+            lattice.append(readings)
     for token, outputs in zip(tokens, grammar().best_outputs(lattice)):
         if attacks := [output for output in outputs if isinstance(output, Attack)]:
             best = max(attacks, key=outputs.get)
@@ -112,3 +113,12 @@ def _attacks(clause: str, lexicon: Lexicon) -> Iterator[tuple[dict, float]]:
             reading = {"clause": excerpt.strip(), "word": token[0], "chance": chance}
             is_excused = best.negated or best.reported or best.target == Cue.SPEAKER
             yield reading | best._asdict(), 0.0 if is_excused else outputs[best]
+
+
+def _readings(word: str, lexicon: Lexicon) -> dict[Cue, float]:
+    """The classes to which ``word`` may belong, each with its weight."""
+    readings = {_CUES.get(word, Cue.WORD): 1.0}
+    abuse = next((lexicon[term] for term in terms_for(word) if term in lexicon), 0)
+    if abuse >= _LEAST_WEIGHT:
+        readings[Cue.INSULT] = -math.log1p(-min(abuse, _GREATEST_WEIGHT))
+    return readings

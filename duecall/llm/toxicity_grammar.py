@@ -85,6 +85,8 @@ CUE_WORDS = {
 }
 
 _REACH = 4
+# After so many plain words in a row every count has run out, and further ones change no state.
+MEMORY = _REACH + 1
 _WITHOUT_INTENT = 0.5
 _NEGATED = 0.08
 _REPORTED = 0.2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duecall.llm import jobs
 from duecall.llm.toxicity import DensityEffect, score_toxicity
 from duecall.llm.toxicity_density import learn_density_effect
+from duecall.llm.toxicity_grammar import MEMORY, Cue, grammar
 from duecall.llm.toxicity_lexicon import DEFAULT_LEXICON, learn_lexicon
 from duecall.llm.transducers import Arc, Transducer
 from duecall.session import small_table
@@ -51,6 +52,17 @@ def test_composition_finds_the_best_paths_of_the_cascade():
     assert cascade.best_outputs([{"1": 1.0}]) == [{}]
 
 
+def test_every_state_comes_to_rest_after_a_few_plain_words():
+    machine, states, fresh = grammar(), set(), {grammar().start}
+    while fresh:
+        states |= fresh
+        onward = (arc for state in fresh for cue in Cue for arc in machine.arcs(state, cue))
+        fresh = {arc.target for arc in onward} - states
+    for _ in range(MEMORY):
+        states = {arc.target for state in states for arc in machine.arcs(state, Cue.WORD)}
+    assert all(machine.arcs(state, Cue.WORD) == (Arc(Cue.WORD, state),) for state in states)
+
+
 def test_clauses_are_read_in_context(spark):
     scored = sorted(score_toxicity(documents_of(spark, enumerate(READINGS))).collect())
     worst = (max(row.clauses, key=lambda clause: clause.chance) for row in scored)
