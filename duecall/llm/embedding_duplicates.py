@@ -1,21 +1,25 @@
 """Groups of nearly equal embeddings, from the threshold edges of an NN-descent graph."""
 
+import logging
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecall.llm import vectors
 from duecall.llm.corpus import with_block_count
-from duecall.llm.links import components
+from duecall.llm.crowds import bridged_components
 from duecall.llm.nn_descent import Descent, neighbour_graph
-from duecall.llm.tasks import Columns, map_groups
+from duecall.llm.tasks import Columns, map_groups, map_partitions
 from duecall.operators.joins import lookup, with_flag
 from duecall.session import materialize, prepare
 from duecall.sources.scratch import Store, scratch_tables
 
+_LOG = logging.getLogger(__name__)
+
 _BLOCK_POINTS = 1024
 # Points of a component: so near its root that all link with each other; crowded; or neither.
 _CORE, _CROWDED, _SPARSE = range(3)
@@ -33,7 +37,11 @@ def embedding_duplicates(
 
     Equal vectors are searched once. Points with more links than the longest list holds are
     compared with their whole component in tiles, which give counts and no pairs. Points near the
-    component's root skip even that, so a huge group of near copies costs linear work.
+    component's root skip even that, so a huge group of near copies costs linear work. Before
+    that, every link that leaves such a component is found, as :mod:`duecall.llm.crowds` describes.
+
+    ``audited_recall`` is the lower of two shares for the audited points: of the links due in their
+    lists, and of all their links, those that the result counts and keeps within one component.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a
     null or non-finite number. Vectors of different lengths are not compared. Rows without an id
@@ -51,7 +59,7 @@ def embedding_duplicates(
         )
         edges, recall = neighbour_graph(points.drop("copies"), threshold, search, store)
         links = edges.where(F.col("cosine") >= threshold)
-        groups = components(links.select("id", "other"), "id")
+        groups, links = bridged_components(points, links, threshold, _BLOCK_POINTS, store)
         linked = with_flag(groups.join(points, "id"), links.where("is_crowded"), "id", "crowded")
         linked = store(_with_kind(linked, threshold))
         partners = (
@@ -61,9 +69,15 @@ def embedding_duplicates(
             .groupBy("id")
             .agg(F.sum("partners").alias("partners"))
         )
-        described = points.join(groups, "id", "left").join(partners, "id", "left")
+        described = store(
+            points.join(groups, "id", "left")
+            .join(partners, "id", "left")
+            .withColumn("component_id", F.coalesce("component_id", "id"))
+            .fillna({"partners": 0})
+        )
+        recall = min(recall, _final_recall(described, threshold, search.audit_size))
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))
-        component_id = F.coalesce("component_id", "id", "vec_id")
+        component_id = F.coalesce("component_id", "vec_id")
         return materialize(
             lookup(rows, described, ["space", "embedding"], "left").select(
                 "vec_id",
@@ -156,6 +170,43 @@ def _tiled_partners(linked: DataFrame, threshold: float, store: Store) -> DataFr
     return map_groups(tiles, ["tile"], count, "id long, partners long")
 
 
+def _final_recall(described: DataFrame, threshold: float, audit_size: int) -> float:
+    """Check the audited points' ``partners`` and ``component_id`` against all of their links."""
+    audited = described.orderBy(F.xxhash64("id")).limit(audit_size).toArrow()
+    probes = {some["space"][0].as_py(): some for some in vectors.groups_of(audited, "space")}
+    shared = described.sparkSession.sparkContext.broadcast(probes)
+
+    def compare(ours: pa.Table, theirs: pa.RecordBatch) -> Columns:
+        rows, ids = vectors.unit_rows(ours["embedding"]), ours["id"].to_numpy()
+        own, (due, inside) = ours["component_id"].to_numpy(), np.zeros((2, len(ids)), np.int64)
+        for start in range(0, len(theirs), _BLOCK_POINTS):
+            some = theirs.slice(start, _BLOCK_POINTS)
+            is_link = rows @ vectors.unit_rows(some["embedding"]).T >= threshold
+            is_link &= ids[:, None] != some["id"].to_numpy()
+            copies = some["copies"].to_numpy()
+            due += is_link @ copies
+            inside += (is_link & (own[:, None] == some["component_id"].to_numpy())) @ copies
+        return [column[due > 0] for column in (ids, ours["partners"].to_numpy(), due, inside)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in (some for batch in batches for some in vectors.groups_of(batch, "space")):
+            if ours := shared.value.get(some["space"][0].as_py()):
+                yield compare(ours, some)
+
+    due, inside, found = (
+        map_partitions(described, count, "id long, partners long, due long, inside long")
+        .groupBy("id", "partners")
+        .agg(F.sum("due").alias("due"), F.sum("inside").alias("inside"))
+        .agg(F.sum("due"), F.sum("inside"), F.sum(F.least("partners", "inside")))
+        .first()
+    )
+    shared.unpersist()
+    if found != due:
+        message = "Of %d audited links %d are missing, and %d of those join two components"
+        _LOG.warning(message, due, due - found, due - inside)
+    return found / due if due else 1.0
+
+
 def _dot(left: Column, right: Column) -> Column:
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -47,6 +47,39 @@ def test_equals_the_cosines_of_all_pairs(spark, monkeypatch):
     assert bag(found.drop("audited_recall")) == bag(expected)
 
 
+@pytest.mark.parametrize("size, path", [(2000, [15, 36]), (300, [15, 33, 54, 72])])
+def test_two_crowds_that_touch_in_one_pair_are_one_group(spark, monkeypatch, size, path):
+    # Points on a circle, in degrees, lead from one crowd to the other; their middle pair links.
+    angles = np.radians([0] * size + path + [path[-1] + 15] * size)
+    vectors = np.random.default_rng(0).normal(0, 0.004, (len(angles), 24))
+    vectors[:, :2] = np.column_stack([np.cos(angles), np.sin(angles)])
+    vectors = vectors.astype(np.float32)
+    near, half = linked(vectors, np.zeros(len(vectors))), len(vectors) // 2
+    assert near[:half, half:].sum() == 1
+
+    def graph_that_never_met_the_pair(*arguments):
+        edges, recall = neighbour_graph(*arguments)
+        return edges.where(f"(id < {half}) = (other < {half})"), recall
+
+    monkeypatch.setattr(module, "neighbour_graph", graph_that_never_met_the_pair)
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    found = embedding_duplicates(embeddings_of(spark, rows))
+    expected = [(number, links, 0, number == 0) for number, links in enumerate(near.sum(axis=1))]
+    assert bag(found.drop("audited_recall")) == bag(expected)
+
+
+def test_the_final_audit_sees_short_counts_and_split_components(spark):
+    def recall(partners, component_of):
+        rows = [(n, 0, [1.0, n / 1000], 1, partners, component_of(n)) for n in range(100)]
+        columns = "id long, space long, embedding array<double>, copies long, partners long"
+        described = small_table(spark, rows, f"{columns}, component_id long")
+        return module._final_recall(described, 0.93, 10)
+
+    assert recall(99, lambda n: 0) == 1
+    assert recall(50, lambda n: 0) == 50 / 99
+    assert recall(99, lambda n: n % 2) == 49 / 99
+
+
 def test_descent_repairs_a_poor_start_and_enlarges_saturated_lists(spark):
     vectors = clusters([(14, 0.12)] * 20 + [(2, 0.2)] * 200, length=12)
     near = linked(vectors, np.zeros(len(vectors)))
