@@ -5,23 +5,30 @@ Each source's documents are shuffled, laid end to end and cut into blocks of equ
 Every slot goes to the released block with the earliest deadline, so after any ``t`` slots a source
 has had ``w * t`` blocks, give or take less than one (Baruah et al., 1996).
 
-Weights are rounded to whole quotas of slots. The schedule then repeats after the sum of the
-quotas, and one small timetable gives the slot of every block by arithmetic. Only built-in Spark
-functions are used.
+Weights are exact ratios of whole numbers, and :mod:`duecall.llm.deadlines` schedules the whole
+stream in parallel. Only built-in Spark functions are used.
 """
 
+import math
 from collections.abc import Mapping
+from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecall.llm.deadlines import earliest_deadline_slots
 from duecall.operators.joins import lookup
 from duecall.operators.ranking import with_sliced_running_sums
 from duecall.session import materialize, prepare, shuffle_partitions, small_table
 from duecall.sources.scratch import scratch_tables
 
-_SHARED_LANE = 0
+_SHARED_LANE = ""
 _ORDER_BITS = 40
+_DIGITS = 38
+_WHOLE = f"decimal({_DIGITS}, 0)"
+_BLOCKS_AT_ONCE = 256
+_TOO_UNEVEN = "The weights are too far apart for their slots to be numbered exactly"
 
 
 def mix_sources(
@@ -34,22 +41,23 @@ def mix_sources(
 ) -> DataFrame:
     """Give each document its place in a stream that holds every ``source`` at its target weight.
 
-    Returns one row per input row: ``doc_id``, ``source``, ``size``, the rounded target ``weight``,
+    Returns one row per input row: ``doc_id``, ``source``, ``size``, the source's target ``weight``,
     the ``block`` in which the document begins and its ``block_offset`` there, that block's
     ``release``, ``deadline`` and ``slot``, and ``in_mix``. The stream is in the order of slot and
     offset. ``in_mix`` is true before the slot at which the first source runs dry; nothing repeats.
+    A source whose whole size is due by then also keeps its last, partly filled block.
 
     A null source is a source like any other. Sources without a positive weight get null places,
-    and weights of sources that do not occur are ignored. Sources too light for one slot in
-    ``resolution`` share one lane, or get null places if even together they are too light. A null
-    or empty text has size 1. Repeated rows and null ids each get a place of their own.
+    and weights of sources that do not occur are ignored. Sources that hold at most one block and
+    are too light for one slot in ``resolution`` fill blocks together, at the sum of their weights.
+    A null or empty text has size 1. Repeated rows and null ids each get a place of their own.
 
     Args:
         weights: Target shares by source, in any unit. By default a source weighs as much as it
             holds, but no more than the average source does, which levels dominant sources.
         size: What the shares measure; by default the bytes of the text, plus one for its end.
         block_size: How much of ``size`` makes one block.
-        resolution: The most slots after which the schedule repeats.
+        resolution: The most slots in one period; the periods are scheduled in parallel.
         seed: Decides the order of the documents within each source.
     """
     if block_size < 1 or resolution < 1:
@@ -59,100 +67,103 @@ def mix_sources(
     measured = documents.select(
         "doc_id", "source", F.greatest(size.cast("long"), F.lit(1)).alias("size")
     )
+    block, parts, total = F.col("block"), F.col("parts"), F.col("total")
     with scratch_tables(spark) as store:
         measured = store(measured)
         sources = store(measured.groupBy("source").agg(F.sum("size").alias("held")))
-        sources = store(_in_lanes(_weighted(sources, weights), resolution))
+        sources = store(_in_lanes(_weighted(sources, weights), block_size, resolution))
         lanes = store(_lanes(sources, block_size))
-        # Both tables have at most ``resolution`` rows.
-        lanes, timetable = F.broadcast(lanes), F.broadcast(store(_timetable(lanes)))
-        run_dry = _with_slot(lanes.withColumnRenamed("blocks", "block"), timetable)
-        end = run_dry.agg(F.min("slot")).first()[0] or 0
-        queued = lookup(measured, sources.select("source", "lane"), "source", "left", True)
-        blocks = _in_blocks(queued, block_size, seed).join(lanes, "lane", "left")
-        block, quota, period = F.col("block"), F.col("quota"), F.col("period")
+        timetable = store(earliest_deadline_slots(_windows(lanes), resolution, store))
+        end = _first_dry_slot(sources, lanes, timetable)
+        is_all_due = _quotient(F.col("held") * total, parts * block_size) <= end
+        sources = sources.select("source", "lane", "weight", is_all_due.alias("is_all_due"))
+        blocks = _in_blocks(lookup(measured, sources, "source", "left", True), block_size, seed)
+        has_place, in_mix = F.col("lane").isNotNull(), (F.col("slot") < end) | F.col("is_all_due")
         return materialize(
-            _with_slot(blocks, timetable).select(
+            lookup(blocks, timetable, ["lane", "block"], "left").select(
                 "doc_id",
                 "source",
                 "size",
-                (quota / period).alias("weight"),
-                F.when(quota.isNotNull(), block).alias("block"),
-                F.when(quota.isNotNull(), F.col("block_offset")).alias("block_offset"),
-                _release(block, quota, period).alias("release"),
-                _deadline(block, quota, period).alias("deadline"),
+                "weight",
+                F.when(has_place, block).alias("block"),
+                F.when(has_place, F.col("block_offset")).alias("block_offset"),
+                "release",
+                "deadline",
                 "slot",
-                F.coalesce(F.col("slot") < end, F.lit(False)).alias("in_mix"),
+                F.coalesce(in_mix, F.lit(False)).alias("in_mix"),
             )
         )
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
-    """The sources that have a positive ``weight``."""
+    """The sources that have a positive weight, with whole ``parts`` in exact proportion to it."""
     if weights is None:
-        average = sources.agg(F.avg("held")).first()[0] or 0.0
-        return sources.withColumn("weight", F.least("held", F.lit(average)))
-    rows = [(source, float(weight)) for source, weight in weights.items() if weight > 0]
-    stated = small_table(sources.sparkSession, rows, "source string, weight double")
+        count, held = sources.agg(F.count("*"), F.sum("held")).first()
+        parts = F.least(F.col("held").cast(_WHOLE) * count, F.lit(held).cast(_WHOLE))
+        return sources.withColumn("parts", parts)
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
+    unit = Fraction(
+        math.gcd(*(weight.numerator for weight in exact.values())),
+        math.lcm(*(weight.denominator for weight in exact.values())),
+    )
+    if sum(weight // unit for weight in exact.values()) >= 10**_DIGITS:
+        raise ValueError(_TOO_UNEVEN)
+    rows = [(source, Decimal(weight // unit)) for source, weight in exact.items()]
+    stated = small_table(sources.sparkSession, rows, f"source string, parts {_WHOLE}")
     return lookup(sources, stated, "source", match_nulls=True)
 
 
-def _in_lanes(sources: DataFrame, resolution: int) -> DataFrame:
-    """Add each source's ``slots`` out of ``resolution``, and its own or the shared ``lane``."""
-    total = sources.agg(F.sum("weight")).first()[0] or 1.0
-    shares = sources.withColumn("slots", F.round(F.col("weight") / total * resolution, 9))
-    # At most ``resolution`` sources fill a slot, so numbering them in one task is bounded.
-    number = F.row_number().over(Window.orderBy("source"))
-    own = shares.where("slots >= 1").withColumn("lane", number)
-    return own.unionByName(shares.where("slots < 1").withColumn("lane", F.lit(_SHARED_LANE)))
-
+def _in_lanes(sources: DataFrame, block_size: int, resolution: int) -> DataFrame:
+    """Add the ``total`` of all parts, each source's ``weight``, and its own or the shared ``lane``.
 
-def _lanes(sources: DataFrame, block_size: int) -> DataFrame:
-    """Each lane's ``quota`` of slots in every ``period``, and how many ``blocks`` it has."""
-    return (
-        sources.groupBy("lane")
-        .agg(
-            F.floor(F.round(F.sum("slots"), 6)).alias("quota"),
-            _quotient(F.sum("held") + block_size - 1, F.lit(block_size)).alias("blocks"),
-        )
-        .where("quota > 0")
-        .withColumn("period", F.sum("quota").over(Window.partitionBy()))
+    Lanes sort as their sources do, after the shared one.
+    """
+    parts, extent = F.col("parts").cast("double"), F.col("held") + 3 * block_size
+    total, most, longest = sources.agg(F.sum("parts"), F.max(extent), F.max(extent / parts)).first()
+    total = int(total or 1)
+    if most and (most * total >= 10**_DIGITS or longest * total / block_size >= 2**62):
+        raise ValueError(_TOO_UNEVEN)
+    is_tiny = (F.col("held") <= block_size) & (parts * resolution < float(total))
+    own_lane = F.coalesce(F.concat(F.lit("1"), F.col("source").cast("string")), F.lit("0"))
+    return sources.withColumns(
+        {
+            "total": F.lit(str(total)).cast(_WHOLE),
+            "weight": parts / float(total),
+            "lane": F.when(is_tiny, _SHARED_LANE).otherwise(own_lane),
+        }
     )
 
 
-def _timetable(lanes: DataFrame) -> DataFrame:
-    """Earliest deadline first for one period: the ``period_slot`` of each lane's every ``turn``."""
-    quotas, period = F.col("lanes.quota"), F.col("period")
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def bid(block: Column, index: Column) -> Column:
-            due = F.struct(_deadline(block, quotas[index], period), index.alias("index"))
-            return F.when(_release(block, quotas[index], period) <= slot, due)
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, i: n + (i == winner).cast("long"))
-            winners = F.concat(state["winners"], F.array(winner))
-            return F.struct(served.alias("served"), winners.alias("winners"))
+def _lanes(sources: DataFrame, block_size: int) -> DataFrame:
+    """Each lane's ``parts`` of the ``total``, and how many ``blocks`` it has."""
+    return sources.groupBy("lane", "total").agg(
+        F.sum("parts").alias("parts"),
+        _quotient(F.sum("held") + block_size - 1, F.lit(block_size)).alias("blocks"),
+    )
 
-        # Passing the winner through an array has it worked out once, not once per lane.
-        earliest = F.array_min(F.transform(state["served"], bid))["index"]
-        return F.transform(F.array(earliest), serve)[0]
 
-    nothing_served = F.struct(
-        F.transform(quotas, lambda quota: quota * 0).alias("served"),
-        F.array().cast("array<int>").alias("winners"),
-    )
-    winners = F.aggregate(F.sequence(F.lit(0), period - 1), nothing_served, fill_slot)["winners"]
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("period_slot")) - 1
+def _windows(lanes: DataFrame) -> DataFrame:
+    """The ``release`` and ``deadline`` of each ``block`` of a lane, and of the first it lacks."""
+    block, parts, total, first = map(F.col, ("block", "parts", "total", "first"))
+    last = F.least(first + _BLOCKS_AT_ONCE - 1, "blocks")
     return (
-        lanes.groupBy("period")
-        .agg(F.sort_array(F.collect_list(F.struct("lane", "quota"))).alias("lanes"))
-        .select(F.posexplode(F.transform(winners, lambda index: F.col("lanes")[index]["lane"])))
-        .toDF("period_slot", "lane")
-        .withColumn("turn", turn.cast("long"))
+        lanes.withColumn("first", F.explode(F.sequence(F.lit(0), "blocks", F.lit(_BLOCKS_AT_ONCE))))
+        .repartition(shuffle_partitions(lanes.sparkSession), "lane", "first")
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("release", _release(block, parts, total))
+        .select("lane", "block", "release", _deadline(block, parts, total).alias("deadline"))
     )
 
 
+def _first_dry_slot(sources: DataFrame, lanes: DataFrame, timetable: DataFrame) -> int:
+    """The first slot that a lane cannot fill, or by which a tiny source is owed a whole block."""
+    lacking = lanes.select("lane", F.col("blocks").alias("block"))
+    unfilled = timetable.join(lacking, ["lane", "block"]).select("slot")
+    tiny = sources.where(F.col("lane") == _SHARED_LANE)
+    owed = tiny.select(_deadline(F.lit(0), F.col("parts"), F.col("total")))
+    return unfilled.union(owed).agg(F.min("slot")).first()[0] or 0
+
+
 def _in_blocks(queued: DataFrame, block_size: int, seed: int) -> DataFrame:
     """Lay each lane's documents end to end in a random order, in which ranges are summed apart."""
     order = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _ORDER_BITS)
@@ -166,21 +177,12 @@ def _in_blocks(queued: DataFrame, block_size: int, seed: int) -> DataFrame:
     )
 
 
-def _with_slot(blocks: DataFrame, timetable: DataFrame) -> DataFrame:
-    periods_before = _quotient(F.col("block"), F.col("quota"))
-    return (
-        blocks.withColumn("turn", F.col("block") % F.col("quota"))
-        .join(timetable, ["lane", "turn"], "left")
-        .withColumn("slot", periods_before * F.col("period") + F.col("period_slot"))
-    )
-
-
-def _release(block: Column, quota: Column, period: Column) -> Column:
-    return _quotient(block * period, quota)
+def _release(block: Column, parts: Column, total: Column) -> Column:
+    return _quotient(block * total, parts)
 
 
-def _deadline(block: Column, quota: Column, period: Column) -> Column:
-    return _quotient((block + 1) * period + quota - 1, quota)
+def _deadline(block: Column, parts: Column, total: Column) -> Column:
+    return _quotient((block + 1) * total + parts - 1, parts)
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

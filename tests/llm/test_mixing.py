@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from duecall.llm.mixing import mix_sources
 from duecall.session import small_table
 from tests.llm.corpora import with_clashing
@@ -67,6 +68,41 @@ def test_sources_too_light_for_a_slot_share_a_lane(spark):
     assert len({row.slot % 2 for row in rows if row.source == "main"}) == 1
 
 
+@pytest.mark.parametrize("resolution", [1, 37, 10_000])
+def test_unrounded_weights_hold_across_periods(spark, resolution):
+    weights = dict(zip("abcdefghij", [50021, 30011, 9973, 7001, 1499, 811, 307, 97, 41, 3]))
+    shares = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}
+    documents = documents_of(spark, {name: int(3000 * shares[name]) + 9 for name in shares})
+    rows = mix_sources(documents, weights, F.lit(1), 1, resolution).orderBy("slot").collect()
+    stream = [row.source for row in rows if row.in_mix]
+    assert len(stream) > 3000 and stream == list(earliest_deadline_first(shares, len(stream)))
+    assert len({row.slot for row in rows}) == len(rows) == documents.count()
+    for row in rows:
+        share = shares[row.source]
+        assert row.block // share == row.release <= row.slot < row.deadline
+        assert row.deadline == math.ceil((row.block + 1) / share) and row.weight == float(share)
+
+
+def test_the_pipeline_keeps_very_light_sources_whole(spark):
+    # Beside 20 sources of 25 MB, these have 0.8, 1.8 and 0.02 ten-thousandths of the bytes.
+    light = {"light": 40, "slight": 90, "tiny": 1}
+    documents = documents_of(spark, {f"big{n}": 240 + n for n in range(20)} | light)
+    length = F.when(F.col("source").startswith("big"), 100_000).otherwise(1000)
+    documents = documents.repartition(4).withColumn("text", F.repeat(F.lit("x"), length))
+    kept = corpus_pipeline.level_sources(spark, documents, "").groupBy("source").count()
+    kept = dict(kept.collect())
+    assert {name: kept.get(name) for name in light} == light
+    assert kept["big19"] < 245
+
+
+def test_weights_far_apart_are_scheduled_or_refused(spark):
+    documents = documents_of(spark, {"main": 5, "rare": 3})
+    rows = mix_sources(documents, {"main": 1, "rare": 1e-15}, F.lit(1), block_size=1).collect()
+    assert len(rows) == 8 and all(row.release <= row.slot < row.deadline for row in rows)
+    with pytest.raises(ValueError, match="too far apart"):
+        mix_sources(documents, {"main": 1, "rare": 1e-30})
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (None, None, ""), (2, "off", "x"), (3, "other", "x")]
     documents = small_table(spark, rows, "doc_id long, source string, text string")
