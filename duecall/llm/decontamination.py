@@ -1,8 +1,11 @@
 """Finding benchmark items in documents, also where they have been lightly edited."""
 
 import math
+import pickle
 import string
-from functools import reduce
+import zlib
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,14 +14,16 @@ from pyspark.sql import functions as F
 
 from duecall.llm.cgk import ItemIndex
 from duecall.llm.corpus import texts_of
-from duecall.llm.tasks import Columns, map_slices
+from duecall.llm.tasks import SLICE_BYTES, Columns, map_groups, map_partitions, slices
 from duecall.llm.words import WHITESPACE, Words
-from duecall.session import materialize
+from duecall.session import materialize, small_table
+from duecall.sources.scratch import scratch_tables
 
 _SEPARATORS = WHITESPACE + string.punctuation.encode()
 # Typographic spaces, dashes and quotes, which separate words as their ASCII forms do.
 _TYPOGRAPHY = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3002}]"
 _MATCHES = "doc_id long, item_id long, edit_distance int, item_words int, end_word int"
+_INDEXES = "part long, start long, piece binary"
 
 
 def benchmark_matches(
@@ -48,7 +53,8 @@ def benchmark_matches(
         recall: The least chance to find a copy that has as many edits as are allowed.
         min_words: Shorter items match nothing, since any text may hold them by chance.
         bytes_per_pass: How much of the benchmark is indexed and broadcast at once. A larger one
-            is divided, and the documents are scanned once for each part.
+            is divided: tasks index the parts side by side, and the documents are scanned once for
+            each part.
     """
     if not (0 <= max_edit_share <= 0.3 and 0 < recall <= 1 and min_words >= 2):
         raise ValueError("Use an edit share up to 0.3, a recall up to 1 and at least two words")
@@ -57,31 +63,45 @@ def benchmark_matches(
     size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
     part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    parts = (items.where(part_of_item == part).toArrow() for part in range(passes))
-    texts = texts_of(documents)
-    found = [_scan(texts, part, max_edit_share, recall, min_words) for part in parts]
+    dealt, texts = items.withColumn("part", part_of_item), texts_of(documents)
+    build = partial(_packed_index, max_edit_share, recall, min_words)
+    with scratch_tables(documents.sparkSession) as store:
+        indexes = store(map_groups(dealt, ["part"], build, _INDEXES))
+        found = [_scan(texts, indexes.where(F.col("part") == part)) for part in range(passes)]
     return reduce(DataFrame.union, found)
 
 
-def _scan(
-    texts: DataFrame, items: pa.Table, max_edit_share: float, recall: float, min_words: int
-) -> DataFrame:
-    """The matches of one part of the benchmark."""
+def _packed_index(
+    max_edit_share: float, recall: float, min_words: int, items: pa.Table
+) -> Iterator[Columns]:
+    """The word hashes and bucket keys of one part of the benchmark, compressed and in pieces."""
     words = _plain_words(items["text"])
     spans = zip(items["item_id"].to_pylist(), words.offsets, words.offsets[1:])
     wanted = [(item_id, words.hashes[a:b]) for item_id, a, b in spans if b - a >= min_words]
     index = ItemIndex([hashes for _, hashes in wanted], max_edit_share, recall)
-    shared = texts.sparkSession.sparkContext.broadcast((index, wanted))
-
-    def search(batch: pa.RecordBatch) -> Columns:
-        (index, wanted), words = shared.value, _plain_words(batch["text"])
-        rows = [
-            (batch["doc_id"][text].as_py(), wanted[item][0], distance, len(wanted[item][1]), end)
-            for text, item, distance, end in index.search(words.hashes, words.offsets)
-        ]
-        return list(zip(*rows)) or [[]] * 5
-
-    found = materialize(map_slices(texts, search, _MATCHES))
+    packed = zlib.compress(pickle.dumps((index, wanted), pickle.HIGHEST_PROTOCOL), level=1)
+    for start in range(0, len(packed), SLICE_BYTES):
+        yield [[items["part"][0].as_py()], [start], [packed[start : start + SLICE_BYTES]]]
+
+
+def _scan(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The matches of one part of the benchmark, whose index is broadcast still packed."""
+    packed = b"".join(pieces.toArrow().sort_by("start")["piece"].to_pylist())
+    if not packed:
+        return small_table(texts.sparkSession, [], _MATCHES)
+    shared = texts.sparkSession.sparkContext.broadcast(packed)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        index, wanted = pickle.loads(zlib.decompress(shared.value))
+        for some in (some for batch in batches for some in slices(batch)):
+            ids, words = some["doc_id"], _plain_words(some["text"])
+            rows = [
+                (ids[text].as_py(), wanted[item][0], distance, len(wanted[item][1]), end)
+                for text, item, distance, end in index.search(words.hashes, words.offsets)
+            ]
+            yield list(zip(*rows)) or [[]] * 5
+
+    found = materialize(map_partitions(texts, search, _MATCHES))
     shared.unpersist()
     return found
 

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duecall.llm import jobs
-from duecall.llm.cgk import closest_match
+from duecall.llm.cgk import ItemIndex, closest_match
 from duecall.llm.decontamination import benchmark_matches
+from duecall.llm.words import Words
 from duecall.session import small_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, edited, prose, with_clashing
 from tests.support import bag, read_table
@@ -54,6 +55,20 @@ def test_edited_copies_are_found_and_nothing_else(spark, bytes_per_pass):
     assert {match for match in expected if match[2] == 0} <= found
 
 
+def test_items_are_split_and_indexed_in_tasks(spark, monkeypatch):
+    def refuse(*arguments):
+        raise AssertionError("Items were prepared outside the tasks")
+
+    # Tasks run in processes of their own, which these patches do not reach.
+    monkeypatch.setattr(Words, "__init__", refuse)
+    monkeypatch.setattr(ItemIndex, "__init__", refuse)
+    rng = random.Random(0)
+    rows = [(number, " ".join(prose(rng, 12))) for number in range(6)]
+    documents, benchmark = documents_of(spark, rows), benchmark_of(spark, rows)
+    found = benchmark_matches(documents, benchmark, bytes_per_pass=400)
+    assert bag(found) == bag([(number, number, 0, 12, 12) for number, _ in rows])
+
+
 def test_odd_rows(spark):
     item = "Which größe of café has the most seats?"
     shouted = "filler " * 400_000 + "“WHICH GRÖSSE,\nof CAFÉ—has the most seats”"
