@@ -23,7 +23,7 @@ from duecall.operators.debts import (
     with_aging,
     with_campaign_name,
 )
-from duecall.operators.joins import broadcast_if_small, lookup, with_flag
+from duecall.operators.joins import broadcast_if_small, exclude, lookup, restrict
 from duecall.operators.ownership import with_negotiator, with_owner
 from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones
 from duecall.operators.ranking import first_values, large_groups, top_rows
@@ -43,8 +43,8 @@ _SLOTS_PER_BUNDLE = 256
 
 def callable_debtors(tables: Tables, rules: Rules) -> DataFrame:
     """The persons whom neither an open agreement nor a recent reach keeps off the lists."""
-    eligible = eligible_debtors(tables.persons, tables.ledger, rules)
-    return suppress(eligible, tables.interactions, rules)
+    unpaused = suppress(tables.persons, tables.interactions, rules)
+    return eligible_debtors(unpaused, tables.ledger, rules)
 
 
 def routable(rows: DataFrame, name: str, list_key: str) -> DataFrame:
@@ -54,8 +54,7 @@ def routable(rows: DataFrame, name: str, list_key: str) -> DataFrame:
 
 def debt_positions(tables: Tables, rules: Rules) -> DataFrame:
     """The ``oldest_due_ts`` per ``campaign_name``, ``creditor_name`` and ``debtor_id``."""
-    debts = overdue_debts(tables.ledger, rules, "campaign_id", "creditor_id")
-    return named_positions(debts, tables.persons, tables.campaigns)
+    return named_positions(*_debts_and_creditors(tables, rules), tables.campaigns)
 
 
 def campaign_positions(tables: Tables, rules: Rules) -> DataFrame:
@@ -101,11 +100,11 @@ def list_rows(
     Twins take their rows from ``twin_positions`` instead, if those are given.
     """
     keys = _row_keys(positions, debtors)
-    marked = _with_twin_flag(debtors)
-    alone, twins = (marked.where(F.col("twin") == flag).drop("twin") for flag in (False, True))
+    debtors = materialize(debtors)
+    alone, twins = _alone_and_twins(debtors)
     few = min(_FEW_PHONES, rows_per_task(phones.sparkSession))
     crowded = not large_groups(phones.dropna(subset="person_id"), ["person_id"], few).isEmpty()
-    holders = marked.select(F.col("debtor_id").alias("person_id"))
+    holders = debtors.select(F.col("debtor_id").alias("person_id"))
     # The ranking reuses the partitioning of this join.
     ranked = rank_phones(phones.join(holders, "person_id", "left_semi"), probe=crowded)
     own_lists = phone_lists(ranked).withColumnRenamed("person_id", "debtor_id")
@@ -143,35 +142,39 @@ def dialer_layout(lists: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _parties(tables: Tables, rules: Rules) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The overdue debts, the persons to whom they are owed, and their :func:`callable_debtors`.
+def _debts_and_creditors(tables: Tables, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The overdue debts, and the persons to whom they are owed.
 
-    Creditors are few and very uneven, so they are picked out and measured for a broadcast. Twins
-    and phones are later worked out only for those who owe something.
+    Creditors are few and very uneven, so they are picked out and measured for a broadcast.
     """
     debts = materialize(overdue_debts(tables.ledger, rules, "campaign_id", "creditor_id"))
+    ids = debts.select(F.col("creditor_id").alias("person_id")).dropna()
+    return debts, broadcast_if_small(restrict(tables.persons.drop("document"), ids, ["person_id"]))
+
 
-    def persons_in(column: str) -> DataFrame:
-        ids = debts.select(F.col(column).alias("person_id")).distinct()
-        return tables.persons.join(ids, "person_id", "left_semi")
+def _parties(tables: Tables, rules: Rules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The :func:`_debts_and_creditors`, and the :func:`callable_debtors` of those debts.
 
-    eligible = eligible_debtors(persons_in("debtor_id"), tables.ledger, rules)
-    creditors = broadcast_if_small(persons_in("creditor_id").drop("document"))
-    return debts, creditors, suppress(eligible, tables.interactions, rules)
+    Twins and phones are later worked out only for those who owe something.
+    """
+    debts, creditors = _debts_and_creditors(tables, rules)
+    owing = debts.select("debtor_id").distinct()
+    return debts, creditors, callable_debtors(tables, rules).join(owing, "debtor_id", "left_semi")
 
 
 def _row_keys(positions: DataFrame, debtors: DataFrame) -> list[str]:
     return [name for name in (*positions.columns, *debtors.columns) if name != "debtor_id"]
 
 
-def _with_twin_flag(debtors: DataFrame) -> DataFrame:
-    """The debtors, materialized, with ``twin`` false for those who surely have none.
+def _alone_and_twins(debtors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of materialized ``debtors``, those who surely have no twin, and the others.
 
     Identities are compared by hash. A collision only sends two persons down the slower way.
     """
     hashed = debtors.withColumn("identity", F.xxhash64(*IDENTITY))
     repeated = hashed.groupBy("identity").count().where(F.col("count") > 1)
-    return materialize(with_flag(hashed, repeated, "identity", "twin").drop("identity"))
+    twins = materialize(restrict(hashed, repeated, ["identity"]))
+    return exclude(hashed, twins, ["identity"]).drop("identity"), twins.drop("identity")
 
 
 def _slots_of(debtors: DataFrame, ranked: DataFrame) -> DataFrame:

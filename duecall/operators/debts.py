@@ -49,6 +49,11 @@ def agreement_debtors(ledger: DataFrame, rules: Rules) -> DataFrame:
     return ledger.where(is_open(rules) & is_agreement(rules)).select("debtor_id").distinct()
 
 
+def listing_entries(ledger: DataFrame, rules: Rules) -> DataFrame:
+    """The entries that can put their debtor on a list, or keep them off all lists."""
+    return ledger.where(is_overdue_debt(rules) | (is_open(rules) & is_agreement(rules)))
+
+
 def as_debtors(persons: DataFrame) -> DataFrame:
     """Persons as ``debtor_id``, ``document`` and ``debtor_name``."""
     return persons.select(

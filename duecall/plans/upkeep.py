@@ -16,7 +16,7 @@ from duecall.operators.call_lists import (
     list_rows,
 )
 from duecall.operators.daily_runs import daily_lists
-from duecall.operators.debts import as_debtors
+from duecall.operators.debts import as_debtors, listing_entries
 from duecall.operators.joins import restrict
 from duecall.rules import DEFAULT_RULES, Rules
 from duecall.session import materialize, output_folder
@@ -115,8 +115,8 @@ def _rows_affected(
     touched = restrict(tables.persons, changed.select(old_and_new), ["person_id"])
     with_twins = materialize(restrict(tables.persons, touched, ["document", "name"]))
     affected = as_debtors(with_twins)
-    their_entries = restrict(store.entries(), affected, ["debtor_id"])
-    tables = tables.replacing(ledger=materialize(their_entries))
+    entries = listing_entries(store.entries().drop("last_change_id"), rules)
+    tables = tables.replacing(ledger=materialize(restrict(entries, affected, ["debtor_id"])))
     rows = list_rows(
         campaign_positions(tables, rules).drop("oldest_due_ts"),
         callable_debtors(tables.replacing(persons=with_twins), rules),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from duecall import build_session
+from duecall.session import BROADCAST_BYTES_SETTING
 from tests.odd_tables import odd_tables
 from tests.support import write_source
 
@@ -50,6 +51,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def tight_broadcasts(configure: Callable[[dict], None]) -> None:
+    """Fixed plans, in which a hundred keys are already too many to broadcast."""
+    configure(
+        {
+            BROADCAST_BYTES_SETTING: 1500,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
+
+
 def _samples(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the sample tables")

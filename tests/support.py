@@ -115,6 +115,25 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(s.longMetric("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
 
 
+def rows_shuffled(job: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
+    """The result of ``job``, and how many rows were shuffled for it and for its checkpoints.
+
+    Adaptive execution must be off.
+    """
+
+    def shuffled(node: object) -> int:
+        own = node.longMetric("shuffleRecordsWritten") if node.nodeName() == "Exchange" else None
+        children = map(node.children().apply, range(node.children().size()))
+        return (own.value() if own else 0) + sum(map(shuffled, children))
+
+    checkpoint = ClassicFrame.checkpoint
+    with patch.object(ClassicFrame, "checkpoint", autospec=True, side_effect=checkpoint) as spy:
+        result = job()
+    result.collect()
+    steps = [*(call.args[0] for call in spy.call_args_list), result]
+    return result, sum(shuffled(step._jdf.queryExecution().executedPlan()) for step in steps)
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

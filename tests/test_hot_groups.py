@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duecall import Rules, Tables
 from duecall.operators.call_lists import campaign_lists
 from duecall.operators.components import connected_components
-from duecall.operators.joins import lookup, restrict
+from duecall.operators.joins import exclude, lookup, restrict
 from duecall.operators.periods import merge_periods
 from duecall.operators.ranking import first_values, with_running_sums
 from duecall.plans.identity import near_duplicate_persons
@@ -81,6 +81,17 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, configure, limit, jo
     assert result.count() == 50 and join in final_plan(result)
 
 
+@pytest.mark.parametrize("limit", [0, 32, 2000, 100_000])
+def test_rows_are_picked_exactly_whatever_fits_a_broadcast(spark, configure, limit):
+    configure({BROADCAST_BYTES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+    keys = [(number, text) for number in [None, *range(-200, 200)] for text in (None, "", "a")]
+    chosen = keys[::7]
+    table = small_table(spark, keys * 2, "number int, text string")
+    listed = small_table(spark, [*chosen, *chosen, (2**40, "a")], "number bigint, text string")
+    assert bag(restrict(table, listed, table.columns)) == bag(chosen * 2)
+    assert bag(exclude(table, listed, table.columns)) == bag(keys * 2) - bag(chosen * 2)
+
+
 def test_the_list_plans_push_filters_and_read_phones_twice(spark, small_source, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})

@@ -23,7 +23,15 @@ from duecall.plans.upkeep_sql import (
 from duecall.session import small_table
 from duecall.sources.filesystem import MountedFileSystem
 from duecall.sources.stored import KeyedTable, StoredTable
-from tests.support import Stopped, assert_matches_sql, at, bag, rows_scanned, stopped_before_commit
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    bag,
+    rows_scanned,
+    rows_shuffled,
+    stopped_before_commit,
+)
 
 
 def test_a_failed_write_is_never_seen(spark, out):
@@ -122,6 +130,41 @@ def test_a_refresh_writes_only_the_debtors_affected(spark, source, out):
     assert {row.debtor_name for row in written.collect()} == {"Loses", "Gains"}
 
 
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_many_changes_do_not_shuffle_the_unchanged_rows(spark, out):
+    table = KeyedTable(spark, str(out), ["id"])
+    table.upsert(spark.range(20_000).withColumn("value", F.lit(0)))
+    table.upsert(spark.range(100).withColumn("value", F.lit(1)))
+    table.upsert(spark.range(10).withColumn("value", F.lit(2)), cleared=spark.range(90, 110))
+    result, shuffled = rows_shuffled(table.read)
+    values = {2: range(10), 1: range(10, 90), 0: range(110, 20_000)}
+    assert bag(result) == bag((n, value) for value, ids in values.items() for n in ids)
+    assert shuffled < 2000
+
+
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_a_large_refresh_does_not_shuffle_the_unaffected_debtors(spark, source, out):
+    debt, changed_ts = (9, 1, 0, "C", at("2024-01-01")), at("2024-01-29")
+    # The documents and numbers are made up for the test.
+    rows = {
+        "persons": [(n, f"Debtor {n % 4990}", str(n % 4990)) for n in range(5000)],
+        "campaigns": [(1, "A")],
+        "ledger": [(n, n % 5000, *debt) for n in range(10_000)],
+        "phones": [(n % 5000, "11", f"9{n:08d}", 0, 0) for n in range(10_000)],
+        "interactions": [(str(n), 56, changed_ts, changed_ts) for n in range(0, 5000, 50)],
+    }
+    changes = [
+        (n, "update", changed_ts, n, n + 1, 8, 1, 0, "CCA"[n % 3], debt[-1]) for n in range(100)
+    ]
+    incremental_mailing_refresh(spark, source(**rows), output_dir=out)
+    later = source(**rows, ledger_changes=changes)
+    result, shuffled = rows_shuffled(
+        lambda: incremental_mailing_refresh(spark, later, output_dir=out)
+    )
+    assert_matches_sql(result, later, INCREMENTAL_MAILING_REFRESH_SQL)
+    assert shuffled < len(rows["persons"])
+
+
 def test_a_backfill_resumes_and_redoes_single_days(spark, odd_source, out):
     def commit_numbers(day):
         table = StoredTable(spark, f"{out}/mailing_history/2024-01-{day}")
