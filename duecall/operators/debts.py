@@ -54,6 +54,15 @@ def listing_entries(ledger: DataFrame, rules: Rules) -> DataFrame:
     return ledger.where(is_overdue_debt(rules) | (is_open(rules) & is_agreement(rules)))
 
 
+def ledger_section(rules: Rules) -> Column:
+    """A number that parts open debts, open instalments, other open entries and the rest.
+
+    In a ledger that is stored in this order, a search for debts or agreements skips most pages.
+    """
+    kind = F.when(is_debt(rules), 0).when(is_agreement(rules), 1).otherwise(2)
+    return F.when(is_open(rules), kind).otherwise(3)
+
+
 def as_debtors(persons: DataFrame) -> DataFrame:
     """Persons as ``debtor_id``, ``document`` and ``debtor_name``."""
     return persons.select(

@@ -15,8 +15,9 @@ from duecall.operators.call_lists import (
     dialer_layout,
     list_rows,
 )
+from duecall.operators.calls import recent_reaches
 from duecall.operators.daily_runs import daily_lists
-from duecall.operators.debts import as_debtors, listing_entries
+from duecall.operators.debts import as_debtors, ledger_section, listing_entries
 from duecall.operators.joins import restrict
 from duecall.rules import DEFAULT_RULES, Rules
 from duecall.session import materialize, output_folder
@@ -52,10 +53,13 @@ def incremental_mailing_refresh(
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, output_dir)
-    store = LedgerStore(spark, f"{folder}/ledger")
+    store = LedgerStore(spark, f"{folder}/ledger", ledger_section(rules))
     lists = KeyedTable(spark, f"{folder}/campaign_lists/{rules.as_of.date()}", IDENTITY)
     store.seed(tables.ledger)
     if not lists.exists():
+        # The whole lists and their update share one pass over the interaction log.
+        reached = materialize(recent_reaches(tables.interactions, rules).drop("document_key"))
+        tables = tables.replacing(interactions=reached)
         whole = campaign_lists(tables.replacing(ledger=store.entries()), rules)
         lists.catch_up(store.table.versions, lambda _: (whole, None))
     store.merge(tables.ledger_changes)

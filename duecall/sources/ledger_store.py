@@ -1,6 +1,6 @@
 """A stored copy of the ledger that is kept current from the change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecall.session import materialize
@@ -28,8 +28,9 @@ class LedgerStore:
     A deleted entry stays as a hidden row, so that an older change arriving late cannot revive it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["entry_id"])
+    def __init__(self, spark: SparkSession, path: str, section: Column | None = None) -> None:
+        """Open the ledger at ``path``; entries with the same ``section`` are written together."""
+        self.table = KeyedTable(spark, path, ["entry_id"], section=section)
 
     def seed(self, ledger: DataFrame) -> None:
         """Store ``ledger`` as the starting point, unless there is one already."""

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from duecall import session
+from duecall import Rules, session
+from duecall.operators.debts import agreement_debtors, listing_entries, overdue_debts
 from duecall.plans.catalog import catalog_history
 from duecall.plans.catalog_sql import CATALOG_HISTORY_SQL
 from duecall.plans.integrity import orphan_references
@@ -22,6 +23,7 @@ from duecall.plans.upkeep_sql import (
 )
 from duecall.session import small_table
 from duecall.sources.filesystem import MountedFileSystem
+from duecall.sources.ledger_store import LedgerStore
 from duecall.sources.stored import KeyedTable, StoredTable
 from tests.support import (
     Stopped,
@@ -30,6 +32,7 @@ from tests.support import (
     bag,
     rows_scanned,
     rows_shuffled,
+    side_plans,
     stopped_before_commit,
 )
 
@@ -130,6 +133,48 @@ def test_a_refresh_writes_only_the_debtors_affected(spark, source, out):
     assert {row.debtor_name for row in written.collect()} == {"Loses", "Gains"}
 
 
+def test_a_refresh_reads_the_calls_once_and_skips_closed_entries(spark, source, out, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 2000})
+    due = at("2024-01-01")
+    kinds = [(0, "C"), (0, "A"), (0, None), (None, "C")]
+    kinds += [(status, origin) for status in (1, 2, 3) for origin in "AC"]
+    tables = source(
+        persons=[(n, f"Debtor {n}", str(n)) for n in range(20)],
+        campaigns=[(1, "A")],
+        ledger=[(n, n % 20, 9, 1, *kinds[n % 10], due) for n in range(60_000)],
+        ledger_changes=[(1, "update", due, 5, 5, 9, 1, 0, "C", due)],
+    )
+    with side_plans() as plans:
+        result = incremental_mailing_refresh(spark, tables, output_dir=out)
+    assert bag(result.select("document")) == bag([["0"], ["5"], ["10"]])
+    store = LedgerStore(spark, f"{out}/ledger")
+    for search in (overdue_debts, agreement_debtors, listing_entries):
+        assert rows_scanned(search(store.entries(), Rules())) < 20_000
+    assert rows_scanned(store.table.read(among=spark.range(1).toDF("entry_id"))) < 20_000
+    assert "".join(plans).count("interactions.parquet") == 1
+
+
+def test_a_refresh_with_null_and_repeated_rows(spark, source, out):
+    due, called = at("2024-01-01"), at("2024-01-27")
+    states = [(0, "C"), (0, "C"), (0, "A"), (None, "C"), (0, None), (0, ""), (1, "C")]
+    ledger = [(n, n, None, 1, *state, due) for n, state in enumerate(states)] * 2
+    ledger += [(7, None, None, None, None, None, None)]
+    changes = [(n, "update", called, n, n, None, 1, 0, "C", due) for n in (0, 2, 3)]
+    # The documents are made up for the test.
+    tables = source(
+        persons=[(n, None, [None, "", "2", "3", "4", "5", "6"][n]) for n in range(7)] * 2,
+        campaigns=[(1, "A")],
+        ledger=ledger,
+        ledger_changes=changes * 2,
+        interactions=[(None, 56, called), ("3", 56, called), ("2", None, called)] * 2,
+    )
+    for _ in range(2):
+        result = incremental_mailing_refresh(spark, tables, output_dir=out)
+        assert bag(result) == bag([("A", None, "", None, []), ("A", None, "2", None, [])])
+    unchanged = LedgerStore(spark, f"{out}/ledger").entries().where("last_change_id IS NULL")
+    assert bag(unchanged) == bag((*entry, None) for entry in ledger if entry[0] not in (0, 2, 3))
+
+
 @pytest.mark.usefixtures("tight_broadcasts")
 def test_many_changes_do_not_shuffle_the_unchanged_rows(spark, out):
     table = KeyedTable(spark, str(out), ["id"])
