phone_slots_wide: build phone arrays once per debtor

Symptom: The job shuffled 457 MB for 0.06 GB of input.
Evidence: Every phone was copied for each campaign and creditor of its debtor and then shuffled three times, to spread it (63 MB), merge twins (97 MB) and gather arrays (99 MB), though few debtors have a twin.
Fix: An ordinary debtor's arrays are built once and joined to their positions last, and their long form is unpacked from those rows. Twins, and debtors with very many phones or positions, still go slot by slot over many tasks; their ids are broadcast only within the measured broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 961 -> 809 s, shuffle 5.01 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 3818 -> 2886 s, shuffle 30.15 -> 11.47 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 4.87 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -9,6 +9,8 @@ and name, therefore share a row and merge their phones slot by slot, while a deb
 creditors in one campaign has two rows that look alike.
 """
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,14 @@ from duecall.operators.debts import (
 )
 from duecall.operators.joins import broadcast_if_small, exclude, lookup, restrict
 from duecall.operators.ownership import with_negotiator, with_owner
-from duecall.operators.phones import SLOT, merge_slots, phone_lists, rank_phones
+from duecall.operators.phones import (
+    SLOT,
+    merge_slots,
+    phone_lists,
+    rank_phones,
+    slot_arrays,
+    unpack_slots,
+)
 from duecall.operators.ranking import first_values, large_groups, top_rows
 from duecall.rules import MAX_PHONES, Rules
 from duecall.session import materialize, rows_per_task, shuffle_partitions
@@ -130,6 +139,37 @@ def slot_rows(positions: DataFrame, debtors: DataFrame, ranked: DataFrame) -> Da
     return merge_slots(slots, _row_keys(positions, debtors))
 
 
+def split_slot_rows(
+    positions: DataFrame, debtors: DataFrame, ranked: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary debtors as :func:`slot_arrays`, and the :func:`slot_rows` of the rest.
+
+    An ordinary debtor's arrays are made once and joined to their positions last, so no phone is
+    shuffled again for each campaign and creditor. The rest are twins, and debtors with too many
+    positions or phones for one task. ``ranked`` must be materialized, and both results are.
+    """
+    positions, debtors = materialize(positions), materialize(debtors)
+    slots = ranked.withColumnRenamed("person_id", "debtor_id")
+    _, twins = _alone_and_twins(debtors)
+    # A debtor's rows are their positions times their slots.
+    few = isqrt(rows_per_task(ranked.sparkSession))
+    apart = materialize(
+        twins.select("debtor_id")
+        .union(large_groups(positions, ["debtor_id"], few))
+        .union(slots.where(F.col("slot") == few).select("debtor_id"))
+    )
+    own_arrays = slot_arrays(exclude(slots, apart, ["debtor_id"]), ["debtor_id"])
+    # No hot key is left, so plain joins can share one partitioning.
+    ordinary = materialize(
+        exclude(positions, apart, ["debtor_id"])
+        .join(debtors, "debtor_id")
+        .join(own_arrays, "debtor_id", "left")
+        .drop("debtor_id")
+    )
+    rest = (restrict(rows, apart, ["debtor_id"]) for rows in (positions, debtors, slots))
+    return ordinary, materialize(slot_rows(*rest))
+
+
 def dialer_layout(lists: DataFrame, *extra: str) -> DataFrame:
     """List rows in the dialer's 24 columns, followed by the ``extra`` ones."""
     return lists.select(

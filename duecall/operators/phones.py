@@ -145,6 +145,23 @@ def slot_arrays(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
     return slots.groupBy(*keys).agg(*arrays).toDF(*keys, *PHONE_CLASSES)
 
 
+def unpack_slots(rows: DataFrame) -> DataFrame:
+    """The reverse of :func:`slot_arrays`: one row per slot, or a null slot if there is none."""
+    keys = rows.drop(*PHONE_CLASSES).columns
+    place, primaries = F.col("index").cast("long") + 1, F.col("primaries")
+    secondary = place > primaries
+    return rows.select(
+        *keys,
+        F.array_size(PHONE_CLASSES[0]).alias("primaries"),
+        F.posexplode_outer(F.concat(*PHONE_CLASSES)).alias("index", "raw_phone"),
+    ).select(
+        *keys,
+        secondary.cast("int").alias("class_no"),
+        F.when(secondary, place - primaries).otherwise(place).alias("slot"),
+        "raw_phone",
+    )
+
+
 def pivot_slots(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Spread the :func:`slot_arrays` over ``widths`` columns per class; unused slots are null."""
     cells = [

@@ -7,7 +7,7 @@ from duecall.functions.arrays import or_empty, padded
 from duecall.functions.phones import clean_phone, clean_phones, full_phone
 from duecall.functions.text import digits_only, non_empty, tax_id
 from duecall.operators import phones
-from duecall.operators.call_lists import debt_positions, slot_rows
+from duecall.operators.call_lists import debt_positions, split_slot_rows
 from duecall.operators.debts import collectable_debts, eligible_debtors, overdue_entries
 from duecall.operators.joins import fan_out, lookup
 from duecall.operators.phone_repair import repair_phones
@@ -63,8 +63,10 @@ def phone_slots_wide(
     debtors = eligible_debtors(tables.persons, tables.ledger, rules)
     positions = debt_positions(tables, rules).drop("oldest_due_ts")
     long_form = StoredTable(spark, f"{folder}/phone_slots_long")
-    slots = long_form.replace(slot_rows(positions, debtors, ranked))
-    rows = materialize(phones.slot_arrays(slots, slots.drop(*phones.SLOT, "raw_phone").columns))
+    ordinary, slots = split_slot_rows(positions, debtors, ranked)
+    long_form.replace(phones.unpack_slots(ordinary).unionByName(slots))
+    rest = materialize(phones.slot_arrays(slots, slots.drop(*phones.SLOT, "raw_phone").columns))
+    rows = ordinary.unionByName(rest)
     StoredTable(spark, f"{folder}/phone_slots").replace(phones.pivot_slots(rows, widths))
     sizes = zip(phones.PHONE_CLASSES, widths)
     arrays = {f"{name}_slots": padded(name, width, None) for name, width in sizes}

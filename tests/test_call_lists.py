@@ -16,11 +16,11 @@ from duecall.plans.list_reports import audit_sample
 from duecall.plans.mailing_sql import CAMPAIGN_CSV_RECORDS_SQL, CAMPAIGN_MAILING_SQL
 from duecall.plans.phones import phone_slots_wide
 from duecall.plans.upkeep import mailing_backfill
-from duecall.session import ROWS_PER_TASK_SETTING
+from duecall.session import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, materialize
 from duecall.sources.csv_files import read_contacts
 from duecall.sources.filesystem import FileSystem, MountedFileSystem
 from duecall.sources.stored import StoredTable
-from tests.support import assert_matches_sql, at, bag, run_sql
+from tests.support import assert_matches_sql, at, bag, rows_shuffled, run_sql
 
 HEADER = "\ufeffCOD;CPFCNPJ CLIENTE;NOME / RAZAO SOCIAL;CAMPANHA;" + ";".join(
     f"TELEFONE_{number}" for number in range(1, 21)
@@ -270,6 +270,58 @@ def test_wide_table_has_no_columns_for_a_class_without_phones(spark, source, out
     assert slots == {((), ("1", "112")): 2, ((), (None, None)): 3}
 
 
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_wide_table_does_not_shuffle_a_phone_for_each_creditor(spark, source, monkeypatch):
+    replace = StoredTable.replace
+    # Written tables pass through a checkpoint, so that their shuffles are counted too.
+    monkeypatch.setattr(StoredTable, "replace", lambda to, rows: replace(to, materialize(rows)))
+    # The documents and numbers are made up for the test.
+    tables = source(
+        persons=[(n, f"Person {n}", str(n)) for n in range(100)],
+        ledger=[(n, n % 100, n // 100, 1, 0, "C", at("2024-01-01")) for n in range(2000)],
+        phones=[(n % 100, "11", f"9{n:08d}", 0, 0) for n in range(2000)],
+    )
+    result, shuffled = rows_shuffled(lambda: phone_slots_wide(spark, tables))
+    slot_count = sum(len(set(row.secondary_slots)) for row in result.collect())
+    assert slot_count == 40_000 and shuffled < slot_count / 3
+
+
+@pytest.mark.parametrize("settings", [{}, {ROWS_PER_TASK_SETTING: 9, BROADCAST_BYTES_SETTING: 40}])
+def test_long_and_wide_tables_with_null_and_repeated_rows(spark, source, out, configure, settings):
+    configure(settings)
+    # The documents and numbers are made up for the test.
+    persons = [(1, None, None), (2, None, None), (3, "Copy", "3"), (3, "Copy", "3")]
+    persons += [(4, "One id", "4"), (4, "", None), (5, "No phone", "5")]
+    persons += [(6, "Many phones", "6"), (7, "Many debts", "7")]
+    debts = [(debtor, 1) for debtor in (None, *range(1, 9))] * 2 + [(7, n) for n in range(2, 6)]
+    phones = [(1, "1", 1), (2, "2", 1), (2, "3", 0), (3, "4", None), (None, "5", 1), (5, None, 1)]
+    phones += [(4, "7", 1), (4, "6", 1), (4, "8", 0), (4, "8", 0), *[(6, "9", 0)] * 3, (7, "0", 1)]
+    tables = source(
+        persons=persons,
+        campaigns=[(n, f"C{n}") for n in range(2, 6)],
+        ledger=[(1, who, None, campaign, 0, "C", at("2024-01-01")) for who, campaign in debts],
+        phones=[(who, None, number, flag, None) for who, number, flag in phones],
+    )
+    expected = {
+        (None, None, None, None): ("2", "3"),
+        (None, None, "3", "Copy"): ("", "4"),
+        (None, None, "4", "One id"): ("67", "88"),
+        (None, None, None, ""): ("67", "88"),
+        (None, None, "5", "No phone"): ("", ""),
+        (None, None, "6", "Many phones"): ("", "999"),
+    } | {(name, None, "7", "Many debts"): ("0", "") for name in (None, "C2", "C3", "C4", "C5")}
+    long_rows, wide_rows = [], []
+    for key, classes in expected.items():
+        slots = [(n, *slot) for n, held in enumerate(classes) for slot in enumerate(held, start=1)]
+        long_rows += [(*key, *slot) for slot in slots or [(None, None, None)]]
+        wide_rows.append((*key, *([*held, *[None] * n][:n] for held, n in zip(classes, (2, 3)))))
+
+    assert bag(phone_slots_wide(spark, tables, output_dir=out)) == bag(wide_rows)
+    assert bag(StoredTable(spark, f"{out}/phone_slots_long").read()) == bag(long_rows)
+    columns = [(*key, *primary, *secondary) for *key, primary, secondary in wide_rows]
+    assert bag(StoredTable(spark, f"{out}/phone_slots").read()) == bag(columns)
+
+
 def test_audit_sample_is_fair_and_repeatable(spark, source):
     campaigns, members = range(100, 400), range(1, 7)
     debts = [(member, 1, campaign) for campaign in campaigns for member in members]
