near_duplicate_persons: shuffle less for persons without a match

Symptom: The job wrote 151 MB of shuffle and read 165 MB for 0.01 GB of input.
Evidence: Each tax id was shuffled once per digit (4.4 million rows, 60 MB), and all 393,000 persons were shuffled with their names five times (75 MB), though only 20,000 hold an id that is one digit from another.
Fix: A distinct tax id is shuffled once per block of six digits and blanked digit by digit only afterwards. Just the holders of paired ids go on to the name joins; those ids are broadcast only within the measured broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 512 -> 626 s, shuffle 1.59 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 137 MB; at 6 GB of input CPU 1673 -> 1216 s, shuffle 9.15 -> 2.17 GB, spill 3.42 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 1342 -> 336 MB; with hot keys, at 1 GB of input CPU 496 -> 539 s, shuffle 1.59 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 137 MB.

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecall.operators.joins import fan_out, lookup
-from duecall.session import materialize
+from duecall.operators.joins import fan_out, lookup, restrict
+from duecall.session import materialize, shuffle_partitions
 
 _TAX_PAIR = ("tax_a", "tax_b", "digit_no")
+# At most a million tax ids can agree outside a block of so many digits.
+_BLOCK_DIGITS = 6
 
 
 def one_digit_apart(people: DataFrame) -> DataFrame:
@@ -26,8 +28,9 @@ def one_digit_apart(people: DataFrame) -> DataFrame:
         return F.overlay(zeroed, F.col(column).cast("string"), place)
 
     return (
-        people.withColumn("digit_no", F.explode(F.sequence(F.lit(1), F.length("tax_id"))))
-        .groupBy(blanked.alias("blanked"), "digit_no")
+        _dealt_by_block(people)
+        .withColumn("digit_no", F.explode("places"))
+        .groupBy("outside", blanked.alias("blanked"), "digit_no")
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), digit)).alias("seen"))
         .where(F.bit_count("seen") > 1)
         .withColumn("digit_a", F.explode(digits_seen))
@@ -46,6 +49,9 @@ def near_duplicates(people: DataFrame, max_edits: int) -> DataFrame:
     """
     people = materialize(people)
     tax_pairs = materialize(one_digit_apart(people))
+    # Only the holders of those ids are shuffled with their names.
+    paired = tax_pairs.select(F.explode(F.array("tax_a", "tax_b")).alias("tax_id"))
+    people = materialize(restrict(people, paired, ["tax_id"]))
     side_a = people.toDF("id_a", "tax_a", "name_a")
     side_b = people.toDF("id_b", "tax_b", "name_b")
     names_a = lookup(side_a, tax_pairs, "tax_a").select(*_TAX_PAIR, "name_a").distinct()
@@ -80,6 +86,27 @@ def near_duplicates(people: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _dealt_by_block(people: DataFrame) -> DataFrame:
+    """Each distinct ``tax_id`` once per block of ``places``, partitioned by what is ``outside`` it.
+
+    Ids that differ in one digit agree outside its block. So they meet in one partition, and an id
+    is shuffled once per block instead of once per digit.
+    """
+    tax_id, start = F.substr(F.col("number").cast("string"), F.lit(2)), F.col("start")
+    starts = F.sequence(F.lit(1), F.length(tax_id), F.lit(_BLOCK_DIGITS))
+    outside = F.hash(F.overlay(tax_id, F.lit(""), start, _BLOCK_DIGITS))
+    places = F.sequence(start, F.least(start + _BLOCK_DIGITS - 1, F.length(tax_id)))
+    # A task holds both the partial and the final groups, so it gets half the usual share.
+    partitions = 2 * shuffle_partitions(people.sparkSession)
+    return (
+        people.select(F.concat(F.lit("1"), "tax_id").cast("long").alias("number"))
+        .distinct()
+        .withColumn("start", F.explode(starts))
+        .repartition(partitions, outside)
+        .select(tax_id.alias("tax_id"), places.alias("places"), outside.alias("outside"))
+    )
+
+
 def _with_pieces(rows: DataFrame, name: str, pieces: int, places: list[tuple]) -> DataFrame:
     """One row per place, with the hashed ``piece`` of column ``name`` that stands there.
 

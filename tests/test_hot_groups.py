@@ -21,7 +21,16 @@ from duecall.plans.negotiators_sql import CASE_OWNERS_SQL
 from duecall.plans.phones import debtors_without_phone, ranked_phones
 from duecall.plans.phones_sql import RANKED_PHONES_SQL
 from duecall.session import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, small_table
-from tests.support import assert_matches_sql, at, bag, final_plan, run_sql, side_plans, tax_id_of
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    final_plan,
+    rows_shuffled,
+    run_sql,
+    side_plans,
+    tax_id_of,
+)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -189,6 +198,31 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, source):
     assert bag(near_duplicate_persons(spark, tables)) == bag(expected)
 
 
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_a_person_without_a_near_tax_id_is_shuffled_only_three_times(spark, source):
+    # The tax ids are made up for the test.
+    ids = [10 * number for number in Random(6).sample(range(10**10), 5000)]
+    ids += [number + 1 for number in ids[:50]]
+    tables = source(persons=[(n, "Ana Lima", f"{number:011d}") for n, number in enumerate(ids)])
+    result, shuffled = rows_shuffled(lambda: near_duplicate_persons(spark, tables))
+    assert bag(result) == bag((n, 5000 + n, 11, 0) for n in range(50))
+    assert shuffled < 4 * len(ids)
+
+
+def test_a_typo_is_found_in_every_place_among_null_and_repeated_rows(spark, source):
+    # The tax ids are made up for the test.
+    persons = [(1, None, "00123456781"), (2, " ", "00123456782"), (3, "Ana", None), (4, "Ana", "")]
+    persons += [(None, "Ana", "00123456783")]
+    expected = []
+    for first, document in ((100, "00123456789"), (200, "00000123456789")):
+        persons += [(first, "Ana", document)] * 2
+        for place, digit in enumerate(document, start=1):
+            mistyped = f"{document[: place - 1]}{(int(digit) + 1) % 10}{document[place:]}"
+            persons.append((first + place, "Anna", mistyped))
+            expected += [(first, first + place, place, 1)] * 2
+    assert bag(near_duplicate_persons(spark, source(persons=persons))) == bag(expected)
+
+
 def test_balancing_equals_dealing_one_by_one(spark, source, configure):
     random = Random(4)
     cases = [(debtor, random.choice([1] * 30 + [*range(100, 130)])) for debtor in range(3000)]
